@@ -11,12 +11,37 @@ RUN_DATE_TEXT = "yyyy-MM-dd"
 
 MONDAY, FRIDAY, SATURDAY, SUNDAY = 0, 4, 5, 6
 
+_FOURTH = "(?:0[48]|[2468][048]|[13579][26])"
+_CALENDAR_DAYS = [
+    "[0-9]{4}(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])",  # the 1st to 28th of any month
+    "[0-9]{4}(?:0[13-9]|1[0-2])(?:29|30)",  # the 29th and 30th, except in February
+    "[0-9]{4}(?:0[13578]|1[02])31",  # the 31st of long months
+    f"(?:[0-9]{{2}}{_FOURTH}|{_FOURTH}00)0229",  # leap days
+]
+
+
+def is_day(name: str) -> Column:
+    """Whether a text is exactly eight ASCII digits that name a date, from year 0001 on.
+
+    Every usage row passes through this test, and a pattern costs a fraction of a trial parse.
+    """
+    return F.col(name).rlike(rf"\A(?!0000)(?:{'|'.join(_CALENDAR_DAYS)})\z")
+
+
+def to_day(name: str) -> Column:
+    """The date of a text that passed ``is_day``."""
+    dashed = f"concat_ws('-', substr({name}, 1, 4), substr({name}, 5, 2), substr({name}, 7, 2))"
+    return F.expr(f"try_cast({dashed} AS date)")
+
 
 def parse_day(name: str) -> Column:
-    """The date named by exactly eight ASCII digits, from year 0001 on; otherwise null."""
-    text = F.col(name)
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), dashed.try_cast("date"))
+    """The date that a text names, or null if it fails ``is_day``."""
+    return F.when(is_day(name), to_day(name))
+
+
+def month_text(name: str) -> Column:
+    """The ``yyyyMM`` of a text that passed ``is_day``."""
+    return F.substring(name, 1, len(MONTH_TEXT))
 
 
 def parse_hour(name: str) -> Column:

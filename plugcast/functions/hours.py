@@ -17,18 +17,19 @@ DAY_HOURS = 24
 WEEK_HOURS = 168
 
 
-def _each_hour(template: str) -> list[str]:
-    return [f"({template.format(hour=h, column=name)})" for h, name in enumerate(HOUR_COLUMNS)]
+def each_hour(template: str) -> list[str]:
+    """The 24 SQL expressions of ``template``."""
+    return [template.format(hour=hour, column=name) for hour, name in enumerate(HOUR_COLUMNS)]
 
 
 def hour_array(template: str) -> Column:
     """The 24 values of ``template`` as an array."""
-    return F.expr(f"array({', '.join(_each_hour(template))})")
+    return F.expr(f"array({', '.join(each_hour(template))})")
 
 
 def hour_total(template: str) -> Column:
     """The sum of the 24 values of ``template``."""
-    return F.expr(" + ".join(_each_hour(template)))
+    return F.expr(" + ".join(each_hour(f"({template})")))
 
 
 def sum_by_hour(name: str) -> Column:

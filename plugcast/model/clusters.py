@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plugcast.cluster import materialize
 from plugcast.functions.draws import uniform_draw
-from plugcast.functions.hours import hour_array, hour_total, mean_by_hour
+from plugcast.functions.hours import hour_array, mean_by_hour
 from plugcast.schemas import SERIES
 
 Centres = list[list[float]]
@@ -23,9 +23,9 @@ def day_profiles(series_usage: DataFrame) -> DataFrame:
     return (
         series_usage.groupBy(*SERIES)
         .agg(sums.alias("minutes"))
-        .withColumn("total", hour_total("minutes[{hour}]"))
+        .withColumn("total", F.expr("aggregate(minutes, 0d, (total, part) -> total + part)"))
         .where("total > 0")
-        .select(*SERIES, hour_array("minutes[{hour}] / total").alias("profile"))
+        .selectExpr(*SERIES, "transform(minutes, part -> part / total) AS profile")
     )
 
 

@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from plugcast.functions.hours import DAY_HOURS
 from plugcast.model.spec import ModelSpec
 
-_MAX_BLOCKS = 64
-_MIN_BLOCK_HOURS = 48
+_BLOCKS = 96
+_CHUNK_HOURS = 1024
 
 
 def hourly_values(days: pa.Table, name: str) -> np.ndarray:
@@ -23,7 +23,7 @@ class Design:
     """The first ``n_hours`` hours of sorted, gap-free day rows.
 
     Each hour has a row ``z = (1, waves, holiday indicators, regressors, y)``, with ``y`` divided by
-    its largest magnitude. Rows are built a block at a time and never held all at once.
+    its largest magnitude. Rows are built a chunk at a time and never held all at once.
     """
 
     def __init__(self, days: pa.Table, n_hours: int, spec: ModelSpec):
@@ -50,31 +50,31 @@ class Design:
         self.centres, self.spreads = np.reshape([_standard(x) for x in regressors], (-1, 2)).T
         scaled = [(x - c) / s for x, c, s in zip(regressors, self.centres, self.spreads)]
         self._hourly = np.column_stack([*scaled, self.y])
-        self._block = max(-(-n_hours // _MAX_BLOCKS), _MIN_BLOCK_HOURS)
+        self._block_hours = -(-n_hours // _BLOCKS)
+        self._tail_cache: dict[int | None, np.ndarray] = {}
 
     def rows(self, hours: np.ndarray) -> np.ndarray:
-        """The rows ``z`` of the given hour numbers, along a new last axis."""
-        day, hour = np.divmod(hours, DAY_HOURS)
-        waves = (self._day_waves[day] * self._hour_waves[hour]).view(float)
-        ones = np.ones((*hours.shape, 1))
-        return np.concatenate([ones, waves, self._holidays[day], self._hourly[hours]], axis=-1)
-
-    def blocks(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Scaled time (0 to 1) and rows of successive runs of ``size`` hours."""
-        for start in range(0, self.n_hours, size):
-            hours = np.arange(start, min(start + size, self.n_hours))
+        """The rows ``z`` of the given hour numbers along a new last axis; zeros past the end."""
+        within = np.minimum(hours, self.n_hours - 1)
+        day, hour = np.divmod(within, DAY_HOURS)
+        waves = (self._day_waves.take(day, 0) * self._hour_waves.take(hour, 0)).view(float)
+        parts = [np.ones((*hours.shape, 1)), waves, self._holidays.take(day, 0), self._hourly.take(within, 0)]
+        z = np.concatenate(parts, axis=-1)
+        z[hours > within] = 0
+        return z
+
+    def chunks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Scaled time (0 to 1) and rows of all hours, a few whole blocks at a time."""
+        blocks = np.arange(_BLOCKS * self._block_hours).reshape(_BLOCKS, -1)
+        step = max(_CHUNK_HOURS // self._block_hours, 1)
+        for first in range(0, _BLOCKS, step):
+            hours = blocks[first : first + step].ravel()
             yield hours * self.tick, self.rows(hours)
 
     @cached_property
-    def _tails(self) -> np.ndarray:
-        """Sums of ``t^k z z'`` for k = 0, 1, 2, from the start of each block to the last hour."""
-        width = self.rows(np.arange(1)).shape[1]
-        tails = np.zeros((-(-self.n_hours // self._block) + 1, 3, width, width))
-        for tail, (time, z) in zip(tails, self.blocks(self._block)):
-            np.matmul(z.T * time ** np.arange(3)[:, None, None], z, out=tail)
-        for block in reversed(range(len(tails) - 1)):
-            tails[block] += tails[block + 1]
-        return tails
+    def gram(self) -> np.ndarray:
+        """The sum of ``z z'`` over all hours."""
+        return sum(z.T @ z for _, z in self.chunks())
 
     def moments(self, knots: np.ndarray, height: int | None = None) -> np.ndarray:
         """Sums of ``w z z'`` for w = 1, then w = h and h² of each knot's hinge ``h = max(t - knot, 0)``.
@@ -82,25 +82,44 @@ class Design:
         Only the first ``height`` rows of each matrix are returned. Every trial has its own knots;
         each starts from the shared sums at the nearest block edge and corrects the hours between.
         """
-        tails = self._tails[:, :, :height]
-        edges = np.rint(knots / self._block).astype(int)
-        knot, edge = knots[:, None], edges[:, None] * self._block
-        hours = np.minimum(knot, edge) + np.arange(self._block // 2 + 1)
-        sign = ((hours >= knot) * 1.0 - (hours >= edge)) * (hours < self.n_hours)
+        tails = self._tails(height)
+        blocks = np.rint(knots / self._block_hours).astype(int)
+        knot, edge = knots[:, None], blocks[:, None] * self._block_hours
+        hours = np.minimum(knot, edge) + np.arange(self._block_hours // 2)
         hinge = (hours - knot) * self.tick
-        weights = np.stack([sign * hinge, sign * hinge**2], axis=1)[:, :, None, :]
-        rows = self.rows(np.minimum(hours, self.n_hours - 1))
-
-        moments = np.empty((1 + 2 * len(knots), *tails.shape[2:]))
-        moments[0] = tails[0, 0]
-        for j, start in enumerate((knots * self.tick).tolist()):
-            pair, used = moments[1 + 2 * j : 3 + 2 * j], abs(knots[j] - edge[j, 0])
-            z = rows[j, :used]
-            np.matmul(z.T[:height] * weights[j, :, :, :used], z, out=pair)
-            recentre = np.array([[-start, 1, 0], [start**2, -2 * start, 1]])
-            pair += (recentre @ tails[edges[j]].reshape(3, -1)).reshape(pair.shape)
+        signed = hinge * (hours >= knot) - hinge * (hours >= edge)
+
+        moments = np.empty((1 + 2 * len(knots), *self.gram[:height].shape))
+        moments[0] = self.gram[:height]
+        pairs = moments[1:].reshape(len(knots), 2, -1)
+        _weighted_products(np.stack([signed, signed * hinge], axis=1), self.rows(hours), height, pairs)
+        start = knots * self.tick
+        recentre = np.moveaxis([[-start, start**0, 0 * start], [start**2, -2 * start, start**0]], -1, 0)
+        for pair, shift, block in zip(pairs, recentre.copy(), blocks):
+            pair += shift @ tails[block]
         return moments
 
+    def _tails(self, height: int | None) -> np.ndarray:
+        """Sums of ``t^k z z'`` for k = 0, 1, 2, from the start of each block to the last hour."""
+        if height not in self._tail_cache:
+            tails, done = np.zeros((_BLOCKS + 1, 3, self.gram[:height].size)), 0
+            for time, z in self.chunks():
+                powers = time.reshape(-1, 1, self._block_hours) ** np.arange(3)[:, None]
+                z = z.reshape(len(powers), self._block_hours, -1)
+                _weighted_products(powers, z, height, tails[done : done + len(z)])
+                done += len(z)
+            for block in reversed(range(_BLOCKS)):
+                tails[block] += tails[block + 1]
+            self._tail_cache[height] = tails
+        return self._tail_cache[height]
+
+
+def _weighted_products(weights: np.ndarray, z: np.ndarray, height: int | None, out: np.ndarray) -> None:
+    """For each run of hours in ``z`` and each of its weightings, the flattened sum of ``w z z'``."""
+    runs, _, width = z.shape
+    left = weights[..., None] * z[:, None, :, :height]
+    np.matmul(left.mT, z[:, None], out=out.reshape(runs, weights.shape[1], -1, width))
+
 
 def _standard(values: np.ndarray) -> tuple[float, float]:
     """Centre and spread that standardise a regressor. Flags and constants are left as they are."""

@@ -5,10 +5,11 @@ A *candidate* is one fit to try: a series with the nine ``Settings`` columns, op
 keeps those columns and adds ``MODEL_FIELDS``, which are all that scoring needs.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, fields
 from datetime import date, datetime, time, timedelta
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,9 @@ MODEL_FIELDS = pa.schema(
     }
 )
 
+# Multiplicative fits start from the trend of one fit with middling settings, which halves their steps.
+_PILOT = Settings(0.03, 1.6, 0.7, seasonality_mode="multiplicative")
+
 
 def model_days(
     daily: DataFrame, calendar: DataFrame, through: date | None = None, tasks_per_core: int = 1
@@ -98,20 +102,21 @@ def fit_models(
 
 
 def _fit_series(days: pa.Table, candidates: pa.Table, spec: ModelSpec) -> pa.Table:
-    if not days.num_rows:
-        candidates = candidates.slice(0, 0)
+    if not days.num_rows or not candidates.num_rows:
+        return pa.table({})
     days = days.sort_by("std_date")
-    design_of = lru_cache(maxsize=1)(lambda n_hours: Design(days, n_hours, spec))
+    first_day, all_hours = days["std_date"][0].as_py(), len(days) * DAY_HOURS
+    history_of = lru_cache(maxsize=1)(lambda n_hours: _History(Design(days, n_hours, spec), spec))
     models = []
     for candidate in candidates.to_pylist():
-        model = {"first_day": days["std_date"][0].as_py(), "n_hours": len(days) * DAY_HOURS}
+        model = {"first_day": first_day, "n_hours": all_hours}
         if candidate.get("cutoff"):
-            elapsed = candidate["cutoff"] - datetime.combine(model["first_day"], time())
-            model["n_hours"] = min(max(elapsed // timedelta(hours=1) + 1, 0), model["n_hours"])
+            elapsed = candidate["cutoff"] - datetime.combine(first_day, time())
+            model["n_hours"] = min(max(elapsed // timedelta(hours=1) + 1, 0), all_hours)
         try:
             with np.errstate(over="raise", invalid="raise", divide="raise"):
                 settings = Settings(*(candidate[name] for name in SETTING_NAMES))
-                model |= _fit(design_of(model["n_hours"]), spec, settings, candidate.get("cap_minutes"))
+                model |= history_of(model["n_hours"]).fit(settings, candidate.get("cap_minutes"))
         except (ValueError, ArithmeticError) as error:
             model["fit_error"] = f"{type(error).__name__}: {error}"
         models.append(model)
@@ -120,52 +125,87 @@ def _fit_series(days: pa.Table, candidates: pa.Table, spec: ModelSpec) -> pa.Tab
     return pa.table([*candidates.columns, *fitted.columns], names=names)
 
 
-def _knot_hours(n_hours: int, settings: Settings) -> np.ndarray:
-    """Hour 0, then the changepoints, evenly spaced over the first part of the history."""
-    last = max(int(n_hours * settings.changepoint_range) - 1, 0)
-    return np.rint(np.linspace(0, last, min(settings.n_changepoints, last) + 1)).astype(np.int64)
-
-
-def _fit(design: Design, spec: ModelSpec, settings: Settings, cap: float | None) -> dict:
-    """The ``MODEL_FIELDS`` of one fit, converted from scaled units back to minutes and hours."""
-    logistic, multiplicative = spec.growth == "logistic", settings.seasonality_mode == "multiplicative"
-    if logistic and not (cap or 0) > 0:
-        raise ValueError("a logistic trend needs a positive cap_minutes")
-    knots = _knot_hours(design.n_hours, settings)
-    waves = np.repeat(spec.wave_variances(settings), 2)
-    others = np.full(len(design.labels) + len(spec.regressors), settings.holidays_prior_scale**2)
-    variances = np.concatenate([waves, others])
-
-    if design.y.min() == design.y.max():
-        level, offset = _constant_level(design.minutes[0], cap if logistic else None, multiplicative)
-        trend, weights, rmse = np.append(level, np.zeros(len(knots))), 0 * variances, 0.0
-    else:
-        if logistic:
-            form = solver.Logistic(design, knots, cap / design.scale, multiplicative)
+class _History:
+    """The fits of one history. Each depends on its own settings alone, not on the other trials."""
+
+    def __init__(self, design: Design, spec: ModelSpec):
+        self.design, self.spec = design, spec
+        self.mean, self.variance = design.y.mean(), design.y.var()
+        self.last_week = np.append(np.zeros(WEEK_HOURS), design.minutes[-WEEK_HOURS:])[-WEEK_HOURS:]
+
+    def fit(self, settings: Settings, cap: float | None) -> dict:
+        """The ``MODEL_FIELDS`` of one fit, converted from scaled units back to minutes and hours."""
+        design, knots = self.design, self._knots(settings)
+        if self.spec.growth == "linear":
+            cap = None
+        elif not (cap or 0) > 0:
+            raise ValueError("a logistic trend needs a positive cap_minutes")
+
+        if self.variance == 0:
+            level, offset = _constant_level(design.minutes[0], cap, settings.multiplicative)
+            trend, weights, rmse = np.append(level, 0.0 * knots), 0 * self._variances(settings), 0.0
         else:
-            form = (solver.Multiplicative if multiplicative else solver.Additive)(design, knots)
-        mode = solver.posterior_mode(form, design.y, len(knots), variances, settings.changepoint_prior_scale)
-        trend = mode.trend * (1 if logistic else design.scale)
-        weights = mode.weights * (1 if multiplicative else design.scale)
-        offset, rmse = 0.0, design.scale * np.sqrt(mode.squared_error / design.n_hours)
-
-    slopes = np.cumsum(trend[1:]) * design.tick
-    wave_weights, holiday_weights, regressor_weights = np.split(
-        weights, [len(waves), len(waves) + len(design.labels)]
-    )
-    regressor_weights = regressor_weights / design.spreads
-    return {
-        "rmse": rmse,
-        "knot_hours": knots,
-        "knot_levels": trend[0] + np.append(0, np.cumsum(slopes[:-1] * np.diff(knots))),
-        "knot_slopes": slopes,
-        "wave_amplitudes": np.abs(wave_weights.view(complex)),
-        "wave_phases": np.angle(wave_weights.view(complex)),
-        "holiday_weights": list(zip(design.labels, holiday_weights.tolist())),
-        "regressor_weights": regressor_weights,
-        "regressor_offset": offset - regressor_weights @ design.centres,
-        "last_week": np.append(np.zeros(WEEK_HOURS), design.minutes[-WEEK_HOURS:])[-WEEK_HOURS:],
-    }
+            mode = self._mode(settings, knots, cap)
+            trend = mode.trend * (1 if cap else design.scale)
+            weights = mode.weights * (1 if settings.multiplicative else design.scale)
+            offset, rmse = 0.0, design.scale * math.sqrt(mode.squared_error / design.n_hours)
+
+        changes = trend[1:] * design.tick
+        n_waves = 2 * len(self.spec.waves)
+        waves, others = weights[:n_waves].view(complex), weights[n_waves:]
+        regressor_weights = others[len(design.labels) :] / design.spreads
+        return {
+            "rmse": rmse,
+            "knot_hours": knots,
+            "knot_levels": trend[0] + changes.cumsum() * knots - (changes * knots).cumsum(),
+            "knot_slopes": changes.cumsum(),
+            "wave_amplitudes": np.abs(waves),
+            "wave_phases": np.angle(waves),
+            "holiday_weights": list(zip(design.labels, others.tolist())),
+            "regressor_weights": regressor_weights,
+            "regressor_offset": offset - regressor_weights @ design.centres,
+            "last_week": self.last_week,
+        }
+
+    def _knots(self, settings: Settings) -> np.ndarray:
+        """Hour 0, then the changepoints, evenly spaced over the first part of the history."""
+        last = max(int(self.design.n_hours * settings.changepoint_range) - 1, 0)
+        count = min(settings.n_changepoints, last)
+        return np.rint(np.arange(count + 1) * last / max(count, 1)).astype(np.int64)
+
+    def _variances(self, settings: Settings) -> np.ndarray:
+        others = [settings.holidays_prior_scale**2] * (len(self.design.labels) + len(self.spec.regressors))
+        return np.append(np.repeat(self.spec.wave_variances(settings), 2), others)
+
+    def _mode(self, settings: Settings, knots: np.ndarray, cap: float | None = None) -> solver.Point:
+        design, noise = self.design, self.variance
+        start = np.append(self.mean, 0.0 * knots)
+        if cap:
+            form = solver.Logistic(design, knots, cap / design.scale, settings.multiplicative)
+            start[0] = _logit(np.clip(self.mean / form.cap, 1e-4, 0.99))
+        elif settings.multiplicative:
+            form = solver.Multiplicative(design, knots)
+            if settings != _PILOT:
+                start, noise = self._pilot_trend_at(knots), self._pilot.noise
+        else:
+            form = solver.Additive(design, knots)
+        priors = (self._variances(settings), settings.changepoint_prior_scale)
+        return solver.posterior_mode(form, design.n_hours, *priors, start, noise)
+
+    @cached_property
+    def _pilot(self) -> solver.Point:
+        return self._mode(_PILOT, self._knots(_PILOT))
+
+    def _pilot_trend_at(self, knots: np.ndarray) -> np.ndarray:
+        """The coefficients of the trend that meets the pilot's at each of ``knots`` and at the end."""
+        tick = self.design.tick
+        times = np.append(knots, self.design.n_hours) * tick
+        levels = solver.hinges(times, self._knots(_PILOT) * tick) @ self._pilot.trend
+        return np.linalg.solve(solver.hinges(times, knots * tick), levels).round(9)
+
+
+def _logit(share: float) -> float:
+    return math.log(share / (1 - share))
 
 
 def _constant_level(minutes: float, cap: float | None, multiplicative: bool) -> tuple[float, float]:
@@ -173,5 +213,4 @@ def _constant_level(minutes: float, cap: float | None, multiplicative: bool) ->
     if cap is None:
         return minutes, 0.0
     share = np.clip(minutes / cap, 1e-12, 1 - 1e-12)
-    rest = minutes / (cap * share) - 1 if multiplicative else minutes - cap * share
-    return np.log(share / (1 - share)), rest
+    return _logit(share), minutes / (cap * share) - 1 if multiplicative else minutes - cap * share

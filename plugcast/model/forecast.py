@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugcast.cluster import spread
 from plugcast.functions.hours import DAY_HOURS
 from plugcast.model.fitting import fit_models, model_days, with_settings
 from plugcast.model.scoring import horizon_days, minutes_per_effect, score, with_models
@@ -46,8 +45,7 @@ class Forecaster:
 
     def recursive_horizon(self, through: date) -> DataFrame:
         """Like ``horizon``, but predictions stay within capacity and become later hours' lags."""
-        days = horizon_days(spread(self.models(), SERIES), self.calendar, F.lit(through))
-        return feed_back_lags(score(days, self.spec), self.spec)
+        return feed_back_lags(self.horizon(through), self.spec)
 
     def _fit(self, days: DataFrame) -> DataFrame:
         return fit_models(days, with_settings(self.series, self.settings), self.spec)

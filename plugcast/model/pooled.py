@@ -4,16 +4,17 @@ Every feature is an average of the series' own past at the same hour, in minutes
 weights therefore suits a single charger and a depot alike, and says how far to trust each average.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugcast.functions.days import calendar_features
-from plugcast.functions.hours import hour_array
+from plugcast.functions.hours import DAY_HOURS, hour_array
 from plugcast.operators.holidays import with_labels
 from plugcast.operators.series import LAG_DAYS, by_day, fill_gaps, to_hours, with_lags
 from plugcast.schemas import SERIES, SERIES_DAY
@@ -25,18 +26,20 @@ AVERAGES = {
     "like_weekdays": (["is_weekend", "weekday"], "4"),
 }
 
-# The weight of each average may shift with these properties of the series and day.
-MODIFIERS = ["1", "1 / sqrt(chrgr_cnt)", "1 / sqrt(age_days)"]
-
-_PAST = [*LAG_DAYS, *AVERAGES]
-TERMS = [
-    *(f"{name} * {modifier}" for name in _PAST for modifier in MODIFIERS),
-    "like_days * int(is_holiday AND chrgr_typ = 'S')",
-    "like_days * int(is_holiday AND chrgr_typ != 'S')",
-    "chrgr_cnt / age_days",
+# The weight of each basis is a weighted sum of these properties of the series and day.
+MODIFIERS = [
+    "1d",
+    "1 / sqrt(chrgr_cnt)",
+    "1 / sqrt(age_days)",
+    "double(is_holiday AND chrgr_typ = 'S')",
+    "double(is_holiday AND chrgr_typ != 'S')",
 ]
 
-_RIDGE = 1e-6
+# The day arrays that a prediction mixes. ``newcomer`` is flat and fades as a series gains a past.
+BASES = [*AVERAGES, *LAG_DAYS, "newcomer"]
+
+# With little or no data the model falls back on the first basis. The weight is in squared minutes.
+_PRIOR_WEIGHT = 3600.0
 
 
 def pooled_features(daily: DataFrame, capacity: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -52,33 +55,57 @@ def pooled_features(daily: DataFrame, capacity: DataFrame, calendar: DataFrame)
         )
         days = days.withColumn(name, hour_array(f"coalesce(avg(y[{{hour}}]) OVER ({frame}), {fallback})"))
         fallback = f"{name}[{{hour}}]"
-    return with_labels(days.join(capacity, SERIES), calendar).select(
-        *SERIES_DAY, "y", *_PAST, "chrgr_cnt", "age_days", "is_holiday"
+    return with_labels(days.join(capacity, SERIES), calendar).selectExpr(
+        *SERIES_DAY,
+        "y",
+        *AVERAGES,
+        *LAG_DAYS,
+        f"array_repeat(chrgr_cnt / age_days, {DAY_HOURS}) AS newcomer",
+        f"array({', '.join(MODIFIERS)}) AS modifiers",
     )
 
 
 @dataclass(frozen=True)
 class PooledModel:
-    """One weight for each of ``TERMS``."""
+    """For each of ``BASES``, one weight per modifier."""
 
-    weights: tuple[float, ...]
+    weights: list[list[float]]
 
     @classmethod
     def train(cls, features: DataFrame, before: date) -> "PooledModel":
-        """Least squares over all series' hours before a date; without any, repeat recent days."""
-        training = features.where(F.col("std_date") < before)
-        if training.where("array_max(y) > 0").isEmpty():
-            return cls(tuple(float(term == "recent_days * 1") for term in TERMS))
-        names = [f"x{i}" for i in range(len(TERMS))]
-        hours = to_hours(training, "y", *_PAST).selectExpr("y", *TERMS).toDF("label", *names)
-        regression = LinearRegression(solver="normal", fitIntercept=False, regParam=_RIDGE)
-        fitted = regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(hours))
-        # Partial sums arrive in any order; dropping the last digits makes reruns agree exactly.
-        return cls(tuple(fitted.coefficients.toArray().round(6).tolist()))
+        """Ridge regression over all series' hours before a date.
+
+        Tasks sum the normal equations in one pass; only that small matrix is collected.
+        """
+        training = features.where(F.col("std_date") < before).select("y", *BASES, "modifiers")
+        parts = training.mapInArrow(_normal_equations, "cell bigint, part double")
+        sums, size = dict(parts.groupBy("cell").sum("part").collect()), len(BASES) * len(MODIFIERS)
+        equations = np.reshape([sums.get(cell, 0.0) for cell in range(size * (size + 1))], (size, -1))
+        prior = _PRIOR_WEIGHT * np.eye(size)
+        weights = np.linalg.solve(equations[:, :-1] + prior, equations[:, -1] + prior[0])
+        # Partial sums arrive in any order; dropping the last digits makes reruns agree.
+        return cls(weights.round(6).reshape(len(BASES), -1).tolist())
 
     def predict(self, features: DataFrame) -> DataFrame:
         """``y`` and the non-negative prediction ``yhat`` for every hour of ``features``."""
-        total = " + ".join(f"{weight!r}d * ({term})" for weight, term in zip(self.weights, TERMS))
-        return to_hours(features, "y", *_PAST).selectExpr(
-            *SERIES, "ds", "y", f"greatest({total}, 0d) AS yhat"
+        shares = {
+            f"{name}_share": F.expr(" + ".join(f"{w!r}d * modifiers[{i}]" for i, w in enumerate(weights)))
+            for name, weights in zip(BASES, self.weights)
+        }
+        total = " + ".join(f"{name}_share * {name}" for name in BASES)
+        hours = to_hours(features.withColumns(shares), "y", *BASES)
+        return hours.selectExpr(*SERIES, "ds", "y", f"greatest({total}, 0d) AS yhat")
+
+
+def _normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The cells of ``[X'X, X'y]`` for each batch of day rows, with a column per basis and modifier."""
+    for batch in batches:
+        *arrays, modifiers = (
+            batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in [*BASES, "y", "modifiers"]
         )
+        hours = np.stack(arrays, axis=1)
+        products = hours[:, :-1] @ hours.mT
+        xx = np.einsum("dab,dm,dn->ambn", products[..., :-1], modifiers, modifiers, optimize=True)
+        xy = (products[..., -1].T @ modifiers).ravel()
+        cells = np.column_stack([xx.reshape(len(xy), -1), xy]).ravel()
+        yield pa.record_batch({"cell": np.arange(len(cells)), "part": cells})

@@ -1,8 +1,11 @@
 """Predictions from a table of models, as column expressions. No Python runs per hour."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plugcast.cluster import spread
 from plugcast.functions.days import calendar_features, count_up
 from plugcast.functions.hours import DAY_HOURS, idle_day
 from plugcast.model.spec import ModelSpec
@@ -37,14 +40,17 @@ def with_models(days: DataFrame, models: DataFrame, null_keys: bool = False) ->
     return null_safe_join(days, models, SERIES) if null_keys else days.join(models, SERIES)
 
 
-def horizon_days(models: DataFrame, calendar: DataFrame, through: Column) -> DataFrame:
+def horizon_days(
+    models: DataFrame, calendar: DataFrame, through: Column, keys: Sequence[str] = SERIES
+) -> DataFrame:
     """Each model with the days after its history, up to ``through``, ready for ``score``.
 
     Lags come from the last week that the model keeps, so the history is not read again.
-    The models must have learnt from whole days.
+    The models must have learnt from whole days. Each grows into many rows, so they are first spread
+    over all cores by the ``keys`` that tell them apart.
     """
     ahead = F.col("days_ahead")
-    days = succeeded(models).withColumn(
+    days = spread(succeeded(models), keys).withColumn(
         "days_ahead", F.explode(count_up(1, F.datediff(through, last_history_day())))
     )
     lags = {
@@ -65,16 +71,16 @@ def score(days: DataFrame, spec: ModelSpec = ModelSpec(), blind: bool = False) -
     seasonality, ``holidays``, ``regressors``, their sum ``effect`` and the unclamped ``yhat``.
     With ``blind``, lags that point past the model's history count 0, as in a real forecast.
     """
-    days = days.withColumns(
-        {
-            **calendar_features(),
-            "t": F.datediff("std_date", "first_day").cast("long") * DAY_HOURS,
-            "holidays": F.expr(
-                "aggregate(labels, 0d, (total, label) -> "
-                "total + coalesce(try_element_at(holiday_weights, label), 0d))"
-            ),
-        }
-    )
+    # Weights are unpacked once a day into columns that cannot be null. That keeps the code which
+    # runs for every hour small enough for the JVM to compile.
+    weights = {
+        f"{name}_{i}": F.expr(f"coalesce(wave_{name}s[{i}], 0d)")
+        for name in ["amplitude", "phase"]
+        for i in range(len(spec.waves))
+    }
+    holidays = F.expr("aggregate(labels, 0d, (total, label) -> total + coalesce(holiday_weights[label], 0d))")
+    midnight = F.expr(f"coalesce(datediff(std_date, first_day), 0) * {DAY_HOURS}L")
+    days = days.withColumns({**calendar_features(), **weights, "holidays": holidays, "t": midnight})
     hours = to_hours(days, "y", *LAG_DAYS).withColumn("t", F.col("t") + F.col("hour"))
     if blind:
         hours = hours.withColumns(
@@ -89,6 +95,7 @@ def score(days: DataFrame, spec: ModelSpec = ModelSpec(), blind: bool = False) -
         .withColumns({"trend": _trend(spec), **terms})
         .withColumn("effect", F.expr(" + ".join(["holidays", *terms])))
         .withColumn("yhat", F.col("trend") + F.col("effect") * minutes_per_effect())
+        .drop(*weights, "segment")
     )
 
 
@@ -111,7 +118,7 @@ def _trend(spec: ModelSpec) -> Column:
 def _seasons(spec: ModelSpec) -> dict[str, Column]:
     waves: dict[str, list[str]] = {}
     for i, (name, speed) in enumerate(spec.waves):
-        wave = f"get(wave_amplitudes, {i}) * cos({speed!r}d * t - get(wave_phases, {i}))"
+        wave = f"amplitude_{i} * coalesce(cos({speed!r}d * t - phase_{i}), 0d)"
         waves.setdefault(f"season_{name}", []).append(wave)
     return {column: F.expr(" + ".join(terms)) for column, terms in waves.items()}
 

@@ -22,23 +22,28 @@ NOISE_SCALE = 0.5
 # A history that can be matched exactly has no finite mode without a floor under the noise.
 _MIN_NOISE_VARIANCE = 1e-6
 _MIN_PRIOR_VARIANCE = 1e-30
-_LOG_POSTERIOR_TOLERANCE = 0.01
+# The search stops when a step makes the model less than 1% more probable.
+_TOLERANCE = 0.01
 _MAX_STEPS = 200
 _MAX_HALVINGS = 12
 _DAMPING = 1e-11
-_PASS_HOURS = 2048
+
+
+def hinges(time: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The trend's columns: a constant, and for each start the time since then or 0 before it."""
+    return np.column_stack([np.ones(len(time)), np.maximum(time[:, None] - starts, 0)])
 
 
 def _hinge_products(starts: np.ndarray) -> np.ndarray:
     """Each product of two trend columns as a combination of the weights of ``Design.moments``."""
-    n = len(starts)
-    products = np.zeros((n + 1, n + 1, 2 * n + 1))
-    own = np.arange(n + 1)
-    products[0, own, np.maximum(2 * own - 1, 0)] = products[own, 0, np.maximum(2 * own - 1, 0)] = 1
-    i, j = np.indices((n, n))
-    later = np.maximum(i, j)
-    products[i + 1, j + 1, 2 * later + 1] = np.abs(starts[i] - starts[j])
-    products[i + 1, j + 1, 2 * later + 2] = 1
+    size = len(starts) + 1
+    products = np.zeros((size, size, 2 * size - 1))
+    own = np.arange(1, size)
+    later = np.maximum(own[:, None], own)
+    products[0, 0, 0] = products[0, own, 2 * own - 1] = products[own, 0, 2 * own - 1] = 1
+    # The product of two hinges is h² + h * (distance between their knots), for the later hinge h.
+    products[own[:, None], own, 2 * later] = 1
+    products[own[:, None], own, 2 * later - 1] = np.abs(starts[:, None] - starts)
     return products
 
 
@@ -48,8 +53,7 @@ class Additive:
     def __init__(self, design: Design, knots: np.ndarray):
         sums = design.moments(knots, height=1)[:, 0]
         products = _hinge_products(knots * design.tick)
-        self.start = design.y.mean()
-        self.zz, self.jz, self.jj = design.moments(knots[:0])[0], products[0] @ sums, products @ sums[:, 0]
+        self.zz, self.jz, self.jj = design.gram, products[0] @ sums, products @ sums[:, 0]
 
     def terms(self, a):
         """``X'X``, ``X'e`` and ``e'e``."""
@@ -67,7 +71,6 @@ class Multiplicative:
     def __init__(self, design: Design, knots: np.ndarray):
         self.moments = design.moments(knots)
         self.products = _hinge_products(knots * design.tick)
-        self.start = design.y.mean()
         self.hinge_yz = self.products[0] @ self.moments[:, -1]
 
     def terms(self, a):
@@ -90,15 +93,13 @@ class Logistic:
     def __init__(self, design: Design, knots: np.ndarray, cap: float, multiplicative: bool):
         self.design, self.starts = design, knots * design.tick
         self.cap, self.multiplicative = cap, multiplicative
-        share = np.clip(design.y.mean() / cap, 1e-4, 0.99)
-        self.start = math.log(share / (1 - share))
 
     def _passes(self, a):
-        for time, z in self.design.blocks(_PASS_HOURS):
-            hinges = np.column_stack([z[:, 0], np.maximum(time[:, None] - self.starts, 0)])
-            trend = self.cap * (1 + np.tanh(hinges @ a / 2)) / 2
+        for time, z in self.design.chunks():
+            columns = hinges(time, self.starts)
+            trend = z[:, 0] * self.cap * (1 + np.tanh(columns @ a / 2)) / 2
             x = z[:, 1:-1] * trend[:, None] if self.multiplicative else z[:, 1:-1]
-            yield hinges, trend, x, z
+            yield columns, trend, x, z
 
     def terms(self, a):
         total = 0
@@ -109,53 +110,68 @@ class Logistic:
 
     def tangent(self, a, b):
         total = 0
-        for hinges, trend, x, z in self._passes(a):
+        for columns, trend, x, z in self._passes(a):
             factor = 1 + z[:, 1:-1] @ b if self.multiplicative else 1
-            j = hinges * (trend * (1 - trend / self.cap) * factor)[:, None]
+            j = columns * (trend * (1 - trend / self.cap) * factor)[:, None]
             total = total + j.T @ np.column_stack([j, x, z[:, -1] - trend])
         return total[:, : len(a)], total[:, len(a) : -1], total[:, -1]
 
 
-class Mode(NamedTuple):
-    """A point of the search. ``cost`` is the negative log posterior up to a constant."""
+class Point(NamedTuple):
+    """A trend with its best weights and noise. ``cost`` is the negative log posterior."""
 
     cost: float
     trend: np.ndarray
     weights: np.ndarray
     squared_error: float
-    noise_variance: float
+    noise: float
+    noise_settled: bool
     ridge_matrix: np.ndarray
 
 
-def posterior_mode(form, y: np.ndarray, n_knots: int, variances: np.ndarray, change_scale: float) -> Mode:
-    """Descend from a flat trend, with normal priors on the weights and Laplace on slope changes."""
-    n = len(y)
+def posterior_mode(
+    form: Additive | Multiplicative | Logistic,
+    n_hours: int,
+    variances: np.ndarray,
+    change_scale: float,
+    trend: np.ndarray,
+    noise: float,
+) -> Point:
+    """Descend from a ``trend`` and a ``noise`` variance to the nearest mode.
+
+    The weights have normal priors with ``variances``, the slope changes a Laplace prior.
+    """
     precision = 1 / np.maximum(variances, _MIN_PRIOR_VARIANCE)
-    is_change = np.arange(n_knots + 1) >= 2
-    trend_precision, sparsity = ~is_change / TREND_SCALE**2, is_change / change_scale
+    is_change = np.arange(len(trend)) >= 2
+    trend_prior, sparsity = np.diag(~is_change / TREND_SCALE**2), is_change / change_scale
 
-    def evaluate(a: np.ndarray, noise: float) -> Mode:
+    def evaluate(a: np.ndarray, assumed: float) -> Point:
         xx, xe, ee = form.terms(a)
-        ridge = xx + np.diag(noise * precision)
+        ridge = xx.copy()
+        ridge.ravel()[:: len(ridge) + 1] += assumed * precision
         b = np.linalg.solve(ridge, xe)
         shrinkage = precision @ (b * b)
-        error = max(ee - b @ xe - noise * shrinkage, 0.0)
-        noise = 2 * error / (n + math.sqrt(n * n + 4 * error / NOISE_SCALE**2))
+        error = max(float(ee - b @ xe - assumed * shrinkage), 0.0)
+        noise = 2 * error / (n_hours + math.sqrt(n_hours**2 + 4 * error / NOISE_SCALE**2))
         noise = max(noise, _MIN_NOISE_VARIANCE)
-        squares = error / noise + noise / NOISE_SCALE**2 + shrinkage + trend_precision @ (a * a)
-        cost = (n * math.log(noise) + squares) / 2 + sparsity @ np.abs(a)
-        return Mode(cost, a, b, error, noise, ridge)
+        squares = error / noise + noise / NOISE_SCALE**2 + shrinkage + a @ trend_prior @ a
+        cost = (n_hours * math.log(noise) + squares) / 2 + sparsity @ np.abs(a)
+        return Point(cost, a, b, error, noise, math.isclose(noise, assumed, rel_tol=_TOLERANCE), ridge)
 
-    best = evaluate(np.concatenate([[form.start], np.zeros(n_knots)]), y.var())
+    best = evaluate(trend, noise)
     for _ in range(_MAX_STEPS):
-        a, noise = best.trend, best.noise_variance
+        a, noise = best.trend, best.noise
         jj, jx, je = form.tangent(a, best.weights)
-        curvature = jj * (1 + _DAMPING) - jx @ np.linalg.solve(best.ridge_matrix, jx.T)
-        pull = je - jx @ best.weights + curvature @ a
-        step = _lasso(curvature + np.diag(noise * trend_precision), pull, noise * sparsity, a) - a
+        curvature = (jj * (1 + _DAMPING) - jx @ np.linalg.solve(best.ridge_matrix, jx.T)) / noise
+        pull = (je - jx @ best.weights) / noise + curvature @ a
+        curvature += trend_prior
+        step = _lasso(curvature, pull, sparsity, a) - a
+        promised = step @ (pull - curvature @ (a + step / 2)) + sparsity @ (np.abs(a) - np.abs(a + step))
+        if promised < _TOLERANCE / 2 and best.noise_settled:
+            break
         attempts = (evaluate(a + step / 2**halving, noise) for halving in range(_MAX_HALVINGS))
-        previous, best = best, next((mode for mode in attempts if mode.cost < best.cost), best)
-        if previous.cost - best.cost < _LOG_POSTERIOR_TOLERANCE:
+        previous, best = best, next((point for point in attempts if point.cost < best.cost), best)
+        if previous.cost - best.cost < _TOLERANCE:
             break
     return best
 
@@ -165,11 +181,13 @@ def _lasso(curvature: np.ndarray, pull: np.ndarray, penalty: np.ndarray, x: np.n
 
     See Lee, Battle, Raina and Ng, "Efficient sparse coding algorithms" (2006).
     """
-    sign = np.sign(x) * (penalty > 0)
+    unpenalised = penalty == 0
+    sign = np.sign(x * penalty)
     for _ in range(10 * len(x)):
-        (active,) = ((sign != 0) | (penalty == 0)).nonzero()
+        (active,) = (sign + unpenalised).nonzero()
         target = np.zeros(len(x))
-        target[active] = np.linalg.solve(curvature[active][:, active], (pull - penalty * sign)[active])
+        system = curvature.take(active, 0).take(active, 1)
+        target[active] = np.linalg.solve(system, (pull - penalty * sign)[active])
         (crossing,) = (target * sign < 0).nonzero()
         if len(crossing):
             shares = x[crossing] / (x[crossing] - target[crossing])

@@ -4,9 +4,12 @@ import json
 import math
 import re
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from plugcast.functions.hours import DAY_HOURS
 
+GROWTHS = ("linear", "logistic")
+
 # Regressors whose values are known for future hours, as SQL for one hour of a day row.
 REGRESSORS = {
     "prev_day": "prev_day[{hour}]",
@@ -37,7 +40,7 @@ class Seasonality:
         if min(self.period_days, self.order, 1 if self.prior_scale is None else self.prior_scale) <= 0:
             raise ValueError(f"period, order and prior scale of {self.name} must be positive")
 
-    @property
+    @cached_property
     def waves(self) -> list[tuple[str, float]]:
         """Component name and speed in radians per hour of each harmonic."""
         speed = math.tau / (self.period_days * DAY_HOURS)
@@ -72,6 +75,10 @@ class Settings:
         if self.seasonality_mode not in ("additive", "multiplicative"):
             raise ValueError(f"unknown seasonality_mode {self.seasonality_mode!r}")
 
+    @property
+    def multiplicative(self) -> bool:
+        return self.seasonality_mode == "multiplicative"
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -86,13 +93,13 @@ class ModelSpec:
     regressors: tuple[str, ...] = ("prev_day", "prev_week")
 
     def __post_init__(self):
-        if self.growth not in ("linear", "logistic"):
+        if self.growth not in GROWTHS:
             raise ValueError(f"unknown growth {self.growth!r}")
         unknown = [name for name in self.regressors if name not in REGRESSORS]
         if unknown:
             raise ValueError(f"no future values for {unknown}; choose from {list(REGRESSORS)}")
 
-    @property
+    @cached_property
     def waves(self) -> list[tuple[str, float]]:
         """The distinct harmonics of all seasonalities, in the order their weights are stored."""
         cycles = (*BUILT_IN, *self.extra_seasonalities)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugcast.cluster import spread
-from plugcast.functions.days import MONTH_TEXT
-from plugcast.functions.hours import DAY_HOURS, WEEK_HOURS, hour_array, hour_total, sum_by_hour
+from plugcast.functions.days import month_text
+from plugcast.functions.hours import DAY_HOURS, WEEK_HOURS, each_hour, hour_array, hour_total, sum_by_hour
 from plugcast.operators.series import fill_gaps, to_hours
 from plugcast.operators.usage import usable
 from plugcast.schemas import CHARGER, SERIES, SERIES_DAY, SERIES_FIELDS, STATION
@@ -151,16 +151,18 @@ def demand_quantiles(daily: DataFrame, rank_error: float = 0.001) -> DataFrame:
 def active_chargers(usage: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Sketched counts of the chargers and stations in use per operator and month, with totals.
 
-    Usage is sketched once and the sketches are merged for the totals. A theta sketch keeps the
-    ``2 ** sketch_bits`` smallest hashes, so neither row order nor repeats change an estimate.
+    Each charger's month is sketched once and the sketches are merged for the totals. A theta sketch
+    keeps the ``2 ** sketch_bits`` smallest hashes, so neither order nor repeats change an estimate.
     """
     counted = {"active_chargers": CHARGER, "active_stations": STATION}
     sketched = (
         usable(usage)
-        .where(F.array_max(hour_array("nanvl({column}, 0d)")) > 0)
-        .groupBy("busi_id", F.substring("crtr_ymd", 1, len(MONTH_TEXT)).alias("usage_month"))
+        .where(f"greatest({', '.join(each_hour('nanvl({column}, 0d)'))}) > 0")
+        .groupBy(*CHARGER, month_text("crtr_ymd").alias("usage_month"))
+        .count()
+        .groupBy("busi_id", "usage_month")
         .agg(
-            F.count("*").alias("active_rows"),
+            F.sum("count").alias("active_rows"),
             *(F.theta_sketch_agg(F.xxhash64(*ids), sketch_bits).alias(n) for n, ids in counted.items()),
         )
     )

@@ -72,20 +72,21 @@ def impute_with_means(series_usage: DataFrame) -> DataFrame:
     daily = series_usage.groupBy(*SERIES_DAY).agg(
         hour_array("sum(nanvl({column}, NULL))").alias("y")
     )
-    days = fill_gaps(daily, filler=F.lit(None)).withColumns(calendar_features())
+    unreported = F.array_repeat(F.lit(None).cast("double"), DAY_HOURS)
+    days = fill_gaps(daily, filler=unreported).withColumns(calendar_features())
     days = days.withColumnRenamed("y", "level_0")
     levels = ["level_0"]
     for shared in IMPUTATION_GROUPS:
-        known = ", ".join(f"{name}[{{hour}}]" for name in levels)
-        group = ", ".join([*SERIES, *shared])
+        known, group = levels[-1], ", ".join([*SERIES, *shared])
         levels.append(f"level_{len(levels)}")
-        means = hour_array(f"avg(coalesce({known})) OVER (PARTITION BY {group})")
-        days = days.withColumn(levels[-1], means)
+        means = hour_array(f"avg({known}[{{hour}}]) OVER (PARTITION BY {group})")
+        filled = F.expr(f"zip_with({known}, means, (value, mean) -> coalesce(value, mean))")
+        days = days.withColumn("means", means).withColumn(levels[-1], filled)
     fill_level = " ".join(f"WHEN {name} IS NOT NULL THEN {n}" for n, name in enumerate(levels))
     return to_hours(days, *levels).select(
         *SERIES,
         "ds",
-        F.coalesce(*levels, F.lit(0.0)).alias("y"),
+        F.coalesce(levels[-1], F.lit(0.0)).alias("y"),
         F.expr(f"CASE {fill_level} ELSE {len(levels)} END").alias("fill_level"),
     )
 

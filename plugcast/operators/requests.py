@@ -21,9 +21,7 @@ from plugcast.functions.days import (
 from plugcast.functions.hours import DAY_HOURS
 from plugcast.operators.inventory import listed_capacity, listed_members
 from plugcast.operators.keyed import lookup_join
-from plugcast.schemas import CHARGER, MEASURES, SERIES
-
-DEFAULT_SCHEMA = "mart"
+from plugcast.schemas import CHARGER, DEFAULT_SCHEMA, MEASURES, SERIES
 
 
 def run_date() -> Column:
@@ -44,17 +42,20 @@ def _bad_month() -> Column:
     return F.expr("(run_month NOT BETWEEN 1 AND 12) IS TRUE")
 
 
-def request_history(requests: DataFrame, inventory: DataFrame, usage: DataFrame) -> DataFrame:
-    """The raw usage rows of each request's listed chargers, up to its cutoff compared as text."""
-    wanted = (
+def requested_chargers(requests: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The listed chargers of each request with a usable month, and its ``cutoff`` as text."""
+    return (
         requests.where(~_bad_month())
         .select("request_id", *SERIES, F.date_format(_cutoff(), DAY_TEXT).alias("cutoff"))
         .join(listed_members(inventory), SERIES)
     )
-    return (
-        usage.join(wanted, CHARGER)
-        .where("cutoff IS NULL OR crtr_ymd <= cutoff")
-        .select("request_id", station_id().alias("station_id"), F.col("crtr_ymd").alias("std_date"), *MEASURES)
+
+
+def request_history(chargers: DataFrame, usage: DataFrame) -> DataFrame:
+    """The raw usage rows of ``requested_chargers``, valid or not, up to each cutoff as text."""
+    history = usage.join(chargers, CHARGER).where("cutoff IS NULL OR crtr_ymd <= cutoff")
+    return history.select(
+        "request_id", station_id().alias("station_id"), F.col("crtr_ymd").alias("std_date"), *MEASURES
     )
 
 

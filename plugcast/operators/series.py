@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from plugcast.functions.days import hour_start
+from plugcast.functions.days import hour_start, to_day
 from plugcast.functions.hours import hour_array, idle_day
 from plugcast.operators.usage import dated, up_to
 from plugcast.schemas import CHARGER, HOUR_COLUMNS, SERIES, SERIES_DAY
@@ -39,12 +39,14 @@ def daily_demand(usage: DataFrame, members: DataFrame, cutoff: date | None = Non
     """One row per series and reported day, summed over chargers with null and NaN as 0."""
     return (
         series_usage(usage, members, cutoff)
-        .groupBy(*SERIES_DAY)
+        .groupBy(*SERIES, "crtr_ymd")
         .agg(
+            to_day("crtr_ymd").alias("std_date"),
             F.count("*").alias("usage_rows"),
             F.expr("sum(nanvl(coalesce(dd_charg_hr, 0d), 0d))").alias("dd_charg_hr"),
             hour_array("sum(nanvl(coalesce({column}, 0d), 0d))").alias("y"),
         )
+        .drop("crtr_ymd")
     )
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugcast.functions.days import DAY_TEXT, MONTH_TEXT, parse_day
+from plugcast.functions.days import DAY_TEXT, is_day, month_text, parse_day, to_day
 from plugcast.functions.hours import hour_total, reported_minutes
 from plugcast.operators.keyed import lookup_join
 from plugcast.schemas import CHARGER, CHARGER_DAY, MEASURES
@@ -24,12 +24,16 @@ def up_to(usage: DataFrame, cutoff: date | None) -> DataFrame:
 
 def dated(usage: DataFrame) -> DataFrame:
     """The rows that name a valid day, with that day as ``std_date``."""
-    return usage.withColumn("std_date", parse_day("crtr_ymd")).where("std_date IS NOT NULL")
+    return usage.where(is_day("crtr_ymd")).withColumn("std_date", to_day("crtr_ymd"))
 
 
 def undated(usage: DataFrame) -> DataFrame:
     """The rows that ``dated`` leaves out."""
-    return usage.where(parse_day("crtr_ymd").isNull())
+    return usage.where(_lacks_day())
+
+
+def _lacks_day() -> Column:
+    return F.isnull("crtr_ymd") | ~is_day("crtr_ymd")
 
 
 def _has_ids() -> Column:
@@ -43,7 +47,7 @@ def usable(usage: DataFrame) -> DataFrame:
 
 def defect() -> Column:
     """Why no series can use a row: ``missing_id`` or ``bad_day``. Null for a usable row."""
-    return F.when(~_has_ids(), "missing_id").when(parse_day("crtr_ymd").isNull(), "bad_day")
+    return F.when(~_has_ids(), "missing_id").when(_lacks_day(), "bad_day")
 
 
 def unusable(usage: DataFrame) -> DataFrame:
@@ -75,9 +79,8 @@ def latest_reports(usage: DataFrame) -> DataFrame:
 
 def quality_audit(usage: DataFrame) -> DataFrame:
     """Counts of the defects that distort forecasts, per operator and month."""
-    day = parse_day("crtr_ymd")
     gap = F.abs(F.expr("nanvl(dd_charg_hr, NULL)") - reported_minutes())
-    delay = F.datediff(F.col("loaded_ts").cast("date"), day)
+    delay = F.datediff(F.col("loaded_ts").cast("date"), parse_day("crtr_ymd"))
     defects = {
         "missing_hours": hour_total("int({column} IS NULL OR isnan({column}))"),
         "impossible_hours": hour_total("if({column} < 0 OR nanvl({column}, 0d) > 60, 1, 0)"),
@@ -87,7 +90,7 @@ def quality_audit(usage: DataFrame) -> DataFrame:
     charger_days = usage.groupBy(*CHARGER_DAY).agg(
         F.count("*").alias("reports"), *(F.sum(n).alias(name) for name, n in defects.items())
     )
-    month = F.coalesce(F.date_format(day, MONTH_TEXT), F.lit(NO_MONTH))
+    month = F.when(is_day("crtr_ymd"), month_text("crtr_ymd")).otherwise(NO_MONTH)
     return charger_days.groupBy("busi_id", month.alias("usage_month")).agg(
         F.sum("reports").alias("row_count"),
         F.sum(F.col("reports") - 1).alias("surplus_rows"),

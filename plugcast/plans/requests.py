@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugcast import schemas
-from plugcast.cluster import materialize, spread
+from plugcast.cluster import materialize
 from plugcast.functions.days import hour_start, year_end
 from plugcast.functions.hours import DAY_HOURS
 from plugcast.model.fitting import model_days
@@ -16,6 +16,7 @@ from plugcast.operators.inventory import listed_members
 from plugcast.operators.published import result_layout
 from plugcast.operators.requests import (
     request_history,
+    requested_chargers,
     run_date,
     target,
     validate,
@@ -39,7 +40,8 @@ def load_histories(
     """Each request's raw usage. Requests with a bad month or unknown series go to ``report_path``."""
     Folder(requests.sparkSession, report_path).write_new(without_history_source(requests, inventory))
     log.info("requests with a bad month or an unknown series are in %s", report_path)
-    return request_history(requests, inventory, usage)
+    # Once stored, the chargers have a known size, so a short queue does not shuffle all usage.
+    return request_history(materialize(requested_chargers(requests, inventory), "request-chargers"), usage)
 
 
 class RequestQueue:
@@ -76,7 +78,8 @@ class RequestQueue:
         self, requests: DataFrame, inventory: DataFrame, usage: DataFrame, calendar: DataFrame
     ) -> None:
         members = listed_members(inventory).join(requests.select(*SERIES).distinct(), SERIES, "left_semi")
-        daily = materialize(daily_demand(usage, members).select(*SERIES_DAY, "y"), "request-history")
+        daily = daily_demand(usage, materialize(members, "request-chargers"))
+        daily = materialize(daily.select(*SERIES_DAY, "y"), "request-history")
         checked = materialize(validate(requests, inventory, daily), "checked-requests")
         accepted = checked.where("status = 'ok'").select(
             "request_id",
@@ -95,7 +98,7 @@ class RequestQueue:
         models = accepted.join(winners, _HISTORY).where(
             "trial_id < n_trials AND (max_trials IS NULL OR n_trials <= max_trials)"
         )
-        days = horizon_days(spread(models, ["request_id"]), calendar, year_end("run_date"))
+        days = horizon_days(models, calendar, year_end("run_date"), keys=["request_id"])
         answers = result_layout(score(days), F.col("run_date"), "request_id", "target")
         self.answers.append(answers, self._next_load(self.answers))
 

@@ -10,9 +10,9 @@ from plugcast.model.pooled import PooledModel, pooled_features
 from plugcast.operators import baselines
 from plugcast.operators.features import hourly_features
 from plugcast.operators.inventory import master_capacity, master_members
-from plugcast.operators.requests import DEFAULT_SCHEMA
 from plugcast.plans.forecast import Run, RunOptions, publish_fallback
 from plugcast.queries.common import CUTOFF, MONTH_START, RESULT_TABLE, RUN_DATE, YEAR_END, master_daily
+from plugcast.schemas import DEFAULT_SCHEMA
 from plugcast.sources.dataset import Dataset
 from plugcast.sources.results import ResultTables
 

@@ -73,12 +73,12 @@ LAG_COLUMNS = f"""coalesce(lag(y, 24) OVER (PARTITION BY {SERIES} ORDER BY ds),
        coalesce(lag(y, 168) OVER (PARTITION BY {SERIES} ORDER BY ds), 0) AS prev_week"""
 
 
-def series_hours(usage_filter: str = "true") -> str:
+def series_hours(usage_filter: str = "true", members: str = "typed") -> str:
     """Tables of each series' ``counted`` rows, ``observed`` hours and gap-free ``hourly`` demand."""
     return f"""{TYPED_CHARGERS}, {DATED_USAGE},
 counted AS (
     SELECT * FROM dated
-    JOIN (SELECT DISTINCT {SERIES}, chrgr_id FROM typed) USING (busi_id, sta_id, chrgr_id)
+    JOIN (SELECT DISTINCT {SERIES}, chrgr_id FROM {members}) USING (busi_id, sta_id, chrgr_id)
     WHERE std_date IS NOT NULL AND ({usage_filter})
 ),
 cells AS (
@@ -88,7 +88,9 @@ cells AS (
 observed AS (SELECT {SERIES}, std_date, ds, sum({zeroed("cell")}) AS y FROM cells GROUP BY ALL),
 spans AS (SELECT {SERIES}, min(ds) AS first_ds, max(ds) AS last_ds FROM observed GROUP BY ALL),
 grid AS (SELECT {SERIES}, unnest(generate_series(first_ds, last_ds, INTERVAL 1 HOUR)) AS ds FROM spans),
-hourly AS (SELECT {SERIES}, ds, coalesce(y, 0) AS y FROM grid LEFT JOIN observed USING ({SERIES}, ds))"""
+hourly AS (
+    SELECT {SERIES}, ds, coalesce(sum(y), 0) AS y FROM (FROM grid UNION ALL BY NAME FROM observed) GROUP BY ALL
+)"""
 
 
 ALL_HOURS = series_hours()

@@ -10,6 +10,9 @@ CHARGER_DAY = [*CHARGER, "crtr_ymd"]
 SERIES = [*STATION, "chrgr_typ"]
 SERIES_DAY = [*SERIES, "std_date"]
 
+# The database schema of a result table whose request names none.
+DEFAULT_SCHEMA = "mart"
+
 # The result table spells the charger type differently from every other table.
 RESULT_SERIES = [*STATION, "charg_typ"]
 RESULT_RUN = [*RESULT_SERIES, "reg_dt"]

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plugcast.functions.hours import hour_total, reported_minutes, sum_by_hour
+from plugcast.cluster import materialize
+from plugcast.functions.hours import reported_minutes, sum_by_hour
 from plugcast.operators.inventory import master_members
 from plugcast.operators.published import newest_by_day
 from plugcast.operators.series import daily_demand
@@ -64,21 +65,21 @@ class ReportingSpells(StreamJob):
 
 
 def _with_errors(days: DataFrame) -> DataFrame:
-    n_hours = hour_total("int(forecast[{hour}] IS NOT NULL)")
+    """Add the day's totals and error over its hours that have a forecast."""
+
+    def total(value: str) -> Column:
+        return F.expr(f"aggregate(scored, 0d, (total, hour) -> total + {value})")
+
+    scored = F.expr("filter(arrays_zip(y, forecast), hour -> hour.forecast IS NOT NULL)")
+    measures = {
+        "n_hours": F.size("scored").cast("long"),
+        "actual_minutes": total("hour.y"),
+        "forecast_minutes": total("hour.forecast"),
+        "mae": total("abs(hour.forecast - hour.y)") / F.size("scored"),
+    }
     gap = F.abs(F.col("forecast_minutes") - F.col("actual_minutes"))
-    return days.withColumns(
-        {
-            "n_hours": n_hours.cast("long"),
-            "actual_minutes": hour_total("if(forecast[{hour}] IS NULL, 0d, y[{hour}])"),
-            "forecast_minutes": hour_total("coalesce(forecast[{hour}], 0d)"),
-            "absolute": hour_total("coalesce(abs(forecast[{hour}] - y[{hour}]), 0d)"),
-        }
-    ).withColumns(
-        {
-            "mae": F.col("absolute") / F.col("n_hours"),
-            "alert": (gap > ALERT_MINUTES) & (gap > ALERT_SHARE * F.col("actual_minutes")),
-        }
-    )
+    alert = (gap > ALERT_MINUTES) & (gap > ALERT_SHARE * F.col("actual_minutes"))
+    return days.withColumn("scored", scored).withColumns(measures).withColumn("alert", alert)
 
 
 def _revise_days(days: DataFrame) -> DataFrame:
@@ -87,12 +88,16 @@ def _revise_days(days: DataFrame) -> DataFrame:
 
 
 class ForecastMonitor(StreamJob):
-    """Each reported day's demand against the newest published forecast, revised by late rows."""
+    """Each reported day's demand against the newest published forecast, revised by late rows.
+
+    The forecasts are prepared once, when the job is made, rather than for every micro-batch.
+    """
 
     def __init__(self, chargers: DataFrame, published: DataFrame, path: str):
         super().__init__(path)
         self.members = master_members(chargers)
-        self.forecasts = newest_by_day(published).where("array_max(forecast) IS NOT NULL")
+        forecasts = newest_by_day(published).where("array_max(forecast) IS NOT NULL")
+        self.forecasts = materialize(forecasts, "newest-forecasts")
         schema = (
             f"{SERIES_FIELDS}, std_date date, n_hours bigint, actual_minutes double, "
             "forecast_minutes double, mae double, alert boolean, y array<double>, forecast array<double>"

@@ -99,3 +99,8 @@ def plan_of(frame: DataFrame) -> str:
     execution = frame._jdf.queryExecution()
     execution.toRdd().count()
     return execution.executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def failing(frame: DataFrame) -> DataFrame:
+    """The same table, except that reading any of its rows fails."""
+    return frame.where("rand() < 0 OR raise_error('the source is down') IS NULL")
