@@ -16,14 +16,16 @@ BROADCAST_MAX_ROWS = 50_000
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A session on this machine, for tests and experiments."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("plugcast")
-        .config("spark.sql.shuffle.partitions", shuffle_partitions)
-        .config("spark.ui.enabled", False)
-        .config("spark.ui.showConsoleProgress", False)
-        .getOrCreate()
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": shuffle_partitions,
+        "spark.ui.enabled": False,
+        "spark.ui.showConsoleProgress": False,
+        # On small data most time goes to building plans and compiling their code.
+        "spark.python.sql.dataFrameDebugging.enabled": False,
+        "spark.sql.codegen.cache.maxEntries": 2000,
+        "spark.sql.codegen.useIdInClassName": False,
+    }
+    return SparkSession.builder.master(f"local[{cores}]").appName("plugcast").config(map=settings).getOrCreate()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

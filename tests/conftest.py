@@ -9,7 +9,9 @@ from tests.odd_dataset import write_dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session()
+    # Test queries end before the JVM's optimising compiler could repay its own work.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
+    session = local_session(cores=4, shuffle_partitions=4)
     session.sparkContext.setLogLevel("OFF")
     # A zone with daylight saving shows up any expression that depends on the session's zone.
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")
