@@ -51,7 +51,8 @@ class _Inputs:
 
     def calendar(self, run_date: date) -> DataFrame:
         if self.args.country:
-            return public_holidays(self.spark, self.args.country, range(FIRST_HOLIDAY_YEAR, run_date.year + 1))
+            years = range(FIRST_HOLIDAY_YEAR, run_date.year + 1)
+            return public_holidays(self.spark, self.args.country, years)
         return self.dataset.calendar
 
     def inventory(self) -> DataFrame:

@@ -14,10 +14,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_MAX_ROWS = 50_000
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A session on this machine, for tests and experiments."""
+def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
+    """A session on this machine with one shuffle partition per core, for tests and experiments."""
     settings = {
-        "spark.sql.shuffle.partitions": shuffle_partitions,
+        "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
         # On small data most time goes to building plans and compiling their code.
@@ -25,7 +26,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
         "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.sql.codegen.useIdInClassName": False,
     }
-    return SparkSession.builder.master(f"local[{cores}]").appName("plugcast").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.master(f"local[{cores}]").config(map=settings).getOrCreate()
+    spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -68,7 +71,8 @@ def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> Dat
     It leaves an explicit partition count alone.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
     return rows.repartition(max(configured, tasks_per_core * cores), *keys)
 

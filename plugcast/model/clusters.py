@@ -24,7 +24,7 @@ def day_profiles(series_usage: DataFrame) -> DataFrame:
         series_usage.groupBy(*SERIES)
         .agg(sums.alias("minutes"))
         .withColumn("total", F.expr("aggregate(minutes, 0d, (total, part) -> total + part)"))
-        .where("total > 0")
+        .where("total > 0 AND total < double('infinity')")
         .selectExpr(*SERIES, "transform(minutes, part -> part / total) AS profile")
     )
 

@@ -5,39 +5,40 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from plugcast.functions.hours import DAY_HOURS
 from plugcast.model.spec import ModelSpec
 
 _BLOCKS = 96
-_CHUNK_HOURS = 1024
-
-
-def hourly_values(days: pa.Table, name: str) -> np.ndarray:
-    """The day arrays of one column laid end to end."""
-    return pc.list_flatten(days[name]).to_numpy()
+_CHUNK_ROWS = 1024
 
 
 class Design:
-    """The first ``n_hours`` hours of sorted, gap-free day rows.
+    """The hours of sorted day rows that lie within ``span`` hours of the first.
 
-    Each hour has a row ``z = (1, waves, holiday indicators, regressors, y)``, with ``y`` divided by
-    its largest magnitude. Rows are built a chunk at a time and never held all at once.
+    Each has a row ``z = (1, waves, holiday indicators, regressors, y)``, with ``y`` divided by its
+    largest magnitude, and a time ``t`` from 0 to 1. Rows are built a chunk at a time, so even the
+    centuries of history that a mistyped year makes fit in memory.
     """
 
-    def __init__(self, days: pa.Table, n_hours: int, spec: ModelSpec):
-        days = days.slice(0, -(-n_hours // DAY_HOURS))
-        self.n_hours = n_hours
-        self.tick = 1 / max(n_hours - 1, 1)
-        self.minutes = hourly_values(days, "y")[:n_hours]
+    def __init__(self, days: pa.Table, span: int, spec: ModelSpec):
+        midnights = days["std_date"].cast(pa.int32()).to_numpy().astype(np.int64) * DAY_HOURS
+        midnights = midnights[midnights < midnights[0] + span] - midnights[0]
+        hours = (midnights[:, None] + np.arange(DAY_HOURS)).ravel()
+        self.hours, self.span, self.tick = hours[hours < span], span, 1 / max(span - 1, 1)
+        days = days.slice(0, len(midnights))
+
+        def hourly(name: str) -> np.ndarray:
+            return days[name].combine_chunks().flatten().to_numpy()[: len(self.hours)]
+
+        self.minutes = hourly("y")
         if not np.isfinite(self.minutes).all():
             raise ValueError("the history holds values that are not finite")
         self.scale = np.abs(self.minutes).max() or 1.0
         self.y = self.minutes / self.scale
 
         speeds = [speed for _, speed in spec.waves]
-        self._day_waves = np.exp(1j * np.outer(np.arange(len(days)) * DAY_HOURS, speeds))
+        self._day_waves = np.exp(1j * np.outer(midnights, speeds))
         self._hour_waves = np.exp(1j * np.outer(np.arange(DAY_HOURS), speeds))
 
         day_labels = days["labels"].combine_chunks()
@@ -46,30 +47,20 @@ class Design:
         self._holidays = np.zeros((len(days), len(self.labels)), bool)
         self._holidays[day_labels.value_parent_indices().to_numpy(), codes.indices.to_numpy()] = True
 
-        regressors = [hourly_values(days, name)[:n_hours] for name in spec.regressors]
+        regressors = [hourly(name) for name in spec.regressors]
         self.centres, self.spreads = np.reshape([_standard(x) for x in regressors], (-1, 2)).T
         scaled = [(x - c) / s for x, c, s in zip(regressors, self.centres, self.spreads)]
         self._hourly = np.column_stack([*scaled, self.y])
-        self._block_hours = -(-n_hours // _BLOCKS)
-        self._tail_cache: dict[int | None, np.ndarray] = {}
 
-    def rows(self, hours: np.ndarray) -> np.ndarray:
-        """The rows ``z`` of the given hour numbers along a new last axis; zeros past the end."""
-        within = np.minimum(hours, self.n_hours - 1)
-        day, hour = np.divmod(within, DAY_HOURS)
-        waves = (self._day_waves.take(day, 0) * self._hour_waves.take(hour, 0)).view(float)
-        parts = [np.ones((*hours.shape, 1)), waves, self._holidays.take(day, 0), self._hourly.take(within, 0)]
-        z = np.concatenate(parts, axis=-1)
-        z[hours > within] = 0
-        return z
+        self._block_rows = -(-len(self.hours) // _BLOCKS)
+        self._tail_cache: dict[int | None, np.ndarray] = {}
 
     def chunks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Scaled time (0 to 1) and rows of all hours, a few whole blocks at a time."""
-        blocks = np.arange(_BLOCKS * self._block_hours).reshape(_BLOCKS, -1)
-        step = max(_CHUNK_HOURS // self._block_hours, 1)
+        """``t`` and ``z`` of all hours, a few whole blocks at a time."""
+        step = max(_CHUNK_ROWS // self._block_rows, 1)
         for first in range(0, _BLOCKS, step):
-            hours = blocks[first : first + step].ravel()
-            yield hours * self.tick, self.rows(hours)
+            last = min(first + step, _BLOCKS)
+            yield self._rows(np.arange(first * self._block_rows, last * self._block_rows))
 
     @cached_property
     def gram(self) -> np.ndarray:
@@ -80,34 +71,45 @@ class Design:
         """Sums of ``w z z'`` for w = 1, then w = h and h² of each knot's hinge ``h = max(t - knot, 0)``.
 
         Only the first ``height`` rows of each matrix are returned. Every trial has its own knots;
-        each starts from the shared sums at the nearest block edge and corrects the hours between.
+        each starts from the shared sums at the nearest block edge and corrects the rows between.
         """
-        tails = self._tails(height)
-        blocks = np.rint(knots / self._block_hours).astype(int)
-        knot, edge = knots[:, None], blocks[:, None] * self._block_hours
-        hours = np.minimum(knot, edge) + np.arange(self._block_hours // 2)
-        hinge = (hours - knot) * self.tick
-        signed = hinge * (hours >= knot) - hinge * (hours >= edge)
+        tails, starts = self._tails(height), knots * self.tick
+        at_knot = self.hours.searchsorted(knots)[:, None]
+        blocks = np.rint(at_knot / self._block_rows).astype(int)
+        at_edge = blocks * self._block_rows
+        between = np.minimum(at_knot, at_edge) + np.arange(self._block_rows // 2)
+        time, z = self._rows(between)
+        hinge = time - starts[:, None]
+        signed = hinge * (between >= at_knot) - hinge * (between >= at_edge)
 
         moments = np.empty((1 + 2 * len(knots), *self.gram[:height].shape))
         moments[0] = self.gram[:height]
         pairs = moments[1:].reshape(len(knots), 2, -1)
-        _weighted_products(np.stack([signed, signed * hinge], axis=1), self.rows(hours), height, pairs)
-        start = knots * self.tick
-        recentre = np.moveaxis([[-start, start**0, 0 * start], [start**2, -2 * start, start**0]], -1, 0)
-        for pair, shift, block in zip(pairs, recentre.copy(), blocks):
-            pair += shift @ tails[block]
+        _weighted_products(np.stack([signed, signed * hinge], axis=1), z, height, out=pairs)
+        recentre = np.array([[[-start, 1, 0], [start**2, -2 * start, 1]] for start in starts.tolist()])
+        for pair, powers_to_hinges, block in zip(pairs, recentre, blocks.ravel()):
+            pair += powers_to_hinges @ tails[block]
         return moments
 
+    def _rows(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``t`` of the numbered rows and, along a new last axis, their ``z``; zeros past the end."""
+        within = np.minimum(numbers, len(self.hours) - 1)
+        day, hour = np.divmod(within, DAY_HOURS)
+        waves = (self._day_waves.take(day, 0) * self._hour_waves.take(hour, 0)).view(float)
+        ones = np.ones((*numbers.shape, 1))
+        z = np.concatenate([ones, waves, self._holidays.take(day, 0), self._hourly.take(within, 0)], axis=-1)
+        z[numbers > within] = 0
+        return self.hours[within] * self.tick, z
+
     def _tails(self, height: int | None) -> np.ndarray:
         """Sums of ``t^k z z'`` for k = 0, 1, 2, from the start of each block to the last hour."""
         if height not in self._tail_cache:
             tails, done = np.zeros((_BLOCKS + 1, 3, self.gram[:height].size)), 0
             for time, z in self.chunks():
-                powers = time.reshape(-1, 1, self._block_hours) ** np.arange(3)[:, None]
-                z = z.reshape(len(powers), self._block_hours, -1)
-                _weighted_products(powers, z, height, tails[done : done + len(z)])
-                done += len(z)
+                time = time.reshape(-1, self._block_rows)
+                powers = np.stack([np.ones_like(time), time, time * time], axis=1)
+                _weighted_products(powers, z.reshape(*time.shape, -1), height, out=tails[done:][: len(time)])
+                done += len(time)
             for block in reversed(range(_BLOCKS)):
                 tails[block] += tails[block + 1]
             self._tail_cache[height] = tails
@@ -115,7 +117,7 @@ class Design:
 
 
 def _weighted_products(weights: np.ndarray, z: np.ndarray, height: int | None, out: np.ndarray) -> None:
-    """For each run of hours in ``z`` and each of its weightings, the flattened sum of ``w z z'``."""
+    """For each run of rows in ``z`` and each of its weightings, the flattened sum of ``w z z'``."""
     runs, _, width = z.shape
     left = weights[..., None] * z[:, None, :, :height]
     np.matmul(left.mT, z[:, None], out=out.reshape(runs, weights.shape[1], -1, width))

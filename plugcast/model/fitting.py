@@ -31,8 +31,9 @@ from plugcast.schemas import SERIES, SERIES_DAY
 
 SETTING_NAMES = [field.name for field in fields(Settings)]
 
-# Hours count from the midnight of first_day. Weights are minutes, or shares of the trend in
-# multiplicative mode. A logistic model's levels and slopes are logits of the share of capacity.
+# Hours count from the midnight of first_day, and the history spans n_hours of them. Weights are
+# minutes, or shares of the trend in multiplicative mode. A logistic model's levels and slopes are
+# logits of the share of capacity.
 MODEL_FIELDS = pa.schema(
     {
         "first_day": pa.date32(),
@@ -56,14 +57,23 @@ _PILOT = Settings(0.03, 1.6, 0.7, seasonality_mode="multiplicative")
 
 
 def model_days(
-    daily: DataFrame, calendar: DataFrame, through: date | None = None, tasks_per_core: int = 1
+    daily: DataFrame,
+    calendar: DataFrame,
+    through: date | None = None,
+    start: date | None = None,
+    fill: bool = True,
+    tasks_per_core: int = 1,
 ) -> DataFrame:
-    """The gap-free days that models learn from and are scored on, with lags and holiday labels.
+    """The days that models learn from and are scored on, with lags and holiday labels.
 
-    One shuffle by series serves the gap fill, the lags, the fit and the join to the models.
+    Future days reach to ``through``. Days before ``start`` are left out, and so are unreported days
+    without ``fill``; lags then count the remaining rows. One shuffle by series serves the gap fill,
+    the lags, the fit and the join to the models.
     """
-    daily = spread(daily.select(*SERIES_DAY, "y"), SERIES, tasks_per_core)
-    return with_labels(with_lags(fill_gaps(daily, through)), calendar)
+    days = fill_gaps(spread(daily.select(*SERIES_DAY, "y"), SERIES, tasks_per_core), through)
+    if start is not None:
+        days = days.where(F.col("std_date") >= start)
+    return with_labels(with_lags(days if fill else days.where("NOT is_gap")), calendar)
 
 
 def with_settings(series: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -105,7 +115,8 @@ def _fit_series(days: pa.Table, candidates: pa.Table, spec: ModelSpec) -> pa.Tab
     if not days.num_rows or not candidates.num_rows:
         return pa.table({})
     days = days.sort_by("std_date")
-    first_day, all_hours = days["std_date"][0].as_py(), len(days) * DAY_HOURS
+    first_day, last_day = days["std_date"][0].as_py(), days["std_date"][-1].as_py()
+    all_hours = ((last_day - first_day).days + 1) * DAY_HOURS
     history_of = lru_cache(maxsize=1)(lambda n_hours: _History(Design(days, n_hours, spec), spec))
     models = []
     for candidate in candidates.to_pylist():
@@ -148,7 +159,7 @@ class _History:
             mode = self._mode(settings, knots, cap)
             trend = mode.trend * (1 if cap else design.scale)
             weights = mode.weights * (1 if settings.multiplicative else design.scale)
-            offset, rmse = 0.0, design.scale * math.sqrt(mode.squared_error / design.n_hours)
+            offset, rmse = 0.0, design.scale * math.sqrt(mode.squared_error / len(design.y))
 
         changes = trend[1:] * design.tick
         n_waves = 2 * len(self.spec.waves)
@@ -169,7 +180,7 @@ class _History:
 
     def _knots(self, settings: Settings) -> np.ndarray:
         """Hour 0, then the changepoints, evenly spaced over the first part of the history."""
-        last = max(int(self.design.n_hours * settings.changepoint_range) - 1, 0)
+        last = max(int(self.design.span * settings.changepoint_range) - 1, 0)
         count = min(settings.n_changepoints, last)
         return np.rint(np.arange(count + 1) * last / max(count, 1)).astype(np.int64)
 
@@ -190,7 +201,7 @@ class _History:
         else:
             form = solver.Additive(design, knots)
         priors = (self._variances(settings), settings.changepoint_prior_scale)
-        return solver.posterior_mode(form, design.n_hours, *priors, start, noise)
+        return solver.posterior_mode(form, len(design.y), *priors, start, noise)
 
     @cached_property
     def _pilot(self) -> solver.Point:
@@ -199,7 +210,7 @@ class _History:
     def _pilot_trend_at(self, knots: np.ndarray) -> np.ndarray:
         """The coefficients of the trend that meets the pilot's at each of ``knots`` and at the end."""
         tick = self.design.tick
-        times = np.append(knots, self.design.n_hours) * tick
+        times = np.append(knots, self.design.span) * tick
         levels = solver.hinges(times, self._knots(_PILOT) * tick) @ self._pilot.trend
         return np.linalg.solve(solver.hinges(times, knots * tick), levels).round(9)
 

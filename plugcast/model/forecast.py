@@ -12,7 +12,7 @@ from plugcast.functions.hours import DAY_HOURS
 from plugcast.model.fitting import fit_models, model_days, with_settings
 from plugcast.model.scoring import horizon_days, minutes_per_effect, score, with_models
 from plugcast.model.spec import ModelSpec, Settings
-from plugcast.operators.series import LAG_DAYS
+from plugcast.operators.series import LAG_DAYS, at_step
 from plugcast.schemas import SERIES
 
 
@@ -21,7 +21,8 @@ class Forecaster:
     """One model with fixed settings for each row of ``series``.
 
     ``daily`` is their demand. ``series`` needs ``cap_minutes`` for a logistic trend and for
-    ``recursive_horizon``.
+    ``recursive_horizon``. Models learn from ``start`` on, and take unreported days as zero demand
+    unless ``fill`` is off.
     """
 
     series: DataFrame
@@ -29,28 +30,38 @@ class Forecaster:
     calendar: DataFrame
     spec: ModelSpec = ModelSpec()
     settings: Settings = Settings()
+    start: date | None = None
+    fill: bool = True
 
     def models(self) -> DataFrame:
         """The model table, one row per series with history."""
-        return self._fit(model_days(self.daily, self.calendar))
+        return self._fit(self._days())
 
-    def history_and_horizon(self, through: date | None = None) -> DataFrame:
-        """Scored hours from each series' first day to ``through``, or else to its last day."""
-        days = model_days(self.daily, self.calendar, through)
-        return score(with_models(days, self._fit(days)), self.spec)
+    def history_and_horizon(self, through: date | None = None, step_hours: int = 1) -> DataFrame:
+        """Scored hours of each series' history, then every ``step_hours`` up to ``through``."""
+        days = self._days(through)
+        return _stepped(score(with_models(days, self._fit(days)), self.spec), step_hours)
 
-    def horizon(self, through: date) -> DataFrame:
+    def horizon(self, through: date, step_hours: int = 1) -> DataFrame:
         """Scored hours after each series' last day; lags pointing into them count 0."""
-        return score(horizon_days(self.models(), self.calendar, F.lit(through)), self.spec)
+        days = horizon_days(self.models(), self.calendar, F.lit(through))
+        return _stepped(score(days, self.spec), step_hours)
 
     def recursive_horizon(self, through: date) -> DataFrame:
         """Like ``horizon``, but predictions stay within capacity and become later hours' lags."""
         return feed_back_lags(self.horizon(through), self.spec)
 
+    def _days(self, through: date | None = None) -> DataFrame:
+        return model_days(self.daily, self.calendar, through, self.start, self.fill)
+
     def _fit(self, days: DataFrame) -> DataFrame:
         return fit_models(days, with_settings(self.series, self.settings), self.spec)
 
 
+def _stepped(scored: DataFrame, step_hours: int) -> DataFrame:
+    return at_step(scored, F.expr("t - n_hours + 1"), step_hours)
+
+
 def with_intervals(scored: DataFrame, width: float = 0.8, min_days_by_hour: int = 28) -> DataFrame:
     """Add ``yhat_lower`` and ``yhat_upper`` from percentiles of each series' in-sample errors.
 
@@ -74,12 +85,8 @@ def feed_back_lags(horizon: DataFrame, spec: ModelSpec) -> DataFrame:
     Each day depends on the one before, which no window can express; the 24 hours do not depend
     on each other and advance together.
     """
-    gains = {
-        f"{name}_gain": F.get("regressor_weights", spec.regressors.index(name)) * minutes_per_effect()
-        if name in spec.regressors
-        else F.lit(0.0)
-        for name in LAG_DAYS
-    }
+    weights = {name: F.get("regressor_weights", i) for i, name in enumerate(spec.regressors)}
+    gains = {f"{name}_gain": weights.get(name, 0.0) * minutes_per_effect() for name in LAG_DAYS}
     result = horizon.select(*SERIES, "ds", *LAG_DAYS, "yhat")
     inputs = horizon.withColumns(gains).select(*result.columns, "cap_minutes", *gains)
     return inputs.groupBy(*SERIES).applyInArrow(_feed_back_series, result.schema)

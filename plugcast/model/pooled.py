@@ -103,7 +103,9 @@ def _normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         *arrays, modifiers = (
             batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in [*BASES, "y", "modifiers"]
         )
+        # One series with an infinite reading must not spoil the weights of all others.
         hours = np.stack(arrays, axis=1)
+        hours[~np.isfinite(hours).all(axis=(1, 2))] = 0
         products = hours[:, :-1] @ hours.mT
         xx = np.einsum("dab,dm,dn->ambn", products[..., :-1], modifiers, modifiers, optimize=True)
         xy = (products[..., -1].T @ modifiers).ravel()

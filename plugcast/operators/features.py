@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plugcast.functions.days import calendar_features, hours_after, hours_spanned
 from plugcast.functions.hours import DAY_HOURS, hour_array
 from plugcast.operators.holidays import count_holidays
-from plugcast.operators.series import LAG_DAYS, by_day, fill_gaps, to_hours, with_lags
+from plugcast.operators.series import LAG_DAYS, at_step, by_day, fill_gaps, to_hours, with_lags
 from plugcast.schemas import SERIES, SERIES_DAY
 
 FEATURES = ["weekday", "is_weekend", "hour", "month", *LAG_DAYS]
@@ -47,8 +47,6 @@ def future_frame(
 
     Lags come from actual demand only and are 0 once they point into the future.
     """
-    if step_hours < 1:
-        raise ValueError(f"step_hours must be at least 1, got {step_hours}")
     days = fill_gaps(daily, through=date(run_date.year, 12, 31))
     days = days.withColumns(
         {
@@ -56,10 +54,8 @@ def future_frame(
             "days_ahead": F.count_if(F.col("y").isNull()).over(by_day()),
         }
     )
-    hours = _featured_hours(days.join(capacity, SERIES))
-    if step_hours > 1:
-        hours_ahead = (F.col("days_ahead") - 1) * DAY_HOURS + F.col("hour") + 1
-        hours = hours.where(~F.col("is_future") | (hours_ahead % step_hours == 0))
+    hours_ahead = (F.col("days_ahead") - 1) * DAY_HOURS + F.col("hour") + 1
+    hours = at_step(_featured_hours(days.join(capacity, SERIES)), hours_ahead, step_hours)
     return hours.select(*SERIES, "ds", "is_future", *FEATURES, "cap_minutes", "floor_minutes")
 
 

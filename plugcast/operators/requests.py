@@ -148,7 +148,8 @@ def resume_plan(
     found = F.bit_count("hours")
     found_before = F.sum(found).over(Window.partitionBy(*check).orderBy("crtr_ymd")) - found
     expected_before = F.datediff("crtr_ymd", "first_day") * DAY_HOURS
-    unbroken = F.when(found_before == expected_before, expected_before + F.expr("bit_count(hours & ~(hours + 1))"))
+    leading_hours = F.expr("bit_count(hours & ~(hours + 1))")
+    unbroken = F.when(found_before == expected_before, expected_before + leading_hours)
     progress = (
         run_days.join(asked.select(*check).distinct(), run)
         .where("crtr_ymd BETWEEN first_day AND last_day")
@@ -161,13 +162,14 @@ def resume_plan(
         )
     )
     complete = F.col("found_hours") == F.col("expected_hours")
+    status = F.when(complete, "complete").when(F.col("found_hours") > 0, "partial").otherwise("missing")
     return (
         lookup_join(asked, progress, check)
         .fillna(0, ["found_hours", "surplus_rows", "unbroken_hours"])
         .withColumn("expected_hours", hours_spanned("first_day", "last_day"))
         .select(
             "request_id",
-            F.when(complete, "complete").when(F.col("found_hours") > 0, "partial").otherwise("missing").alias("status"),
+            status.alias("status"),
             "expected_hours",
             "found_hours",
             "surplus_rows",

@@ -66,7 +66,7 @@ def day_bounds(daily: DataFrame) -> DataFrame:
 def fill_gaps(
     daily: DataFrame, through: date | None = None, filler: Column | None = None
 ) -> DataFrame:
-    """Every day from each series' first to its last; unreported days get ``filler`` or zeros.
+    """Every day from each series' first to its last; an ``is_gap`` day gets ``filler`` or zeros.
 
     With ``through``, future days up to that date follow, with a null ``y``. Each reported day
     emits the gap after it, so no calendar grid has to be built and joined.
@@ -74,11 +74,10 @@ def fill_gaps(
     reported = daily.select(*SERIES_DAY, "y", F.lead("std_date").over(by_day()).alias("next_day"))
     future = F.greatest(F.datediff(F.lit(through).cast("date"), "std_date"), F.lit(0))
     following = F.coalesce(F.datediff("next_day", "std_date") - 1, future)
-    y = F.when(F.col("offset") == 0, F.col("y")).when(
-        F.col("next_day").isNotNull(), idle_day() if filler is None else filler
-    )
+    is_gap = F.expr("offset > 0 AND next_day IS NOT NULL")
+    y = F.when(F.col("offset") == 0, F.col("y")).when(is_gap, idle_day() if filler is None else filler)
     return reported.withColumn("offset", F.explode(F.sequence(F.lit(0), following))).select(
-        *SERIES, F.date_add("std_date", "offset").alias("std_date"), y.alias("y")
+        *SERIES, F.date_add("std_date", "offset").alias("std_date"), y.alias("y"), is_gap.alias("is_gap")
     )
 
 
@@ -97,6 +96,13 @@ def to_hours(days: DataFrame, *arrays: str) -> DataFrame:
     return hours.withColumns({"ds": hour_start(), **values})
 
 
+def at_step(hours: DataFrame, hours_ahead: Column, step_hours: int) -> DataFrame:
+    """All history hours, and the future hours that lie a whole number of steps after the last."""
+    if step_hours < 1:
+        raise ValueError(f"step_hours must be at least 1, got {step_hours}")
+    return hours if step_hours == 1 else hours.where((hours_ahead <= 0) | (hours_ahead % step_hours == 0))
+
+
 def gap_runs(daily: DataFrame) -> DataFrame:
     """Each run of unreported days inside a series, which a model would take for zero demand."""
     resumed = F.lead("std_date").over(by_day())

@@ -62,8 +62,8 @@ class RequestQueue:
         self, requests: DataFrame, inventory: DataFrame, usage: DataFrame, calendar: DataFrame
     ) -> DataFrame:
         """Serve the unfinished requests and return all answers given so far."""
-        for finished in (self.answers, self.refused):
-            requests = requests.join(finished.read().select("request_id").distinct(), "request_id", "left_anti")
+        finished = self.answers.read().select("request_id").union(self.refused.read().select("request_id"))
+        requests = requests.join(finished.distinct(), "request_id", "left_anti")
         if not requests.isEmpty():
             self._answer(requests, inventory, usage, calendar)
         self.deliver()

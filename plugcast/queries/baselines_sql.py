@@ -20,7 +20,8 @@ LAG_REGRESSION = f"""
 WITH features AS ({HOURLY_FEATURES}),
 correlations AS (
     SELECT {SERIES}, corr(prev_day, y) AS dy, corr(prev_week, y) AS wy, corr(prev_day, prev_week) AS dw,
-           stddev_pop(y) / stddev_pop(prev_day) AS day_unit, stddev_pop(y) / stddev_pop(prev_week) AS week_unit
+           stddev_pop(y) / stddev_pop(prev_day) AS day_unit,
+           stddev_pop(y) / stddev_pop(prev_week) AS week_unit
     FROM features GROUP BY {SERIES}
     HAVING max(y) > min(y) AND max(prev_day) > min(prev_day) AND max(prev_week) > min(prev_week)
 ),

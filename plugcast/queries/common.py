@@ -4,8 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from plugcast.cluster import materialize
 from plugcast.operators.inventory import master_members
 from plugcast.operators.series import daily_demand, series_usage
+from plugcast.schemas import SERIES_DAY
 from plugcast.sources.dataset import Dataset
 
 RUN_DATE = date(2025, 12, 10)
@@ -23,3 +25,8 @@ def master_usage(data: Dataset) -> DataFrame:
 def master_daily(data: Dataset, cutoff: date | None = None) -> DataFrame:
     """The daily demand of each series of the charger master."""
     return daily_demand(data.usage, master_members(data.chargers), cutoff)
+
+
+def stored_daily(data: Dataset) -> DataFrame:
+    """``master_daily`` as a table, for queries that would otherwise scan the usage several times."""
+    return materialize(master_daily(data).select(*SERIES_DAY, "y"), "history")

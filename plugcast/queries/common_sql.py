@@ -89,7 +89,8 @@ observed AS (SELECT {SERIES}, std_date, ds, sum({zeroed("cell")}) AS y FROM cell
 spans AS (SELECT {SERIES}, min(ds) AS first_ds, max(ds) AS last_ds FROM observed GROUP BY ALL),
 grid AS (SELECT {SERIES}, unnest(generate_series(first_ds, last_ds, INTERVAL 1 HOUR)) AS ds FROM spans),
 hourly AS (
-    SELECT {SERIES}, ds, coalesce(sum(y), 0) AS y FROM (FROM grid UNION ALL BY NAME FROM observed) GROUP BY ALL
+    SELECT {SERIES}, ds, coalesce(sum(y), 0) AS y
+    FROM (FROM grid UNION ALL BY NAME FROM observed) GROUP BY ALL
 )"""
 
 

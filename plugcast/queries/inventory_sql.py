@@ -7,6 +7,10 @@ def _same_series(left: str, right: str) -> str:
     return " AND ".join(f"{left}.{c} IS NOT DISTINCT FROM {right}.{c}" for c in SERIES.split(", "))
 
 
+def _only_in(ids: str, others: str) -> str:
+    return f"list_sort([x FOR x IN coalesce({ids}, []) IF NOT list_contains(coalesce({others}, []), x)])"
+
+
 INVENTORY_BUILD = f"""
 WITH {TYPED_CHARGERS}
 SELECT {SERIES}, count(*) AS chrgr_cnt, list_aggr(list_sort(list(chrgr_id)), 'string_agg') AS chrgr_list
@@ -75,8 +79,7 @@ compared AS (
     SELECT coalesce(k.busi_id, m.busi_id) AS busi_id, coalesce(k.sta_id, m.sta_id) AS sta_id,
            coalesce(k.chrgr_typ, m.chrgr_typ) AS chrgr_typ, k.entry_no,
            k.chrgr_cnt AS stored_cnt, m.chrgr_cnt AS master_cnt,
-           list_sort([x FOR x IN coalesce(m.ids, []) IF NOT list_contains(coalesce(k.ids, []), x)]) AS added_ids,
-           list_sort([x FOR x IN coalesce(k.ids, []) IF NOT list_contains(coalesce(m.ids, []), x)]) AS removed_ids
+           {_only_in("m.ids", "k.ids")} AS added_ids, {_only_in("k.ids", "m.ids")} AS removed_ids
     FROM kept k FULL JOIN master m ON {_same_series("k", "m")}
 )
 SELECT {SERIES},

@@ -5,33 +5,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugcast.cluster import materialize, scratch_path
+from plugcast.cluster import scratch_path
 from plugcast.model import reports
 from plugcast.model.forecast import Forecaster, with_intervals
 from plugcast.model.spec import ModelSpec, Seasonality, Settings
 from plugcast.operators.inventory import master_capacity
 from plugcast.plans.models import ModelTable
-from plugcast.queries.common import CUTOFF, MONTH_START, YEAR_END, master_daily
-from plugcast.schemas import SERIES, SERIES_DAY
+from plugcast.queries.common import CUTOFF, MONTH_START, YEAR_END, master_daily, stored_daily
+from plugcast.schemas import SERIES
 from plugcast.sources.dataset import Dataset
 
 HALF_WEEK = Seasonality("custom", period_days=3.5, order=3)
 
 
-def _forecaster(
-    data: Dataset,
-    cutoff: date | None = None,
-    spec: ModelSpec = ModelSpec(),
-    settings: Settings = Settings(),
-) -> Forecaster:
-    series = master_capacity(data.chargers)
-    return Forecaster(series, master_daily(data, cutoff), data.calendar, spec, settings)
+def _forecaster(data: Dataset, cutoff: date | None = None, **options) -> Forecaster:
+    return Forecaster(master_capacity(data.chargers), master_daily(data, cutoff), data.calendar, **options)
 
 
 def model_fit_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store one additive model per series, and report how well each fits."""
     data = Dataset(spark, data_dir)
-    daily = materialize(master_daily(data).select(*SERIES_DAY, "y"), "history")
+    daily = stored_daily(data)
     models = Forecaster(master_capacity(data.chargers), daily, data.calendar).models()
     table = ModelTable.save(models, scratch_path(spark, "models"))
     return reports.fit_report(table.score(daily, data.calendar))
@@ -40,7 +34,7 @@ def model_fit_additive(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """December's hours scored with their actual lags by models stored at the end of November."""
     data = Dataset(spark, data_dir)
-    daily = materialize(master_daily(data).select(*SERIES_DAY, "y"), "history")
+    daily = stored_daily(data)
     known = daily.where(F.col("std_date") <= CUTOFF)
     models = Forecaster(master_capacity(data.chargers), known, data.calendar).models()
     table = ModelTable.save(models, scratch_path(spark, "models"))
@@ -65,7 +59,7 @@ def forecast_multiplicative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast whose trend saturates between zero and the series' capacity."""
-    forecaster = _forecaster(Dataset(spark, data_dir), CUTOFF, ModelSpec(growth="logistic"))
+    forecaster = _forecaster(Dataset(spark, data_dir), CUTOFF, spec=ModelSpec(growth="logistic"))
     scored = forecaster.history_and_horizon(YEAR_END)
     return scored.select(*SERIES, "ds", "y", "cap_minutes", "trend", "yhat")
 
@@ -73,17 +67,23 @@ def forecast_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_custom_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast with a half-week cycle in place of the three extra seasonalities."""
     spec = ModelSpec(extra_seasonalities=(HALF_WEEK,))
-    scored = _forecaster(Dataset(spark, data_dir), CUTOFF, spec).history_and_horizon(YEAR_END)
+    scored = _forecaster(Dataset(spark, data_dir), CUTOFF, spec=spec).history_and_horizon(YEAR_END)
     return scored.selectExpr(*SERIES, "ds", "y", "season_custom AS custom", "yhat")
 
 
 def forecast_chosen_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast with a weekend flag instead of the lags, which run out after a week."""
     spec = ModelSpec(extra_seasonalities=(), regressors=("is_weekend",))
-    horizon = _forecaster(Dataset(spark, data_dir), CUTOFF, spec).horizon(YEAR_END)
+    horizon = _forecaster(Dataset(spark, data_dir), CUTOFF, spec=spec).horizon(YEAR_END)
     return horizon.select(*SERIES, "ds", "is_weekend", "regressors", "yhat")
 
 
+def forecast_observed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forecast that learns from reported days only, so that outages do not count as zero demand."""
+    scored = _forecaster(Dataset(spark, data_dir), CUTOFF, fill=False).history_and_horizon(YEAR_END)
+    return scored.select(*SERIES, "ds", "y", "trend", "yhat")
+
+
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fitted and forecast hour with an 80% prediction interval."""
     scored = _forecaster(Dataset(spark, data_dir), CUTOFF).history_and_horizon(YEAR_END)

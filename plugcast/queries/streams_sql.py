@@ -24,7 +24,8 @@ reported AS (
     FROM dated WHERE {HAS_IDS} AND std_date IS NOT NULL GROUP BY busi_id, sta_id, chrgr_id, std_date
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (step > 3) OVER (PARTITION BY busi_id, sta_id, chrgr_id ORDER BY std_date) AS spell
+    SELECT *,
+           count(*) FILTER (step > 3) OVER (PARTITION BY busi_id, sta_id, chrgr_id ORDER BY std_date) AS spell
     FROM reported
 )
 SELECT busi_id, sta_id, chrgr_id, min(std_date) AS first_day, max(std_date) AS last_day,

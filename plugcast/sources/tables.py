@@ -100,7 +100,8 @@ class KeyedTable(AppendTable):
     """A table with upserts: the rows of a key in a later load replace its earlier rows.
 
     An upsert writes only the keys it changes, whatever the size of the table. Readers pay for
-    that with a shuffle until ``compact`` is run. One job at a time may write.
+    that with a shuffle until ``compact`` is run. One job at a time may write, and any
+    ``day_column`` must be part of the key.
     """
 
     def __init__(

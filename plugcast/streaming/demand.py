@@ -58,7 +58,8 @@ class WeeklyDemand(StreamJob):
     def __init__(self, spark: SparkSession, path: str, window_days: int = 7):
         super().__init__(path)
         self.window_days = window_days
-        self.delivered = AppendTable(spark, f"{path}/delivered", f"{schemas.USAGE}, std_date date", "std_date")
+        dated_usage = f"{schemas.USAGE}, std_date date"
+        self.delivered = AppendTable(spark, f"{path}/delivered", dated_usage, "std_date")
         schema = "busi_id string, sta_id string, window_start date, usage_rows bigint, minutes double"
         self.windows = KeyedTable(spark, f"{path}/windows", schema, _WINDOW, "window_start")
 

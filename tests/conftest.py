@@ -4,31 +4,26 @@ from pathlib import Path
 import pytest
 
 from plugcast.cluster import local_session
-from tests.odd_dataset import write_dataset
+from tests.odd_dataset import odd_tables, with_sample, write_dataset
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # Test queries end before the JVM's optimising compiler could repay its own work.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
-    session = local_session(cores=4, shuffle_partitions=4)
+    session = local_session(cores=4)
     session.sparkContext.setLogLevel("OFF")
     # A zone with daylight saving shows up any expression that depends on the session's zone.
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")
     return session
 
 
-@pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """A realistic network of about sixty series over two years."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
-    return write_dataset(spark, tmp_path_factory.mktemp("odd"))
+    """A few series with every kind of dirt."""
+    return write_dataset(odd_tables(spark), tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_dataset(spark, tmp_path_factory.mktemp("empty"), empty=True)
+def network_dir(spark, tmp_path_factory) -> str:
+    """A realistic network of about sixty series over two years, with the odd rows added."""
+    sample = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return write_dataset(with_sample(odd_tables(spark), sample), tmp_path_factory.mktemp("network"))

@@ -8,6 +8,8 @@ import random
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,18 @@ from tests.support import NAN, arrow_table, usage_row
 
 LAST_DAY = date(2025, 12, 9)
 
+INVALID_DAYS = [
+    None,
+    "",
+    "20250230",
+    "00000101",
+    "2025-10-26",
+    "2025-12-26",
+    "20251130 ",
+    "20251101\n",
+    "２０２５１１０１",
+]
+
 CHARGERS = [
     ("B1", "S1", "01", "02"),
     ("B1", "S1", "01", "02"),
@@ -100,7 +114,7 @@ def _history(rng: random.Random, charger: tuple, n_days: int, last: date = LAST_
     for day in (last - timedelta(days=back) for back in range(n_days)):
         if 0 < (last - day).days < n_days - 1 and rng.random() < 0.15:
             continue
-        busy = [rng.choice([60, 60, 60, 42.5]) if 17 <= hour <= 23 else rng.randrange(12) for hour in range(24)]
+        busy = [rng.choice([60, 60, 60, 42.5]) if hour >= 17 else rng.randrange(12) for hour in range(24)]
         hours = [rng.choice([None, NAN, -5, 90]) if rng.random() < 0.04 else value for value in busy]
         delay = timedelta(days=rng.choice([1, 1, 1, 1, 2, 45]))
         loaded = None if rng.random() < 0.05 else datetime.combine(day + delay, time(3))
@@ -130,10 +144,7 @@ def usage_rows() -> list[tuple]:
         usage_row("20251201", {0: NAN}, total=1.0, loaded=noon),
         usage_row("20251201", {0: NAN}, total=1.0, loaded=noon),
         usage_row("20251201", {1: 2}, total=1.0, loaded=noon),
-        *(
-            usage_row(day, {9: 10}, total=10.0)
-            for day in ["20250230", "2025-10-26", "2025-12-26", "", None, "00000101", "20251130 ", "20251101\n", "２０２５１１０１"]
-        ),
+        *(usage_row(day, {9: 10}, total=10.0) for day in INVALID_DAYS),
         usage_row("20251101", {9: 10}, (None, "S1", "01")),
         usage_row("20251101", {9: 10}, ("B1", "S1", None)),
         usage_row("20251101", {9: 10}, ("B1", "S1", "")),
@@ -167,7 +178,9 @@ def published_rows() -> list[tuple]:
 
 
 def request_rows() -> list[tuple]:
-    def request(series=("B1", "S1", "S"), month=12, target=(None, "demand_forecast"), trials=2, day="2025-12-01"):
+    def request(
+        series=("B1", "S1", "S"), month=12, target=(None, "demand_forecast"), trials=2, day="2025-12-01"
+    ):
         return (*series, month, target[1], target[0], trials, None, datetime.fromisoformat(f"{day} 23:30"))
 
     requests = [
@@ -201,9 +214,11 @@ CORRECTIONS = [
     (6, "B1", "S1", "99", "20251101", 9.0, "no match"),
 ]
 
+# The columns that must stay unique when odd rows join the sample's.
+UNIQUE_NUMBERS = ["correction_id", "entry_no", "file_id", "request_id"]
+
 
-def write_dataset(spark: SparkSession, folder: Path, empty: bool = False) -> str:
-    """Write all tables to ``folder``, or with ``empty`` only their columns."""
+def odd_tables(spark: SparkSession) -> dict[str, pa.Table]:
     tables = {
         "chargers": (CHARGERS, schemas.CHARGERS),
         "charger_usage": (usage_rows(), schemas.USAGE),
@@ -214,6 +229,24 @@ def write_dataset(spark: SparkSession, folder: Path, empty: bool = False) -> str
         "forecast_requests": (request_rows(), schemas.REQUESTS),
         "published_forecasts": (published_rows(), schemas.RESULTS),
     }
-    for name, (rows, schema) in tables.items():
-        pq.write_table(arrow_table(spark, [] if empty else rows, schema), folder / f"{name}.parquet")
+    return {name: arrow_table(spark, rows, schema) for name, (rows, schema) in tables.items()}
+
+
+def with_sample(tables: dict[str, pa.Table], sample_dir: Path) -> dict[str, pa.Table]:
+    """Each table after the rows of the sample's table of that name."""
+    combined = {}
+    for name, odd in tables.items():
+        sample = pq.read_table(sample_dir / f"{name}.parquet").cast(odd.schema)
+        key = odd.column_names[0]
+        if key in UNIQUE_NUMBERS:
+            odd = odd.set_column(0, key, pc.add(odd[key], pc.max(sample[key]).as_py() + 1))
+        elif name == "holiday_calendar":
+            odd = odd.join(sample, key, join_type="left anti")
+        combined[name] = pa.concat_tables([sample, odd])
+    return combined
+
+
+def write_dataset(tables: dict[str, pa.Table], folder: Path) -> str:
+    for name, rows in tables.items():
+        pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)

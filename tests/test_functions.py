@@ -27,9 +27,10 @@ def test_day_parsing_agrees_with_the_calendar(spark):
     assert dict(parsed.collect()) == {text: calendar_day(text) for text in texts}
 
 
-@pytest.mark.parametrize("text", [None, "", "2025061", "202506011", "2025-6-1", " 2025061", "20250601\n", "٢٠٢٥0601"])
-def test_only_eight_ascii_digits_are_a_day(spark, text):
-    assert rows_of(table(spark, [(text,)], "text string").select(days.parse_day("text").alias("day"))) == [(None,)]
+def test_only_eight_ascii_digits_are_a_day(spark):
+    texts = [None, "", "2025061", "202506011", "2025-6-1", " 2025061", "20250601\n", "２０２５0601"]
+    rows = table(spark, [(text,) for text in texts], "text string")
+    assert dict(rows.select("text", days.parse_day("text")).collect()) == dict.fromkeys(texts)
 
 
 def test_cutoff_is_the_end_of_the_previous_month(spark):
@@ -55,7 +56,8 @@ def test_stripping_removes_tabs_but_keeps_inner_blanks(spark):
 
 
 def test_fit_metrics(spark):
-    rows = table(spark, [(1.0, 1.0), (2.0, 2.0), (3.0, 2.0), (4.0, 6.0), (None, 9.0)], "y double, yhat double")
+    pairs = [(1.0, 1.0), (2.0, 2.0), (3.0, 2.0), (4.0, 6.0), (None, 9.0)]
+    rows = table(spark, pairs, "y double, yhat double")
     assert tuple(rows.agg(*metrics.fit_metrics()).first()) == pytest.approx((1.25**0.5, 0.75, 0))
 
 

@@ -73,7 +73,8 @@ def test_a_resumed_run_redoes_nothing_and_a_new_run_appends_again(spark, data, r
 
 
 def with_infinite_usage(data):
-    return data.usage.union(table(data.spark, [usage_row("20251115", {3: float("inf")}, ("B1", "flat", "01"))], schemas.USAGE))
+    row = usage_row("20251115", {3: float("inf")}, ("B1", "flat", "01"))
+    return data.usage.union(table(data.spark, [row], schemas.USAGE))
 
 
 def test_rejected_series_have_reasons_and_stop_no_other(spark, data, tmp_path):
@@ -95,8 +96,8 @@ def test_rejected_series_have_reasons_and_stop_no_other(spark, data, tmp_path):
 
 def test_one_series_gets_the_forecast_it_has_among_all(spark, data, tmp_path):
     def result(name, series):
-        options = RunOptions(RUN_DATE, 12, 3, series)
-        return ForecastJob(data.inventory, data.usage, data.calendar, Run(spark, tmp_path / name, options)).result
+        run = Run(spark, tmp_path / name, RunOptions(RUN_DATE, 12, 3, series))
+        return ForecastJob(data.inventory, data.usage, data.calendar, run).result
 
     assert_same_rows(result("one", ("B1", "S1", "S")), result("all", None).where("sta_id = 'S1'"))
     for series, reason in [(("B1", "S1", "fast"), "unknown_series"), (("B1", "S1", "F"), "bad_count")]:
@@ -124,8 +125,10 @@ def test_queue_answers_each_request_once_whatever_else_is_queued(spark, data, re
     queue = run("stepwise", data.requests)
 
     answers = queue.answers.read()
-    assert_same_rows(answers, run("at-once", data.requests, ResultTables(spark, tmp_path / "other")).answers.read())
-    for schema, name in [("mart", "demand_forecast"), ("sandbox", "demand_forecast"), ("../sandbox", "Demand/예측")]:
+    at_once = run("at-once", data.requests, ResultTables(spark, tmp_path / "other"))
+    assert_same_rows(answers, at_once.answers.read())
+    targets = [("mart", "demand_forecast"), ("sandbox", "demand_forecast"), ("../sandbox", "Demand/예측")]
+    for schema, name in targets:
         expected = answers.where(F.col("target") == f"{schema}.{name}").select(*schemas.RESULT_COLUMNS)
         assert not expected.isEmpty()
         assert_same_rows(results.table(schema, name).read(), expected)
@@ -150,7 +153,7 @@ def test_requests_without_a_history_source_are_reported(spark, data, tmp_path):
 def test_command_line_refreshes_then_forecasts_one_series(spark, odd_dir, results, tmp_path, caplog):
     caplog.set_level(logging.INFO, "plugcast")
     inputs = ["--data", odd_dir, "--inventory", str(tmp_path / "inventory")]
-    forecast = ["forecast", *inputs, "--results", results.folder.path, "--schema", "sandbox", "--table", "demand"]
+    forecast = ["forecast", *inputs, "--results", results.folder.path, "--schema=sandbox", "--table=demand"]
     options = "--month 12 --run-date 2025-12-10 --series B1 flat S --n-trials 5 --search adaptive".split()
     with pytest.raises(SystemExit, match="no inventory"):
         cli.main([*forecast, *options])

@@ -9,6 +9,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from plugcast import schemas
+from plugcast.cluster import materialize
 from plugcast.model import backtest, reports, tuning
 from plugcast.model.clusters import cluster_profiles
 from plugcast.model.fitting import SETTING_NAMES, model_days
@@ -78,6 +79,18 @@ def test_additive_model_recovers_every_component(forecaster, calendar):
     assert abs(sharpest - (pd.Timestamp(START) + pd.Timedelta(hours=8400))) < pd.Timedelta(days=12)
 
 
+def test_outages_and_early_days_can_be_left_out(spark, calendar):
+    truth = 20 + T / 1000 - np.maximum(T - 9000, 0) / 600 + 8 * wave(1) + 3 * wave(7)
+    history = np.where(T < 30 * 24, 0, noisy(truth))[:KNOWN]
+    reported = daily_table(spark, {"S1": history}, START).where("day(std_date) NOT BETWEEN 9 AND 20")
+    start, series = START + timedelta(days=30), reported.select(*SERIES).distinct()
+    fitted = Forecaster(series, reported, calendar, NO_LAGS, start=start, fill=False)
+    hours = in_order(fitted.history_and_horizon(END))
+    assert hours.y.count() == 24 * reported.where(F.col("std_date") >= start).count()
+    assert_allclose(hours.yhat, truth[30 * 24 + hours.t], atol=0.5)
+    assert hours.rmse[0] == pytest.approx(((hours.y - hours.yhat) ** 2).mean() ** 0.5)
+
+
 def test_logistic_trend_levels_off_at_capacity(forecaster):
     trend = 120 / (1 + np.exp(3 - T / 2500))
     fitted = forecaster({"S1": noisy(trend + 5 * wave(1))[:KNOWN]}, ModelSpec("logistic", regressors=()))
@@ -114,13 +127,17 @@ def test_fed_back_lags_are_scored_like_actual_ones(forecaster, calendar, spark,
 
 
 def test_stored_models_agree_with_fresh_ones_and_report_missing_series(forecaster, calendar, spark, tmp_path):
-    spec = ModelSpec("logistic", (Seasonality("shift", 2.5, 2, prior_scale=0.1),), ("month", "hour", "prev_week"))
+    cycle = Seasonality("shift", 2.5, 2, prior_scale=0.1)
+    spec = ModelSpec("logistic", (cycle,), ("month", "hour", "prev_week"))
     fitted = forecaster({"S1": habitual(40 * 24)}, spec, Settings(seasonality_mode="multiplicative"))
     ModelTable.save(fitted.models(), str(tmp_path / "models"))
     stored, through = ModelTable(spark, str(tmp_path / "models")), START + timedelta(days=50)
     assert stored.spec == spec
     fresh = fitted.history_and_horizon(through).where("y IS NULL")
-    assert_same_rows(*(hours.select("ds", "prev_week", "yhat") for hours in (stored.forecast(calendar, through), fresh)))
+    columns = ["ds", "prev_week", "yhat"]
+    assert_same_rows(stored.forecast(calendar, through).select(*columns), fresh.select(*columns))
+    daily_steps = fitted.horizon(through, step_hours=24)
+    assert_same_rows(daily_steps.select(*columns), fresh.where("hour = 23").select(*columns))
 
     later = daily_table(spark, {"S1": np.ones(48), "S2": np.ones(48), "S3": np.ones(24)}, START)
     missing = stored.report_unmodelled(later, START + timedelta(days=1), tmp_path / "missing")
@@ -172,7 +189,8 @@ def test_impossible_models_are_refused_before_any_work(build):
 def test_a_trial_does_not_depend_on_the_budget_or_on_other_series(spark, calendar):
     def search(histories, n_trials, seed=0):
         daily = daily_table(spark, histories, START).repartition(len(histories) + 1)
-        trials = tuning.random_search(model_days(daily, calendar), daily.select(*SERIES).distinct(), n_trials, seed)
+        days, series = model_days(daily, calendar), daily.select(*SERIES).distinct()
+        trials = tuning.random_search(days, series, n_trials, seed)
         return rows_of(trials.where("sta_id = 'S1'"), "trial_id", *SETTING_NAMES, "rmse")
 
     alone = search({"S1": habitual(30 * 24)}, 6)
@@ -203,13 +221,15 @@ def test_backtest_never_sees_past_a_cutoff(spark, calendar, tmp_path, n_trials):
     first = points[points.cutoff == cutoffs[0]].groupby("sta_id")
     assert_allclose(first.get_group("S1").y, y[first_cutoff + 1 :][:200])
     assert_allclose(first.get_group("S1").yhat, first.get_group("S2").yhat)
-    assert rows_of(spark.read.parquet(str(tmp_path / "too_short")), "sta_id", "hours_missing") == [("short", 13)]
+    too_short = spark.read.parquet(str(tmp_path / "too_short"))
+    assert rows_of(too_short, "sta_id", "hours_missing") == [("short", 13)]
 
 
 def test_pooled_model_uses_only_the_past(spark, calendar):
     def predictions(y, split):
         daily = daily_table(spark, {"S1": y, "S2": habitual(len(y))[::-1]}, START)
-        features = pooled_features(daily, daily.select(*SERIES, F.lit(2).alias("chrgr_cnt")).distinct(), calendar)
+        capacity = daily.select(*SERIES, F.lit(2).alias("chrgr_cnt")).distinct()
+        features = materialize(pooled_features(daily, capacity, calendar), "features")
         model = PooledModel.train(features, before=START + timedelta(days=split))
         return model, in_order(model.predict(features)).yhat[: len(y)]
 
@@ -225,8 +245,8 @@ def test_pooled_model_uses_only_the_past(spark, calendar):
 def test_clusters_are_never_empty_and_ignore_partitioning(spark):
     def clusters(n_shapes, partitions):
         rows = [("B1", f"S{n}", "S", np.eye(24)[n % n_shapes].tolist()) for n in range(20)]
-        profiles = table(spark, rows, f"{schemas.SERIES_FIELDS}, profile array<double>").repartition(partitions)
-        return dict(rows_of(cluster_profiles(profiles), "sta_id", "cluster_id"))
+        profiles = table(spark, rows, f"{schemas.SERIES_FIELDS}, profile array<double>")
+        return dict(rows_of(cluster_profiles(profiles.repartition(partitions)), "sta_id", "cluster_id"))
 
     assert set(clusters(2, 1).values()) == {0, 1}
     assert set(clusters(9, 1).values()) == {0, 1, 2, 3}

@@ -4,7 +4,7 @@ The check builds the whole design matrix, with every seasonality's columns of it
 that no single coefficient can be moved to a noticeably more probable model.
 """
 
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -110,6 +110,7 @@ def assert_is_mode(minutes: np.ndarray, settings: Settings, spec: ModelSpec, hou
 
 def test_switching_off_a_built_in_cycle_keeps_its_extra_twin():
     spec = ModelSpec()
-    variances = dict(zip(spec.waves, spec.wave_variances(replace(Settings(), daily_seasonality=False))))
-    assert [variance for (name, _), variance in variances.items() if name == "daily"] == [100, 100, 100, 0]
-    assert [variance for (name, _), variance in variances.items() if name == "weekly"] == [200] * 3 + [100] * 2
+    variances = np.array(spec.wave_variances(Settings(daily_seasonality=False)))
+    names = np.array([name for name, _ in spec.waves])
+    assert variances[names == "daily"].tolist() == [100, 100, 100, 0]
+    assert variances[names == "weekly"].tolist() == [200, 200, 200, 100, 100]

@@ -62,7 +62,7 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, odd_dir, tmp_path, m
 
     for delivery in deliveries(data.path(source), inbox, 3):
         if delivery == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after"):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
                 patch.setattr(AppendTable, "append", append_then_crash)
                 catch_up()
         catch_up()

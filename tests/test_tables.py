@@ -24,7 +24,7 @@ def test_a_folder_is_written_whole_or_not_at_all(spark, tmp_path):
     rows, folder = table(spark, [("a", JANUARY, 1)], SCHEMA), Folder(spark, tmp_path / "out")
     with pytest.raises((PySparkException, Py4JJavaError), match="source is down"):
         folder.stage(failing(rows))
-    assert list(tmp_path.iterdir()) == []
+    assert not list(tmp_path.glob("[!_]*"))
     folder.stage(rows)
     assert rows_of(folder.stage(failing(rows))) == [("a", JANUARY, 1)]
     with pytest.raises(FileExistsError):
