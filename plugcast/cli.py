@@ -78,6 +78,7 @@ class _Inputs:
             search=args.search,
             seed=args.seed,
             spec=ModelSpec(growth=args.growth),
+            min_history_days=args.min_history_days,
         )
         path = args.run_dir or scratch_path(self.spark, "run")
         log.info("to resume after a stop, add --run-dir %s --run-date %s", path, args.run_date)
@@ -128,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--n-trials", type=int, default=DEFAULT_TRIALS)
     run.add_argument("--search", choices=SEARCHES, default="random")
     run.add_argument("--growth", choices=GROWTHS, default="linear")
+    run.add_argument("--min-history-days", type=int, default=0, help="younger series publish weekday means")
     run.add_argument("--seed", type=int, default=0)
 
     parser = argparse.ArgumentParser(prog="plugcast", description="Forecast hourly charging demand.")

@@ -3,7 +3,7 @@
 Demand stays at one row per day, with the hours in an array, through every join, sort and window.
 It becomes one row per hour only at the end, so shuffles carry a twenty-fourth of the rows.
 
-Each helper repeats a SQL template for every hour. In a template ``{hour}`` is the number
+Most helpers repeat a SQL template for every hour. In a template ``{hour}`` is the number
 (``7``) and ``{column}`` the raw usage column (``h07``). Spelling the hours out keeps them in
 generated code, which ``transform`` and ``aggregate`` would leave.
 """
@@ -50,3 +50,13 @@ def idle_day() -> Column:
 def reported_minutes() -> Column:
     """The minutes in a raw usage row's hour columns, with null and NaN as 0."""
     return hour_total("nanvl(coalesce({column}, 0d), 0d)")
+
+
+def summed_usage() -> Column:
+    """Aggregate: the day array of raw usage rows, with null and NaN as 0."""
+    return hour_array("coalesce(sum(nanvl({column}, 0d)), 0d)")
+
+
+def fill_hours(name: str, fallback: str) -> Column:
+    """Day array ``name`` with its null hours taken from day array ``fallback``."""
+    return F.expr(f"zip_with({name}, {fallback}, (own, other) -> coalesce(own, other))")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plugcast.cluster import materialize
 from plugcast.functions.draws import uniform_draw
-from plugcast.functions.hours import hour_array, mean_by_hour
+from plugcast.functions.hours import mean_by_hour, summed_usage
 from plugcast.schemas import SERIES
 
 Centres = list[list[float]]
@@ -19,10 +19,9 @@ Centres = list[list[float]]
 
 def day_profiles(series_usage: DataFrame) -> DataFrame:
     """The share of each series' demand that falls in each hour of day, if it has demand."""
-    sums = hour_array("sum(nanvl(coalesce({column}, 0d), 0d))")
     return (
         series_usage.groupBy(*SERIES)
-        .agg(sums.alias("minutes"))
+        .agg(summed_usage().alias("minutes"))
         .withColumn("total", F.expr("aggregate(minutes, 0d, (total, part) -> total + part)"))
         .where("total > 0 AND total < double('infinity')")
         .selectExpr(*SERIES, "transform(minutes, part -> part / total) AS profile")

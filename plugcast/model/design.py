@@ -1,5 +1,6 @@
 """One series' training data as arrays, reduced to the sums that its fits need."""
 
+import math
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 from plugcast.functions.hours import DAY_HOURS
 from plugcast.model.spec import ModelSpec
 
-_BLOCKS = 96
+_MIN_BLOCKS = 96
 _CHUNK_ROWS = 1024
 
 
@@ -52,14 +53,16 @@ class Design:
         scaled = [(x - c) / s for x, c, s in zip(regressors, self.centres, self.spreads)]
         self._hourly = np.column_stack([*scaled, self.y])
 
-        self._block_rows = -(-len(self.hours) // _BLOCKS)
+        # More blocks mean more stored sums but shorter corrections; the root balances the two.
+        self._n_blocks = max(_MIN_BLOCKS, math.isqrt(len(self.hours)) // 3)
+        self._block_rows = -(-len(self.hours) // self._n_blocks)
         self._tail_cache: dict[int | None, np.ndarray] = {}
 
     def chunks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``t`` and ``z`` of all hours, a few whole blocks at a time."""
         step = max(_CHUNK_ROWS // self._block_rows, 1)
-        for first in range(0, _BLOCKS, step):
-            last = min(first + step, _BLOCKS)
+        for first in range(0, self._n_blocks, step):
+            last = min(first + step, self._n_blocks)
             yield self._rows(np.arange(first * self._block_rows, last * self._block_rows))
 
     @cached_property
@@ -104,13 +107,13 @@ class Design:
     def _tails(self, height: int | None) -> np.ndarray:
         """Sums of ``t^k z z'`` for k = 0, 1, 2, from the start of each block to the last hour."""
         if height not in self._tail_cache:
-            tails, done = np.zeros((_BLOCKS + 1, 3, self.gram[:height].size)), 0
+            tails, done = np.zeros((self._n_blocks + 1, 3, self.gram[:height].size)), 0
             for time, z in self.chunks():
                 time = time.reshape(-1, self._block_rows)
                 powers = np.stack([np.ones_like(time), time, time * time], axis=1)
                 _weighted_products(powers, z.reshape(*time.shape, -1), height, out=tails[done:][: len(time)])
                 done += len(time)
-            for block in reversed(range(_BLOCKS)):
+            for block in reversed(range(self._n_blocks)):
                 tails[block] += tails[block + 1]
             self._tail_cache[height] = tails
         return self._tail_cache[height]

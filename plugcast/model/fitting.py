@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from plugcast.cluster import spread
 from plugcast.functions.days import calendar_features
-from plugcast.functions.hours import DAY_HOURS, WEEK_HOURS, hour_array
+from plugcast.functions.hours import DAY_HOURS, WEEK_HOURS
 from plugcast.model import solver
 from plugcast.model.design import Design
 from plugcast.model.spec import REGRESSORS, ModelSpec, Settings
@@ -52,8 +52,10 @@ MODEL_FIELDS = pa.schema(
     }
 )
 
-# Multiplicative fits start from the trend of one fit with middling settings, which halves their steps.
+# A multiplicative fit whose prior scales are within a factor of these middling ones starts from
+# their trend instead of a flat one, which halves its steps.
 _PILOT = Settings(0.03, 1.6, 0.7, seasonality_mode="multiplicative")
+_PILOT_REACH = 8
 
 
 def model_days(
@@ -94,7 +96,7 @@ def fit_models(
     A fit that fails gives a row with ``fit_error`` and a null ``rmse``, and stops no other.
     """
     keys = [*SERIES, *split_by]
-    regressors = [hour_array(REGRESSORS[name]).alias(name) for name in spec.regressors]
+    regressors = [F.expr(REGRESSORS[name]).cast("array<double>").alias(name) for name in spec.regressors]
     history = days.where("y IS NOT NULL").withColumns(calendar_features())
     history = history.select(*SERIES_DAY, "y", "labels", *regressors)
     if split_by:
@@ -196,7 +198,7 @@ class _History:
             start[0] = _logit(np.clip(self.mean / form.cap, 1e-4, 0.99))
         elif settings.multiplicative:
             form = solver.Multiplicative(design, knots)
-            if settings != _PILOT:
+            if _follows_pilot(settings):
                 start, noise = self._pilot_trend_at(knots), self._pilot.noise
         else:
             form = solver.Additive(design, knots)
@@ -215,6 +217,11 @@ class _History:
         return np.linalg.solve(solver.hinges(times, knots * tick), levels).round(9)
 
 
+def _follows_pilot(settings: Settings) -> bool:
+    ratios = np.divide(settings.prior_scales, _PILOT.prior_scales)
+    return settings != _PILOT and max(*ratios, *(1 / ratios)) <= _PILOT_REACH
+
+
 def _logit(share: float) -> float:
     return math.log(share / (1 - share))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugcast.functions.days import calendar_features
-from plugcast.functions.hours import DAY_HOURS, hour_array
+from plugcast.functions.hours import DAY_HOURS, fill_hours, hour_array
 from plugcast.operators.holidays import with_labels
 from plugcast.operators.series import LAG_DAYS, by_day, fill_gaps, to_hours, with_lags
 from plugcast.schemas import SERIES, SERIES_DAY
@@ -47,14 +47,16 @@ def pooled_features(daily: DataFrame, capacity: DataFrame, calendar: DataFrame)
     days = with_lags(fill_gaps(daily)).withColumns(
         {**calendar_features(), "age_days": F.row_number().over(by_day())}
     )
-    fallback = "0d"
+    # Until a series has the days for an average, the one before stands in for it.
+    fallback = "prev_day"
     for name, (shared, length) in AVERAGES.items():
         frame = (
             f"PARTITION BY {', '.join([*SERIES, *shared])} ORDER BY std_date "
             f"ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING"
         )
-        days = days.withColumn(name, hour_array(f"coalesce(avg(y[{{hour}}]) OVER ({frame}), {fallback})"))
-        fallback = f"{name}[{{hour}}]"
+        means = hour_array(f"avg(y[{{hour}}]) OVER ({frame})")
+        days = days.withColumn(name, means).withColumn(name, fill_hours(name, fallback))
+        fallback = name
     return with_labels(days.join(capacity, SERIES), calendar).selectExpr(
         *SERIES_DAY,
         "y",

@@ -10,14 +10,14 @@ from plugcast.functions.hours import DAY_HOURS
 
 GROWTHS = ("linear", "logistic")
 
-# Regressors whose values are known for future hours, as SQL for one hour of a day row.
+# Regressors whose values are known for future hours, as SQL for the 24 hours of a day row.
 REGRESSORS = {
-    "prev_day": "prev_day[{hour}]",
-    "prev_week": "prev_week[{hour}]",
-    "weekday": "double(weekday)",
-    "is_weekend": "double(is_weekend)",
-    "hour": "double({hour})",
-    "month": "double(month)",
+    "prev_day": "prev_day",
+    "prev_week": "prev_week",
+    "weekday": "array_repeat(weekday, 24)",
+    "is_weekend": "array_repeat(is_weekend, 24)",
+    "hour": "sequence(0, 23)",
+    "month": "array_repeat(month, 24)",
 }
 
 
@@ -67,14 +67,17 @@ class Settings:
     daily_seasonality: bool = True
 
     def __post_init__(self):
-        scales = (self.changepoint_prior_scale, self.seasonality_prior_scale, self.holidays_prior_scale)
-        if not all(scale > 0 for scale in scales):
+        if not all(scale > 0 for scale in self.prior_scales):
             raise ValueError("prior scales must be positive")
         if not 0 <= self.changepoint_range <= 1 or self.n_changepoints < 0:
             raise ValueError("changepoint_range must be 0 to 1 and n_changepoints at least 0")
         if self.seasonality_mode not in ("additive", "multiplicative"):
             raise ValueError(f"unknown seasonality_mode {self.seasonality_mode!r}")
 
+    @property
+    def prior_scales(self) -> tuple[float, float, float]:
+        return self.changepoint_prior_scale, self.seasonality_prior_scale, self.holidays_prior_scale
+
     @property
     def multiplicative(self) -> bool:
         return self.seasonality_mode == "multiplicative"

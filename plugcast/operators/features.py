@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugcast.functions.days import calendar_features, hours_after, hours_spanned
-from plugcast.functions.hours import DAY_HOURS, hour_array
+from plugcast.functions.hours import DAY_HOURS, fill_hours, hour_array
 from plugcast.operators.holidays import count_holidays
 from plugcast.operators.series import LAG_DAYS, at_step, by_day, fill_gaps, to_hours, with_lags
 from plugcast.schemas import SERIES, SERIES_DAY
@@ -76,8 +76,7 @@ def impute_with_means(series_usage: DataFrame) -> DataFrame:
         known, group = levels[-1], ", ".join([*SERIES, *shared])
         levels.append(f"level_{len(levels)}")
         means = hour_array(f"avg({known}[{{hour}}]) OVER (PARTITION BY {group})")
-        filled = F.expr(f"zip_with({known}, means, (value, mean) -> coalesce(value, mean))")
-        days = days.withColumn("means", means).withColumn(levels[-1], filled)
+        days = days.withColumn("means", means).withColumn(levels[-1], fill_hours(known, "means"))
     fill_level = " ".join(f"WHEN {name} IS NOT NULL THEN {n}" for n, name in enumerate(levels))
     return to_hours(days, *levels).select(
         *SERIES,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plugcast.functions.days import hour_start, to_day
-from plugcast.functions.hours import hour_array, idle_day
+from plugcast.functions.hours import hour_array, idle_day, summed_usage
 from plugcast.operators.usage import dated, up_to
 from plugcast.schemas import CHARGER, HOUR_COLUMNS, SERIES, SERIES_DAY
 
@@ -44,7 +44,7 @@ def daily_demand(usage: DataFrame, members: DataFrame, cutoff: date | None = Non
             to_day("crtr_ymd").alias("std_date"),
             F.count("*").alias("usage_rows"),
             F.expr("sum(nanvl(coalesce(dd_charg_hr, 0d), 0d))").alias("dd_charg_hr"),
-            hour_array("sum(nanvl(coalesce({column}, 0d), 0d))").alias("y"),
+            summed_usage().alias("y"),
         )
         .drop("crtr_ymd")
     )
