@@ -154,21 +154,23 @@ class _History:
         elif not (cap or 0) > 0:
             raise ValueError("a logistic trend needs a positive cap_minutes")
 
-        if self.variance == 0:
-            level, offset = _constant_level(design.minutes[0], cap, settings.multiplicative)
-            trend, weights, rmse = np.append(level, 0.0 * knots), 0 * self._variances(settings), 0.0
-        else:
-            mode = self._mode(settings, knots, cap)
-            trend = mode.trend * (1 if cap else design.scale)
+        mode = self._mode(settings, knots, cap) if self.variance else None
+        error = mode.squared_error / len(design.y) if mode else 0.0
+        # When demand barely moves, the priors can pull the mode further off than the plain mean is.
+        if mode and (cap or error < self.variance):
+            trend, offset = mode.trend * (1 if cap else design.scale), 0.0
             weights = mode.weights * (1 if settings.multiplicative else design.scale)
-            offset, rmse = 0.0, design.scale * math.sqrt(mode.squared_error / len(design.y))
+        else:
+            level, offset = _flat_level(self.mean * design.scale, cap, settings.multiplicative)
+            trend, weights = np.append(level, 0.0 * knots), 0 * self._variances(settings)
+            error = self.variance
 
         changes = trend[1:] * design.tick
         n_waves = 2 * len(self.spec.waves)
         waves, others = weights[:n_waves].view(complex), weights[n_waves:]
         regressor_weights = others[len(design.labels) :] / design.spreads
         return {
-            "rmse": rmse,
+            "rmse": design.scale * math.sqrt(error),
             "knot_hours": knots,
             "knot_levels": trend[0] + changes.cumsum() * knots - (changes * knots).cumsum(),
             "knot_slopes": changes.cumsum(),
@@ -226,8 +228,8 @@ def _logit(share: float) -> float:
     return math.log(share / (1 - share))
 
 
-def _constant_level(minutes: float, cap: float | None, multiplicative: bool) -> tuple[float, float]:
-    """The flat trend of a constant history, and the part of it that a capped trend cannot reach."""
+def _flat_level(minutes: float, cap: float | None, multiplicative: bool) -> tuple[float, float]:
+    """A flat trend at ``minutes``, and the part of that level which a capped trend cannot reach."""
     if cap is None:
         return minutes, 0.0
     share = np.clip(minutes / cap, 1e-12, 1 - 1e-12)

@@ -162,6 +162,12 @@ def test_degenerate_series_do_not_disturb_each_other(forecaster, growth, mode):
         assert_allclose(hours.yhat[hours.sta_id == name], value, atol=1e-6)
 
 
+def test_a_nearly_constant_depot_fits_no_worse_than_its_mean(forecaster):
+    y = 60_000 - 0.5 * np.eye(216)[30]
+    report = reports.fit_report(forecaster({"S1": y}).history_and_horizon()).first()
+    assert report.rmse <= y.std() + 1e-3
+
+
 def test_a_mistyped_century_still_fits(spark, calendar):
     rows = [("B1", "S1", "S", day, [30.0] * 24) for day in (date(1925, 1, 1), date(2025, 1, 1))]
     daily = table(spark, rows, DAILY_SCHEMA)
