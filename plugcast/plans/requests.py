@@ -67,6 +67,7 @@ class RequestQueue:
         if not requests.isEmpty():
             self._answer(requests, inventory, usage, calendar)
         self.deliver()
+        log.info("all requests are finished; the refused ones are in %s", self.refused.folder.path)
         return self.answers.read()
 
     def deliver(self) -> None:

@@ -16,7 +16,11 @@ from plugcast.sources.folders import Folder
 
 _LOAD_PREFIX = "load="
 _LOAD_ID = re.compile(r"[A-Za-z0-9_.-]+")
-_COMPACTED = "compacted"
+_COMPACTION_ID = re.compile(r"compaction-through-\d{8}")
+
+
+def _sequence(load: str) -> int:
+    return int(load.partition("-")[0])
 
 
 def _load_id(load: str) -> str:
@@ -52,7 +56,7 @@ class AppendTable:
         if not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"a load id must match {_LOAD_ID.pattern}, got {load_id!r}")
         loads = self.loads()
-        upcoming = int(loads[-1].partition("-")[0]) + 1 if loads else 0
+        upcoming = _sequence(loads[-1]) + 1 if loads else 0
         known = (load for load in loads if _load_id(load) == load_id)
         return self.folder / (_LOAD_PREFIX + next(known, f"{upcoming:08d}-{load_id}"))
 
@@ -149,11 +153,11 @@ class KeyedTable(AppendTable):
     def compact(self) -> None:
         """Write the rows in force as one load; readers then skip all earlier loads."""
         if len(self._live_loads()) > 1:
-            self.append(self.current(), f"{_COMPACTED}-{self.loads()[-1]}")
+            self.append(self.current(), f"compaction-through-{_sequence(self.loads()[-1]):08d}")
 
     def _live_loads(self) -> list[str]:
         loads = self.loads()
-        bases = [i for i, load in enumerate(loads) if _load_id(load).startswith(_COMPACTED)]
+        bases = [i for i, load in enumerate(loads) if _COMPACTION_ID.fullmatch(_load_id(load))]
         return loads[max(bases, default=0) :]
 
     def _arranged(self, rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plugcast import schemas
 from plugcast.cluster import materialize
 from plugcast.model import backtest, reports, tuning
-from plugcast.model.clusters import cluster_profiles
+from plugcast.model.clusters import cluster_profiles, day_profiles
 from plugcast.model.fitting import SETTING_NAMES, model_days
 from plugcast.model.forecast import Forecaster
 from plugcast.model.pooled import PooledModel, pooled_features
@@ -19,7 +19,7 @@ from plugcast.model.spec import ModelSpec, Seasonality, Settings
 from plugcast.plans.backtest import run_backtest
 from plugcast.plans.models import ModelTable
 from plugcast.schemas import SERIES
-from tests.support import DAILY_SCHEMA, assert_same_rows, daily_table, rows_of, table
+from tests.support import DAILY_SCHEMA, assert_same_rows, daily_table, rows_of, table, usage_row
 
 START = date(2023, 1, 2)
 T = np.arange(790 * 24)
@@ -248,6 +248,18 @@ def test_pooled_model_uses_only_the_past(spark, calendar):
     assert_allclose(predictions(y, 0)[1][24:48], y[:24])
 
 
+def test_an_infinite_reading_spoils_no_network_wide_model(spark, calendar):
+    def trained(histories):
+        daily = daily_table(spark, histories, START)
+        capacity = daily.select(*SERIES, F.lit(2).alias("chrgr_cnt")).distinct()
+        return PooledModel.train(pooled_features(daily, capacity, calendar), before=END)
+
+    assert trained({"S1": habitual(480), "S2": np.full(48, np.inf)}) == trained({"S1": habitual(480)})
+    rows = [usage_row(START, {9: value}, ("B1", name, "01")) for name, value in [("S1", 5), ("S2", np.inf)]]
+    profiles = day_profiles(table(spark, rows, schemas.USAGE).withColumn("chrgr_typ", F.lit("S")))
+    assert rows_of(profiles, "sta_id") == [("S1",)]
+
+
 def test_clusters_are_never_empty_and_ignore_partitioning(spark):
     def clusters(n_shapes, partitions):
         rows = [("B1", f"S{n}", "S", np.eye(24)[n % n_shapes].tolist()) for n in range(20)]

@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however rows are batched, ordered or replayed."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -79,3 +80,10 @@ def test_rows_of_no_series_are_quarantined_with_their_reason(spark, tmp_path):
     job.process(table(spark, [usage_row("20250228", {9: 4}), *refused.values()], schemas.USAGE), "only")
     assert rows_of(job.quarantine.read()) == [(*row, reason) for reason, row in refused.items()]
     assert rows_of(job.result().where("y != 0"), "y", "usage_rows") == [(4.0, 1)]
+
+
+def test_the_first_and_last_day_of_the_calendar_are_landed_unshifted(spark, tmp_path):
+    job = UsageIngest(spark, str(tmp_path))
+    job.process(table(spark, [usage_row(day) for day in ("00010101", "99991231")], schemas.USAGE), "only")
+    assert rows_of(job.accepted.read(), "std_date") == [(date.min,), (date.max,)]
+    assert rows_of(job.result(), "usage_month") == [("000101",), ("999912",)]

@@ -47,7 +47,7 @@ def test_a_repeated_load_adds_nothing_and_a_killed_one_is_invisible(spark, tmp_p
 def test_upserts_replace_keys_before_and_after_compaction(spark, tmp_path):
     stored = KeyedTable(spark, tmp_path, SCHEMA, ["id", "day"], "day")
     stored.append(table(spark, [("a", JANUARY, 1), (None, MARCH, 1), ("b", MARCH, 1)], SCHEMA), "one")
-    stored.append(table(spark, [(None, MARCH, 2), ("c", MARCH, 2)], SCHEMA), "two")
+    stored.append(table(spark, [(None, MARCH, 2), ("c", MARCH, 2)], SCHEMA), "compacted-input")
     expected = [(None, 2), ("a", 1), ("b", 1), ("c", 2)]
     assert rows_of(stored.current(), "id", "n") == expected
 
