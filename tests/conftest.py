@@ -1,10 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from plugcast.cluster import local_session
 from tests.odd_dataset import odd_tables, with_sample, write_dataset
+from tests.support import sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -25,5 +23,5 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def network_dir(spark, tmp_path_factory) -> str:
     """A realistic network of about sixty series over two years, with the odd rows added."""
-    sample = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    sample = sample_dir("sf0.01")
     return write_dataset(with_sample(odd_tables(spark), sample), tmp_path_factory.mktemp("network"))

@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -15,6 +16,13 @@ NAN = float("nan")
 DAILY_SCHEMA = f"{schemas.SERIES_FIELDS}, std_date date, y array<double>"
 
 
+def sample_dir(name: str) -> Path:
+    """One of the sample datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 def usage_row(
     day: date | str | None,
     hours: dict[int, float] | list[float] | None = None,
