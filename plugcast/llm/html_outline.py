@@ -8,7 +8,7 @@ tolerated much as browsers do.
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import xxhash
@@ -24,9 +24,7 @@ _TEXT_TAGS = frozenset(
     "address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 hr legend li p pre summary th tr".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+_UNSEEN_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
@@ -46,6 +44,18 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# Markup that is never closed runs to the end of the page, so no character is scanned twice.
+_TOKEN = re.compile(
+    r"""(?P<text>[^<]+|<(?![a-z/!?]))
+    | <!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style|textarea|title)(?=[\s/>])(?:[^>]*+(?<=/)>|.*?(?:</(?P=raw)\b[^>]*>?|\Z))
+    | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*+)>?
+    | <[^>]*>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+# Eight digits are beyond Unicode already, and thousands would be too many for ``int``.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -79,37 +89,43 @@ class _Open(NamedTuple):
 
 def outline(host: str, html: str | None) -> tuple[list[Node], list[tuple[int, str]]]:
     """The nodes, parents first, and each block's node and text in page order."""
-    parser = _OutlineParser(host)
-    parser.feed(html or "")
-    parser.close()
-    parser.end_block()
-    return parser.nodes, parser.blocks
+    page = _Outline(host)
+    for token in _TOKEN.finditer(html or ""):
+        text, _, slash, tag, attributes = token.groups()
+        if text:
+            page.add_text(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
+        elif slash:
+            page.close(tag.lower())
+        elif tag:
+            page.open(tag.lower(), attributes)
+    page.end_block()
+    return page.nodes, page.blocks
 
 
 def _hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
-class _OutlineParser(HTMLParser):
+class _Outline:
     def __init__(self, host: str):
-        super().__init__()
         self.nodes, self.blocks, self.pending = [Node(_hash(host), parent=-1)], [], []
         self.stack, self.open_tags = [_Open("", 0, 0, False)], Counter()
         self.in_link = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, markup: str) -> None:
         if tag in ("html", "head", "body"):
             return
         is_block = tag in _TEXT_TAGS or tag in _LAYOUT_TAGS
         if is_block:
             self._end_implied(tag)
             self.end_block()
-        if tag in _VOID_TAGS:
-            self.handle_data(" " if tag == "br" else "")
+        if tag in _VOID_TAGS or (tag in _UNSEEN_TAGS and markup.endswith("/")):
+            self.add_text(" " if tag == "br" else "")
             return
 
-        outer, attributes = self.stack[-1], {name: value or "" for name, value in attrs}
-        names = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}") if attrs else []
+        outer = self.stack[-1]
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
+        names = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
         role = self._role(tag, attributes.get("role"), {name.lower() for name in names})
         hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         node, unseen = outer.node, outer.unseen or tag in _UNSEEN_TAGS
@@ -123,11 +139,11 @@ class _OutlineParser(HTMLParser):
         if tag == "a":
             self.in_link = "href" in attributes
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         while self.open_tags[tag] and self._pop() != tag:
             pass
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         inner = self.stack[-1]
         if not inner.unseen:
             self.pending.append(data)
@@ -155,7 +171,7 @@ class _OutlineParser(HTMLParser):
             block = self.stack[self.stack[-1].block].tag
             if block != "p" and block not in _IMPLIED_ENDS.get(tag, ()):
                 return
-            self.handle_endtag(block)
+            self.close(block)
 
     def _role(self, tag: str, aria_role: str | None, names: set[str]) -> str | None:
         # Inside an article, a header holds the title.
