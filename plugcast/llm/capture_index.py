@@ -107,7 +107,7 @@ class CaptureIndex:
             wanted = (row for batch in batches for row in batch.to_pylist())
             with MemberReader(folder) as reader:
                 for number, rows in groupby(wanted, itemgetter("file")):
-                    for lines in batched(_search(reader, *files[number][2:], rows), 10_000):
+                    for lines in batched(search_file(reader, *files[number][2:], rows), 10_000):
                         yield pa.record_batch([lines], _LINES)
 
         file = F.explode_outer(F.arrow_udf(files_between, "array<int>")("low", "high"))
@@ -116,7 +116,7 @@ class CaptureIndex:
         return routed.mapInArrow(search_files, from_arrow_schema(_LINES))
 
 
-def _search(reader: MemberReader, name: str, offset: int, length: int, ranges: Iterator[dict]) -> Iterator[str]:
+def search_file(reader: MemberReader, name: str, offset: int, length: int, ranges: Iterator[dict]) -> Iterator[str]:
     """The lines of one file in each range. Ranges come in order, so few blocks are read twice."""
     directory = json.loads(reader.read(name, offset, length))
     first_keys = [entry[0] for entry in directory]
