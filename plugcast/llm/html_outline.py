@@ -25,6 +25,7 @@ _TEXT_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
+_MEANINGLESS_LABELS = ("div", "td")
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
@@ -66,9 +67,11 @@ class Node:
 
     path: int
     parent: int
+    label: str = ""
     role: str | None = None
     in_article: bool = False
     has_headline: bool = False
+    is_one_of_several: bool = False
     chars: int = 0
     link_chars: int = 0
     child_labels: dict[str, int] = field(default_factory=dict)
@@ -99,6 +102,9 @@ def outline(host: str, html: str | None) -> tuple[list[Node], list[tuple[int, st
         elif tag:
             page.open(tag.lower(), attributes)
     page.end_block()
+    for node in page.nodes[1:]:
+        siblings = page.nodes[node.parent].child_labels
+        node.is_one_of_several = siblings[node.label] > 1 and node.label not in _MEANINGLESS_LABELS
     return page.nodes, page.blocks
 
 
@@ -188,5 +194,6 @@ class _Outline:
         parent = self.nodes[self.stack[-1].node]
         ordinal = parent.child_labels[label] = parent.child_labels.get(label, 0) + 1
         in_article = parent.in_article or role in (ARTICLE, MAIN)
-        self.nodes.append(Node(_hash(f"{label} {ordinal}", parent.path), self.stack[-1].node, role, in_article))
+        path = _hash(f"{label} {ordinal}", parent.path)
+        self.nodes.append(Node(path, self.stack[-1].node, label, role, in_article))
         return len(self.nodes) - 1

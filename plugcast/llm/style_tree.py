@@ -6,13 +6,15 @@ differs from page to page, or its presentation does, and both are measured by en
 matter much less than the page's main text are removed.
 
 Entropy cannot tell readers' comments from an article, and knows nothing on a host with one page. So link
-text counts for nothing, and a branch that its own markup calls furniture has no importance.
+text counts for nothing, and a branch has no importance if its own markup calls it furniture or if it lies
+outside the element that holds the title and the main text.
 
 Each page is parsed once. The tree is built by aggregation, so no host meets in one task, and branches
 are chosen once for all pages with the same layout.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,7 +26,13 @@ from plugcast.llm.frames import attach, bare_host, join_totals, url_host
 from plugcast.llm.html_outline import ARTICLE, FURNITURE, MAIN, SUSPECT, outline
 from plugcast.llm.texts import slices
 
-_SHAPE = {"path": pa.int64(), "parent": pa.int32(), "role": pa.string(), "has_headline": pa.bool_()}
+_SHAPE = {
+    "path": pa.int64(),
+    "parent": pa.int32(),
+    "role": pa.string(),
+    "has_headline": pa.bool_(),
+    "is_one_of_several": pa.bool_(),
+}
 _MEASURES = {"style": pa.int64(), "chars": pa.int64(), "link_chars": pa.int64()}
 _OUTLINE = pa.struct(
     {
@@ -133,24 +141,34 @@ def prune(nodes: list[dict], min_importance: float) -> list[bool]:
     trunk = [core]
     while trunk[-1]:
         trunk.append(parents[trunk[-1]])
-    # Where the page marks its article, nothing outside of that counts.
-    focus = next((i for role in (ARTICLE, MAIN) for i in reversed(trunk) if nodes[i]["role"] == role), 0)
 
     def importance(i: int, content: float) -> float:
         return content + nodes[i]["presentation"] * (1 - content)
 
     limit, on_trunk = min_importance * nodes[core]["content"], set(trunk)
+    matters = [priors[i] > 0 and importance(i, node["content"]) >= limit for i, node in enumerate(nodes)]
+    is_title = [matters[i] and node["has_headline"] for i, node in enumerate(nodes)]
     branch_chars = _branch_sums(parents, [size * (prior > 0) for size, prior in zip(chars, priors)])
     branch_worth = _branch_sums(parents, [value * (prior > 0) for value, prior in zip(worth, priors)])
-    standing, kept = {focus}, []
-    for i, node in enumerate(nodes):
+    standing = {_article(nodes, trunk, _branch_sums(parents, is_title))}
+    for i, parent in enumerate(parents):
         composite = importance(i, branch_worth[i] / (branch_chars[i] or 1))
-        if parents[i] in standing and (i in on_trunk or composite >= limit):
+        if parent in standing and (i in on_trunk or composite >= limit):
             standing.add(i)
-        kept.append(priors[i] > 0 and importance(i, node["content"]) >= limit)
     # A title may stand apart from its article, in a branch that is otherwise template.
-    untitled = not any(kept[i] and nodes[i]["has_headline"] for i in standing)
-    return [kept[i] and (i in standing or (untitled and node["has_headline"])) for i, node in enumerate(nodes)]
+    untitled = not any(is_title[i] for i in standing)
+    return [matters[i] and (i in standing or (untitled and is_title[i])) for i in range(len(nodes))]
+
+
+def _article(nodes: list[dict], trunk: list[int], titles: list[float]) -> int:
+    """The node, on the ``trunk`` from the main text up to the root, outside of which nothing counts.
+
+    That is the one which the page marks as its article, or else the first to hold a title too, unless it
+    is just one of several like sections.
+    """
+    marked = (i for role in (ARTICLE, MAIN) for i in reversed(trunk) if nodes[i]["role"] == role)
+    titled = (i for i in trunk if titles[i] and not nodes[i]["is_one_of_several"])
+    return next(chain(marked, titled), 0)
 
 
 def _priors(nodes: list[dict], worth: list[float]) -> list[int]:

@@ -58,6 +58,8 @@ def test_markup_marks_furniture_even_on_a_single_page(spark):
         &#x1F600;&nbsp;<b>bo</b>ld<br>on <a href="/">a link</a></i></div><p> <p>1 < 2<table><tr><td>x<td>y""": (
             "A&B <i> 😀 bold on a link|1 < 2|x|y"
         ),
+        f"<div><h1>Title</h1><p>{story}</div><div><p>Ann: well said</div>": f"Title|{story}",
+        f"<section><h1>Title</h1><p>{story}</section><section><p>The end</section>": f"Title|{story}|The end",
         "plain text": "plain text",
         "<nav>only a menu</nav>": "",
     }
@@ -73,7 +75,8 @@ def test_a_host_of_copies_keeps_its_article(spark):
 def test_varied_presentation_makes_a_branch_important():
     def node(parent: int, content: float | None, presentation: float = 0.0) -> dict:
         measures = {"chars": 100, "content": content, "presentation": presentation}
-        return {"parent": parent, "role": None, "has_headline": False, "filled": parent >= 0, **measures}
+        flags = {"has_headline": False, "is_one_of_several": False, "filled": parent >= 0}
+        return {"parent": parent, "role": None, **flags, **measures}
 
     assert prune([node(-1, 0), node(0, 1), node(0, 0.3), node(0, 0.3, 0.6)], 0.5)[1:] == [True, False, True]
 
