@@ -28,7 +28,13 @@ from plugcast.sources.folders import Folder
 
 # A row per index file: the keys it spans, and where in it the block directory lies.
 _FILES = pa.schema(
-    {"first": pa.string(), "last": pa.string(), "name": pa.string(), "offset": pa.int64(), "length": pa.int64()}
+    {
+        "first": pa.string(),
+        "last": pa.string(),
+        "name": pa.string(),
+        "offset": pa.int64(),
+        "length": pa.int64(),
+    }
 )
 _LINES = pa.schema({"line": pa.string()})
 
@@ -42,7 +48,8 @@ def url_key(url: Column | str) -> Column:
     host = F.regexp_replace(F.substring_index(url_host(url), "@", -1), r"^www\.|:(80|443)\z", "")
     port = F.regexp_extract(host, r":[0-9]+\z", 0)
     rest = F.regexp_extract(or_empty(url), r"(?s)^(?:.*?://[^/?#]*)?/?([^#]*)", 1)
-    key = F.concat(_reversed(F.left(host, F.length(host) - F.length(port))), F.lit(")"), port, F.lit("/"), rest)
+    name = F.left(host, F.length(host) - F.length(port))
+    key = F.concat(_reversed(name), F.lit(")"), port, F.lit("/"), rest)
     return F.regexp_replace(key, r"[\x00-\x20]", "%20")
 
 
@@ -83,13 +90,15 @@ class CaptureIndex:
                 return
             with MemberWriter(folder, ".cdx.gz") as file:
                 while block:
-                    directory.append((_key_of(block[0]), *file.add("".join(f"{x}\n" for x in block).encode())))
+                    offset, length = file.add("".join(f"{line}\n" for line in block).encode())
+                    directory.append((_key_of(block[0]), offset, length))
                     last, block = _key_of(block[-1]), next(blocks, None)
                 place = file.add(json.dumps(directory).encode())
             yield pa.record_batch([[value] for value in (directory[0][0], last, file.name, *place)], _FILES)
 
         in_order = lines.select("line").repartitionByRange("line").sortWithinPartitions("line")
-        (Folder(self.spark, folder) / "files").write_new(in_order.mapInArrow(write_file, from_arrow_schema(_FILES)))
+        files = in_order.mapInArrow(write_file, from_arrow_schema(_FILES))
+        Folder(self.spark, f"{folder}/files").write_new(files)
 
     def lookup(self, ranges: DataFrame) -> DataFrame:
         """Each ``line`` whose key is at least ``low`` and below ``high``, once for each distinct range."""
@@ -116,7 +125,9 @@ class CaptureIndex:
         return routed.mapInArrow(search_files, from_arrow_schema(_LINES))
 
 
-def search_file(reader: MemberReader, name: str, offset: int, length: int, ranges: Iterator[dict]) -> Iterator[str]:
+def search_file(
+    reader: MemberReader, name: str, offset: int, length: int, ranges: Iterator[dict]
+) -> Iterator[str]:
     """The lines of one file in each range. Ranges come in order, so few blocks are read twice."""
     directory = json.loads(reader.read(name, offset, length))
     first_keys = [entry[0] for entry in directory]

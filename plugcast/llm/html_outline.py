@@ -17,11 +17,12 @@ import xxhash
 FURNITURE, SUSPECT, ARTICLE, MAIN = "furniture", "suspect", "article", "main"
 
 _LAYOUT_TAGS = frozenset(
-    "article aside center details dialog div dl fieldset footer form header main menu nav ol section table td "
-    "ul".split()
+    "article aside center details dialog div dl fieldset footer form header main menu nav ol section "
+    "table td ul".split()
 )
 _TEXT_TAGS = frozenset(
-    "address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 hr legend li p pre summary th tr".split()
+    "address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 hr legend li p pre "
+    "summary th tr".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
@@ -33,8 +34,8 @@ _FURNITURE_ROLES = frozenset(
 # Words in a class or id that name something other than the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination "
+    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
 # The open elements that a start tag ends, beside the paragraph that every block ends.
 _IMPLIED_ENDS = {

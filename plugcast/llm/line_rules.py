@@ -11,7 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugcast.cluster import materialize
-from plugcast.llm.frames import WORD, attach, document_key, join_totals, or_empty, unused_name, with_fields, words
+from plugcast.llm.frames import (
+    WORD,
+    attach,
+    document_key,
+    join_totals,
+    or_empty,
+    unused_name,
+    with_fields,
+    words,
+)
 
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW = 3
@@ -117,7 +126,8 @@ def _boilerplate(docs: DataFrame, host: str, limits: Limits) -> DataFrame:
     frequent = frequent.where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
 
     found = lines.join(frequent, ["host", "line"], "left_semi").select("key", "pos", "n_words").distinct()
-    return found.groupBy("key").agg(F.collect_list("pos").alias("positions"), F.sum("n_words").alias("n_words"))
+    positions = F.collect_list("pos").alias("positions")
+    return found.groupBy("key").agg(positions, F.sum("n_words").alias("n_words"))
 
 
 def _lines() -> Column:

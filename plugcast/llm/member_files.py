@@ -66,5 +66,6 @@ class MemberReader(ExitStack):
     def read(self, name: str, offset: int, length: int) -> bytes:
         if name != self.name:
             self.close()
-            self.name, self.file = name, self.enter_context(self.filesystem.open_input_file(f"{self.folder}/{name}"))
+            self.file = self.enter_context(self.filesystem.open_input_file(f"{self.folder}/{name}"))
+            self.name = name
         return zlib.decompress(self.file.read_at(length, offset), _GZIP)

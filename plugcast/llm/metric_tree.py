@@ -47,7 +47,7 @@ _FANOUT = 16
 
 
 def quantize(embedding: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null if one is null or not finite, or the result is too long."""
+    """``floor(scale * x)`` of each component; null if any is null, not finite or too large to search."""
     scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
     return F.when(_is_searchable(scaled), F.transform(scaled, lambda x: F.floor(x)))
 
@@ -102,7 +102,8 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, block_size: int = 1024)
 
 
 def _is_searchable(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x) < _MAX_SQUARED_LENGTH
+    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return squared_length < _MAX_SQUARED_LENGTH
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
@@ -119,7 +120,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def bulk_load(entries: pa.Table, page_size: int) -> pa.Table:
     """The pages of one shard: sample routing vectors, give each its nearest entries, and recurse."""
-    vectors, ids, copies = _matrix(entries["vector"]), entries["vec_id"].to_numpy(), entries["count"].to_numpy()
+    vectors = _matrix(entries["vector"])
+    ids, copies = entries["vec_id"].to_numpy(), entries["count"].to_numpy()
     squares = (vectors * vectors).sum(axis=1)
     points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
     common = {"shard": entries["shard"][0].as_py(), "squared_length": squares.max()}
@@ -133,7 +135,8 @@ def bulk_load(entries: pa.Table, page_size: int) -> pa.Table:
             page |= {"targets": ids[members], "copies": copies[members], "radii": np.zeros(len(members))}
         else:
             routers = random.choice(len(members), min(_FANOUT, math.ceil(len(members) / page_size)), False)
-            distances = np.stack([np.linalg.norm(points[members] - p, axis=1) for p in points[members[routers]]])
+            own = points[members]
+            distances = np.stack([np.linalg.norm(own - router, axis=1) for router in own[routers]])
             owner = distances.argmin(axis=0)
             # Equal vectors would all follow one router for ever; any assignment keeps the bounds true.
             if np.bincount(owner).max() > 0.9 * len(members):
@@ -190,8 +193,9 @@ class MetricTree:
                 if not page.is_leaf:
                     heapq.heappush(waiting, (max(bounds[i], 0.0), distances[i], target))
                 elif target != own_id:
+                    hit = (int(scores[i]), -target)
                     for _ in range(min(page.copies[near[i]], k)):
-                        (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (int(scores[i]), -target))
+                        (heapq.heappush if len(best) < k else heapq.heappushpop)(best, hit)
             if len(best) == k > 0:
                 reach = math.sqrt(squares - 2 * best[0][0]) + slack
         return [(-negated_id, score) for score, negated_id in sorted(best, reverse=True)]

@@ -92,7 +92,7 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, recipe: Recipe) -> Mixture
 
     weights = [recipe.weights[domain] for domain in priors]
     shares = [weight / (sum(weights) or 1) for weight in weights]
-    reachable = [recipe.max_rate * tokens / share for tokens, share in zip(supply, shares) if share and tokens]
+    reachable = [recipe.max_rate * have / share for have, share in zip(supply, shares) if share and have]
     total = min([sum(supply), *reachable]) if recipe.total_tokens is None else recipe.total_tokens
     targets = [share * total for share in shares]
 
@@ -107,7 +107,8 @@ def _bucket(word: Column | str) -> Column:
 
 def _naive_bayes(labelled: DataFrame, domains: list[str]) -> tuple[dict[str, float], DataFrame]:
     """The log prior of each domain with words, and a table of their ``log_likelihoods`` by word bucket."""
-    rows = labelled.select(F.array_position(F.lit(domains), F.col("domain").cast("string")).alias("place"), "text")
+    domain = F.col("domain").cast("string")
+    rows = labelled.select(F.array_position(F.lit(domains), domain).alias("place"), "text")
     tokens = rows.where("place > 0").select("place", F.explode(words("text")).alias("word"))
     counts = materialize(tokens.groupBy("place", _bucket("word").alias("bucket")).count(), "word-counts")
     totals = dict(sorted(counts.groupBy("place").sum("count").collect()))
@@ -133,12 +134,15 @@ def _memberships(docs: DataFrame, log_priors: list[float], likelihoods: DataFram
 
     repeats = F.count_if(F.coalesce("place", F.lit(0)) == 0)
     n_tokens = (F.count("word") / repeats).cast("long")
+    evidence = [F.sum(F.col("log_likelihoods")[d]) for d in range(len(log_priors))]
     logits = [
-        F.coalesce(F.try_divide(F.sum(F.col("log_likelihoods")[d]), repeats * F.sqrt(n_tokens)), F.lit(0)) + prior
-        for d, prior in enumerate(log_priors)
+        prior + F.coalesce(F.try_divide(total, repeats * F.sqrt(n_tokens)), F.lit(0))
+        for total, prior in zip(evidence, log_priors)
     ]
     scored = tokens.groupBy("doc_id", "content").agg(
-        repeats.alias("repeats"), n_tokens.alias("n_tokens"), F.array(*logits).cast("array<double>").alias("logits")
+        repeats.alias("repeats"),
+        n_tokens.alias("n_tokens"),
+        F.array(*logits).cast("array<double>").alias("logits"),
     )
     odds = [F.exp(F.col("logits")[d] - F.array_max("logits")) for d in range(len(logits))]
     posteriors = F.array(*(value / reduce(add, odds) for value in odds)).cast("array<double>")

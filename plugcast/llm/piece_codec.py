@@ -73,7 +73,8 @@ class PieceCodec:
                 yield pa.array([None if ids is None else self.text_of(ids) for ids in lists], pa.string())
 
         last_id = len(self.surfaces) - 1
-        valid = F.transform("token_ids", lambda i: F.when(i.between(0, last_id), i).otherwise(self.unknown_id))
+        unknown = F.lit(self.unknown_id)
+        valid = F.transform("token_ids", lambda i: F.when(i.between(0, last_id), i).otherwise(unknown))
         return rows.withColumn("text", F.arrow_udf(decoded, "string")(valid))
 
     def ids_of(self, text: str) -> np.ndarray:
@@ -120,7 +121,8 @@ def _word_pattern(pieces: list[str]) -> re.Pattern:
         if not any(letters <= alphabet for alphabet in alphabets):
             joined = letters.union(*(alphabet for alphabet in alphabets if letters & alphabet))
             alphabets = [joined, *(alphabet for alphabet in alphabets if not letters & alphabet)]
-    runs = [f"[{re.escape(''.join(sorted(letters)))}]+" for letters in sorted(alphabets, key=len, reverse=True)]
+    alphabets.sort(key=len, reverse=True)
+    runs = [f"[{re.escape(''.join(sorted(alphabet)))}]+" for alphabet in alphabets]
     unknown_run = f"[^ {re.escape(''.join(sorted(set().union(*pieces))))}]+"
     return re.compile(f" *(?:{'|'.join([*runs, unknown_run, '.'])})", re.DOTALL)
 

@@ -46,7 +46,8 @@ def production_codec(tokenizer_dir: str | None = None) -> PieceCodec:
 
 def production_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
     """A classifier of ``labels.quality``, learnt without the held-out documents."""
-    return train_classifier(docs, labels.where(~held_out(labels.doc_id)).selectExpr("doc_id", "quality AS label"))
+    known = labels.where(~held_out(F.col("doc_id")))
+    return train_classifier(docs, known.selectExpr("doc_id", "quality AS label"))
 
 
 def language_mix(docs: DataFrame, max_rate: float) -> mixing.Mixture:
@@ -110,9 +111,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     archive = Archive(spark, scratch_path(spark, "archive"))
     archive.write(pages, datetime.now(UTC))
-    size, digest = F.octet_length("payload").cast("long"), F.sha1("payload")
-    columns = ["page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to"]
-    return archive.read_urls(pages).select(columns)
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    digest = F.sha1("payload").alias("payload_digest")
+    return archive.read_urls(pages).select("page_id", size, digest, "record_type", "refers_to")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ WITH vectors AS (
 ),
 scored AS (
     SELECT query.vec_id AS query_id, other.vec_id,
-           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(query.vector, other.vector)]), 0) AS score
+           coalesce(list_sum([x[1] * x[2] FOR x IN list_zip(query.vector, other.vector)]), 0) AS score
     FROM vectors query JOIN vectors other ON query.vec_id != other.vec_id
     WHERE query.vec_id % 100 = 0
 )
@@ -82,7 +82,8 @@ WITH RECURSIVE docs AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS run
+           unnest([array_to_string(words[i:i + 4], ' ')
+                   FOR i IN range(1, greatest(len(words) - 3, 2))]) AS run
     FROM docs WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(run) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),

@@ -57,10 +57,11 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
     """
     others = F.struct("*").withField("html", F.lit("")).alias("page")
     parse = F.arrow_udf(_outlines, from_arrow_type(_OUTLINE))
-    parsed = pages.select(others, parse(bare_host(url_host("url")), F.col("html").cast("string")).alias("parsed"))
+    host, html = bare_host(url_host("url")), F.col("html").cast("string")
+    parsed = pages.select(others, parse(host, html).alias("parsed"))
     parsed = materialize(parsed.select("page", "parsed.*"), "outlines")
 
-    shape = F.transform("nodes", lambda node: node.dropFields(*_MEASURES).withField("filled", node["chars"] > 0))
+    shape = F.transform("nodes", lambda n: n.dropFields(*_MEASURES).withField("filled", n["chars"] > 0))
     layouts = parsed.select(F.xxhash64(shape).alias("key"), shape.alias("shape")).dropDuplicates(["key"])
     kept = materialize(_kept_nodes(layouts, site_style_tree(parsed), min_importance), "kept-nodes")
 
@@ -92,7 +93,8 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
     outside links. Logarithms are to the base of one more than the pages, so one page is no special case.
     """
     by_style = parsed.select(F.inline("nodes")).groupBy("path", "style")
-    by_style = by_style.agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in ("chars", "link_chars")))
+    sizes = (F.sum(name).alias(name) for name in ("chars", "link_chars"))
+    by_style = by_style.agg(F.count("*").alias("n"), *sizes)
     styles = by_style.groupBy("path").agg(
         F.expr("ln(sum(n) + 1) AS log_base"),
         F.expr("ln(sum(n)) - sum(n * ln(n)) / sum(n) AS style_entropy"),
@@ -105,7 +107,8 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
         path, text = F.col("nodes")[block["node"]]["path"], block["text"]
         return F.struct(path.alias("path"), F.xxhash64(text).alias("block"), F.length(text).alias("length"))
 
-    by_block = parsed.select(F.inline(F.transform("blocks", feature))).groupBy("path", "block", "length").count()
+    blocks = parsed.select(F.inline(F.transform("blocks", feature)))
+    by_block = blocks.groupBy("path", "block", "length").count()
     # A block that stands on n pages alike has an entropy of ln(n).
     block_entropy = F.expr("sum(count * length * ln(count)) / sum(count * length) AS block_entropy")
     tree = styles.join(by_block.groupBy("path").agg(block_entropy), "path", "left")

@@ -22,7 +22,7 @@ from plugcast.llm.frames import attach, bare_host, join_totals, url_host, url_pa
 ALLOW, BLOCK = "allow", "block"
 
 # Common public suffixes of two labels. Any other host's suffix is its last label.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "org.uk")
+TWO_LABEL_SUFFIXES = tuple("ac.uk co.in co.jp co.kr co.nz co.uk com.au com.br com.cn org.uk".split())
 
 _LEVELS = ("suffix", "domain", "site")
 _ADDRESS = r"^([0-9]+(\.[0-9]+){3}|\[.*\])\z"

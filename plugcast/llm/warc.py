@@ -82,12 +82,14 @@ class Archive:
         date = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for at in range(0, len(batch), 64) for row in batch[at : at + 64].to_pylist())
+            pieces = (batch[at : at + 64] for batch in batches for at in range(0, len(batch), 64))
+            rows = chain.from_iterable(piece.to_pylist() for piece in pieces)
             for first in rows:
                 written = []
                 with MemberWriter(folder, ".warc.gz") as file:
                     for row in chain([first], rows):
-                        written.append((row["url"], row["digest"], bool(row["original"]), *file.add(_record(row, date))))
+                        offset, length = file.add(_record(row, date))
+                        written.append((row["url"], row["digest"], bool(row["original"]), offset, length))
                         if file.size >= file_bytes:
                             break
                 *described, offsets, lengths = zip(*written)
@@ -130,8 +132,9 @@ class Archive:
 
         captures = lines.select(F.inline(F.array(F.from_json(F.split("line", " ", 3)[2], _CAPTURE))))
         # Neighbouring records go to one task, which reads them in the order of the file.
-        captures = spread(captures.withColumn("span", F.floor(F.col("offset") / _READ_SPAN)), ["filename", "span"])
-        return captures.sortWithinPartitions("filename", "offset").mapInArrow(read_records, from_arrow_schema(_RECORDS))
+        captures = captures.withColumn("span", F.floor(F.col("offset") / _READ_SPAN))
+        in_order = spread(captures, ["filename", "span"]).sortWithinPartitions("filename", "offset")
+        return in_order.mapInArrow(read_records, from_arrow_schema(_RECORDS))
 
 
 def _with_originals(pages: DataFrame, date: str, min_revisit_bytes: int) -> DataFrame:
@@ -160,7 +163,8 @@ def _index_lines(written: DataFrame, captured_at: datetime) -> DataFrame:
     places = materialize(places.join(revisits.select("digest").distinct(), "digest"), "revisited")
     captures = revisits.join(places, "digest").unionByName(responses, allowMissingColumns=True)
     details = F.to_json(F.struct("digest", *_CAPTURE.names))
-    return captures.select(F.concat_ws(" ", url_key("url"), F.lit(f"{captured_at:%Y%m%d%H%M%S}"), details).alias("line"))
+    stamp = F.lit(f"{captured_at:%Y%m%d%H%M%S}")
+    return captures.select(F.concat_ws(" ", url_key("url"), stamp, details).alias("line"))
 
 
 def _record(row: dict, date: str) -> bytes:

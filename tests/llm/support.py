@@ -28,8 +28,8 @@ def prose(seed: int, n_words: int, letters: str = "abcdefghij") -> str:
     return " ".join("".join(rng.choices(letters, k=rng.choice([2, 2, 5, 7]))) for _ in range(n_words))
 
 
-def document_rows(texts: list[str | None], lang: str | None = "en", source: str | None = "src") -> list[tuple]:
-    return [(doc_id, text, lang, source, text and len(text) or 0) for doc_id, text in enumerate(texts)]
+def document_rows(texts: list[str | None], lang: str | None = "en") -> list[tuple]:
+    return [(doc_id, text, lang, "src", len(text or "")) for doc_id, text in enumerate(texts)]
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -7,7 +7,14 @@ import pytest
 
 from plugcast.llm import queries
 from plugcast.llm.language_mixture import fit_mixture, learn_profiles, select_mixture
-from tests.llm.support import assert_clashing_kept, document_rows, documents, prose, with_clashing, write_corpus
+from tests.llm.support import (
+    assert_clashing_kept,
+    document_rows,
+    documents,
+    prose,
+    with_clashing,
+    write_corpus,
+)
 from tests.support import rows_of
 
 ALPHABETS = {"aa": "abcdef", "bb": "defghi", "cc": "абвгде"}
@@ -19,14 +26,15 @@ def text_in(**n_words: int) -> str:
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    rows = [(n, prose(-n, 2000, ALPHABETS[lang]), lang, None, None) for lang in ALPHABETS for n in range(1, 6)]
+    rows = [(n, prose(n, 2000, ALPHABETS[lang]), lang, None, None) for lang in ALPHABETS for n in range(1, 6)]
     rows += [(9, "xyz", None, None, None), (9, None, "aa", None, None), (9, "123", "digits", None, None)]
     return learn_profiles(documents(spark, rows))
 
 
 def test_held_out_documents_get_their_language(spark, corpus_dir):
     found = queries.document_languages(spark, corpus_dir)
-    tested = found.join(queries.read_table(spark, corpus_dir, "documents"), "doc_id").where("held_out").toPandas()
+    docs = queries.read_table(spark, corpus_dir, "documents")
+    tested = found.join(docs, "doc_id").where("held_out").toPandas()
     assert 150 < len(tested) < 250
     assert (tested.lang_pred == tested.lang).mean() > 0.98
     assert tested.score.between(0, 1).all()
@@ -70,7 +78,8 @@ def test_texts_without_letters_are_undetermined(spark, profiles):
     texts = [None, "", " \n", "42 ... ²½ 😀 \x00 _", "Б", "漢"]
     found = profiles.identify(with_clashing(documents(spark, document_rows(texts) * 2), "score")).collect()
     assert_clashing_kept(found)
-    assert [(row.lang_pred, row.score) for row in found] == [*[("und", 0.0)] * 4, ("cc", 1.0), ("aa", 1.0)] * 2
+    expected = [*[("und", 0.0)] * 4, ("cc", 1.0), ("aa", 1.0)]
+    assert [(row.lang_pred, row.score) for row in found] == expected * 2
 
 
 def test_no_languages_and_too_many(spark):

@@ -52,7 +52,8 @@ def test_shards_and_blocks_give_the_ranking_of_the_whole(no_broadcasts):
     rows = [(i, rng.integers(-3, 4, rng.integers(0, 5)).tolist()) for i in range(-20, 180)]
     rows += rows[30:33] + [(i, [3, 3, 3]) for i in range(200, 300)]
     unusable = [(None, [9, 9]), (400, None), (410, [9, None]), (420, [2**40])]
-    vectors = with_clashing(table(no_broadcasts, rows + unusable, "vec_id bigint, vector array<bigint>"), "shard")
+    schema = "vec_id bigint, vector array<bigint>"
+    vectors = with_clashing(table(no_broadcasts, rows + unusable, schema), "shard")
     index = build_index(vectors, shard_size=40, page_size=4)
     found = top_k(index, vectors.where("vec_id % 10 = 0"), k=6, block_size=8)
     assert index.select("shard").distinct().count() == 8
@@ -70,4 +71,4 @@ def test_odd_embeddings_take_no_part(spark, tmp_path):
     expected = duck(folder).sql(queries_sql.NEAREST_EMBEDDINGS).to_arrow_table()
     assert expected.num_rows == 6
     assert_same_rows(queries.nearest_embeddings(spark, folder), expected)
-    assert rows_of(table(spark, [([3e38],)], "x array<float>").select(quantize("x", 1024).alias("v"))) == [(None,)]
+    assert table(spark, [([3e38],)], "x array<float>").select(quantize("x", 1024)).first()[0] is None

@@ -7,7 +7,14 @@ import pytest
 
 from plugcast.llm import queries
 from plugcast.llm.mixing import Recipe, fit_mixture
-from tests.llm.support import ODD_TEXTS, assert_clashing_kept, assert_native, document_rows, documents, with_clashing
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_clashing_kept,
+    assert_native,
+    document_rows,
+    documents,
+    with_clashing,
+)
 from tests.support import rows_of, table
 
 # Each domain prefers one word and uses the others too, so short texts could belong to any.
@@ -16,7 +23,8 @@ VOCABULARIES = {"news": "a a a a b c", "code": "a b b b b c", "law": "a b c c c
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    rows = [(text, domain) for domain, text in VOCABULARIES.items()] + [("a", None), ("z", "other"), (None, "law")]
+    rows = [(text, domain) for domain, text in VOCABULARIES.items()]
+    rows += [("a", None), ("z", "other"), (None, "law")]
     return table(spark, rows, "text string, domain string")
 
 
@@ -24,7 +32,8 @@ def labelled(spark):
 def docs(spark):
     rng = random.Random(0)
     domains = rng.choices(list(VOCABULARIES), [6, 3, 1], k=600)
-    rows = document_rows([" ".join(rng.choices(VOCABULARIES[d].split(), k=rng.randint(1, 30))) for d in domains])
+    texts = [" ".join(rng.choices(VOCABULARIES[d].split(), k=rng.randint(1, 30))) for d in domains]
+    rows = document_rows(texts)
     return documents(spark, rows + rows[:50])
 
 
@@ -41,7 +50,8 @@ def test_the_corpus_reaches_its_language_weights(spark, corpus_dir):
 
 @pytest.mark.parametrize(("weights", "reachable"), [((4, 3, 3), True), ((0, 1, 1), False)])
 def test_rates_solve_the_bounded_least_squares_problem(docs, labelled, weights, reachable):
-    mixture = fit_mixture(docs, labelled, Recipe(dict(zip(VOCABULARIES, weights)), max_rate=3, total_tokens=8000))
+    recipe = Recipe(dict(zip(VOCABULARIES, weights)), max_rate=3, total_tokens=8000)
+    mixture = fit_mixture(docs, labelled, recipe)
     found = mixture.annotate(docs).toArrow().to_pandas()
     posteriors, rates = np.stack(found.posteriors), found.rate.to_numpy()
     assert mixture.converged and len(found) == 650
@@ -58,12 +68,14 @@ def test_rates_solve_the_bounded_least_squares_problem(docs, labelled, weights,
 
 
 def test_the_sample_repeats_rows_by_their_copies_and_changes_no_column(docs, labelled):
-    odd = documents(docs.sparkSession, [(None, text, None, None, None) for text in [*ODD_TEXTS, "b " * 300_000]])
+    texts = [*ODD_TEXTS, "b " * 300_000]
+    odd = documents(docs.sparkSession, [(None, text, None, None, None) for text in texts])
     rows = with_clashing(docs.union(odd), "rate", "copies")
     mixture = fit_mixture(rows, labelled, Recipe({"news": 1, "code": 5, "law": 1, "unlabelled": 9}))
     assert list(mixture.targets) == list(VOCABULARIES)
     annotated, sample = mixture.annotate(rows), mixture.sample(rows.repartition(3))
-    assert rows_of(annotated.where("doc_id IS NULL"), "n_tokens") == [(n,) for n in (0, 0, 0, 1, 1, 3, 3, 7, 300_000)]
+    lengths = [n for (n,) in rows_of(annotated.where("doc_id IS NULL"), "n_tokens")]
+    assert lengths == [0, 0, 0, 1, 1, 3, 3, 7, 300_000]
     assert sample.columns == rows.columns
     assert_clashing_kept(sample.where("rate = 'rate' AND copies = 'copies'").collect())
     drawn = annotated.where("copies > 0").groupBy("doc_id").sum("copies")

@@ -91,13 +91,15 @@ def test_signatures_agree_as_often_as_the_sets_do():
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     one, other = prose(1, 200), prose(2, 200)
-    rows = [(5, one), (5, one), (5, f"{one} more"), (None, one), (7, one.upper()), (5, other), (8, None), (9, None)]
-    docs = with_clashing(table(spark, [*rows, (None, "alone")], "doc_id bigint, text string"), "kept", "keeper")
+    rows = [(5, one), (5, one), (5, f"{one} more"), (None, one), (7, one.upper())]
+    rows += [(5, other), (8, None), (9, None), (None, "alone")]
+    docs = with_clashing(table(spark, rows, "doc_id bigint, text string"), "kept", "keeper")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_clashing_kept(kept.collect())
     assert rows_of(kept, "doc_id") == [(None,), (5,), (5,), (8,), (9,)]
-    assert rows_of(find_near_duplicates(docs).where("NOT kept"), "doc_id", "component_id") == [(None, 5), (7, 5)]
+    dropped = find_near_duplicates(docs).where("NOT kept")
+    assert rows_of(dropped, "doc_id", "component_id") == [(None, 5), (7, 5)]
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):

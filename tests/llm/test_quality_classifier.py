@@ -31,7 +31,8 @@ def docs(spark):
 
 def test_held_out_documents_get_their_label(spark, corpus_dir):
     scores = queries.quality_scores(spark, corpus_dir)
-    tested = scores.join(queries.read_table(spark, corpus_dir, "labels"), "doc_id").where("held_out").toPandas()
+    labels = queries.read_table(spark, corpus_dir, "labels")
+    tested = scores.join(labels, "doc_id").where("held_out").toPandas()
     assert (tested.predicted == (tested.score >= 0.3)).all()
     assert tested.predicted[tested.quality == 1].mean() > 0.97
     assert tested.predicted[tested.quality == 0].mean() < 0.15
@@ -64,7 +65,8 @@ def test_a_long_text_is_judged_by_all_of_it(spark, docs):
 def test_training_is_bounded_and_ignores_order_repeats_and_nulls(spark, docs):
     labels, bounded = [(n, n % 2) for n in range(60)], Training(max_examples=10, updates=500)
     plain = train_classifier(docs, labels_of(spark, labels), bounded)
-    odd_docs = docs.union(docs).union(documents(spark, [(None, "x", None, None, None), (60, None, None, None, None)]))
+    nulls = documents(spark, [(None, "x", None, None, None), (60, None, None, None, None)])
+    odd_docs = docs.union(docs).union(nulls)
     odd_labels = [*labels[::-1], *labels, (None, 1), (3, None), (4, 7), *((n, 1) for n in range(60, 200))]
     odd = train_classifier(odd_docs.repartition(5), labels_of(spark, odd_labels), bounded)
     assert np.array_equal(plain.embeddings, odd.embeddings)
@@ -77,6 +79,8 @@ def test_odd_texts_get_scores_with_or_without_examples(spark, docs):
     trained = train_classifier(docs, labels_of(spark, [(n, n % 2) for n in range(60)]), QUICK)
     scored = trained.score(odd).collect()
     assert_clashing_kept(scored)
-    assert all(0 <= row.score <= 1 for row in scored) and scored[0].score == scored[1].score == scored[2].score
+    assert all(0 <= row.score <= 1 for row in scored)
+    assert scored[0].score == scored[1].score == scored[2].score
     assert rows_of(trained.keep(docs, 0.3), "doc_id") == [(n,) for n in range(1, 60, 2)]
-    assert rows_of(train_classifier(docs, labels_of(spark, [])).score(odd).select("score").distinct()) == [(0.5,)]
+    untrained = train_classifier(docs, labels_of(spark, []))
+    assert rows_of(untrained.score(odd).select("score").distinct()) == [(0.5,)]

@@ -35,7 +35,8 @@ def test_sample_pages_give_their_title_and_document(spark, corpus_dir):
 
 
 def test_templates_are_learnt_from_each_host_alone(no_broadcasts):
-    articles = [[f"Title {n}", prose(100 + n, 40), "The same closing words.", prose(200 + n, 5)] for n in range(30)]
+    closing = "The same closing words."
+    articles = [[f"Title {n}", prose(100 + n, 40), closing, prose(200 + n, 5)] for n in range(30)]
     articles += [articles[0]] * 15
     rows = [(f"http://news.example/{n}", unmarked_page(article, n)) for n, article in enumerate(articles)]
     *texts, lone = extracted(no_broadcasts, [*rows, ("http://lone.example/", rows[0][1])])
@@ -54,10 +55,9 @@ def test_markup_marks_furniture_even_on_a_single_page(spark):
         f"""<form><div class="page has-sidebar"><h1>Title</h1><p>{story}</p><div class="sidebar">Popular</div>
         <ul><li><a href="/a">One</a><li><a href="/b">Two</a></ul></div></form>""": f"Title|{story}",
         f"<div><h1>Title</h1></div><article>{story}</article>": f"Title|{story}",
-        """<title>No</title><style>p{}</style><script>x = "</p><p>no"</script><!-- <p>no --><P>A&amp;B &lt;i&gt;
-        &#x1F600;&nbsp;<b>bo</b>ld<br>on <a href="/">a link</a></i></div><p> <p>1 < 2<table><tr><td>x<td>y""": (
-            "A&B <i> 😀 bold on a link|1 < 2|x|y"
-        ),
+        """<title>No</title><style>p{}</style><script>x = "</p><p>no"</script><!-- <p>no -->
+        <P>A&amp;B &lt;i&gt; &#x1F600;&nbsp;<b>bo</b>ld<br>on <a href="/">a link</a></i></div>
+        <p> <p>1 < 2<table><tr><td>x<td>y""": "A&B <i> 😀 bold on a link|1 < 2|x|y",
         f"<div><h1>Title</h1><p>{story}</div><div><p>Ann: well said</div>": f"Title|{story}",
         f"<section><h1>Title</h1><p>{story}</section><section><p>The end</section>": f"Title|{story}|The end",
         "plain text": "plain text",
@@ -93,7 +93,8 @@ def test_odd_deep_and_long_pages(spark):
         "<div>" * 5000 + "deep" + "</span>" * 5000: "deep",
         "<article><p><b>" + "<p><b>".join(long): "\n\n".join(long),
     }
-    rows = with_clashing(pages(spark, [(n or None, None, page) for n, page in enumerate(cases)]), "text", "page")
+    rows = pages(spark, [(n or None, None, page) for n, page in enumerate(cases)])
+    rows = with_clashing(rows, "text", "page")
     found = extract_main_text(rows).orderBy("page_id").collect()
     assert_clashing_kept(found)
     assert [(row.text, row.n_chars) for row in found] == [(text, len(text)) for text in cases.values()]

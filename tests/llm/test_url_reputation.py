@@ -62,7 +62,8 @@ def test_evidence_is_shared_within_a_domain_and_weighed_by_its_amount(no_broadca
 def test_the_prior_is_recovered_and_beats_raw_rates(spark):
     rng = np.random.default_rng(0)
     truth, sizes = rng.beta(3, 7, 1500), rng.integers(1, 30, 1500)
-    counts = {f"h{i:04}.example.org": (int(n), int(rng.binomial(n, p))) for i, (n, p) in enumerate(zip(sizes, truth))}
+    bad = rng.binomial(sizes, truth).tolist()
+    counts = {f"h{i:04}.example.org": pair for i, pair in enumerate(zip(sizes.tolist(), bad))}
     found = host_reputation(outcomes(spark, counts)).toArrow().to_pandas().sort_values("site")
     assert (found.alpha + found.beta - found.n).to_numpy() == pytest.approx(10, rel=0.2)
     assert np.mean((found.bad_rate - truth) ** 2) < 0.5 * np.mean((found.bad / found.n - truth) ** 2)

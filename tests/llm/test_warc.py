@@ -50,14 +50,16 @@ def records_in(content: bytes):
 
 def test_every_page_comes_back_through_the_index(archive):
     found = archive.read_urls(pages(archive.spark, ROWS)).collect()
-    assert Counter((row.page_id, bytes(row.payload), row.record_type, row.refers_to) for row in found) == Counter(
+    records = Counter((row.page_id, bytes(row.payload), row.record_type, row.refers_to) for row in found)
+    assert records == Counter(
         (n, (html or "").encode(), *(("revisit", 69) if html == SHARED and n != 69 else ("response", None)))
         for n, _, html in ROWS
     )
     urls = {row.page_id: row.url for row in found}
     assert [urls[n] for n in range(72, 76)] == [None, "", "no%20scheme%0D%0AWARC-Type:%20forged", ROWS[-1][1]]
 
-    wanted = table(archive.spark, [("HTTP://h3.Example.org:443/10",), ("http://example.org/absent",)], "url string")
+    two_urls = [("HTTP://h3.Example.org:443/10",), ("http://example.org/absent",)]
+    wanted = table(archive.spark, two_urls, "url string")
     assert rows_of(archive.read_urls(wanted), "page_id") == [(10,)]
     in_domain = archive.read_domains(table(archive.spark, [("example.org",)], "domain string"))
     assert rows_of(in_domain, "page_id") == [(n,) for n in [*range(70), 69]]
@@ -68,7 +70,7 @@ def test_the_files_are_plain_warc_and_are_never_overwritten(archive, tmp_path):
     assert len(files) > 4 and all(re.fullmatch(r"\w+\.warc\.gz", file.name) for file in files)
     records = [record for file in files for record in records_in(gzip.decompress(file.read_bytes()))]
     assert len(records) == len(ROWS)
-    responses = {fields["WARC-Record-ID"]: body for fields, body in records if fields["WARC-Type"] == "response"}
+    responses = {head["WARC-Record-ID"]: body for head, body in records if head["WARC-Type"] == "response"}
     for fields, body in records:
         if fields["WARC-Type"] == "revisit":
             assert body == b"" and fields["WARC-Profile"].endswith("identical-payload-digest")
@@ -103,7 +105,8 @@ def test_a_lookup_reads_only_the_directory_and_the_blocks_it_needs(spark, tmp_pa
             return super().read(*place)
 
     with CountingReader(str(tmp_path)) as reader:
-        found = search_file(reader, file.name, file.offset, file.length, [{"low": "key1012", "high": "key1012!"}])
+        ranges = [{"low": "key1012", "high": "key1012!"}]
+        found = search_file(reader, file.name, file.offset, file.length, ranges)
         assert list(found) == ["key1012 2024", "key1012 2025"]
     assert len(reads) == 3
 
