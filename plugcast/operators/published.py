@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from plugcast.functions import metrics
 from plugcast.functions.days import RUN_DATE_TEXT, parse_hour
 from plugcast.functions.hours import hour_array
-from plugcast.schemas import RESULT_HOUR, RESULT_RUN, RESULT_SERIES, STATION
+from plugcast.operators.series import daily_demand
+from plugcast.operators.usage import from_day
+from plugcast.schemas import RESULT_HOUR, RESULT_RUN, RESULT_SERIES, SERIES, STATION
 
 PUBLISHED_DECIMALS = 4
 
@@ -23,19 +25,20 @@ _RESULT_DAY = [*RESULT_SERIES, "crtr_ymd"]
 _AS_RESULT = {"chrgr_typ": "charg_typ", "std_date": "crtr_ymd"}
 
 
-def result_layout(forecast: DataFrame, run_date: Column, *leading: str) -> DataFrame:
-    """Predicted hours in the seven result columns, after any ``leading`` ones.
+def published_minutes() -> Column:
+    """``yhat`` as it is published: rounded, and 0 if negative or NaN. Nothing limits it to capacity."""
+    return F.round(F.greatest(F.nanvl("yhat", F.lit(0.0)), F.lit(0.0)), PUBLISHED_DECIMALS)
 
-    Negative and NaN predictions become 0. Nothing limits them to the station's capacity.
-    """
-    minutes = F.greatest(F.nanvl("yhat", F.lit(0.0)), F.lit(0.0))
+
+def result_layout(forecast: DataFrame, run_date: Column, *leading: str) -> DataFrame:
+    """Predicted hours in the seven result columns, after any ``leading`` ones."""
     return forecast.select(
         *leading,
         F.col("ds").cast("date").alias("crtr_ymd"),
         F.lpad(F.hour("ds").cast("string"), 2, "0").alias("crtr_hr"),
         *STATION,
         F.col("chrgr_typ").alias("charg_typ"),
-        F.round(minutes, PUBLISHED_DECIMALS).alias("charg_hr"),
+        published_minutes().alias("charg_hr"),
         F.date_format(run_date, RUN_DATE_TEXT).alias("reg_dt"),
     )
 
@@ -96,6 +99,13 @@ def served_values(serving: DataFrame) -> DataFrame:
     )
 
 
+def actual_demand(published: DataFrame, usage: DataFrame, members: DataFrame) -> DataFrame:
+    """The daily demand that ``published`` can be held against. Usage of other days is not read."""
+    first_day, last_day = published.agg(F.min("crtr_ymd"), F.max("crtr_ymd")).first()
+    series = published.select(*RESULT_SERIES).toDF(*SERIES).distinct()
+    return daily_demand(from_day(usage, first_day), members.join(series, SERIES, "left_semi"), last_day)
+
+
 def _with_actuals(published: DataFrame, daily: DataFrame) -> DataFrame:
     """Each run's hours with the actual ``y``, which is null on days that nobody reported."""
     actual = daily.withColumnsRenamed(_AS_RESULT).select(*_RESULT_DAY, "y")

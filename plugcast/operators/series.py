@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plugcast.functions.days import hour_start, to_day
 from plugcast.functions.hours import hour_array, idle_day, summed_usage
 from plugcast.operators.usage import dated, up_to
-from plugcast.schemas import CHARGER, HOUR_COLUMNS, SERIES, SERIES_DAY
+from plugcast.schemas import HOUR_COLUMNS, SERIES, SERIES_DAY, STATION
 
 # How many days each lag feature looks back.
 LAG_DAYS = {"prev_day": 1, "prev_week": 7}
@@ -31,8 +31,15 @@ def series_usage(usage: DataFrame, members: DataFrame, cutoff: date | None = Non
     """Each dated usage row once for every series that holds its charger.
 
     ``members`` must list a charger at most once per type.
+
+    Rows meet their members by station and by charger id less its last two characters. An ordinary station
+    thus stays in one task, where the next partial sum collapses its days, and a depot is split by the
+    hundred. The rest of the id is matched as a range because Spark would shuffle by any equality.
     """
-    return dated(up_to(usage, cutoff)).join(members, CHARGER)
+    hundred = {"hundred": F.expr("left(chrgr_id, length(chrgr_id) - 2)")}
+    members = members.withColumns(hundred).withColumnRenamed("chrgr_id", "member_id")
+    rows = dated(up_to(usage, cutoff)).withColumns(hundred).join(members, [*STATION, *hundred])
+    return rows.where("chrgr_id >= member_id AND chrgr_id <= member_id").drop("member_id", *hundred)
 
 
 def daily_demand(usage: DataFrame, members: DataFrame, cutoff: date | None = None) -> DataFrame:

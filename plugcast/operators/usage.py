@@ -22,6 +22,13 @@ def up_to(usage: DataFrame, cutoff: date | None) -> DataFrame:
     return usage.where(F.col("crtr_ymd") <= F.date_format(F.lit(cutoff), DAY_TEXT))
 
 
+def from_day(usage: DataFrame, start: date | None) -> DataFrame:
+    """Rows from ``start`` on, compared like ``up_to``."""
+    if start is None:
+        return usage
+    return usage.where(F.col("crtr_ymd") >= F.date_format(F.lit(start), DAY_TEXT))
+
+
 def dated(usage: DataFrame) -> DataFrame:
     """The rows that name a valid day, with that day as ``std_date``."""
     return usage.where(is_day("crtr_ymd")).withColumn("std_date", to_day("crtr_ymd"))

@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from plugcast.cluster import scratch_path
 from plugcast.operators import published
-from plugcast.operators.inventory import master_capacity
+from plugcast.operators.inventory import master_capacity, master_members
 from plugcast.plans.serving import ServingTable
-from plugcast.queries.common import MONTH_START, master_daily
+from plugcast.queries.common import MONTH_START
 from plugcast.sources.dataset import Dataset
 
 
+def _actual_demand(data: Dataset) -> DataFrame:
+    return published.actual_demand(data.published, data.usage, master_members(data.chargers))
+
+
 def published_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after loading the runs before December and upserting the rest."""
     rows = Dataset(spark, data_dir).published
@@ -24,13 +28,13 @@ def published_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published run scored against the usage that came in afterwards."""
     data = Dataset(spark, data_dir)
-    return published.run_accuracy(data.published, master_daily(data))
+    return published.run_accuracy(data.published, _actual_demand(data))
 
 
 def published_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error of published forecasts grows with lead time."""
     data = Dataset(spark, data_dir)
-    return published.error_by_lead(data.published, master_daily(data))
+    return published.error_by_lead(data.published, _actual_demand(data))
 
 
 def published_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
