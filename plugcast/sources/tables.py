@@ -4,10 +4,11 @@ Each write is a *load*: one new partition folder, ``load=<sequence>-<id>``. Repe
 writes nothing, so a resumed job or a replayed micro-batch cannot double rows.
 """
 
+import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plugcast.cluster import cached
@@ -16,7 +17,9 @@ from plugcast.sources.folders import Folder
 
 _LOAD_PREFIX = "load="
 _LOAD_ID = re.compile(r"[A-Za-z0-9_.-]+")
-_COMPACTION_ID = re.compile(r"compaction-through-\d{8}")
+# No caller's load can have this id.
+_COMPACTION = "~compaction"
+_LIVE_LOADS_FILE = "_live.json"
 
 
 def _sequence(load: str) -> int:
@@ -40,6 +43,9 @@ class AppendTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.day_column = day_column
+        self.partition: dict[str, Column] = {}
+        if day_column:
+            self.partition = {"year_month": F.year(day_column) * 100 + F.month(day_column)}
         self._empty = spark.createDataFrame([], schema).limit(0)
         self.columns = self._empty.columns
 
@@ -49,63 +55,53 @@ class AppendTable:
 
     def load_ids(self) -> list[str]:
         """The ids of the finished loads, oldest first."""
-        return [_load_id(load) for load in self.loads()]
+        return [_load_id(load) for load in self.loads() if _load_id(load) != _COMPACTION]
 
     def load_folder(self, load_id: str) -> Folder:
         """Where the load lies, or would lie if it came next."""
         if not _LOAD_ID.fullmatch(load_id):
             raise ValueError(f"a load id must match {_LOAD_ID.pattern}, got {load_id!r}")
-        loads = self.loads()
-        upcoming = _sequence(loads[-1]) + 1 if loads else 0
-        known = (load for load in loads if _load_id(load) == load_id)
-        return self.folder / (_LOAD_PREFIX + next(known, f"{upcoming:08d}-{load_id}"))
+        known = (load for load in self.loads() if _load_id(load) == load_id)
+        return self.folder / (_LOAD_PREFIX + (next(known, None) or self._upcoming(load_id)))
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add all of ``rows`` or none, unless ``load_id`` was loaded before."""
-
-        def write(path: str) -> None:
-            writer = self._arranged(rows).write.format(self.file_format).options(**self.options)
-            writer.save(path, partitionBy="year_month" if self.day_column else None)
-
-        self.load_folder(load_id).create_once(write)
+        self.load_folder(load_id).create_once(lambda path: self._write(rows, path, load_id))
 
     def read(self, load_id: str | None = None) -> DataFrame:
         """The rows of one load, or of all."""
-        loads = [load for load in self.loads() if load_id in (None, _load_id(load))]
-        return self._scan(loads).select(*self.columns)
+        wanted = set(self.load_ids()) if load_id is None else {load_id}
+        return self._scan([load for load in self.loads() if _load_id(load) in wanted]).select(*self.columns)
 
-    def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in the months that ``rows`` touches; other months are not read."""
-        return self._scan(self.loads(), months_of=rows).select(*self.columns)
+    def _upcoming(self, load_id: str) -> str:
+        loads = self.loads()
+        return f"{_sequence(loads[-1]) + 1 if loads else 0:08d}-{load_id}"
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return self._with_month(rows.select(*self.columns))
+    def _write(self, rows: DataFrame, path: str, load_id: str) -> None:
+        writer = self._arranged(rows).write.format(self.file_format).options(**self.options)
+        writer.save(path, partitionBy=list(self.partition) or None)
 
-    def _with_month(self, rows: DataFrame) -> DataFrame:
-        if not self.day_column:
-            return rows
-        day = self.day_column
-        return rows.withColumn("year_month", F.year(day) * 100 + F.month(day))
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns).withColumns(self.partition)
 
-    def _scan(self, loads: Sequence[str], months_of: DataFrame | None = None) -> DataFrame:
-        empty = self._with_month(self._empty.withColumn("load", F.lit("")))
+    def _scan(self, loads: Sequence[str]) -> DataFrame:
+        """The rows of these loads, each of which may be narrowed to a partition folder inside it."""
+        empty = self._empty.withColumns({"load": F.lit(""), **self.partition})
         if not loads:
             return empty
         reader = self.spark.read.format(self.file_format).schema(empty.schema)
         paths = [f"{self.folder.path}/{_LOAD_PREFIX}{load}" for load in loads]
-        rows = reader.load(paths, basePath=self.folder.path, **self.options)
-        if months_of is None or not self.day_column:
-            return rows
-        months = self._with_month(months_of).agg(F.collect_set("year_month")).first()[0]
-        return rows.where(F.col("year_month").isin(months))
+        return reader.load(paths, basePath=self.folder.path, **self.options)
 
 
 class KeyedTable(AppendTable):
     """A table with upserts: the rows of a key in a later load replace its earlier rows.
 
-    An upsert writes only the keys it changes, whatever the size of the table. Readers pay for
-    that with a shuffle until ``compact`` is run. One job at a time may write, and any
-    ``day_column`` must be part of the key.
+    It is partitioned by the month of ``day_column``, which must be part of the key, or else into
+    ``buckets`` by a hash of the key. An upsert writes only the keys it changes and reads only the
+    partitions it touches. A partition that has spread over ``max_loads`` loads is first rewritten as one,
+    so the cost of an upsert does not grow with the number before it. Each load records which loads are
+    live in every partition. One job at a time may write, always with the same ``buckets``.
     """
 
     def __init__(
@@ -115,24 +111,38 @@ class KeyedTable(AppendTable):
         schema: str,
         key: Sequence[str],
         day_column: str | None = None,
+        buckets: int = 16,
+        max_loads: int = 8,
     ):
         super().__init__(spark, path, schema, day_column)
-        self.key = list(key)
+        self.key, self.max_loads = list(key), max_loads
+        self.partition = self.partition or {"key_bucket": F.pmod(F.xxhash64(*key), F.lit(buckets))}
+        (self._part,) = self.partition
+
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        """Upsert all of ``rows`` or none, unless ``load_id`` was loaded before."""
+        if not self.load_folder(load_id).exists():
+            self.compact(self.max_loads)
+            super().append(rows, load_id)
 
     def versions(self) -> DataFrame:
-        """Every version of every row since the last compaction, with its ``load``."""
-        return self._scan(self._live_loads())
+        """Every version of every row that no compaction has dropped, with its ``load``."""
+        return self._scan_parts(self._live_loads())
 
     def current(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows in force, optionally only those whose key occurs in ``keys``."""
-        loads = self._live_loads()
-        rows = self._scan(loads, months_of=keys)
-        if keys is not None:
-            rows = null_safe_join(rows, keys.select(*self.key), self.key, "left_semi")
-        if len(loads) > 1:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("load")))
-            rows = rows.withColumn("age", age).where("age = 1")
-        return rows.select(*self.columns)
+        live = self._live_loads()
+        if keys is None:
+            return self._newest(self._scan_parts(live), live.values())
+        # The calendar or the number of buckets bounds these sets.
+        pruned_by = [self._part, self.day_column] if self.day_column else [self._part]
+        touched = keys.withColumns(self.partition).agg(*map(F.collect_set, pruned_by)).first()
+        live = {part: live[part] for part in map(str, touched[0]) if part in live}
+        rows = self._scan_parts(live)
+        for column, values in zip(pruned_by, touched):
+            rows = rows.where(F.col(column).isin(values))
+        rows = null_safe_join(rows, keys.select(*self.key), self.key, "left_semi")
+        return self._newest(rows, live.values())
 
     def merge(
         self, increment: DataFrame, combine: Callable[[DataFrame], DataFrame], load_id: str
@@ -150,17 +160,39 @@ class KeyedTable(AppendTable):
                 stored = self.current(new).withColumn("is_new", F.lit(False))
                 self.append(combine(stored.union(new.withColumn("is_new", F.lit(True)))), load_id)
 
-    def compact(self) -> None:
-        """Write the rows in force as one load; readers then skip all earlier loads."""
-        if len(self._live_loads()) > 1:
-            self.append(self.current(), f"compaction-through-{_sequence(self.loads()[-1]):08d}")
+    def compact(self, min_loads: int = 2) -> None:
+        """Rewrite the partitions that lie in at least ``min_loads`` loads; readers then skip those."""
+        crowded = {part: loads for part, loads in self._live_loads().items() if len(loads) >= min_loads}
+        if crowded:
+            rows = self._newest(self._scan_parts(crowded), crowded.values())
+            folder = self.folder / (_LOAD_PREFIX + self._upcoming(_COMPACTION))
+            folder.create_once(lambda path: self._write(rows, path, _COMPACTION))
 
-    def _live_loads(self) -> list[str]:
+    def _live_loads(self) -> dict[str, list[str]]:
+        """The loads that readers of each partition need."""
         loads = self.loads()
-        bases = [i for i, load in enumerate(loads) if _COMPACTION_ID.fullmatch(_load_id(load))]
-        return loads[max(bases, default=0) :]
+        if not loads:
+            return {}
+        return json.loads((self.folder / f"{_LOAD_PREFIX}{loads[-1]}/{_LIVE_LOADS_FILE}").read_text())
+
+    def _scan_parts(self, live: dict[str, list[str]]) -> DataFrame:
+        return self._scan([f"{load}/{self._part}={part}" for part, loads in live.items() for load in loads])
+
+    def _newest(self, rows: DataFrame, loads_by_part: Collection[list[str]]) -> DataFrame:
+        if any(len(loads) > 1 for loads in loads_by_part):
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("load")))
+            rows = rows.withColumn("age", age).where("age = 1")
+        return rows.select(*self.columns)
+
+    def _write(self, rows: DataFrame, path: str, load_id: str) -> None:
+        super()._write(rows, path, load_id)
+        written, live, load = Folder(self.spark, path), self._live_loads(), self._upcoming(load_id)
+        for part in written.names(f"{self._part}="):
+            live[part] = [load] if load_id == _COMPACTION else [*live.get(part, []), load]
+        (written / _LIVE_LOADS_FILE).create_text_once(json.dumps(live))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        # Rows come hashed by key, so without this every task would write a file in every month.
-        arranged = super()._arranged(rows)
-        return arranged.hint("rebalance", "year_month") if self.day_column else arranged
+        # Rows come hashed by key, so without the rebalance every task would write a file in every
+        # partition. In day order, a reader skips the row groups of the days it does not ask for.
+        arranged = super()._arranged(rows).hint("rebalance", self._part)
+        return arranged.sortWithinPartitions(self._part, self.day_column) if self.day_column else arranged

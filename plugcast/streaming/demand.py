@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugcast import schemas
+from plugcast.cluster import cached
 from plugcast.functions.hours import reported_minutes, sum_by_hour
 from plugcast.operators.inventory import master_members
 from plugcast.operators.series import daily_demand, to_hours
@@ -13,6 +14,7 @@ from plugcast.sources.tables import AppendTable, KeyedTable
 from plugcast.streaming.job import StreamJob
 
 _WINDOW = [*STATION, "window_start"]
+_DELIVERY = [*STATION, "std_date", "digest"]
 
 
 def _add_days(days: DataFrame) -> DataFrame:
@@ -52,26 +54,30 @@ class WeeklyDemand(StreamJob):
     """Each station's demand in sliding windows of ``window_days``, one starting on every date.
 
     Rows equal in every column count once, however far apart they are delivered: ``delivered``
-    remembers each distinct row, and a batch is compared with the months that it touches.
+    remembers a digest of each distinct row, and a batch is compared with the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, window_days: int = 7):
         super().__init__(path)
         self.window_days = window_days
-        dated_usage = f"{schemas.USAGE}, std_date date"
-        self.delivered = AppendTable(spark, f"{path}/delivered", dated_usage, "std_date")
+        digests = "busi_id string, sta_id string, std_date date, digest bigint, minutes double"
+        self.delivered = KeyedTable(spark, f"{path}/delivered", digests, _DELIVERY, "std_date")
         schema = "busi_id string, sta_id string, window_start date, usage_rows bigint, minutes double"
         self.windows = KeyedTable(spark, f"{path}/windows", schema, _WINDOW, "window_start")
 
     def process(self, batch: DataFrame, load_id: str) -> None:
-        rows = dated(batch.dropna(subset=STATION)).select(*self.delivered.columns)
+        # The hash skips nulls, so it is told where they stand.
+        digest = F.xxhash64(*batch.columns, *map(F.isnull, batch.columns)).alias("digest")
+        rows = dated(batch.dropna(subset=STATION)).withColumn("minutes", reported_minutes())
         # Copies shrink before the comparison, whose shuffle would send them all to one task.
-        self.delivered.append(rows.distinct().subtract(self.delivered.read_months_of(rows)), load_id)
+        distinct = rows.groupBy(*STATION, "std_date", digest).agg(F.max("minutes").alias("minutes"))
+        with cached(distinct) as rows:
+            self.delivered.append(rows.join(self.delivered.current(rows), _DELIVERY, "left_anti"), load_id)
 
         days = (
             self.delivered.read(load_id)
             .groupBy(*STATION, "std_date")
-            .agg(F.count("*").alias("usage_rows"), F.sum(reported_minutes()).alias("minutes"))
+            .agg(F.count("*").alias("usage_rows"), F.sum("minutes").alias("minutes"))
         )
         windows = days.withColumn("back", F.explode(F.lit(list(range(self.window_days))))).withColumn(
             "window_start", F.date_sub("std_date", "back")

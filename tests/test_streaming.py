@@ -1,6 +1,7 @@
 """Streaming jobs give the same result however rows are batched, ordered or replayed."""
 
 import random
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from plugcast.plans.usage import UsageIngest
 from plugcast.queries import streams_sql, usage_sql
 from plugcast.queries.common import RUN_DATE
 from plugcast.sources.dataset import Dataset, stream_parquet
-from plugcast.sources.tables import AppendTable
+from plugcast.sources.tables import AppendTable, KeyedTable
 from plugcast.streaming.demand import HourlyDemand, WeeklyDemand
 from plugcast.streaming.inventory import CurrentInventory
 from plugcast.streaming.monitoring import ForecastMonitor, ReportingSpells
@@ -70,6 +71,22 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, odd_dir, tmp_path, m
     assert_same_rows(catch_up(), duck(odd_dir).sql(statement).to_arrow_table())
 
 
+def test_twenty_batches_compact_themselves_and_change_nothing(spark, odd_dir, tmp_path, monkeypatch):
+    job, inbox, files_read = WeeklyDemand(spark, str(tmp_path / "job")), tmp_path / "inbox", []
+
+    def counted(stored, keys=None, current=KeyedTable.current):
+        rows = current(stored, keys)
+        months = Counter(Path(file).parent.name for file in rows.inputFiles())
+        files_read.append(max(months.values(), default=0))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "current", counted)
+    for n in deliveries(Dataset(spark, odd_dir).path("charger_usage"), inbox, 20):
+        job.process(spark.read.parquet(str(inbox / f"part-{n}.parquet")), f"batch-{n}")
+    assert max(files_read) == job.windows.max_loads
+    assert_same_rows(job.result(), duck(odd_dir).sql(streams_sql.STREAM_WEEKLY_DEMAND).to_arrow_table())
+
+
 def test_rows_of_no_series_are_quarantined_with_their_reason(spark, tmp_path):
     job = HourlyDemand(table(spark, [("B1", "S1", "01", "02")] * 2, schemas.CHARGERS), str(tmp_path))
     refused = {

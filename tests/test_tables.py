@@ -1,6 +1,6 @@
 """Folders and tables: whole writes, repeated loads, upserts and the shared scratch folder."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -61,6 +61,22 @@ def test_upserts_replace_keys_before_and_after_compaction(spark, tmp_path):
     assert "= 202503)]" in plan_of(touched).partition("PartitionFilters")[2]
 
 
+@pytest.mark.parametrize("day_column", ["day", None])
+def test_a_merge_reads_a_bounded_number_of_files_however_many_came_before(spark, tmp_path, day_column):
+    stored = KeyedTable(spark, tmp_path, SCHEMA, ["id", "day"], day_column, max_loads=3)
+    days, files_read = [JANUARY + timedelta(days=30 * n) for n in range(22)], []
+
+    def add_up(rows):
+        files_read.append(len(rows.inputFiles()))
+        return rows.groupBy("id", "day").sum("n").selectExpr("id", "day", "int(`sum(n)`) AS n")
+
+    for batch, day in enumerate(days):
+        stored.merge(table(spark, [("new", day, 1), ("late", JANUARY, 1)], SCHEMA), add_up, f"batch-{batch}")
+    assert 0 < min(files_read) and max(files_read) <= 2 * 3
+    assert rows_of(stored.current()) == [("late", JANUARY, 22), *(("new", day, 1) for day in days)]
+    assert len(stored.load_ids()) == 22 < len(stored.loads())
+
+
 def test_serving_table_ignores_the_order_and_repetition_of_loads(spark, tmp_path):
     rows = published_rows()
     loads = {"odd": rows[1::2], "even": rows[::2]}
