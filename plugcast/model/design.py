@@ -6,41 +6,74 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from plugcast.functions.hours import DAY_HOURS
 from plugcast.model.spec import ModelSpec
 
-_MIN_BLOCKS = 96
+_MIN_BLOCKS, _MAX_BLOCKS = 96, 512
 _CHUNK_ROWS = 1024
+_CORRECTION_ROWS = 4096
+# A wave at any hour is the product of its value at a multiple of this and at the remainder.
+_WAVE_STRIDE = 256
+
+
+def packed(day_array: str) -> Column:
+    """A day array as ``Hourly`` takes it: a single value if that holds all day, as in a gap."""
+    values = F.expr(day_array).cast("array<double>")
+    return F.when(F.array_min(values) == F.array_max(values), F.slice(values, 1, 1)).otherwise(values)
+
+
+class Hourly:
+    """The first ``n_rows`` hours of ``packed`` day arrays, which are never unpacked all at once."""
+
+    def __init__(self, days: pa.ChunkedArray, n_rows: int):
+        arrays = days.combine_chunks()
+        lengths = arrays.value_lengths().to_numpy()
+        self._starts, self._varies = lengths.cumsum() - lengths, lengths > 1
+        self.values = arrays.flatten().to_numpy()[: self._places(*divmod(n_rows - 1, DAY_HOURS)) + 1]
+        if not np.isfinite(self.values).all():
+            raise ValueError("the history holds values that are not finite")
+        hours = np.repeat(DAY_HOURS // lengths, lengths)[: len(self.values)]
+        hours[-1] -= hours.sum() - n_rows
+        is_constant = self.values.min() == self.values.max()
+        self.mean = self.values[0] if is_constant else hours @ self.values / n_rows
+        self.squares = hours @ (self.values - self.mean) ** 2
+
+    def at(self, day: np.ndarray, hour: np.ndarray) -> np.ndarray:
+        return self.values[self._places(day, hour)]
+
+    def _places(self, day, hour):
+        return self._starts[day] + self._varies[day] * hour
 
 
 class Design:
-    """The hours of sorted day rows that lie within ``span`` hours of the first.
+    """The ``n_rows`` hours of sorted day rows that lie within ``span`` hours of the first.
 
     Each has a row ``z = (1, waves, holiday indicators, regressors, y)``, with ``y`` divided by its
-    largest magnitude, and a time ``t`` from 0 to 1. Rows are built a chunk at a time, so even the
-    centuries of history that a mistyped year makes fit in memory.
+    largest magnitude, and a time ``t`` from 0 to 1. Rows are built a chunk at a time and a gap takes a
+    few numbers a day, so even the centuries of history that a mistyped year makes fit in memory.
     """
 
     def __init__(self, days: pa.Table, span: int, spec: ModelSpec):
+        if span < 1:
+            raise ValueError("there is no history before the cutoff")
         midnights = days["std_date"].cast(pa.int32()).to_numpy().astype(np.int64) * DAY_HOURS
-        midnights = midnights[midnights < midnights[0] + span] - midnights[0]
-        hours = (midnights[:, None] + np.arange(DAY_HOURS)).ravel()
-        self.hours, self.span, self.tick = hours[hours < span], span, 1 / max(span - 1, 1)
-        days = days.slice(0, len(midnights))
-
-        def hourly(name: str) -> np.ndarray:
-            return days[name].combine_chunks().flatten().to_numpy()[: len(self.hours)]
+        self._midnights = midnights[midnights < midnights[0] + span] - midnights[0]
+        self.span, self.tick, self.n_rows = span, 1 / max(span - 1, 1), int(self._rows_before(span))
+        days = days.slice(0, len(self._midnights))
 
-        self.minutes = hourly("y")
-        if not np.isfinite(self.minutes).all():
-            raise ValueError("the history holds values that are not finite")
-        self.scale = np.abs(self.minutes).max() or 1.0
-        self.y = self.minutes / self.scale
+        self.minutes = Hourly(days["y"], self.n_rows)
+        self.scale = np.abs(self.minutes.values).max() or 1.0
 
-        speeds = [speed for _, speed in spec.waves]
-        self._day_waves = np.exp(1j * np.outer(midnights, speeds))
-        self._hour_waves = np.exp(1j * np.outer(np.arange(DAY_HOURS), speeds))
+        speeds = [wave.speed for wave in spec.waves]
+        self._far_waves = np.exp(1j * np.outer(np.arange(0, span, _WAVE_STRIDE), speeds))
+        self._near_waves = np.exp(1j * np.outer(np.arange(_WAVE_STRIDE), speeds))
+        self._conditions = [
+            ([wave.name == name for wave in spec.waves], Hourly(days[column], self.n_rows))
+            for name, column in spec.condition_columns.items()
+        ]
 
         day_labels = days["labels"].combine_chunks()
         codes = day_labels.flatten().dictionary_encode()
@@ -48,16 +81,20 @@ class Design:
         self._holidays = np.zeros((len(days), len(self.labels)), bool)
         self._holidays[day_labels.value_parent_indices().to_numpy(), codes.indices.to_numpy()] = True
 
-        regressors = [hourly(name) for name in spec.regressors]
-        self.centres, self.spreads = np.reshape([_standard(x) for x in regressors], (-1, 2)).T
-        scaled = [(x - c) / s for x, c, s in zip(regressors, self.centres, self.spreads)]
-        self._hourly = np.column_stack([*scaled, self.y])
+        regressors = [Hourly(days[name], self.n_rows) for name in spec.regressor_columns]
+        self.centres, self.spreads = np.reshape([_standard(x, self.n_rows) for x in regressors], (-1, 2)).T
+        self._measures = [*zip(regressors, self.centres, self.spreads), (self.minutes, 0.0, self.scale)]
 
         # More blocks mean more stored sums but shorter corrections; the root balances the two.
-        self._n_blocks = max(_MIN_BLOCKS, math.isqrt(len(self.hours)) // 3)
-        self._block_rows = -(-len(self.hours) // self._n_blocks)
+        self._n_blocks = min(max(math.isqrt(self.n_rows) // 3, _MIN_BLOCKS), _MAX_BLOCKS)
+        self._block_rows = -(-self.n_rows // self._n_blocks)
         self._tail_cache: dict[int | None, np.ndarray] = {}
 
+    def last_minutes(self, count: int) -> np.ndarray:
+        """The demand in the last ``count`` rows, after zeros if there are fewer."""
+        rows = np.arange(self.n_rows - count, self.n_rows)
+        return self.minutes.at(*np.divmod(np.maximum(rows, 0), DAY_HOURS)) * (rows >= 0)
+
     def chunks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``t`` and ``z`` of all hours, a few whole blocks at a time."""
         step = max(_CHUNK_ROWS // self._block_rows, 1)
@@ -77,32 +114,42 @@ class Design:
         each starts from the shared sums at the nearest block edge and corrects the rows between.
         """
         tails, starts = self._tails(height), knots * self.tick
-        at_knot = self.hours.searchsorted(knots)[:, None]
+        at_knot = self._rows_before(knots)[:, None]
         blocks = np.rint(at_knot / self._block_rows).astype(int)
         at_edge = blocks * self._block_rows
-        between = np.minimum(at_knot, at_edge) + np.arange(self._block_rows // 2)
-        time, z = self._rows(between)
-        hinge = time - starts[:, None]
-        signed = hinge * (between >= at_knot) - hinge * (between >= at_edge)
 
         moments = np.empty((1 + 2 * len(knots), *self.gram[:height].shape))
         moments[0] = self.gram[:height]
         pairs = moments[1:].reshape(len(knots), 2, -1)
-        _weighted_products(np.stack([signed, signed * hinge], axis=1), z, height, out=pairs)
+        at_once = max(2 * _CORRECTION_ROWS // self._block_rows, 1)
+        for some in (slice(first, first + at_once) for first in range(0, len(knots), at_once)):
+            between = np.minimum(at_knot[some], at_edge[some]) + np.arange(self._block_rows // 2)
+            time, z = self._rows(between)
+            hinge = time - starts[some, None]
+            signed = hinge * (between >= at_knot[some]) - hinge * (between >= at_edge[some])
+            _weighted_products(np.stack([signed, signed * hinge], axis=1), z, height, out=pairs[some])
         recentre = np.array([[[-start, 1, 0], [start**2, -2 * start, 1]] for start in starts.tolist()])
         for pair, powers_to_hinges, block in zip(pairs, recentre, blocks.ravel()):
             pair += powers_to_hinges @ tails[block]
         return moments
 
+    def _rows_before(self, hours: np.ndarray | int) -> np.ndarray:
+        day = self._midnights.searchsorted(hours, "right") - 1
+        return day * DAY_HOURS + np.minimum(hours - self._midnights[day], DAY_HOURS)
+
     def _rows(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``t`` of the numbered rows and, along a new last axis, their ``z``; zeros past the end."""
-        within = np.minimum(numbers, len(self.hours) - 1)
-        day, hour = np.divmod(within, DAY_HOURS)
-        waves = (self._day_waves.take(day, 0) * self._hour_waves.take(hour, 0)).view(float)
+        day, hour = np.divmod(np.minimum(numbers, self.n_rows - 1), DAY_HOURS)
+        elapsed = self._midnights[day] + hour
+        far, near = np.divmod(elapsed, _WAVE_STRIDE)
+        waves = self._far_waves.take(far, 0) * self._near_waves.take(near, 0)
+        for affected, condition in self._conditions:
+            waves[..., affected] *= condition.at(day, hour)[..., None]
+        measures = [((x.at(day, hour) - centre) / spread)[..., None] for x, centre, spread in self._measures]
         ones = np.ones((*numbers.shape, 1))
-        z = np.concatenate([ones, waves, self._holidays.take(day, 0), self._hourly.take(within, 0)], axis=-1)
-        z[numbers > within] = 0
-        return self.hours[within] * self.tick, z
+        z = np.concatenate([ones, waves.view(float), self._holidays.take(day, 0), *measures], axis=-1)
+        z[numbers >= self.n_rows] = 0
+        return elapsed * self.tick, z
 
     def _tails(self, height: int | None) -> np.ndarray:
         """Sums of ``t^k z z'`` for k = 0, 1, 2, from the start of each block to the last hour."""
@@ -126,8 +173,8 @@ def _weighted_products(weights: np.ndarray, z: np.ndarray, height: int | None, o
     np.matmul(left.mT, z[:, None], out=out.reshape(runs, weights.shape[1], -1, width))
 
 
-def _standard(values: np.ndarray) -> tuple[float, float]:
+def _standard(regressor: Hourly, n_rows: int) -> tuple[float, float]:
     """Centre and spread that standardise a regressor. Flags and constants are left as they are."""
-    if values.min() == values.max() or ((values == 0) | (values == 1)).all():
+    if not regressor.squares or np.isin(regressor.values, (0, 1)).all():
         return 0.0, 1.0
-    return values.mean(), values.std(ddof=1)
+    return regressor.mean, math.sqrt(regressor.squares / (n_rows - 1))

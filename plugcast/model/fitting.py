@@ -6,7 +6,7 @@ keeps those columns and adds ``MODEL_FIELDS``, which are all that scoring needs.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, fields
 from datetime import date, datetime, time, timedelta
 from functools import cached_property, lru_cache
@@ -22,7 +22,7 @@ from plugcast.cluster import spread
 from plugcast.functions.days import calendar_features
 from plugcast.functions.hours import DAY_HOURS, WEEK_HOURS
 from plugcast.model import solver
-from plugcast.model.design import Design
+from plugcast.model.design import Design, packed
 from plugcast.model.spec import REGRESSORS, ModelSpec, Settings
 from plugcast.operators.holidays import with_labels
 from plugcast.operators.keyed import null_safe_join
@@ -33,12 +33,14 @@ SETTING_NAMES = [field.name for field in fields(Settings)]
 
 # Hours count from the midnight of first_day, and the history spans n_hours of them. Weights are
 # minutes, or shares of the trend in multiplicative mode. A logistic model's levels and slopes are
-# logits of the share of capacity.
+# logits of the share of capacity. fit_status is converged, not_converged (the search ran out of steps or
+# could not move), constant (so is the history), mean (no fit beat it) or failed (see fit_error).
 MODEL_FIELDS = pa.schema(
     {
         "first_day": pa.date32(),
         "n_hours": pa.int64(),
         "rmse": pa.float64(),
+        "fit_status": pa.string(),
         "fit_error": pa.string(),
         "knot_hours": pa.list_(pa.int64()),
         "knot_levels": pa.list_(pa.float64()),
@@ -47,15 +49,25 @@ MODEL_FIELDS = pa.schema(
         "wave_phases": pa.list_(pa.float64()),
         "holiday_weights": pa.map_(pa.string(), pa.float64()),
         "regressor_weights": pa.list_(pa.float64()),
+        "regressor_centres": pa.list_(pa.float64()),
         "regressor_offset": pa.float64(),
         "last_week": pa.list_(pa.float64()),
     }
 )
 
-# A multiplicative fit whose prior scales are within a factor of these middling ones starts from
-# their trend instead of a flat one, which halves its steps.
+_SQL_TYPES = {float: "double", int: "int", str: "string", bool: "boolean"}
+# All that a model row has beside the series and the candidate's own columns.
+MODEL_COLUMNS = ", ".join(
+    [
+        *(f"{field.name} {_SQL_TYPES[field.type]}" for field in fields(Settings)),
+        *(f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(MODEL_FIELDS)),
+        "model_spec string",
+    ]
+)
+
+# A multiplicative posterior can have several modes. Every such fit is started twice, from a flat trend
+# and from the trend that these middling settings give, and keeps the more probable end.
 _PILOT = Settings(0.03, 1.6, 0.7, seasonality_mode="multiplicative")
-_PILOT_REACH = 8
 
 
 def model_days(
@@ -88,23 +100,31 @@ def fit_models(
     candidates: DataFrame,
     spec: ModelSpec = ModelSpec(),
     split_by: Sequence[str] = (),
+    null_keys: bool = False,
+    leaders_only: bool = False,
 ) -> DataFrame:
     """Fit every candidate whose series has history in ``days``.
 
     A series' candidates are fitted together, so its history is shuffled and summed once. Where
-    they could be many, name candidate columns in ``split_by`` to share them out over tasks.
-    A fit that fails gives a row with ``fit_error`` and a null ``rmse``, and stops no other.
+    they could be many, name candidate columns in ``split_by`` to share them out over tasks, and set
+    ``null_keys`` if a series' type may be null. A fit that fails gives a row with ``fit_error`` and a null
+    ``rmse``, and stops no other. With ``leaders_only``, a task returns just the trials that beat all its
+    earlier ones, which are the only ones that can win under any budget.
     """
     keys = [*SERIES, *split_by]
-    regressors = [F.expr(REGRESSORS[name]).cast("array<double>").alias(name) for name in spec.regressors]
+    inputs = dict.fromkeys(["y", *spec.regressor_columns, *spec.condition_columns.values()])
     history = days.where("y IS NOT NULL").withColumns(calendar_features())
-    history = history.select(*SERIES_DAY, "y", "labels", *regressors)
+    history = history.select(*SERIES_DAY, "labels", *(packed(REGRESSORS.get(x, x)).alias(x) for x in inputs))
     if split_by:
-        copies = null_safe_join(history, candidates.select(*keys).distinct(), SERIES)
+        shares = candidates.select(*keys).distinct()
+        copies = null_safe_join(history, shares, SERIES) if null_keys else history.join(shares, SERIES)
         history = spread(copies, keys, tasks_per_core=2)
 
     def fit_group(days: pa.Table, candidates: pa.Table) -> pa.Table:
-        return _fit_series(days, candidates, spec)
+        if not days.num_rows or not candidates.num_rows:
+            return pa.table({})
+        models = _fit_series(days, candidates, spec)
+        return _leaders(models) if leaders_only else models
 
     # Fresh column ids let both sides descend from the same table.
     sides = [side.toDF(*side.columns).groupBy(*keys) for side in (history, candidates)]
@@ -113,13 +133,17 @@ def fit_models(
     return models.withColumn("model_spec", F.lit(spec.to_json()))
 
 
+def _leaders(trials: pa.Table) -> pa.Table:
+    trials = trials.sort_by("trial_id")
+    best_so_far = np.minimum.accumulate(trials["rmse"].fill_null(math.inf).to_numpy())
+    return trials.filter(np.append(True, best_so_far[1:] < best_so_far[:-1]))
+
+
 def _fit_series(days: pa.Table, candidates: pa.Table, spec: ModelSpec) -> pa.Table:
-    if not days.num_rows or not candidates.num_rows:
-        return pa.table({})
     days = days.sort_by("std_date")
     first_day, last_day = days["std_date"][0].as_py(), days["std_date"][-1].as_py()
     all_hours = ((last_day - first_day).days + 1) * DAY_HOURS
-    history_of = lru_cache(maxsize=1)(lambda n_hours: _History(Design(days, n_hours, spec), spec))
+    history_of = lru_cache(maxsize=1)(lambda n_hours: History(Design(days, n_hours, spec), spec))
     models = []
     for candidate in candidates.to_pylist():
         model = {"first_day": first_day, "n_hours": all_hours}
@@ -131,20 +155,21 @@ def _fit_series(days: pa.Table, candidates: pa.Table, spec: ModelSpec) -> pa.Tab
                 settings = Settings(*(candidate[name] for name in SETTING_NAMES))
                 model |= history_of(model["n_hours"]).fit(settings, candidate.get("cap_minutes"))
         except (ValueError, ArithmeticError) as error:
-            model["fit_error"] = f"{type(error).__name__}: {error}"
+            model |= {"fit_status": "failed", "fit_error": f"{type(error).__name__}: {error}"}
         models.append(model)
     fitted = pa.Table.from_pylist(models, MODEL_FIELDS)
     names = [*candidates.column_names, *fitted.column_names]
     return pa.table([*candidates.columns, *fitted.columns], names=names)
 
 
-class _History:
+class History:
     """The fits of one history. Each depends on its own settings alone, not on the other trials."""
 
     def __init__(self, design: Design, spec: ModelSpec):
         self.design, self.spec = design, spec
-        self.mean, self.variance = design.y.mean(), design.y.var()
-        self.last_week = np.append(np.zeros(WEEK_HOURS), design.minutes[-WEEK_HOURS:])[-WEEK_HOURS:]
+        self.mean = design.minutes.mean / design.scale
+        self.variance = design.minutes.squares / design.n_rows / design.scale**2
+        self.last_week = design.last_minutes(WEEK_HOURS)
 
     def fit(self, settings: Settings, cap: float | None) -> dict:
         """The ``MODEL_FIELDS`` of one fit, converted from scaled units back to minutes and hours."""
@@ -154,13 +179,15 @@ class _History:
         elif not (cap or 0) > 0:
             raise ValueError("a logistic trend needs a positive cap_minutes")
 
-        mode = self._mode(settings, knots, cap) if self.variance else None
-        error = mode.squared_error / len(design.y) if mode else 0.0
+        mode = min(self.modes(settings, cap), key=lambda mode: mode.cost) if self.variance else None
+        error = mode.squared_error / design.n_rows if mode else 0.0
         # When demand barely moves, the priors can pull the mode further off than the plain mean is.
         if mode and (cap or error < self.variance):
+            status = "converged" if mode.converged else "not_converged"
             trend, offset = mode.trend * (1 if cap else design.scale), 0.0
-            weights = mode.weights * (1 if settings.multiplicative else design.scale)
+            weights = mode.weights * np.where(self._scaled(settings), 1, design.scale)
         else:
+            status = "mean" if mode else "constant"
             level, offset = _flat_level(self.mean * design.scale, cap, settings.multiplicative)
             trend, weights = np.append(level, 0.0 * knots), 0 * self._variances(settings)
             error = self.variance
@@ -171,6 +198,7 @@ class _History:
         regressor_weights = others[len(design.labels) :] / design.spreads
         return {
             "rmse": design.scale * math.sqrt(error),
+            "fit_status": status,
             "knot_hours": knots,
             "knot_levels": trend[0] + changes.cumsum() * knots - (changes * knots).cumsum(),
             "knot_slopes": changes.cumsum(),
@@ -178,6 +206,7 @@ class _History:
             "wave_phases": np.angle(waves),
             "holiday_weights": list(zip(design.labels, others.tolist())),
             "regressor_weights": regressor_weights,
+            "regressor_centres": design.centres,
             "regressor_offset": offset - regressor_weights @ design.centres,
             "last_week": self.last_week,
         }
@@ -189,27 +218,35 @@ class _History:
         return np.rint(np.arange(count + 1) * last / max(count, 1)).astype(np.int64)
 
     def _variances(self, settings: Settings) -> np.ndarray:
-        others = [settings.holidays_prior_scale**2] * (len(self.design.labels) + len(self.spec.regressors))
-        return np.append(np.repeat(self.spec.wave_variances(settings), 2), others)
-
-    def _mode(self, settings: Settings, knots: np.ndarray, cap: float | None = None) -> solver.Point:
-        design, noise = self.design, self.variance
-        start = np.append(self.mean, 0.0 * knots)
-        if cap:
-            form = solver.Logistic(design, knots, cap / design.scale, settings.multiplicative)
-            start[0] = _logit(np.clip(self.mean / form.cap, 1e-4, 0.99))
-        elif settings.multiplicative:
-            form = solver.Multiplicative(design, knots)
-            if _follows_pilot(settings):
-                start, noise = self._pilot_trend_at(knots), self._pilot.noise
+        return self._by_term(self.spec.wave_variances(settings), settings.holidays_prior_scale**2)
+
+    def _scaled(self, settings: Settings) -> np.ndarray:
+        """Whether each term scales with the trend."""
+        modes = [self.spec.cycles[wave.name].mode or settings.seasonality_mode for wave in self.spec.waves]
+        return self._by_term([mode == "multiplicative" for mode in modes], settings.multiplicative)
+
+    def _by_term(self, of_waves: list, of_others: float | bool) -> np.ndarray:
+        n_others = len(self.design.labels) + len(self.spec.regressor_columns)
+        return np.repeat([*of_waves, of_others], [2] * len(of_waves) + [n_others])
+
+    def modes(
+        self, settings: Settings, cap: float | None = None, tolerance: float = solver.TOLERANCE
+    ) -> Iterator[solver.Point]:
+        """Where the search ends from each of its starts, the flat trend first."""
+        design, knots, scaled = self.design, self._knots(settings), self._scaled(settings)
+        if cap or scaled.any() != scaled.all():
+            form = solver.General(design, knots, cap and cap / design.scale, scaled)
         else:
-            form = solver.Additive(design, knots)
-        priors = (self._variances(settings), settings.changepoint_prior_scale)
-        return solver.posterior_mode(form, len(design.y), *priors, start, noise)
+            form = (solver.Multiplicative if scaled.all() else solver.Additive)(design, knots)
+        problem = (form, design.n_rows, self._variances(settings), settings.changepoint_prior_scale)
+        level = _logit(np.clip(self.mean * design.scale / cap, 1e-4, 0.99)) if cap else self.mean
+        yield solver.posterior_mode(*problem, np.append(level, 0.0 * knots), self.variance, tolerance)
+        if isinstance(form, solver.Multiplicative):
+            yield solver.posterior_mode(*problem, self._pilot_trend_at(knots), self._pilot.noise, tolerance)
 
     @cached_property
     def _pilot(self) -> solver.Point:
-        return self._mode(_PILOT, self._knots(_PILOT))
+        return next(self.modes(_PILOT))
 
     def _pilot_trend_at(self, knots: np.ndarray) -> np.ndarray:
         """The coefficients of the trend that meets the pilot's at each of ``knots`` and at the end."""
@@ -219,11 +256,6 @@ class _History:
         return np.linalg.solve(solver.hinges(times, knots * tick), levels).round(9)
 
 
-def _follows_pilot(settings: Settings) -> bool:
-    ratios = np.divide(settings.prior_scales, _PILOT.prior_scales)
-    return settings != _PILOT and max(*ratios, *(1 / ratios)) <= _PILOT_REACH
-
-
 def _logit(share: float) -> float:
     return math.log(share / (1 - share))
 

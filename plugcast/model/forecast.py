@@ -1,20 +1,24 @@
 """Forecasts from daily demand with fixed settings, their intervals, and lags fed back."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugcast.functions.hours import DAY_HOURS
 from plugcast.model.fitting import fit_models, model_days, with_settings
-from plugcast.model.scoring import horizon_days, minutes_per_effect, score, with_models
+from plugcast.model.scoring import horizon_days, hours_ahead, minutes_per_effect, score, with_models
 from plugcast.model.spec import ModelSpec, Settings
+from plugcast.model.supplied import with_supplied
 from plugcast.operators.series import LAG_DAYS, at_step
 from plugcast.schemas import SERIES
 
+_YEAR_HOURS = 365 * DAY_HOURS
+
 
 @dataclass(frozen=True)
 class Forecaster:
@@ -22,7 +26,8 @@ class Forecaster:
 
     ``daily`` is their demand. ``series`` needs ``cap_minutes`` for a logistic trend and for
     ``recursive_horizon``. Models learn from ``start`` on, and take unreported days as zero demand
-    unless ``fill`` is off.
+    unless ``fill`` is off. ``supplied`` is the table of any regressors and conditions that ``spec`` takes
+    from the caller, with their future values; see ``with_supplied``.
     """
 
     series: DataFrame
@@ -32,6 +37,7 @@ class Forecaster:
     settings: Settings = Settings()
     start: date | None = None
     fill: bool = True
+    supplied: DataFrame | None = None
 
     def models(self) -> DataFrame:
         """The model table, one row per series with history."""
@@ -45,50 +51,66 @@ class Forecaster:
     def horizon(self, through: date, step_hours: int = 1) -> DataFrame:
         """Scored hours after each series' last day; lags pointing into them count 0."""
         days = horizon_days(self.models(), self.calendar, F.lit(through))
-        return _stepped(score(days, self.spec), step_hours)
+        return _stepped(score(with_supplied(days, self.supplied, self.spec), self.spec), step_hours)
 
     def recursive_horizon(self, through: date) -> DataFrame:
         """Like ``horizon``, but predictions stay within capacity and become later hours' lags."""
         return feed_back_lags(self.horizon(through), self.spec)
 
     def _days(self, through: date | None = None) -> DataFrame:
-        return model_days(self.daily, self.calendar, through, self.start, self.fill)
+        days = model_days(self.daily, self.calendar, through, self.start, self.fill)
+        return with_supplied(days, self.supplied, self.spec)
 
     def _fit(self, days: DataFrame) -> DataFrame:
         return fit_models(days, with_settings(self.series, self.settings), self.spec)
 
 
 def _stepped(scored: DataFrame, step_hours: int) -> DataFrame:
-    return at_step(scored, F.expr("t - n_hours + 1"), step_hours)
+    return at_step(scored, hours_ahead(), step_hours)
+
+
+def credibility(history_hours: Column) -> Column:
+    """How far a model's forecast can be trusted, given that its longest cycle is a year.
+
+    It rises smoothly with the history: 1% at five weeks, half at one year, 80% at two.
+    """
+    return 1 - 1 / (1 + (history_hours / _YEAR_HOURS) ** 2)
 
 
-def with_intervals(scored: DataFrame, width: float = 0.8, min_days_by_hour: int = 28) -> DataFrame:
+def with_intervals(scored: DataFrame, width: float = 0.8, pooling_days: float = 7.0) -> DataFrame:
     """Add ``yhat_lower`` and ``yhat_upper`` from percentiles of each series' in-sample errors.
 
-    Nights are far more predictable than rush hours, so a series with enough days gets its
-    percentiles per hour of day. The interval does not widen with the horizon.
+    Nights are far more predictable than rush hours, but a few days say little about any one hour. So each
+    end is a mean of the percentile for that hour of day, weighted by its days, and the percentile over all
+    hours, weighted like ``pooling_days``. The interval does not widen with the horizon.
     """
     if not 0 < width < 1:
         raise ValueError(f"width must lie between 0 and 1, got {width}")
-    band = F.when(F.col("n_hours") >= min_days_by_hour * DAY_HOURS, F.col("hour"))
     ends = F.percentile(F.col("y") - F.col("yhat"), [(1 - width) / 2, (1 + width) / 2])
+    same_hour, same_series = Window.partitionBy(*SERIES, "hour"), Window.partitionBy(*SERIES)
+    pooling = pooling_days / (pooling_days + F.count("y").over(same_hour))
+    bounds = {
+        name: F.expr(f"yhat + ((1 - pooling) * own[{i}] + pooling * pooled[{i}])")
+        for i, name in enumerate(["yhat_lower", "yhat_upper"])
+    }
     return (
-        scored.withColumn("ends", ends.over(Window.partitionBy(*SERIES, band)))
-        .withColumns({"yhat_lower": F.expr("yhat + ends[0]"), "yhat_upper": F.expr("yhat + ends[1]")})
-        .drop("ends")
+        scored.withColumns({"own": ends.over(same_hour), "pooling": pooling})
+        .withColumn("pooled", ends.over(same_series))
+        .withColumns(bounds)
+        .drop("own", "pooled", "pooling")
     )
 
 
-def feed_back_lags(horizon: DataFrame, spec: ModelSpec) -> DataFrame:
+def feed_back_lags(horizon: DataFrame, spec: ModelSpec, carry: Sequence[str] = ()) -> DataFrame:
     """Redo a scored horizon day by day, with each day's clamped prediction as later days' lags.
 
     Each day depends on the one before, which no window can express; the 24 hours do not depend
-    on each other and advance together.
+    on each other and advance together. The columns in ``carry`` are passed through.
     """
     weights = {name: F.get("regressor_weights", i) for i, name in enumerate(spec.regressors)}
     gains = {f"{name}_gain": weights.get(name, 0.0) * minutes_per_effect() for name in LAG_DAYS}
-    result = horizon.select(*SERIES, "ds", *LAG_DAYS, "yhat")
-    inputs = horizon.withColumns(gains).select(*result.columns, "cap_minutes", *gains)
+    result = horizon.select(*SERIES, "ds", *LAG_DAYS, "yhat", *carry)
+    inputs = horizon.withColumns(gains).select(*result.columns, F.col("cap_minutes").alias("limit"), *gains)
     return inputs.groupBy(*SERIES).applyInArrow(_feed_back_series, result.schema)
 
 
@@ -98,7 +120,7 @@ def _feed_back_series(hours: pa.Table) -> pa.Table:
     def by_day(name: str) -> np.ndarray:
         return hours[name].to_numpy().reshape(-1, DAY_HOURS).copy()
 
-    yhat, cap = by_day("yhat"), hours["cap_minutes"][0].as_py()
+    yhat, cap = by_day("yhat"), hours["limit"][0].as_py()
     lags = {name: (back, by_day(name), by_day(f"{name}_gain")) for name, back in LAG_DAYS.items()}
     for day, predicted in enumerate(yhat):
         for back, lag, gain in lags.values():
@@ -106,5 +128,8 @@ def _feed_back_series(hours: pa.Table) -> pa.Table:
                 lag[day] = yhat[day - back]
                 predicted += gain[day] * lag[day]
         np.clip(predicted, 0, cap, out=predicted)
-    values = {name: lag.ravel() for name, (_, lag, _) in lags.items()}
-    return pa.table({**{name: hours[name] for name in [*SERIES, "ds"]}, **values, "yhat": yhat.ravel()})
+    values = {name: lag for name, (_, lag, _) in lags.items()} | {"yhat": yhat}
+    kept = hours.drop_columns(["limit", *(f"{name}_gain" for name in lags)])
+    columns = dict(zip(kept.column_names, kept.columns))
+    redone = {name: pa.array(days.ravel(), from_pandas=True) for name, days in values.items()}
+    return pa.table(columns | redone)

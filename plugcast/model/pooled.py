@@ -5,7 +5,7 @@ weights therefore suits a single charger and a depot alike, and says how far to
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 import numpy as np
@@ -40,6 +40,8 @@ BASES = [*AVERAGES, *LAG_DAYS, "newcomer"]
 
 # With little or no data the model falls back on the first basis. The weight is in squared minutes.
 _PRIOR_WEIGHT = 3600.0
+# The cell that counts skipped days beside those of the normal equations.
+_SKIPPED = -1
 
 
 def pooled_features(daily: DataFrame, capacity: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -69,9 +71,13 @@ def pooled_features(daily: DataFrame, capacity: DataFrame, calendar: DataFrame)
 
 @dataclass(frozen=True)
 class PooledModel:
-    """For each of ``BASES``, one weight per modifier."""
+    """For each of ``BASES``, one weight per modifier.
+
+    ``skipped_days`` counts the training days that were left out for holding an infinite value.
+    """
 
     weights: list[list[float]]
+    skipped_days: int = field(default=0, compare=False)
 
     @classmethod
     def train(cls, features: DataFrame, before: date) -> "PooledModel":
@@ -86,15 +92,18 @@ class PooledModel:
         prior = _PRIOR_WEIGHT * np.eye(size)
         weights = np.linalg.solve(equations[:, :-1] + prior, equations[:, -1] + prior[0])
         # Partial sums arrive in any order; dropping the last digits makes reruns agree.
-        return cls(weights.round(6).reshape(len(BASES), -1).tolist())
+        return cls(weights.round(6).reshape(len(BASES), -1).tolist(), int(sums.get(_SKIPPED, 0)))
 
     def predict(self, features: DataFrame) -> DataFrame:
-        """``y`` and the non-negative prediction ``yhat`` for every hour of ``features``."""
+        """``y`` and the non-negative prediction ``yhat`` for every hour of ``features``.
+
+        An average that an infinite reading has spoilt counts as 0.
+        """
         shares = {
             f"{name}_share": F.expr(" + ".join(f"{w!r}d * modifiers[{i}]" for i, w in enumerate(weights)))
             for name, weights in zip(BASES, self.weights)
         }
-        total = " + ".join(f"{name}_share * {name}" for name in BASES)
+        total = " + ".join(f"{name}_share * if(abs({name}) < double('inf'), {name}, 0d)" for name in BASES)
         hours = to_hours(features.withColumns(shares), "y", *BASES)
         return hours.selectExpr(*SERIES, "ds", "y", f"greatest({total}, 0d) AS yhat")
 
@@ -107,9 +116,11 @@ def _normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         )
         # One series with an infinite reading must not spoil the weights of all others.
         hours = np.stack(arrays, axis=1)
-        hours[~np.isfinite(hours).all(axis=(1, 2))] = 0
+        spoilt = ~np.isfinite(hours).all(axis=(1, 2))
+        hours[spoilt] = 0
         products = hours[:, :-1] @ hours.mT
         xx = np.einsum("dab,dm,dn->ambn", products[..., :-1], modifiers, modifiers, optimize=True)
         xy = (products[..., -1].T @ modifiers).ravel()
         cells = np.column_stack([xx.reshape(len(xy), -1), xy]).ravel()
-        yield pa.record_batch({"cell": np.arange(len(cells)), "part": cells})
+        parts = np.append(spoilt.sum(), cells)
+        yield pa.record_batch({"cell": np.arange(_SKIPPED, len(cells)), "part": parts})

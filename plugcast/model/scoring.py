@@ -1,4 +1,7 @@
-"""Predictions from a table of models, as column expressions. No Python runs per hour."""
+"""Predictions from a table of models, as column expressions. No Python runs per hour.
+
+A failed fit is scored like any other: its hours appear with a null ``yhat`` and its ``fit_error``.
+"""
 
 from collections.abc import Sequence
 
@@ -7,11 +10,11 @@ from pyspark.sql import functions as F
 
 from plugcast.cluster import spread
 from plugcast.functions.days import calendar_features, count_up
-from plugcast.functions.hours import DAY_HOURS, idle_day
+from plugcast.functions.hours import DAY_HOURS, WEEK_HOURS, idle_day
 from plugcast.model.spec import ModelSpec
 from plugcast.operators.holidays import with_labels
 from plugcast.operators.keyed import null_safe_join
-from plugcast.operators.series import LAG_DAYS, to_hours
+from plugcast.operators.series import LAG_DAYS, at_step, to_hours
 from plugcast.schemas import SERIES
 
 
@@ -36,7 +39,7 @@ def last_history_day() -> Column:
 def with_models(days: DataFrame, models: DataFrame, null_keys: bool = False) -> DataFrame:
     """Pair day rows with their series' models. Set ``null_keys`` if a series' type may be null."""
     # Both sides grow with the network, and the days arrive partitioned and sorted by series.
-    models = succeeded(models).hint("merge")
+    models = models.hint("merge")
     return null_safe_join(days, models, SERIES) if null_keys else days.join(models, SERIES)
 
 
@@ -50,7 +53,7 @@ def horizon_days(
     over all cores by the ``keys`` that tell them apart.
     """
     ahead = F.col("days_ahead")
-    days = spread(succeeded(models), keys).withColumn(
+    days = spread(models, keys).withColumn(
         "days_ahead", F.explode(count_up(1, F.datediff(through, last_history_day())))
     )
     lags = {
@@ -64,12 +67,22 @@ def horizon_days(
     return with_labels(days, calendar)
 
 
-def score(days: DataFrame, spec: ModelSpec = ModelSpec(), blind: bool = False) -> DataFrame:
+def hours_ahead() -> Column:
+    """How far a scored hour lies after the last one that its model learnt from."""
+    return F.expr("t - n_hours + 1")
+
+
+def score(
+    days: DataFrame, spec: ModelSpec = ModelSpec(), blind: bool = False, row_hours: int = 1
+) -> DataFrame:
     """Predict every hour of day rows that carry a model.
 
     Adds ``ds``, ``t`` (hours since the model's first day), ``trend``, one ``season_<name>`` per
-    seasonality, ``holidays``, ``regressors``, their sum ``effect`` and the unclamped ``yhat``.
-    With ``blind``, lags that point past the model's history count 0, as in a real forecast.
+    seasonality, ``holidays``, ``regressors`` and the unclamped ``yhat``. ``effect`` sums the terms that
+    follow the model's mode, which are all but the seasonalities with a mode of their own.
+
+    With ``blind``, lags that point past the model's history count 0, as in a real forecast. With
+    ``row_hours``, future rows lie that far apart and their lags count rows rather than hours.
     """
     # Weights are unpacked once a day into columns that cannot be null. That keeps the code which
     # runs for every hour small enough for the JVM to compile.
@@ -81,7 +94,10 @@ def score(days: DataFrame, spec: ModelSpec = ModelSpec(), blind: bool = False) -
     holidays = F.expr("aggregate(labels, 0d, (total, label) -> total + coalesce(holiday_weights[label], 0d))")
     midnight = F.expr(f"coalesce(datediff(std_date, first_day), 0) * {DAY_HOURS}L")
     days = days.withColumns({**calendar_features(), **weights, "holidays": holidays, "t": midnight})
-    hours = to_hours(days, "y", *LAG_DAYS).withColumn("t", F.col("t") + F.col("hour"))
+    hours = to_hours(days, "y", *LAG_DAYS, *spec.supplied.values()).withColumn("t", F.expr("t + hour"))
+    if row_hours != 1:
+        lags = {name: _lag_in_rows(name, row_hours) for name in LAG_DAYS}
+        hours = at_step(hours, hours_ahead(), row_hours).withColumns(lags)
     if blind:
         hours = hours.withColumns(
             {
@@ -90,20 +106,35 @@ def score(days: DataFrame, spec: ModelSpec = ModelSpec(), blind: bool = False) -
             }
         )
     terms = {**_seasons(spec), "regressors": _regressors(spec)}
+    own_modes = {f"season_{name}": cycle.mode for name, cycle in spec.cycles.items() if cycle.mode}
+    own = (F.expr(name if mode == "additive" else f"trend * {name}") for name, mode in own_modes.items())
+    following = [name for name in ["holidays", *terms] if name not in own_modes]
     return (
         hours.withColumn("segment", _segment())
         .withColumns({"trend": _trend(spec), **terms})
-        .withColumn("effect", F.expr(" + ".join(["holidays", *terms])))
-        .withColumn("yhat", F.col("trend") + F.col("effect") * minutes_per_effect())
+        .withColumn("effect", F.expr(" + ".join(following)))
+        .withColumn("yhat", sum(own, F.col("trend") + F.col("effect") * minutes_per_effect()))
         .drop(*weights, "segment")
     )
 
 
+def supplied_effect(spec: ModelSpec, name: str) -> Column:
+    """The minutes that the supplied regressor ``name`` adds to a scored hour."""
+    column = spec.supplied[name]
+    i = spec.regressor_columns.index(column)
+    return F.expr(f"regressor_weights[{i}] * ({column} - regressor_centres[{i}])") * minutes_per_effect()
+
+
 def minutes_per_effect() -> Column:
     """What one unit of ``effect`` is worth in a scored hour."""
     return F.expr("if(seasonality_mode = 'multiplicative', trend, 1d)")
 
 
+def _lag_in_rows(name: str, row_hours: int) -> Column:
+    place = WEEK_HOURS - 1 + (hours_ahead() / row_hours).cast("int") - LAG_DAYS[name] * DAY_HOURS
+    return F.when(hours_ahead() > 0, F.coalesce(F.get("last_week", place), F.lit(0.0))).otherwise(F.col(name))
+
+
 def _segment() -> Column:
     # Knots are evenly spaced up to rounding, and at a knot both neighbouring segments agree.
     last = "(size(knot_hours) - 1)"
@@ -119,10 +150,12 @@ def _seasons(spec: ModelSpec) -> dict[str, Column]:
     waves: dict[str, list[str]] = {}
     for i, (name, speed) in enumerate(spec.waves):
         wave = f"amplitude_{i} * coalesce(cos({speed!r}d * t - phase_{i}), 0d)"
-        waves.setdefault(f"season_{name}", []).append(wave)
-    return {column: F.expr(" + ".join(terms)) for column, terms in waves.items()}
+        waves.setdefault(name, []).append(wave)
+    sums = {name: " + ".join(terms) for name, terms in waves.items()}
+    sums |= {name: f"if({column} = 1, {sums[name]}, 0d)" for name, column in spec.condition_columns.items()}
+    return {f"season_{name}": F.expr(total) for name, total in sums.items()}
 
 
 def _regressors(spec: ModelSpec) -> Column:
-    terms = (f"get(regressor_weights, {i}) * {name}" for i, name in enumerate(spec.regressors))
+    terms = (f"get(regressor_weights, {i}) * {name}" for i, name in enumerate(spec.regressor_columns))
     return F.expr(" + ".join(["regressor_offset", *terms]))

@@ -22,10 +22,10 @@ NOISE_SCALE = 0.5
 # A history that can be matched exactly has no finite mode without a floor under the noise.
 _MIN_NOISE_VARIANCE = 1e-6
 _MIN_PRIOR_VARIANCE = 1e-30
-# The search stops when a step makes the model less than 1% more probable.
-_TOLERANCE = 0.01
-_MAX_STEPS = 200
-_MAX_HALVINGS = 12
+# A mode is reached when a full step promises less than this gain in log posterior.
+TOLERANCE = 1e-4
+_MAX_STEPS = 2000
+_MAX_HALVINGS = 20
 _DAMPING = 1e-11
 
 
@@ -87,18 +87,21 @@ class Multiplicative:
         return self.products @ (scaled @ factor), jz[:, 1:-1], self.hinge_yz @ factor - jz[:, 0]
 
 
-class Logistic:
-    """A trend that saturates at ``cap``. It has no fixed sums, so every step reads the hours."""
+class General:
+    """Any other model: a trend that saturates at ``cap``, or one that only the ``scaled`` terms scale with.
 
-    def __init__(self, design: Design, knots: np.ndarray, cap: float, multiplicative: bool):
+    It has no fixed sums, so every step reads the hours.
+    """
+
+    def __init__(self, design: Design, knots: np.ndarray, cap: float | None, scaled: np.ndarray):
         self.design, self.starts = design, knots * design.tick
-        self.cap, self.multiplicative = cap, multiplicative
+        self.cap, self.scaled = cap, scaled
 
     def _passes(self, a):
         for time, z in self.design.chunks():
-            columns = hinges(time, self.starts)
-            trend = z[:, 0] * self.cap * (1 + np.tanh(columns @ a / 2)) / 2
-            x = z[:, 1:-1] * trend[:, None] if self.multiplicative else z[:, 1:-1]
+            columns = hinges(time, self.starts) * z[:, :1]
+            trend = z[:, 0] * self.cap * (1 + np.tanh(columns @ a / 2)) / 2 if self.cap else columns @ a
+            x = z[:, 1:-1] * np.where(self.scaled, trend[:, None], 1) if self.scaled.any() else z[:, 1:-1]
             yield columns, trend, x, z
 
     def terms(self, a):
@@ -111,8 +114,8 @@ class Logistic:
     def tangent(self, a, b):
         total = 0
         for columns, trend, x, z in self._passes(a):
-            factor = 1 + z[:, 1:-1] @ b if self.multiplicative else 1
-            j = columns * (trend * (1 - trend / self.cap) * factor)[:, None]
+            steepness = trend * (1 - trend / self.cap) if self.cap else 1
+            j = columns * (steepness * (1 + z[:, 1:-1] @ (b * self.scaled)))[:, None]
             total = total + j.T @ np.column_stack([j, x, z[:, -1] - trend])
         return total[:, : len(a)], total[:, len(a) : -1], total[:, -1]
 
@@ -125,21 +128,23 @@ class Point(NamedTuple):
     weights: np.ndarray
     squared_error: float
     noise: float
-    noise_settled: bool
     ridge_matrix: np.ndarray
+    converged: bool = False
 
 
 def posterior_mode(
-    form: Additive | Multiplicative | Logistic,
+    form: Additive | Multiplicative | General,
     n_hours: int,
     variances: np.ndarray,
     change_scale: float,
     trend: np.ndarray,
     noise: float,
+    tolerance: float = TOLERANCE,
 ) -> Point:
     """Descend from a ``trend`` and a ``noise`` variance to the nearest mode.
 
-    The weights have normal priors with ``variances``, the slope changes a Laplace prior.
+    The weights have normal priors with ``variances``, the slope changes a Laplace prior. The result
+    has ``converged`` only if its last step gained next to nothing and no further one promises more.
     """
     precision = 1 / np.maximum(variances, _MIN_PRIOR_VARIANCE)
     is_change = np.arange(len(trend)) >= 2
@@ -156,28 +161,32 @@ def posterior_mode(
         noise = max(noise, _MIN_NOISE_VARIANCE)
         squares = error / noise + noise / NOISE_SCALE**2 + shrinkage + a @ trend_prior @ a
         cost = (n_hours * math.log(noise) + squares) / 2 + sparsity @ np.abs(a)
-        return Point(cost, a, b, error, noise, math.isclose(noise, assumed, rel_tol=_TOLERANCE), ridge)
+        return Point(cost, a, b, error, noise, ridge)
 
-    best = evaluate(trend, noise)
+    best, gain = evaluate(trend, noise), math.inf
     for _ in range(_MAX_STEPS):
         a, noise = best.trend, best.noise
         jj, jx, je = form.tangent(a, best.weights)
         curvature = (jj * (1 + _DAMPING) - jx @ np.linalg.solve(best.ridge_matrix, jx.T)) / noise
         pull = (je - jx @ best.weights) / noise + curvature @ a
         curvature += trend_prior
-        step = _lasso(curvature, pull, sparsity, a) - a
-        promised = step @ (pull - curvature @ (a + step / 2)) + sparsity @ (np.abs(a) - np.abs(a + step))
-        if promised < _TOLERANCE / 2 and best.noise_settled:
+        target, solved = _lasso(curvature, pull, sparsity, a)
+        step = target - a
+        promised = step @ (pull - curvature @ (a + step / 2)) + sparsity @ (np.abs(a) - np.abs(target))
+        if solved and promised < tolerance and gain < math.sqrt(tolerance):
+            return best._replace(converged=True)
+        if not gain:
             break
         attempts = (evaluate(a + step / 2**halving, noise) for halving in range(_MAX_HALVINGS))
-        previous, best = best, next((point for point in attempts if point.cost < best.cost), best)
-        if previous.cost - best.cost < _TOLERANCE:
-            break
+        better = next((point for point in attempts if point.cost < best.cost), best)
+        best, gain = better, best.cost - better.cost
     return best
 
 
-def _lasso(curvature: np.ndarray, pull: np.ndarray, penalty: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Minimise ``x'Cx/2 - pull'x + penalty'|x|`` from ``x`` by an active-set search.
+def _lasso(
+    curvature: np.ndarray, pull: np.ndarray, penalty: np.ndarray, x: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """Minimise ``x'Cx/2 - pull'x + penalty'|x|`` from ``x`` by an active-set search; tell if it ended.
 
     See Lee, Battle, Raina and Ng, "Efficient sparse coding algorithms" (2006).
     """
@@ -201,6 +210,6 @@ def _lasso(curvature: np.ndarray, pull: np.ndarray, penalty: np.ndarray, x: np.n
         excess[active] = 0
         steepest = excess.argmax()
         if excess[steepest] <= 1e-6 * penalty[steepest]:
-            break
+            return x, True
         sign[steepest] = np.sign(slope[steepest])
-    return x
+    return x, False

@@ -5,10 +5,12 @@ import math
 import re
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from plugcast.functions.hours import DAY_HOURS
 
 GROWTHS = ("linear", "logistic")
+MODES = ("additive", "multiplicative")
 
 # Regressors whose values are known for future hours, as SQL for the 24 hours of a day row.
 REGRESSORS = {
@@ -21,30 +23,41 @@ REGRESSORS = {
 }
 
 
+class Wave(NamedTuple):
+    """One harmonic of a seasonality; its ``speed`` is in radians per hour."""
+
+    name: str
+    speed: float
+
+
 @dataclass(frozen=True)
 class Seasonality:
     """A cycle described by its first ``order`` Fourier harmonics.
 
-    Seasonalities of one name are reported as one component. Without a ``prior_scale`` of its
-    own, a seasonality takes ``Settings.seasonality_prior_scale``.
+    Seasonalities of one name are reported as one component. Without a ``prior_scale`` or a ``mode``
+    of its own, a seasonality takes that of the ``Settings``. With a ``condition`` it applies only in
+    the hours where that column is true: ``is_weekend``, or one of the caller's supplied table.
     """
 
     name: str
     period_days: float
     order: int
     prior_scale: float | None = None
+    mode: str | None = None
+    condition: str | None = None
 
     def __post_init__(self):
+        if self.mode not in (None, *MODES):
+            raise ValueError(f"unknown mode {self.mode!r} of seasonality {self.name}")
         if not re.fullmatch(r"\w+", self.name, re.ASCII):
             raise ValueError(f"a seasonality name must be usable as a column, got {self.name!r}")
         if min(self.period_days, self.order, 1 if self.prior_scale is None else self.prior_scale) <= 0:
             raise ValueError(f"period, order and prior scale of {self.name} must be positive")
 
     @cached_property
-    def waves(self) -> list[tuple[str, float]]:
-        """Component name and speed in radians per hour of each harmonic."""
+    def waves(self) -> list[Wave]:
         speed = math.tau / (self.period_days * DAY_HOURS)
-        return [(self.name, harmonic * speed) for harmonic in range(1, self.order + 1)]
+        return [Wave(self.name, harmonic * speed) for harmonic in range(1, self.order + 1)]
 
 
 # The cycles that settings can switch off, and those added on top of them by default.
@@ -71,7 +84,7 @@ class Settings:
             raise ValueError("prior scales must be positive")
         if not 0 <= self.changepoint_range <= 1 or self.n_changepoints < 0:
             raise ValueError("changepoint_range must be 0 to 1 and n_changepoints at least 0")
-        if self.seasonality_mode not in ("additive", "multiplicative"):
+        if self.seasonality_mode not in MODES:
             raise ValueError(f"unknown seasonality_mode {self.seasonality_mode!r}")
 
     @property
@@ -89,11 +102,13 @@ class ModelSpec:
 
     A ``logistic`` trend saturates between zero and the series' ``cap_minutes``. Pass no
     ``extra_seasonalities`` to keep only the built-in ones, or your own to replace the default three.
+    ``supplied_regressors`` name columns of the caller's own table, and follow the built-in ``regressors``.
     """
 
     growth: str = "linear"
     extra_seasonalities: tuple[Seasonality, ...] = EXTRA
     regressors: tuple[str, ...] = ("prev_day", "prev_week")
+    supplied_regressors: tuple[str, ...] = ()
 
     def __post_init__(self):
         if self.growth not in GROWTHS:
@@ -101,9 +116,36 @@ class ModelSpec:
         unknown = [name for name in self.regressors if name not in REGRESSORS]
         if unknown:
             raise ValueError(f"no future values for {unknown}; choose from {list(REGRESSORS)}")
+        for cycle in (*BUILT_IN, *self.extra_seasonalities):
+            namesake = self.cycles[cycle.name]
+            if (cycle.mode, cycle.condition) != (namesake.mode, namesake.condition):
+                raise ValueError(f"the seasonalities named {cycle.name} differ in mode or condition")
+
+    @cached_property
+    def cycles(self) -> dict[str, Seasonality]:
+        """A seasonality for each component name."""
+        return {cycle.name: cycle for cycle in (*BUILT_IN, *self.extra_seasonalities)}
+
+    @cached_property
+    def supplied(self) -> dict[str, str]:
+        """The columns needed from the caller's table, each with a name for it that cannot clash."""
+        conditions = [c.condition for c in self.cycles.values() if c.condition not in (None, "is_weekend")]
+        names = dict.fromkeys([*self.supplied_regressors, *conditions])
+        return {name: f"supplied_{i}" for i, name in enumerate(names)}
+
+    @cached_property
+    def regressor_columns(self) -> list[str]:
+        """The columns of all regressors, in the order their weights are stored."""
+        return [*self.regressors, *(self.supplied[name] for name in self.supplied_regressors)]
+
+    @cached_property
+    def condition_columns(self) -> dict[str, str]:
+        """The column that switches each conditional component on."""
+        conditions = {name: cycle.condition for name, cycle in self.cycles.items() if cycle.condition}
+        return {name: self.supplied.get(condition, condition) for name, condition in conditions.items()}
 
     @cached_property
-    def waves(self) -> list[tuple[str, float]]:
+    def waves(self) -> list[Wave]:
         """The distinct harmonics of all seasonalities, in the order their weights are stored."""
         cycles = (*BUILT_IN, *self.extra_seasonalities)
         return list(dict.fromkeys(wave for cycle in cycles for wave in cycle.waves))
@@ -128,4 +170,5 @@ class ModelSpec:
     def from_json(cls, text: str) -> "ModelSpec":
         fields = json.loads(text)
         extra = tuple(Seasonality(**cycle) for cycle in fields["extra_seasonalities"])
-        return cls(fields["growth"], extra, tuple(fields["regressors"]))
+        supplied = tuple(fields.get("supplied_regressors", ()))
+        return cls(fields["growth"], extra, tuple(fields["regressors"]), supplied)

@@ -91,9 +91,13 @@ def _draw_keys(seed: int, setting: str) -> tuple[Column | str, ...]:
 def with_trials(series: DataFrame, n_trials: int | Column, seed: int = 0) -> DataFrame:
     """``n_trials`` random candidates for each row, numbered from 0 in ``trial_id``.
 
-    All series try the same settings, so trials can be compared across the network.
+    All series try the same settings, so trials can be compared across the network. Each ``share`` of
+    them is one task's work, and no row ever holds more than a share's numbers.
     """
-    trial_ids = F.explode(count_up(0, F.lit(n_trials).cast("long") - 1))
+    last = F.lit(n_trials).cast("long") - 1
+    series = series.withColumn("share", F.explode(count_up(0, F.floor(last / TRIALS_PER_TASK))))
+    first = F.col("share") * TRIALS_PER_TASK
+    trial_ids = F.explode(F.sequence(first, F.least(first + TRIALS_PER_TASK - 1, last)))
     settings = {
         name: space.at(uniform_draw(*_draw_keys(seed, name))) for name, space in SEARCH_SPACE.items()
     }
@@ -107,13 +111,15 @@ def random_search(
     seed: int = 0,
     spec: ModelSpec = ModelSpec(),
     split_by: Sequence[str] = (),
+    **fit_options: bool,
 ) -> DataFrame:
-    """One fitted model per row of ``series`` and random trial (Bergstra and Bengio, 2012)."""
-    trials = with_trials(series, n_trials, seed)
-    if isinstance(n_trials, int) and n_trials <= TRIALS_PER_TASK:
-        return fit_models(days, trials, spec, split_by)
-    trials = trials.withColumn("share", F.expr(f"trial_id div {TRIALS_PER_TASK}"))
-    return fit_models(days, trials, spec, [*split_by, "share"]).drop("share")
+    """One fitted model per row of ``series`` and random trial (Bergstra and Bengio, 2012).
+
+    ``split_by`` and ``fit_options`` are those of ``fit_models``.
+    """
+    if not (isinstance(n_trials, int) and n_trials <= TRIALS_PER_TASK):
+        split_by = [*split_by, "share"]
+    return fit_models(days, with_trials(series, n_trials, seed), spec, split_by, **fit_options).drop("share")
 
 
 def adaptive_search(

@@ -1,11 +1,13 @@
 """The model on series whose truth is known, and on series that leave it little to learn."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from plugcast import schemas
@@ -13,9 +15,12 @@ from plugcast.cluster import materialize
 from plugcast.model import backtest, reports, tuning
 from plugcast.model.clusters import cluster_profiles, day_profiles
 from plugcast.model.fitting import SETTING_NAMES, model_days
-from plugcast.model.forecast import Forecaster
+from plugcast.model.forecast import Forecaster, with_intervals
+from plugcast.model.hierarchy import reconcile
 from plugcast.model.pooled import PooledModel, pooled_features
+from plugcast.model.scoring import supplied_effect
 from plugcast.model.spec import ModelSpec, Seasonality, Settings
+from plugcast.operators.series import day_bounds
 from plugcast.plans.backtest import run_backtest
 from plugcast.plans.models import ModelTable
 from plugcast.schemas import SERIES
@@ -91,6 +96,67 @@ def test_outages_and_early_days_can_be_left_out(spark, calendar):
     assert hours.rmse[0] == pytest.approx(((hours.y - hours.yhat) ** 2).mean() ** 0.5)
 
 
+def test_a_weekend_regressor_recovers_its_planted_effect(forecaster):
+    weekend = T // 24 % 7 >= 5
+    spec = ModelSpec(extra_seasonalities=(), regressors=("is_weekend",))
+    horizon = in_order(forecaster({"S1": noisy(20 + 8 * wave(1) + 7 * weekend)[:KNOWN]}, spec).horizon(END))
+    assert_allclose(horizon.regressors, 7 * weekend[KNOWN:], atol=0.2)
+
+
+def test_supplied_columns_give_a_regressor_and_switch_a_seasonality_of_its_own_mode(spark, forecaster):
+    rng, trend = np.random.default_rng(5), 20 + T / 500
+    tariff, open_late = rng.integers(1, 9, len(T)), (rng.random(790) < 0.3).repeat(24)
+    shape = 0.4 * wave(0.5) * open_late
+    truth = trend * (1 + shape) + 5 * wave(7) - 1.5 * tariff
+    cycle = Seasonality("late", 0.5, 1, mode="multiplicative", condition="open.late")
+    spec = ModelSpec(extra_seasonalities=(cycle,), regressors=(), supplied_regressors=("y",))
+    times = pd.date_range(START, periods=len(T), freq="h").to_pydatetime()
+    rows = list(zip(times, tariff.tolist(), open_late.tolist()))
+    supplied = table(spark, rows, "ds timestamp_ntz, y int, `open.late` boolean")
+    fitted = replace(forecaster({"S1": noisy(truth)[:KNOWN]}, spec), supplied=supplied)
+
+    horizon = in_order(fitted.horizon(END).withColumn("tariff_effect", supplied_effect(spec, "y")))
+    assert_allclose(horizon.tariff_effect, -1.5 * (tariff[KNOWN:] - tariff[:KNOWN].mean()), atol=0.1)
+    assert (horizon.season_late[~open_late[KNOWN:]] == 0).all()
+    assert np.corrcoef(horizon.season_late, shape[KNOWN:])[0, 1] > 0.999
+    hours = in_order(fitted.history_and_horizon())
+    assert hours.rmse[0] == pytest.approx(((hours.y - hours.yhat) ** 2).mean() ** 0.5) and hours.rmse[0] < 1.1
+
+    faults = {
+        "lacks a single value": supplied.withColumn("y", F.expr("if(hour(ds) = 3, NULL, y)")),
+        "neither true nor false": supplied.withColumn("open.late", F.col("y")),
+    }
+    for fault, broken in faults.items():
+        with pytest.raises(PySparkException, match=fault):
+            replace(fitted, supplied=broken).horizon(END).collect()
+    with pytest.raises(PySparkException, match="lacks a single value|neither true nor false"):
+        fitted.horizon(END + timedelta(days=1)).select("yhat").collect()
+    with pytest.raises(ValueError, match="no numeric or boolean"):
+        replace(fitted, supplied=None).models()
+
+
+def test_one_more_day_changes_an_interval_only_a_little(spark):
+    errors = np.random.default_rng(2).normal(0, np.where(np.arange(24) < 6, 1, 12), (400, 24))
+    rows = [("B1", str(n), "S", t % 24, y, 0.0) for n in (27, 28, 400) for t, y in enumerate(errors[:n].flat)]
+    bands = with_intervals(table(spark, rows, f"{schemas.SERIES_FIELDS}, hour int, y double, yhat double"))
+    width = dict(bands.where("hour = 3").selectExpr("sta_id", "yhat_upper - yhat_lower").collect())
+    assert width["28"] == pytest.approx(width["27"], rel=0.1)
+    assert width["400"] == pytest.approx(2.56, rel=0.3)
+
+
+def test_reconciling_equals_weighted_least_squares(spark):
+    rng = np.random.default_rng(0)
+    series = [("B1", "S1"), ("B1", "S2"), ("B1", "S3"), ("B2", "S1"), ("B2", "S2")]
+    nodes = [(None, None), ("B1", None), *series[:3], ("B2", None), *series[3:]]
+    sums = np.array([[float(b in (None, own) and s in (None, sta)) for own, sta in series] for b, s in nodes])
+    base, variance = sums @ np.full(5, 50) + rng.normal(0, 5, 8), rng.uniform(1, 9, 8)
+    rows = [(*node, "S", datetime(2025, 12, 1), *values) for node, *values in zip(nodes, base, variance)]
+    own = table(spark, rows, f"{schemas.SERIES_FIELDS}, ds timestamp_ntz, base double, variance double")
+    *_, n_series, yhat = zip(*rows_of(reconcile(own), "busi_id", "sta_id", "n_series", "yhat"))
+    assert list(n_series) == sums.sum(axis=1).tolist()
+    assert_allclose(yhat, sums @ np.linalg.lstsq(sums / variance[:, None] ** 0.5, base / variance**0.5)[0])
+
+
 def test_logistic_trend_levels_off_at_capacity(forecaster):
     trend = 120 / (1 + np.exp(3 - T / 2500))
     fitted = forecaster({"S1": noisy(trend + 5 * wave(1))[:KNOWN]}, ModelSpec("logistic", regressors=()))
@@ -155,9 +221,11 @@ def test_degenerate_series_do_not_disturb_each_other(forecaster, growth, mode):
     assert rows_of(fitted.models().where("rmse IS NULL"), "sta_id", "fit_error") == [
         ("infinite", "ValueError: the history holds values that are not finite")
     ]
-    hours = in_order(fitted.history_and_horizon(START + timedelta(days=400)).select("sta_id", "ds", "yhat"))
-    assert set(hours.sta_id) == set(histories) - {"infinite"}
-    assert np.isfinite(hours.yhat).all()
+    scored = fitted.history_and_horizon(START + timedelta(days=400))
+    hours = in_order(scored.select("sta_id", "ds", "yhat", "fit_error"))
+    assert hours.groupby("sta_id").size().to_dict() == dict.fromkeys(histories, 401 * 24)
+    assert (np.isfinite(hours.yhat) == (hours.sta_id != "infinite")).all()
+    assert (hours.yhat.isna() == hours.fit_error.notna()).all()
     for name, value in constants.items():
         assert_allclose(hours.yhat[hours.sta_id == name], value, atol=1e-6)
 
@@ -182,6 +250,8 @@ def test_a_mistyped_century_still_fits(spark, calendar):
         lambda: ModelSpec(growth="exponential"),
         lambda: Seasonality("half week", 3.5, 3),
         lambda: Seasonality("shift", 0, 3),
+        lambda: Seasonality("shift", 1, 3, mode="both"),
+        lambda: ModelSpec(extra_seasonalities=(Seasonality("daily", 1, 3, condition="is_weekend"),)),
         lambda: Settings(seasonality_mode="both"),
         lambda: Settings(changepoint_prior_scale=0),
         lambda: backtest.Schedule(step_hours=0),
@@ -231,6 +301,41 @@ def test_backtest_never_sees_past_a_cutoff(spark, calendar, tmp_path, n_trials):
     assert rows_of(too_short, "sta_id", "hours_missing") == [("short", 13)]
 
 
+def test_the_holdout_winner_is_the_trial_that_forecasts_best(spark, calendar, forecaster):
+    known, forecasts, in_sample = noisy((10 + T / 30) * (1 + 0.5 * wave(1)))[: 60 * 24], [], []
+    for _, *settings in rows_of(tuning.with_trials(spark.range(1), 5), "trial_id", *SETTING_NAMES):
+        fitted = forecaster({"S1": known}, settings=Settings(*settings))
+        hours = in_order(fitted.horizon(START + timedelta(days=69)).select("sta_id", "ds", "yhat", "rmse"))
+        forecasts.append(hours.yhat.to_numpy())
+        in_sample.append(hours.rmse[0])
+    # The last days follow the trial that fits worst in sample.
+    later = noisy(forecasts[np.argmax(in_sample)])
+    held_out = np.sqrt(np.mean((np.array(forecasts) - later) ** 2, axis=1))
+
+    daily = daily_table(spark, {"S1": np.append(known, later), "broken": np.full(70 * 24, np.inf)}, START)
+    found = backtest.holdout_search(model_days(daily, calendar), day_bounds(daily), 60, 10, n_trials=5)
+    result, broken = found.orderBy("sta_id").collect()
+    assert result.trial_id == np.argmin(held_out) != np.argmin(in_sample)
+    assert result.holdout_rmse == pytest.approx(min(held_out))
+    assert result.insample_choice_rmse == pytest.approx(held_out[np.argmin(in_sample)])
+    assert (broken.sta_id, broken.holdout_rmse) == ("broken", None)
+
+
+def test_a_tuned_backtest_refits_the_winner_of_its_first_cutoff(spark, calendar, tmp_path):
+    y = noisy((10 + T / 20) * (1 + 0.5 * wave(1)))[: 50 * 24]
+    daily, known = (daily_table(spark, {"S1": hours}, START) for hours in (y, y[: 40 * 24]))
+    trials = tuning.random_search(model_days(known, calendar), known.select(*SERIES).distinct(), 6)
+    winner = Settings(*trials.orderBy("rmse").select(SETTING_NAMES).first())
+
+    def predicted(name: str, **options):
+        schedule = backtest.Schedule(initial_hours=900, step_hours=120, horizon_hours=120)
+        return in_order(run_backtest(daily, calendar, tmp_path / name, schedule, **options)).yhat
+
+    tuned = predicted("tuned", n_trials=6)
+    assert_allclose(tuned, predicted("winner", settings=winner))
+    assert not np.allclose(tuned, predicted("default"), atol=0.1)
+
+
 def test_pooled_model_uses_only_the_past(spark, calendar):
     def predictions(y, split):
         daily = daily_table(spark, {"S1": y, "S2": habitual(len(y))[::-1]}, START)
@@ -252,9 +357,13 @@ def test_an_infinite_reading_spoils_no_network_wide_model(spark, calendar):
     def trained(histories):
         daily = daily_table(spark, histories, START)
         capacity = daily.select(*SERIES, F.lit(2).alias("chrgr_cnt")).distinct()
-        return PooledModel.train(pooled_features(daily, capacity, calendar), before=END)
+        features = materialize(pooled_features(daily, capacity, calendar), "features")
+        model = PooledModel.train(features, before=END)
+        assert np.isfinite(in_order(model.predict(features)).yhat).all()
+        return model
 
-    assert trained({"S1": habitual(480), "S2": np.full(48, np.inf)}) == trained({"S1": habitual(480)})
+    spoilt, clean = trained({"S1": habitual(480), "S2": np.full(48, np.inf)}), trained({"S1": habitual(480)})
+    assert spoilt == clean and (spoilt.skipped_days, clean.skipped_days) == (2, 0)
     rows = [usage_row(START, {9: value}, ("B1", name, "01")) for name, value in [("S1", 5), ("S2", np.inf)]]
     profiles = day_profiles(table(spark, rows, schemas.USAGE).withColumn("chrgr_typ", F.lit("S")))
     assert rows_of(profiles, "sta_id") == [("S1",)]

@@ -4,17 +4,22 @@ The check builds the whole design matrix, with every seasonality's columns of it
 that no single coefficient can be moved to a noticeably more probable model.
 """
 
+import tracemalloc
 from dataclasses import asdict
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from plugcast import schemas
-from plugcast.model.fitting import fit_models, model_days
+from plugcast.model import solver
+from plugcast.model.design import Design
+from plugcast.model.fitting import History, fit_models, model_days
 from plugcast.model.scoring import score, with_models
 from plugcast.model.spec import BUILT_IN, ModelSpec, Settings
+from plugcast.operators.series import LAG_DAYS
 from tests.support import daily_table, table
 
 START = date(2025, 3, 3)
@@ -114,3 +119,53 @@ def test_switching_off_a_built_in_cycle_keeps_its_extra_twin():
     names = np.array([name for name, _ in spec.waves])
     assert variances[names == "daily"].tolist() == [100, 100, 100, 0]
     assert variances[names == "weekly"].tolist() == [200, 200, 200, 100, 100]
+
+
+def history_of(y: np.ndarray) -> History:
+    days = y.reshape(-1, 24)
+    lags = {name: np.vstack([np.zeros((n, 24)), days])[: len(days)] for name, n in LAG_DAYS.items()}
+    columns = {name: list(values) for name, values in {"y": days, **lags}.items()}
+    return History(Design(day_table(len(days), columns), y.size, ModelSpec()), ModelSpec())
+
+
+def day_table(n_days: int, arrays: dict) -> pa.Table:
+    dates = pa.array(np.arange(n_days, dtype=np.int32), pa.date32())
+    return pa.table({"std_date": dates, "labels": pa.array([[]] * n_days, pa.list_(pa.string())), **arrays})
+
+
+@pytest.mark.parametrize("n_days", [3, 9, 28, 90])
+def test_no_trial_loses_to_a_flat_start_or_to_a_tighter_search(n_days):
+    rng, t = np.random.default_rng(n_days), np.arange(n_days * 24)
+    history = history_of(rng.poisson((1 + 4 * t / t.size) * (1.1 + np.sin(t * np.pi / 12))) * 10.0)
+    for _ in range(12):
+        scales = np.exp(rng.uniform(np.log([0.005, 0.5, 0.1]), np.log([0.2, 5, 5])))
+        settings = Settings(*scales, rng.uniform(0.75, 0.95), rng.integers(10, 31), "multiplicative")
+        rmse, (flat, other) = history.fit(settings, None)["rmse"], history.modes(settings)
+        squared_error = t.size * (rmse / history.design.scale) ** 2
+        kept = min(flat, other, key=lambda end: abs(end.squared_error - squared_error))
+        assert kept.converged and kept.cost <= flat.cost
+        assert kept.cost < min(end.cost for end in history.modes(settings, tolerance=1e-9)) + 0.05
+
+
+def test_a_model_says_how_its_fit_ended(monkeypatch):
+    def status(y: np.ndarray) -> str:
+        return history_of(y).fit(Settings(), None)["fit_status"]
+
+    assert status(histories()["bending"]) == "converged"
+    assert status(np.full(48, 0.1)) == "constant"
+    assert status(60_000 - 0.5 * np.eye(216)[30]) == "mean"
+    monkeypatch.setattr(solver, "_MAX_STEPS", 1)
+    assert status(histories()["bending"]) == "not_converged"
+
+
+def test_a_history_from_the_year_225_is_summed_whole_in_little_memory():
+    n_days = (date(2025, 1, 1) - date(225, 1, 1)).days + 1
+    y = pa.array([list(range(24)), *[[0.0]] * (n_days - 2), [23.0]], pa.list_(pa.float64()))
+    days = day_table(n_days, dict.fromkeys(["y", "prev_day", "prev_week"], y))
+    tracemalloc.start()
+    design = Design(days, 24 * n_days, ModelSpec())
+    hours, minutes = design.gram[0, 0], design.gram[0, -1] * design.scale
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (hours, minutes) == (24 * n_days, pytest.approx(23 * 36))
+    assert peak < 100 * 2**20
