@@ -1,7 +1,10 @@
 """Jobs that serve a whole queue of forecast requests at once."""
 
 import logging
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,9 @@ log = logging.getLogger(__name__)
 # Requests for one series whose histories end on the same day share one search.
 _HISTORY = [*SERIES, "last_day"]
 
+# More failing requests than this in one run point to a fault of the cluster rather than of theirs.
+_MAX_FAILURES = 16
+
 
 def load_histories(
     requests: DataFrame, inventory: DataFrame, usage: DataFrame, report_path: str
@@ -49,11 +55,17 @@ class RequestQueue:
 
     ``answers`` holds the forecasts and ``refused`` the other requests with their reason. A request
     in either is finished. Answers are stored first and then delivered to their target tables.
+
+    A budget is never cut. One above ``trial_limit`` would hold up the queue, and is refused as
+    ``too_many_trials``. A request that makes the search fail is singled out and refused as
+    ``search_failed``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, results: ResultTables, seed: int = 0):
+    def __init__(
+        self, spark: SparkSession, path: str, results: ResultTables, seed: int = 0, trial_limit: int = 100_000
+    ):
         self.folder = Folder(spark, path)
-        self.results, self.seed = results, seed
+        self.results, self.seed, self.trial_limit = results, seed, trial_limit
         answer_schema = f"request_id bigint, target string, {schemas.RESULTS}"
         self.answers = AppendTable(spark, f"{path}/answers", answer_schema)
         self.refused = AppendTable(spark, f"{path}/refused", f"{schemas.REQUESTS}, reason string")
@@ -64,15 +76,16 @@ class RequestQueue:
         """Serve the unfinished requests and return all answers given so far."""
         finished = self.answers.read().select("request_id").union(self.refused.read().select("request_id"))
         requests = requests.join(finished.distinct(), "request_id", "left_anti")
+        self.deliver()
         if not requests.isEmpty():
             self._answer(requests, inventory, usage, calendar)
-        self.deliver()
+            self.deliver()
         log.info("all requests are finished; the refused ones are in %s", self.refused.folder.path)
         return self.answers.read()
 
     def deliver(self) -> None:
-        """Append stored answers to their targets, except those that are there already."""
-        for load_id in self.answers.load_ids():
+        """Append the newest answers to their targets unless they are there. Older ones always are."""
+        for load_id in self.answers.load_ids()[-1:]:
             self.results.distribute(self.answers.read(load_id), load_id)
 
     def _answer(
@@ -81,7 +94,9 @@ class RequestQueue:
         members = listed_members(inventory).join(requests.select(*SERIES).distinct(), SERIES, "left_semi")
         daily = daily_demand(usage, materialize(members, "request-chargers"))
         daily = materialize(daily.select(*SERIES_DAY, "y"), "request-history")
-        checked = materialize(validate(requests, inventory, daily), "checked-requests")
+        status = F.expr(f"if(status = 'ok' AND n_trials > {self.trial_limit}, 'too_many_trials', status)")
+        checked = validate(requests, inventory, daily).withColumn("status", status)
+        checked = materialize(checked, "checked-requests")
         accepted = checked.where("status = 'ok'").select(
             "request_id",
             *_HISTORY,
@@ -89,30 +104,55 @@ class RequestQueue:
             run_date().alias("run_date"),
             target().alias("target"),
         )
-        winners = materialize(self._search(accepted, daily, calendar), "request-models")
-
-        fitted = winners.where("max_trials IS NULL").select(*_HISTORY, F.lit(True).alias("fitted"))
-        reason = F.when(F.col("status") != "ok", F.col("status")).when(F.isnull("fitted"), "fit_failed")
-        judged = checked.join(fitted, _HISTORY, "left").withColumn("reason", reason)
-        self.refused.append(judged.where("reason IS NOT NULL"), self._next_load(self.refused))
+        models, failed = self._search_isolated(accepted, daily, calendar)
 
-        models = accepted.join(winners, _HISTORY).where(
-            "trial_id < n_trials AND (max_trials IS NULL OR n_trials <= max_trials)"
+        reason = (
+            F.when(F.col("status") != "ok", F.col("status"))
+            .when(F.col("request_id").isin(failed), "search_failed")
+            .when(F.isnull("rmse"), "fit_failed")
         )
+        judged = checked.join(models.select("request_id", "rmse"), "request_id", "left")
+        refused = judged.withColumn("reason", reason).where("reason IS NOT NULL")
+        self.refused.append(refused, self._next_load(self.refused))
+
         days = horizon_days(models, calendar, year_end("run_date"), keys=["request_id"])
         answers = result_layout(score(days), F.col("run_date"), "request_id", "target")
         self.answers.append(answers, self._next_load(self.answers))
 
+    def _search_isolated(
+        self, accepted: DataFrame, daily: DataFrame, calendar: DataFrame
+    ) -> tuple[DataFrame, list[int]]:
+        """The requests' models, and the ids of those whose search fails, found by halving the queue."""
+        waiting, found, failed = [accepted], [], []
+        while waiting:
+            part = waiting.pop()
+            try:
+                found.append(materialize(self._search(part, daily, calendar), "request-models"))
+            except (PySparkException, Py4JJavaError) as error:
+                low, high = part.agg(F.min("request_id"), F.max("request_id")).first()
+                if low != high:
+                    lower_half = F.col("request_id") <= (low + high) // 2
+                    waiting += [part.where(~lower_half), part.where(lower_half)]
+                elif len(failed) == _MAX_FAILURES or not (found or waiting):
+                    raise
+                else:
+                    log.warning("request %s is refused because its search failed: %s", low, error)
+                    failed.append(low)
+        return reduce(DataFrame.union, found), failed
+
     def _search(self, accepted: DataFrame, daily: DataFrame, calendar: DataFrame) -> DataFrame:
-        """Tune each distinct history once, with the largest budget that any request gives it."""
+        """Each request's model. A history is tuned once, with the largest budget that it is given."""
         histories = (
             accepted.groupBy(*_HISTORY)
             .agg(F.max("n_trials").alias("budget"))
             .withColumn("cutoff", hour_start("last_day", F.lit(DAY_HOURS - 1)))
         )
         days = model_days(daily, calendar)
-        trials = random_search(days, histories, F.col("budget"), self.seed, split_by=["last_day"])
-        return best_by_budget(trials, _HISTORY)
+        budget = F.col("budget")
+        trials = random_search(days, histories, budget, self.seed, split_by=["last_day"], leaders_only=True)
+        return accepted.join(best_by_budget(trials, _HISTORY), _HISTORY).where(
+            "trial_id < n_trials AND (max_trials IS NULL OR n_trials <= max_trials)"
+        )
 
     def _next_load(self, table: AppendTable) -> str:
         return f"queue-{self.folder.identity()}-{len(table.loads())}"
