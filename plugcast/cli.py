@@ -3,14 +3,18 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plugcast.cluster import scratch_path
-from plugcast.model.spec import GROWTHS, ModelSpec
+from plugcast.model.spec import GROWTHS, ModelSpec, Settings
 from plugcast.model.tuning import DEFAULT_TRIALS
+from plugcast.operators.requests import run_date
+from plugcast.operators.usage import dated
 from plugcast.plans.forecast import SEARCHES, ForecastJob, Run, RunOptions, monthly_run
 from plugcast.plans.inventory import refresh_inventory
 from plugcast.plans.requests import RequestQueue
@@ -23,8 +27,6 @@ from plugcast.sources.results import ResultSink, ResultTables
 
 log = logging.getLogger(__name__)
 
-FIRST_HOLIDAY_YEAR = 2000
-
 
 class _Inputs:
     """The tables that the arguments point to, opened when a job first asks for them."""
@@ -44,16 +46,19 @@ class _Inputs:
             return self.database.read_chargers(self.args.source_schema, self.args.charger_table)
         return self.dataset.chargers
 
-    def usage(self, cutoff: date | None = None) -> DataFrame:
+    def usage(self, cutoff: date | None = None, station: Sequence[str] = ()) -> DataFrame:
         if self.database:
-            return self.database.read_usage(self.args.source_schema, self.args.usage_table, cutoff)
+            return self.database.read_usage(self.args.source_schema, self.args.usage_table, cutoff, station)
         return self.dataset.usage
 
-    def calendar(self, run_date: date) -> DataFrame:
-        if self.args.country:
-            years = range(FIRST_HOLIDAY_YEAR, run_date.year + 1)
-            return public_holidays(self.spark, self.args.country, years)
-        return self.dataset.calendar
+    def calendar(self, usage: DataFrame, last_run: date | None) -> DataFrame:
+        """The calendar table, or a country's holidays in all the years of the usage and the runs."""
+        if not self.args.country:
+            return self.dataset.calendar
+        ends = dated(usage).agg(F.min("std_date"), F.max("std_date")).first()
+        years = [day.year for day in (*ends, last_run) if day]
+        spanned = range(min(years), max(years) + 1) if years else []
+        return public_holidays(self.spark, self.args.country, spanned)
 
     def inventory(self) -> DataFrame:
         if not self.args.inventory:
@@ -78,7 +83,11 @@ class _Inputs:
             search=args.search,
             seed=args.seed,
             spec=ModelSpec(growth=args.growth),
-            min_history_days=args.min_history_days,
+            settings=Settings(*(getattr(args, setting.name) for setting in fields(Settings))),
+            start=args.start,
+            fill=args.fill,
+            step_hours=args.step_hours,
+            guarded=args.guarded,
         )
         path = args.run_dir or scratch_path(self.spark, "run")
         log.info("to resume after a stop, add --run-dir %s --run-date %s", path, args.run_date)
@@ -95,19 +104,23 @@ def _refresh_inventory(inputs: _Inputs, args: argparse.Namespace) -> None:
 
 def _forecast(inputs: _Inputs, args: argparse.Namespace) -> None:
     sink, run = inputs.sink(), inputs.run(args.series)
-    usage, calendar = inputs.usage(run.options.cutoff), inputs.calendar(args.run_date)
+    usage = inputs.usage(run.options.cutoff, station=(args.series or ())[:2])
+    calendar = inputs.calendar(usage, args.run_date)
     ForecastJob(inputs.inventory(), usage, calendar, run).publish(sink, args.table, args.schema)
 
 
 def _monthly(inputs: _Inputs, args: argparse.Namespace) -> None:
     sink, run = inputs.sink(), inputs.run()
-    usage, calendar = inputs.usage(run.options.cutoff), inputs.calendar(args.run_date)
+    usage = inputs.usage(run.options.cutoff)
+    calendar = inputs.calendar(usage, args.run_date)
     monthly_run(inputs.chargers(), usage, calendar, run, args.inventory, sink, args.table, args.schema)
 
 
 def _requests(inputs: _Inputs, args: argparse.Namespace) -> None:
     queue = RequestQueue(inputs.spark, args.queue_dir, ResultTables(inputs.spark, args.results))
-    queue.run(inputs.dataset.requests, inputs.inventory(), inputs.usage(), inputs.calendar(date.today()))
+    requests, usage = inputs.dataset.requests, inputs.usage()
+    last_run = requests.agg(F.max(run_date())).first()[0]
+    queue.run(requests, inputs.inventory(), usage, inputs.calendar(usage, last_run))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -129,8 +142,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--n-trials", type=int, default=DEFAULT_TRIALS)
     run.add_argument("--search", choices=SEARCHES, default="random")
     run.add_argument("--growth", choices=GROWTHS, default="linear")
-    run.add_argument("--min-history-days", type=int, default=0, help="younger series publish weekday means")
     run.add_argument("--seed", type=int, default=0)
+    run.add_argument("--start", type=date.fromisoformat, help="learn from this day on")
+    run.add_argument("--no-fill", dest="fill", action="store_false", help="learn from reported days only")
+    run.add_argument("--step-hours", type=int, default=1, help="hours between forecast rows")
+    run.add_argument("--guarded", action="store_true", help="stay within capacity and temper young models")
+    chosen = run.add_argument_group("model settings, for --search none")
+    for setting in fields(Settings):
+        kind = {"action": argparse.BooleanOptionalAction} if setting.type is bool else {"type": setting.type}
+        chosen.add_argument(f"--{setting.name.replace('_', '-')}", default=setting.default, **kind)
 
     parser = argparse.ArgumentParser(prog="plugcast", description="Forecast hourly charging demand.")
     jobs = parser.add_subparsers(required=True, metavar="job")

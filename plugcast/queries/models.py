@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plugcast.cluster import scratch_path
 from plugcast.model import reports
 from plugcast.model.forecast import Forecaster, with_intervals
+from plugcast.model.hierarchy import reconciled_forecast
 from plugcast.model.spec import ModelSpec, Seasonality, Settings
 from plugcast.operators.inventory import master_capacity
 from plugcast.plans.models import ModelTable
@@ -16,6 +17,7 @@ from plugcast.schemas import SERIES
 from plugcast.sources.dataset import Dataset
 
 HALF_WEEK = Seasonality("custom", period_days=3.5, order=3)
+WEEKEND_DAY = Seasonality("weekend", period_days=1, order=3, mode="multiplicative", condition="is_weekend")
 
 
 def _forecaster(data: Dataset, cutoff: date | None = None, **options) -> Forecaster:
@@ -71,6 +73,14 @@ def forecast_custom_seasonality(spark: SparkSession, data_dir: str) -> DataFrame
     return scored.selectExpr(*SERIES, "ds", "y", "season_custom AS custom", "yhat")
 
 
+def forecast_conditional_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An additive forecast with a daily shape for weekends that grows with the trend."""
+    spec = ModelSpec(extra_seasonalities=(WEEKEND_DAY,))
+    scored = _forecaster(Dataset(spark, data_dir), CUTOFF, spec=spec).history_and_horizon(YEAR_END)
+    terms = ["trend", "season_weekend AS conditional", "effect AS additive"]
+    return scored.selectExpr(*SERIES, "ds", "y", *terms, "yhat")
+
+
 def forecast_chosen_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast with a weekend flag instead of the lags, which run out after a week."""
     spec = ModelSpec(extra_seasonalities=(), regressors=("is_weekend",))
@@ -95,6 +105,13 @@ def forecast_recursive_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecaster(Dataset(spark, data_dir), CUTOFF).recursive_horizon(YEAR_END)
 
 
+def forecast_hierarchy_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """December for every series, operator and the network, forecast apart and then made to add up."""
+    data = Dataset(spark, data_dir)
+    daily, capacity = master_daily(data, CUTOFF), master_capacity(data.chargers)
+    return reconciled_forecast(daily, capacity, data.calendar, CUTOFF, YEAR_END)
+
+
 def holiday_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes per hour that each holiday, and each day around it, adds to each series."""
     data = Dataset(spark, data_dir)

@@ -9,7 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from plugcast import cli, schemas
+from plugcast.model.spec import Settings
+from plugcast.plans import requests as request_plans
 from plugcast.plans.forecast import ForecastJob, Run, RunOptions, monthly_run
+from plugcast.plans.republish import RepublishJob
 from plugcast.plans.requests import RequestQueue, load_histories
 from plugcast.sources.calendar import public_holidays
 from plugcast.sources.dataset import Dataset
@@ -36,7 +39,17 @@ def results(spark, tmp_path):
     return ResultTables(spark, tmp_path / "results")
 
 
-@pytest.mark.parametrize("fault", [{"month": 0}, {"month": 13}, {"n_trials": 0}, {"search": "grid"}])
+@pytest.mark.parametrize(
+    "fault",
+    [
+        {"month": 0},
+        {"month": 13},
+        {"n_trials": 0},
+        {"search": "grid"},
+        {"step_hours": 0},
+        {"settings": Settings(n_changepoints=3)},
+    ],
+)
 def test_impossible_options_are_refused(fault):
     with pytest.raises(ValueError):
         RunOptions(RUN_DATE, **fault)
@@ -140,6 +153,59 @@ def test_queue_answers_each_request_once_whatever_else_is_queued(spark, data, re
     assert set(refused.values()) == set(faults.split())
 
 
+def test_unrunnable_requests_are_refused_and_stop_no_other(spark, data, results, tmp_path, monkeypatch):
+    def search(days, histories, *others, search=request_plans.random_search, **options):
+        doomed = histories.where("budget != 13 OR raise_error('out of memory') IS NULL")
+        return search(days, doomed, *others, **options)
+
+    monkeypatch.setattr(request_plans, "random_search", search)
+    budgets = F.lit([2, 13, 2**31 - 1, 3])[F.col("request_id")]
+    requests = data.requests.where("request_id < 4").withColumn("n_trials", budgets)
+    queue = RequestQueue(spark, str(tmp_path / "queue"), results)
+    for _ in range(2):
+        answers = queue.run(requests, data.inventory, data.usage, data.calendar)
+    reasons = rows_of(queue.refused.read(), "request_id", "reason")
+    assert reasons == [(1, "search_failed"), (2, "too_many_trials")]
+    assert rows_of(answers.groupBy("request_id").count()) == [(0, 744), (3, 744)]
+    assert results.table("mart", "demand_forecast").read().count() == 2 * 744
+
+
+def test_republishing_refits_only_changed_series_and_survives_a_stop(spark, data, results, tmp_path):
+    def publish(name, usage, sink=results):
+        run = Run(spark, tmp_path / name, QUICK)
+        job = RepublishJob(data.inventory, usage, data.calendar, run, tmp_path / "models")
+        job.publish(sink, "demand")
+        return job
+
+    late = data.usage.union(table(spark, [usage_row("20251112", None, ("B1", "flat", "01"))], schemas.USAGE))
+    first = publish("first", data.usage)
+    with pytest.raises(OSError, match="unreachable"):
+        publish("second", late, BrokenSink())
+    for _ in range(2):
+        assert rows_of(publish("second", failing(late)).models, "sta_id") == [("flat",)]
+    third = publish("third", late)
+    assert third.models.isEmpty() and rows_of(third.rejected()) == rows_of(first.rejected())
+    assert third.stored.current().count() == first.models.count()
+    published = results.table("mart", "demand")
+    assert (len(published.loads()), published.read().count()) == (2, first.result.count() + 41 * 24)
+
+
+def test_command_line_passes_settings_and_takes_holiday_years_from_the_data(
+    spark, odd_dir, results, tmp_path, monkeypatch
+):
+    # A stand-in for the package, which only notes the years it is asked for.
+    asked = []
+    package = SimpleNamespace(country_holidays=lambda _, years: asked.extend(years) or {})
+    monkeypatch.setitem(sys.modules, "holidays", package)
+    paths = ["--data", odd_dir, "--results", results.folder.path, "--run-dir", str(tmp_path / "run")]
+    run = "--table demand --run-date 2026-01-02 --country XX --start 2025-11-12 --step-hours 24 --search none"
+    cli.main(["forecast", *paths, *run.split(), "--n-changepoints=3", "--no-yearly-seasonality", "--no-fill"])
+    assert asked == [2023, 2024, 2025, 2026]
+    outcome = spark.read.parquet(str(tmp_path / "run/outcomes")).where("sta_id = 'flat'").first()
+    assert (outcome.history_hours, outcome.n_changepoints, outcome.yearly_seasonality) == (9 * 24, 3, False)
+    assert rows_of(results.table("mart", "demand").read().select("crtr_hr").distinct()) == [("23",)]
+
+
 def test_requests_without_a_history_source_are_reported(spark, data, tmp_path):
     load_histories(data.requests, data.inventory, data.usage, tmp_path / "report")
     assert rows_of(spark.read.parquet(str(tmp_path / "report")), "reason", "run_month", "chrgr_typ") == [
