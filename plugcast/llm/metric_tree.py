@@ -29,7 +29,7 @@ _PAGES = pa.schema(
         "shard": pa.int64(),
         "page": pa.int64(),
         "is_leaf": pa.bool_(),
-        "squared_length": pa.int64(),
+        "squared_length": pa.float64(),
         "vectors": pa.list_(pa.list_(pa.int64())),
         "targets": pa.list_(pa.int64()),
         "copies": pa.list_(pa.int64()),
@@ -39,24 +39,23 @@ _PAGES = pa.schema(
 )
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
-# Below this squared length, squared distances are exact in 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**60
+_LARGEST_SCORE = 2**63 - 1
 # Bounds are loosened by this share of the largest distance, so rounding never drops a tie.
-_SLACK = 1e-9
+_SLACK = 1e-6
 _FANOUT = 16
 
 
 def quantize(embedding: Column | str, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null if any is null, not finite or too large to search."""
-    scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    return F.when(_is_searchable(scaled), F.transform(scaled, lambda x: F.floor(x)))
+    """``floor(scale * x)`` of each component, held within 64 bits; null if any is null or not finite."""
+    is_finite = F.forall(embedding, lambda x: F.abs(x) < math.inf)
+    return F.when(is_finite, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def build_index(vectors: DataFrame, shard_size: int = 4096, page_size: int = 128) -> DataFrame:
     """The pages of an M-tree for every shard of the rows ``vec_id``, ``vector`` (whole numbers).
 
-    Rows with a null id, vector or component take no part, and nor do vectors longer than 2 ** 30, whose
-    scores could overflow. Vectors of fewer components than others are padded with zeros.
+    Rows with a null id, vector or component take no part. Vectors of fewer components than others are
+    padded with zeros.
     """
     rows = _searchable(vectors)
     shard = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(max(math.ceil(rows.count() / shard_size), 1)))
@@ -74,7 +73,7 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, block_size: int = 1024)
 
     ``queries`` has the columns of the indexed rows and obeys the same rules. Rows with the query's own id
     are no candidates, and ties go to the smaller id. A repeated row is a candidate each time but a query
-    once; different queries that share an id share one ranking.
+    once; different queries that share an id share one ranking. A score beyond 64 bits is held at the limit.
     """
     queries = _searchable(queries).distinct()
     n_blocks = max(math.ceil(queries.count() / block_size), 1)
@@ -101,14 +100,9 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, block_size: int = 1024)
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _is_searchable(vector: Column) -> Column:
-    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return squared_length < _MAX_SQUARED_LENGTH
-
-
 def _searchable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return rows.where(F.col("vec_id").isNotNull() & _is_searchable(F.col("vector")))
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -122,7 +116,7 @@ def bulk_load(entries: pa.Table, page_size: int) -> pa.Table:
     """The pages of one shard: sample routing vectors, give each its nearest entries, and recurse."""
     vectors = _matrix(entries["vector"])
     ids, copies = entries["vec_id"].to_numpy(), entries["count"].to_numpy()
-    squares = (vectors * vectors).sum(axis=1)
+    squares = np.square(vectors, dtype=float).sum(axis=1)
     points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
     common = {"shard": entries["shard"][0].as_py(), "squared_length": squares.max()}
     random, pages = np.random.default_rng(0), []
@@ -176,7 +170,10 @@ class MetricTree:
         """The ids and scores of the best ``k`` entries. Pages are read by their least possible distance."""
         width = self.pages[0].vectors.shape[1]
         query = np.array((vector + [0] * width)[:width], np.int64)
-        squares = self.squared_length + int(query @ query)
+        squares = self.squared_length + np.square(query, dtype=float).sum()
+        if squares > _LARGEST_SCORE:
+            # Python's integers cannot overflow.
+            query = query.astype(object)
         slack = _SLACK * (1 + math.sqrt(2 * squares))
         best, reach, waiting = [], math.inf, [(0.0, 0.0, 0)]
         while waiting and waiting[0][0] <= reach:
@@ -185,7 +182,7 @@ class MetricTree:
             # The triangle inequality over the routing vector rules entries out without reading them.
             (near,) = (np.abs(page.parent_distances - to_router) - page.radii <= reach).nonzero()
             scores = page.vectors.take(near, axis=0) @ query
-            distances = np.sqrt(squares - 2 * scores)
+            distances = np.sqrt(np.abs(squares - 2 * scores.astype(float)))
             bounds = distances - page.radii[near]
             self.comparisons += len(near)
             for i in (bounds <= reach).nonzero()[0].tolist():
@@ -193,9 +190,9 @@ class MetricTree:
                 if not page.is_leaf:
                     heapq.heappush(waiting, (max(bounds[i], 0.0), distances[i], target))
                 elif target != own_id:
-                    hit = (int(scores[i]), -target)
+                    hit = (max(min(int(scores[i]), _LARGEST_SCORE), -_LARGEST_SCORE), -target)
                     for _ in range(min(page.copies[near[i]], k)):
                         (heapq.heappush if len(best) < k else heapq.heappushpop)(best, hit)
-            if len(best) == k > 0:
-                reach = math.sqrt(squares - 2 * best[0][0]) + slack
+            if len(best) == k > 0 and best[0][0] > -_LARGEST_SCORE:
+                reach = math.sqrt(abs(squares - 2 * best[0][0])) + slack
         return [(-negated_id, score) for score, negated_id in sorted(best, reverse=True)]

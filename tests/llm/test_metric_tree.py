@@ -17,10 +17,11 @@ def tree_of(vectors: np.ndarray, page_size: int = 8) -> MetricTree:
 
 def brute_force(rows: list[tuple], query_id: int, query: list[int], k: int) -> list[tuple[int, int]]:
     scores = [(i, sum(x * y for x, y in zip(query, vector))) for i, vector in rows if i != query_id]
+    scores = [(i, max(min(score, 2**63 - 1), 1 - 2**63)) for i, score in scores]
     return sorted(scores, key=lambda hit: (-hit[1], hit[0]))[:k]
 
 
-@pytest.mark.parametrize(("width", "reach"), [(1, 3), (3, 2), (3, 10**8), (40, 500), (5, 0)])
+@pytest.mark.parametrize(("width", "reach"), [(1, 3), (3, 2), (3, 10**8), (2, 10**10), (40, 500), (5, 0)])
 def test_the_tree_finds_exactly_the_best_with_ties(width, reach):
     rng = np.random.default_rng(width)
     vectors = rng.integers(-reach, reach + 1, (400, width)) // rng.integers(1, 4, (400, 1))
@@ -50,8 +51,8 @@ def test_both_bounds_save_comparisons_on_clustered_vectors():
 def test_shards_and_blocks_give_the_ranking_of_the_whole(no_broadcasts):
     rng = np.random.default_rng(4)
     rows = [(i, rng.integers(-3, 4, rng.integers(0, 5)).tolist()) for i in range(-20, 180)]
-    rows += rows[30:33] + [(i, [3, 3, 3]) for i in range(200, 300)]
-    unusable = [(None, [9, 9]), (400, None), (410, [9, None]), (420, [2**40])]
+    rows += rows[30:33] + [(i, [3, 3, 3]) for i in range(200, 300)] + [(300, [2**40])]
+    unusable = [(None, [9, 9]), (400, None), (410, [9, None])]
     schema = "vec_id bigint, vector array<bigint>"
     vectors = with_clashing(table(no_broadcasts, rows + unusable, schema), "shard")
     index = build_index(vectors, shard_size=40, page_size=4)
@@ -65,10 +66,10 @@ def test_shards_and_blocks_give_the_ranking_of_the_whole(no_broadcasts):
 
 
 def test_odd_embeddings_take_no_part(spark, tmp_path):
-    usable = [(0, [0.5, -0.0001]), (1, [0.25, 1.0]), (2, [0.25, 1.0]), (-100, [0.0, 0.0])]
+    usable = [(0, [0.5, -0.0001]), (1, [0.25, 1.0]), (2, [0.25, 1.0]), (5, [-1e7, 3.0]), (-100, [0.0, 0.0])]
     odd = [(100, None), (200, [NAN, 1.0]), (3, [float("inf"), 1.0]), (4, [None, 1.0])]
     folder = write_corpus(spark, tmp_path, embeddings=usable + odd)
     expected = duck(folder).sql(queries_sql.NEAREST_EMBEDDINGS).to_arrow_table()
-    assert expected.num_rows == 6
+    assert expected.num_rows == 8
     assert_same_rows(queries.nearest_embeddings(spark, folder), expected)
-    assert table(spark, [([3e38],)], "x array<float>").select(quantize("x", 1024)).first()[0] is None
+    assert table(spark, [([3e38],)], "x array<float>").select(quantize("x", 1024)).first()[0] == [2**63 - 1]
