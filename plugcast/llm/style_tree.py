@@ -52,8 +52,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
 
     A branch goes if its importance is below ``min_importance`` times that of the main text, so a host
     whose pages all carry the same article keeps it. Character references are decoded, white space within
-    a block becomes one space, and blocks are joined by a blank line. Null or textless HTML gives an empty
-    text. Pages without a host form one site, and a repeated row counts as a further page.
+    a block becomes one space, and blocks are joined by a blank line. HTML that is null, textless or all
+    template gives an empty text. Pages without a host form one site, and a repeated row is a further page.
     """
     others = F.struct("*").withField("html", F.lit("")).alias("page")
     parse = F.arrow_udf(_outlines, from_arrow_type(_OUTLINE))
@@ -91,11 +91,14 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
     ``presentation`` is the entropy of the node's styles over the pages, weighted by their number.
     ``content`` is one less the mean entropy of its text blocks over the pages, times its share of text
     outside links. Logarithms are to the base of one more than the pages, so one page is no special case.
+    A root also has the ``site_content`` of the node that holds most of its site's original text.
     """
-    by_style = parsed.select(F.inline("nodes")).groupBy("path", "style")
+    by_style = parsed.selectExpr("nodes[0].path AS root", "inline(nodes)").groupBy("root", "path", "style")
     sizes = (F.sum(name).alias(name) for name in ("chars", "link_chars"))
     by_style = by_style.agg(F.count("*").alias("n"), *sizes)
     styles = by_style.groupBy("path").agg(
+        F.expr("max(root) AS root"),
+        F.expr("sum(n) AS pages"),
         F.expr("ln(sum(n) + 1) AS log_base"),
         F.expr("ln(sum(n)) - sum(n * ln(n)) / sum(n) AS style_entropy"),
         F.expr("count(*) AS styles"),
@@ -112,12 +115,15 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
     # A block that stands on n pages alike has an entropy of ln(n).
     block_entropy = F.expr("sum(count * length * ln(count)) / sum(count * length) AS block_entropy")
     tree = styles.join(by_block.groupBy("path").agg(block_entropy), "path", "left")
-    return tree.select(
-        "path",
-        "chars",
-        ((1 - F.pow(_ATTENUATION, "styles")) * F.expr("style_entropy / log_base")).alias("presentation"),
-        F.expr("(1 - least(block_entropy / log_base, 1)) * (1 - link_share) AS content"),
+    tree = tree.withColumns(
+        {
+            "presentation": (1 - F.pow(_ATTENUATION, "styles")) * F.expr("style_entropy / log_base"),
+            "content": F.expr("(1 - least(block_entropy / log_base, 1)) * (1 - link_share)"),
+        }
     )
+    site_content = F.expr("max_by(content, struct(pages * chars * content, path)) AS site_content")
+    sites = tree.groupBy(F.col("root").alias("path")).agg(site_content)
+    return tree.select("path", "chars", "presentation", "content").join(sites, "path", "left")
 
 
 def _kept_nodes(layouts: DataFrame, tree: DataFrame, min_importance: float) -> DataFrame:
@@ -148,7 +154,9 @@ def prune(nodes: list[dict], min_importance: float) -> list[bool]:
     def importance(i: int, content: float) -> float:
         return content + nodes[i]["presentation"] * (1 - content)
 
-    limit, on_trunk = min_importance * nodes[core]["content"], set(trunk)
+    # Unless it is marked as an article, a page's best text must also hold up against that of its site.
+    yardstick = max(nodes[core]["content"], nodes[0]["site_content"] if priors[core] == 1 else 0)
+    limit, on_trunk = min_importance * yardstick, set(trunk)
     matters = [priors[i] > 0 and importance(i, node["content"]) >= limit for i, node in enumerate(nodes)]
     is_title = [matters[i] and node["has_headline"] for i, node in enumerate(nodes)]
     branch_chars = _branch_sums(parents, [size * (prior > 0) for size, prior in zip(chars, priors)])

@@ -37,7 +37,7 @@ def test_sample_pages_give_their_title_and_document(spark, corpus_dir):
 def test_templates_are_learnt_from_each_host_alone(no_broadcasts):
     closing = "The same closing words."
     articles = [[f"Title {n}", prose(100 + n, 40), closing, prose(200 + n, 5)] for n in range(30)]
-    articles += [articles[0]] * 15
+    articles += [*[articles[0]] * 15, [""]]
     rows = [(f"http://news.example/{n}", unmarked_page(article, n)) for n, article in enumerate(articles)]
     *texts, lone = extracted(no_broadcasts, [*rows, ("http://lone.example/", rows[0][1])])
     assert texts == ["\n\n".join(article) for article in articles]
@@ -74,7 +74,7 @@ def test_a_host_of_copies_keeps_its_article(spark):
 
 def test_varied_presentation_makes_a_branch_important():
     def node(parent: int, content: float | None, presentation: float = 0.0) -> dict:
-        measures = {"chars": 100, "content": content, "presentation": presentation}
+        measures = {"chars": 100, "content": content, "presentation": presentation, "site_content": 1}
         flags = {"has_headline": False, "is_one_of_several": False, "filled": parent >= 0}
         return {"parent": parent, "role": None, **flags, **measures}
 
