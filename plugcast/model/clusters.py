@@ -18,7 +18,7 @@ Centres = list[list[float]]
 
 
 def day_profiles(series_usage: DataFrame) -> DataFrame:
-    """The share of each series' demand that falls in each hour of day, if it has demand."""
+    """The share of each series' demand in each hour of day, if that demand is positive and finite."""
     return (
         series_usage.groupBy(*SERIES)
         .agg(summed_usage().alias("minutes"))

@@ -2,5 +2,5 @@
 
 Usage can be months late and must still count, so no watermark could ever bound a state store.
 These jobs keep their state in their output tables instead. Each micro-batch is aggregated on its
-own and merged with just the stored rows that it touches.
+own and merged with just the stored rows that it touches, and the tables compact themselves as they go.
 """
