@@ -80,5 +80,5 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: st
     would reuse the aggregate's partitioning and forfeit that; a join on the wrapped keys does not.
     """
     name = unused_name(rows, "wrapped")
-    rows, totals = (side.withColumn(name, F.struct(*keys)) for side in (rows, totals))
-    return rows.join(totals.drop(*keys), name, how).drop(name)
+    rows, totals = (side.withColumn(name, F.struct(*keys)).drop(*keys) for side in (rows, totals))
+    return rows.join(totals, name, how).select(f"{name}.*", "*").drop(name)

@@ -32,7 +32,6 @@ from plugcast.llm.texts import map_texts, slices
 
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "fingerprint": pa.binary(), "signature": pa.list_(pa.int64())})
 _LINKS = pa.schema({"node": pa.int64(), "root": pa.int64()})
-_LIST = ["coordinate", "value"]
 
 # Blocks of long texts hold fewer nodes, so that they average at most this many shingles.
 _BLOCK_SHINGLES = 2_000_000
@@ -77,15 +76,17 @@ def _keepers(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
     nodes = sketches.groupBy("fingerprint").agg(first.alias("first")).select("fingerprint", "first.*")
     nodes = materialize(nodes, "nodes")
 
-    prefixes = materialize(_prefixes(sketches.join(nodes, "node", "left_semi"), similarity), "prefixes")
-    members = materialize(_neighbourhoods(prefixes), "neighbourhoods")
+    copies = materialize(sketches.select("node").join(nodes, "node", "left_anti"), "copies")
+    distinct = sketches.join(broadcast_if_small(copies, _BROADCAST_KEYS), "node", "left_anti")
+    members = _neighbourhoods(materialize(_prefixes(distinct, similarity), "prefixes"), similarity)
+    members = materialize(members.join(nodes.select("node", "n_shingles"), "node"), "neighbourhoods")
     texts = materialize(_texts(docs, nodes.join(members, "node", "left_semi")), "candidate-texts")
     sizes = members.groupBy("leader").agg(_block_count(block_size).alias("blocks"))
     members = join_totals(members, sizes, ["leader"])
 
     roots = connected_components(_search(_blocks_with_leader(members), texts, similarity))
-    divided = materialize(_with_root(members.where("blocks > 1").drop("blocks"), roots), "divided")
-    if not divided.isEmpty():
+    if not members.where("blocks > 1").isEmpty():
+        divided = materialize(_with_main(_with_root(members.where("blocks > 1"), roots)), "divided")
         tiles = _straggler_tiles(materialize(_linkable(divided, texts, similarity), "linkable"), block_size)
         roots = connected_components(roots.union(_search(tiles, texts, similarity)))
 
@@ -111,23 +112,26 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _prefixes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's postings in lists with company, less the ``min_matches - 1`` longest.
 
-    ``typicality`` is the total length of those lists: highest for the text that others were edited from.
+    A ``list`` is named by one number, whose remainder by the number of coordinates is its coordinate.
+    ``typicality`` is the total length of a node's lists: highest for the text that others were edited from.
     """
-    postings = sketches.select("node", "n_shingles", F.posexplode("signature").alias(*_LIST))
-    lengths = postings.groupBy(*_LIST).count().where("count > 1")
-    shared = join_totals(postings, lengths, _LIST).groupBy("node", "n_shingles")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", *_LIST)))
-    shared = shared.agg(rarest_first.alias("lists"), F.sum("count").alias("typicality"))
+    postings = sketches.select("node", F.posexplode("signature").alias("coordinate", "value"))
+    value = F.pmod("value", F.lit(2**62 // similarity.coordinates))
+    name = value * similarity.coordinates + F.col("coordinate")
+    postings = postings.select("node", name.alias("list"))
+    shared = join_totals(postings, postings.groupBy("list").count().where("count > 1"), ["list"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "list")))["list"]
+    shared = shared.groupBy("node").agg(rarest_first.alias("lists"), F.sum("count").alias("typicality"))
     prefix = F.slice("lists", 1, F.greatest(F.size("lists") - similarity.min_matches + 1, F.lit(0)))
-    return shared.select("node", "n_shingles", "typicality", F.inline(prefix)).drop("count")
+    return shared.select("node", "typicality", F.explode(prefix).alias("list"))
 
 
-def _neighbourhoods(prefixes: DataFrame) -> DataFrame:
+def _neighbourhoods(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per node and ``leader``, with the ``prefix`` coordinates whose lists that leader heads."""
     leader = F.max_by("node", F.struct("typicality", "node")).alias("leader")
-    lists = prefixes.groupBy(*_LIST).agg(leader, F.count("*").alias("length")).where("length > 1")
-    members = join_totals(prefixes, lists, _LIST).groupBy("leader", "node", "n_shingles")
-    return members.agg(F.collect_list("coordinate").alias("prefix"))
+    lists = prefixes.groupBy("list").agg(leader, F.count("*").alias("length")).where("length > 1")
+    members = join_totals(prefixes, lists, ["list"]).groupBy("leader", "node")
+    return members.agg(F.collect_list((F.col("list") % similarity.coordinates).cast("int")).alias("prefix"))
 
 
 def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -162,29 +166,38 @@ def _blocks_with_leader(members: DataFrame) -> DataFrame:
     return _tile_rows(members, ["block"], True, True).union(_tile_rows(leaders, ["block"], False, True))
 
 
+def _with_main(members: DataFrame) -> DataFrame:
+    """The members of neighbourhoods that span several components, with the largest of those as ``main``."""
+    sizes = members.groupBy("leader", "root").count().groupBy("leader")
+    mains = sizes.agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
+    return join_totals(members, mains.where("roots > 1"), ["leader"])
+
+
 def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that might be similar to a member of another component.
+    """The members less those stragglers that cannot be similar to a member of another component.
 
-    Their common shingles all occur in several components. If a set has ``shared`` of those, its best
+    Their common shingles would all occur in several components. If a set has ``shared`` of those, its best
     possible partner holds just these, padded to the size of the neighbourhood's smallest set.
     """
-    nodes = members.select("node", "root").distinct().join(texts, "node")
-    hashes = map_texts(lambda text: similarity.shingles(text).view("int64"), pa.list_(pa.int64()))
-    shingles = nodes.select("node", "root", F.explode_outer(hashes).alias("shingle"))
-    crossing = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("crosses"))
-    shared = join_totals(shingles, crossing.where("crosses"), ["shingle"])
+
+    def shingles_of(rows: DataFrame) -> DataFrame:
+        hashes = map_texts(lambda text: similarity.shingles(text).view("int64"), pa.list_(pa.int64()))
+        nodes = rows.select("node", "root").distinct().join(texts, "node")
+        return nodes.select("node", "root", F.explode_outer(hashes).alias("shingle"))
+
+    stragglers = members.where("root != main")
+    crossing = shingles_of(members).groupBy("shingle").agg((F.min("root") < F.max("root")).alias("crosses"))
+    shared = join_totals(shingles_of(stragglers), crossing.where("crosses"), ["shingle"])
     shared = shared.groupBy("node").agg(F.count("*").alias("shared"))
     smallest = members.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
-    bounded = join_totals(members, smallest, ["leader"]).join(shared, "node")
+    hopeful = join_totals(stragglers, smallest, ["leader"]).join(shared, "node")
     least_union = F.expr("n_shingles + greatest(smallest - shared, 0)")
-    return bounded.where(100 * F.col("shared") >= similarity.percent * least_union).select(members.columns)
+    hopeful = hopeful.where(100 * F.col("shared") >= similarity.percent * least_union)
+    return members.where("root = main").union(hopeful.select(members.columns))
 
 
 def _straggler_tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Each block of stragglers against itself, the later ones, and those of the main component."""
-    sizes = members.groupBy("leader", "root").count()
-    main = sizes.groupBy("leader").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    members = join_totals(members, main, ["leader"])
     counts = members.groupBy("leader").agg(
         _block_count(block_size, "root != main").alias("loose"),
         _block_count(block_size, "root = main").alias("settled"),
