@@ -63,9 +63,9 @@ class Mixture:
         ``copies`` is the rate rounded up or down by a hash of the document, so that it is right on
         average and the same in every run. Repeated rows each count and get the same number.
         """
-        draw = F.pmod(F.xxhash64(document_key(), F.lit(self.recipe.seed)), F.lit(2**52)) / 2**52
 
         def columns(found: Column) -> dict[str, Column]:
+            draw = F.pmod(F.xxhash64(found["key"], F.lit(self.recipe.seed)), F.lit(2**52)) / 2**52
             fitted = {name: found[name] for name in ("n_tokens", "posteriors", "rate")}
             return fitted | {"copies": F.floor(found["rate"] + draw).cast("int")}
 
