@@ -53,7 +53,8 @@ def find_near_duplicates(
     def columns(found: Column) -> dict[str, Column]:
         component = F.coalesce(found["keeper"]["doc_id"], "doc_id")
         n_shingles = F.coalesce(found["n_shingles"], F.lit(0))
-        return {"n_shingles": n_shingles, "component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))}
+        kept = component.eqNullSafe(F.col("doc_id"))
+        return {"n_shingles": n_shingles, "component_id": component, "kept": kept}
 
     return attach(docs, document_key(), _keepers(docs, similarity, block_size), columns)
 
@@ -206,7 +207,8 @@ def _straggler_tiles(members: DataFrame, block_size: int) -> DataFrame:
     block = F.when(F.expr("root = main"), F.col("loose") + _block("settled")).otherwise(_block("loose"))
     members = materialize(members.withColumn("block", block), "stragglers")
 
-    earlier = members.where("block > 0").selectExpr("*", "explode(sequence(0, least(block, loose) - 1)) AS other")
+    earlier = members.where("block > 0")
+    earlier = earlier.selectExpr("*", "explode(sequence(0, least(block, loose) - 1)) AS other")
     later = members.where("block < least(loose, loose + settled - 1)")
     later = later.selectExpr("*", "explode(sequence(block + 1, loose + settled - 1)) AS other")
     return (
@@ -221,7 +223,8 @@ def _search(tile_rows: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
     def search_tile(tile: pa.Table) -> pa.Table:
         probes = [bool(prefix) for prefix in tile["prefix"].to_pylist()]
-        tile = tile.append_column("probes", [probes]).sort_by([("probes", "ascending"), ("node", "ascending")])
+        tile = tile.append_column("probes", [probes])
+        tile = tile.sort_by([("probes", "ascending"), ("node", "ascending")])
         tile_texts = list(chain.from_iterable(slices(tile["text"].combine_chunks())))
         roles = (tile["prefix"].to_pylist(), tile["posted"].to_pylist())
         links = similarity.links(tile_texts, tile["root"].to_numpy(), *roles)
