@@ -33,10 +33,13 @@ _FURNITURE_ROLES = frozenset(
 )
 # Words in a class or id that name something other than the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo recommended related replies reply share side sidebar
+    signup social sponsor sponsored subscribe topbar widget""".split()
 )
+# Words in a class or id that name an article.
+_ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 # The open elements that a start tag ends, beside the paragraph that every block ends.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -113,6 +116,17 @@ def _hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
+def _role(tag: str, aria_role: str | None, words: set[str], in_article: bool) -> str | None:
+    # Inside an article, a header holds the title.
+    if tag in _FURNITURE_TAGS or aria_role in _FURNITURE_ROLES or (tag == "header" and not in_article):
+        return FURNITURE
+    if MAIN in (tag, aria_role):
+        return MAIN
+    if tag == "form" or words & _FURNITURE_WORDS or ("header" in words and not in_article):
+        return SUSPECT
+    return ARTICLE if ARTICLE in (tag, aria_role) else None
+
+
 class _Outline:
     def __init__(self, host: str):
         self.nodes, self.blocks, self.pending = [Node(_hash(host), parent=-1)], [], []
@@ -133,14 +147,16 @@ class _Outline:
         outer = self.stack[-1]
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(markup)}
         names = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        role = self._role(tag, attributes.get("role"), {name.lower() for name in names})
+        words = {name.lower() for name in names}
+        in_article = self.nodes[outer.node].in_article or not words.isdisjoint(_ARTICLE_WORDS)
+        role = _role(tag, attributes.get("role"), words, in_article)
         hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         node, unseen = outer.node, outer.unseen or tag in _UNSEEN_TAGS
         if not is_block:
             is_code = self.open_tags["pre"] or self.open_tags["code"]
             unseen = unseen or hidden or (role in (FURNITURE, SUSPECT) and not is_code)
         elif tag in _LAYOUT_TAGS or "class" in attributes or role or hidden:
-            node = self._add_node(" ".join([tag, *names]), FURNITURE if hidden else role)
+            node = self._add_node(" ".join([tag, *names]), FURNITURE if hidden else role, in_article)
         self.stack.append(_Open(tag, node, len(self.stack) if is_block else outer.block, unseen))
         self.open_tags[tag] += 1
         if tag == "a":
@@ -180,21 +196,10 @@ class _Outline:
                 return
             self.close(block)
 
-    def _role(self, tag: str, aria_role: str | None, names: set[str]) -> str | None:
-        # Inside an article, a header holds the title.
-        outside = not self.nodes[self.stack[-1].node].in_article
-        if tag in _FURNITURE_TAGS or aria_role in _FURNITURE_ROLES or (outside and tag == "header"):
-            return FURNITURE
-        if MAIN in (tag, aria_role):
-            return MAIN
-        if tag == "form" or names & _FURNITURE_WORDS or (outside and "header" in names):
-            return SUSPECT
-        return ARTICLE if ARTICLE in (tag, aria_role) else None
-
-    def _add_node(self, label: str, role: str | None) -> int:
+    def _add_node(self, label: str, role: str | None, in_article: bool) -> int:
         parent = self.nodes[self.stack[-1].node]
         ordinal = parent.child_labels[label] = parent.child_labels.get(label, 0) + 1
-        in_article = parent.in_article or role in (ARTICLE, MAIN)
+        in_article = in_article or role in (ARTICLE, MAIN)
         path = _hash(f"{label} {ordinal}", parent.path)
         self.nodes.append(Node(path, self.stack[-1].node, label, role, in_article))
         return len(self.nodes) - 1

@@ -60,6 +60,7 @@ def test_markup_marks_furniture_even_on_a_single_page(spark):
         <p> <p>1 < 2<table><tr><td>x<td>y""": "A&B <i> 😀 bold on a link|1 < 2|x|y",
         f"<div><h1>Title</h1><p>{story}</div><div><p>Ann: well said</div>": f"Title|{story}",
         f"<section><h1>Title</h1><p>{story}</section><section><p>The end</section>": f"Title|{story}|The end",
+        f"<div class=post><header><h1>Title</h1></header><div>{story}</div></div>": f"Title|{story}",
         "plain text": "plain text",
         "<nav>only a menu</nav>": "",
     }
