@@ -58,7 +58,7 @@ class RequestQueue:
 
     A budget is never cut. One above ``trial_limit`` would hold up the queue, and is refused as
     ``too_many_trials``. A request that makes the search fail is singled out and refused as
-    ``search_failed``.
+    ``search_failed``, unless no search succeeds at all: then the job fails and refuses nothing.
     """
 
     def __init__(

@@ -103,7 +103,9 @@ def test_a_weekend_regressor_recovers_its_planted_effect(forecaster):
     assert_allclose(horizon.regressors, 7 * weekend[KNOWN:], atol=0.2)
 
 
-def test_supplied_columns_give_a_regressor_and_switch_a_seasonality_of_its_own_mode(spark, forecaster):
+def test_supplied_columns_give_a_regressor_and_switch_a_seasonality_of_its_own_mode(
+    spark, forecaster, calendar, tmp_path
+):
     rng, trend = np.random.default_rng(5), 20 + T / 500
     tariff, open_late = rng.integers(1, 9, len(T)), (rng.random(790) < 0.3).repeat(24)
     shape = 0.4 * wave(0.5) * open_late
@@ -121,6 +123,9 @@ def test_supplied_columns_give_a_regressor_and_switch_a_seasonality_of_its_own_m
     assert np.corrcoef(horizon.season_late, shape[KNOWN:])[0, 1] > 0.999
     hours = in_order(fitted.history_and_horizon())
     assert hours.rmse[0] == pytest.approx(((hours.y - hours.yhat) ** 2).mean() ** 0.5) and hours.rmse[0] < 1.1
+    ModelTable.save(fitted.models(), str(tmp_path / "models"))
+    stored = ModelTable(spark, str(tmp_path / "models"), supplied)
+    assert_allclose(in_order(stored.forecast(calendar, END)).yhat, horizon.yhat)
 
     faults = {
         "lacks a single value": supplied.withColumn("y", F.expr("if(hour(ds) = 3, NULL, y)")),
