@@ -62,16 +62,23 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 64
 ) -> DataFrame:
-    """One row of each component of ``find_near_duplicates``, even where its smallest id is repeated."""
-    key, keeper = unused_name(docs, "key"), unused_name(docs, "keeper")
-    keepers = _keepers(docs, similarity, block_size)
-    rows = docs.withColumn(key, document_key()).dropDuplicates([key])
-    rows = attach(rows, F.col(key), keepers, lambda found: {keeper: F.coalesce(found["keeper"], key)})
-    return rows.where(F.col(key) == F.col(keeper)).drop(key, keeper)
+    """One row of each component of ``find_near_duplicates``, even where that row is repeated.
+
+    Rows without words all stay. Texts are shuffled only if the keys to drop are too many to broadcast.
+    """
+    keepers, key = _keepers(docs, similarity, block_size), unused_name(docs, "key")
+
+    def keys_where(condition: str) -> DataFrame:
+        return broadcast_if_small(keepers.where(condition).select(F.col("key").alias(key)), _BROADCAST_KEYS)
+
+    rows = docs.withColumn(key, document_key())
+    single = rows.join(keys_where("key != keeper OR count > 1"), key, "left_anti")
+    repeated = rows.join(keys_where("key = keeper AND count > 1"), key, "left_semi")
+    return single.union(repeated.dropDuplicates([key])).drop(key)
 
 
 def _keepers(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """For the ``key`` of each document with words: ``n_shingles``, and the key of its component's first."""
+    """Each ``key`` of a text with words, its row ``count``, ``n_shingles`` and its component's first key."""
     sketches = materialize(_sketches(docs, similarity), "sketches")
     first = F.min(F.struct(F.isnull("key.doc_id").alias("no_id"), "key", "node", "n_shingles"))
     nodes = sketches.groupBy("fingerprint").agg(first.alias("first")).select("fingerprint", "first.*")
@@ -94,8 +101,8 @@ def _keepers(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
     nodes = _with_root(nodes, roots)
     firsts = nodes.groupBy("root").agg(F.min(F.struct("no_id", "key"))["key"].alias("keeper"))
     nodes = join_totals(nodes.select("fingerprint", "n_shingles", "root"), firsts, ["root"])
-    keys = sketches.select("key", "fingerprint").distinct()
-    return materialize(keys.join(nodes, "fingerprint").select("key", "n_shingles", "keeper"), "keepers")
+    keys = sketches.groupBy("key", "fingerprint").count().join(nodes, "fingerprint")
+    return materialize(keys.select("key", "count", "n_shingles", "keeper"), "keepers")
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
