@@ -15,9 +15,10 @@ No step caps a list or a group. The last is the only one that can grow faster th
 product of those stragglers and their neighbourhood, and it too runs as pairs of bounded blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,7 @@ from plugcast.llm.texts import map_texts, slices
 
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "fingerprint": pa.binary(), "signature": pa.list_(pa.int64())})
 _LINKS = pa.schema({"node": pa.int64(), "root": pa.int64()})
+_HOLDERS = pa.schema({"shingle": pa.int64(), "root": pa.int64(), "nodes": pa.list_(pa.int64())})
 
 # Blocks of long texts hold fewer nodes, so that they average at most this many shingles.
 _BLOCK_SHINGLES = 2_000_000
@@ -89,13 +91,14 @@ def _keepers(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
     members = _neighbourhoods(materialize(_prefixes(distinct, similarity), "prefixes"), similarity)
     members = materialize(members.join(nodes.select("node", "n_shingles"), "node"), "neighbourhoods")
     texts = materialize(_texts(docs, nodes.join(members, "node", "left_semi")), "candidate-texts")
-    sizes = members.groupBy("leader").agg(_block_count(block_size).alias("blocks"))
-    members = join_totals(members, sizes, ["leader"])
+    members = _with_block_count(members, block_size)
 
-    roots = connected_components(_search(_blocks_with_leader(members), texts, similarity))
+    blocks = _blocks_with_leader(members.withColumn("root", F.col("node")))
+    roots = connected_components(_search(blocks, texts, similarity))
     if not members.where("blocks > 1").isEmpty():
         divided = materialize(_with_main(_with_root(members.where("blocks > 1"), roots)), "divided")
-        tiles = _straggler_tiles(materialize(_linkable(divided, texts, similarity), "linkable"), block_size)
+        private = _private_shingles(divided, texts, similarity, block_size)
+        tiles = _straggler_tiles(materialize(_linkable(divided, private, similarity), "linkable"), block_size)
         roots = connected_components(roots.union(_search(tiles, texts, similarity)))
 
     nodes = _with_root(nodes, roots)
@@ -158,6 +161,11 @@ def _block_count(block_size: int, among: str = "true") -> Column:
     return F.ceil(F.sum(F.when(F.expr(among), F.floor(weight * 2**20)).otherwise(0)) / 2**20)
 
 
+def _with_block_count(members: DataFrame, block_size: int) -> DataFrame:
+    counts = members.groupBy("leader").agg(_block_count(block_size).alias("blocks"))
+    return join_totals(members, counts, ["leader"])
+
+
 def _block(count: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(count))
 
@@ -169,9 +177,10 @@ def _tile_rows(rows: DataFrame, tile: Sequence[str], probes: bool, posted: bool)
 
 
 def _blocks_with_leader(members: DataFrame) -> DataFrame:
-    members = members.where("node != leader").withColumns({"block": _block("blocks"), "root": F.col("node")})
+    members = members.withColumn("block", _block("blocks"))
     leaders = members.selectExpr("leader", "block", "leader AS node", "leader AS root").distinct()
-    return _tile_rows(members, ["block"], True, True).union(_tile_rows(leaders, ["block"], False, True))
+    followers = members.where("node != leader")
+    return _tile_rows(followers, ["block"], True, True).union(_tile_rows(leaders, ["block"], False, True))
 
 
 def _with_main(members: DataFrame) -> DataFrame:
@@ -181,26 +190,50 @@ def _with_main(members: DataFrame) -> DataFrame:
     return join_totals(members, mains.where("roots > 1"), ["leader"])
 
 
-def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members less those stragglers that cannot be similar to a member of another component.
+def _private_shingles(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int
+) -> DataFrame:
+    """For each node, a ``count`` of shingles that no member of any other component holds.
 
-    Their common shingles would all occur in several components. If a set has ``shared`` of those, its best
-    possible partner holds just these, padded to the size of the neighbourhood's smallest set.
+    A node is described by what it adds to the leader of its largest neighbourhood, so a near copy costs
+    its edits and not its length. The leaders' own shingles count as held by all.
     """
 
-    def shingles_of(rows: DataFrame) -> DataFrame:
-        hashes = map_texts(lambda text: similarity.shingles(text).view("int64"), pa.list_(pa.int64()))
-        nodes = rows.select("node", "root").distinct().join(texts, "node")
-        return nodes.select("node", "root", F.explode_outer(hashes).alias("shingle"))
+    def holders_in(block: pa.Table) -> pa.Table:
+        nodes, roots = block["node"].to_pylist(), block["root"].to_pylist()
+        sets = [similarity.shingles(text).view(np.int64) for text in _texts_of(block)]
+        common = sets[nodes.index(block["tile"][0][0].as_py())]
+        found = {shingle: {"shingle": shingle} for shingle in common.tolist()}
+        for node, root, shingles in zip(nodes, roots, sets):
+            for shingle in np.setdiff1d(shingles, common, assume_unique=True).tolist():
+                holders = found.setdefault(shingle, {"shingle": shingle, "root": root, "nodes": []})
+                if holders.get("root") == root:
+                    holders["nodes"].append(node)
+                else:
+                    found[shingle] = {"shingle": shingle}
+        return pa.Table.from_pylist(list(found.values()), _HOLDERS)
+
+    home = F.max_by(F.struct("leader", "prefix"), F.struct("blocks", "leader")).alias("home")
+    homes = members.groupBy("node", "root", "n_shingles").agg(home).select("*", "home.*")
+    blocks = _blocks_with_leader(_with_block_count(homes, block_size))
+    holders = materialize(_map_tiles(blocks, texts, holders_in, _HOLDERS), "shingle-holders")
+    is_private = F.expr("min(root) = max(root) AND count(root) = count(*) AS is_private")
+    owned = join_totals(holders, holders.groupBy("shingle").agg(is_private).where("is_private"), ["shingle"])
+    return owned.select(F.explode("nodes").alias("node")).groupBy("node").count()
+
+
+def _linkable(members: DataFrame, private: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members less those stragglers that cannot be similar to a member of another component.
 
-    stragglers = members.where("root != main")
-    crossing = shingles_of(members).groupBy("shingle").agg((F.min("root") < F.max("root")).alias("crosses"))
-    shared = join_totals(shingles_of(stragglers), crossing.where("crosses"), ["shingle"])
-    shared = shared.groupBy("node").agg(F.count("*").alias("shared"))
+    The best possible partner of a set holds all its shingles but the private ones, and no more than it
+    takes to reach the size of the neighbourhood's smallest set.
+    """
     smallest = members.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
-    hopeful = join_totals(stragglers, smallest, ["leader"]).join(shared, "node")
-    least_union = F.expr("n_shingles + greatest(smallest - shared, 0)")
-    hopeful = hopeful.where(100 * F.col("shared") >= similarity.percent * least_union)
+    stragglers = join_totals(members.where("root != main"), smallest, ["leader"])
+    stragglers = stragglers.join(private, "node", "left")
+    shared = F.expr("n_shingles - coalesce(count, 0)")
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - shared, F.lit(0))
+    hopeful = stragglers.where(100 * shared >= similarity.percent * least_union)
     return members.where("root = main").union(hopeful.select(members.columns))
 
 
@@ -232,10 +265,17 @@ def _search(tile_rows: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         probes = [bool(prefix) for prefix in tile["prefix"].to_pylist()]
         tile = tile.append_column("probes", [probes])
         tile = tile.sort_by([("probes", "ascending"), ("node", "ascending")])
-        tile_texts = list(chain.from_iterable(slices(tile["text"].combine_chunks())))
         roles = (tile["prefix"].to_pylist(), tile["posted"].to_pylist())
-        links = similarity.links(tile_texts, tile["root"].to_numpy(), *roles)
+        links = similarity.links(_texts_of(tile), tile["root"].to_numpy(), *roles)
         return pa.Table.from_pylist([{"node": node, "root": root} for node, root in links], _LINKS)
 
-    tiles = spread(tile_rows.join(texts, "node"), ["tile"]).groupBy("tile")
-    return tiles.applyInArrow(search_tile, from_arrow_schema(_LINKS))
+    return _map_tiles(tile_rows, texts, search_tile, _LINKS)
+
+
+def _map_tiles(rows: DataFrame, texts: DataFrame, compute: Callable, schema: pa.Schema) -> DataFrame:
+    tiles = spread(rows.join(texts, "node"), ["tile"]).groupBy("tile")
+    return tiles.applyInArrow(compute, from_arrow_schema(schema))
+
+
+def _texts_of(tile: pa.Table) -> list[str]:
+    return list(chain.from_iterable(slices(tile["text"].combine_chunks())))
