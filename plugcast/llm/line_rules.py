@@ -25,6 +25,8 @@ from plugcast.llm.frames import (
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW = 3
 _POSITION_BITS = 32
+# Up to this many removed lines, some tens of megabytes, travel to the texts; beyond it the texts travel.
+_BROADCAST_LINES = 300_000
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,8 @@ def apply_rules(docs: DataFrame, host: str = "source", limits: Limits = Limits()
     turn each other into boilerplate. Documents with a null or empty ``host`` share one host.
     """
     removed = materialize(_boilerplate(docs, host, limits), "boilerplate")
+    if (removed.agg(F.sum(F.size("positions"))).first()[0] or 0) <= _BROADCAST_LINES:
+        removed = F.broadcast(removed)
     n_words = F.col("n_words")
     failed = (n_words < limits.min_words) | (F.col("n_repeat_words") > limits.max_repeat_share * n_words)
 
