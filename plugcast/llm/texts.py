@@ -6,13 +6,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 BLANK = ord(" ")
 
 _SLICE_SIZE = 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = re.compile(r"\s")
 
@@ -27,7 +28,14 @@ def slices(texts: pa.Array) -> Iterator[list[str | None]]:
 
 
 def map_texts(compute: Callable[[str | None], object], returns: pa.DataType) -> Column:
-    """``compute`` of every value of the column ``text``, which alone crosses over to Python."""
+    """``compute`` of every value of the column ``text``, which alone crosses over to Python.
+
+    Spark's default batches of texts would cost each task some hundred megabytes outside the heap. A session
+    that has no batch size of its own is therefore given a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
