@@ -39,6 +39,7 @@ class PieceCodec:
         self.lattice, self.surfaces, self.unknown_id, self.byte_ids = lattice, surfaces, unknown_id, byte_ids
         self.leading_space, self.squeeze_spaces = leading_space, squeeze_spaces
         self.word = _word_pattern(list(lattice.priorities))
+        self.letters = {piece for piece in lattice.pieces if len(piece) == 1}
         self.known_words = Memo(self._packed_ids, weigh=lambda word: 1 + len(word) // 16)
 
     def encode(self, docs: DataFrame, verify: bool = False) -> DataFrame:
@@ -97,8 +98,11 @@ class PieceCodec:
 
     def _packed_ids(self, word: str) -> bytes:
         """An unknown character becomes its bytes or, without byte pieces, one unknown id for each run."""
+        pieces = self.lattice.split(word)
+        if self.letters.issuperset(word):
+            return array("i", pieces).tobytes()
         ids = array("i")
-        for piece in self.lattice.split(word):
+        for piece in pieces:
             if isinstance(piece, int):
                 ids.append(piece)
             elif self.byte_ids:

@@ -18,13 +18,15 @@ NO_PIECE = -1
 # An unknown character scores this much below the worst piece, as in SentencePiece's unigram model.
 _UNKNOWN_PENALTY = 10.0
 # Many words begin alike, so the pass over this many first characters is remembered.
-_HEAD = 7
+_HEAD = 5
 _NEVER = -math.inf
 
 
 class Memo(dict):
     """The values of a function by argument. It starts afresh once its arguments weigh ``capacity``."""
 
+    __slots__ = ("capacity", "compute", "weigh", "weight")
+
     def __init__(self, compute: Callable, weigh: Callable = lambda _: 1, capacity: int = 400_000):
         self.compute, self.weigh, self.capacity, self.weight = compute, weigh, capacity, 0
 
@@ -47,7 +49,7 @@ class Lattice:
         self.scores = [0.0] * len(scores) if byte_pair else scores
         self.unknown_score = min(self.scores) - _UNKNOWN_PENALTY
         self.allowed, self.merges = Memo(self._may_adjoin), Memo(self._merges)
-        self.heads = Memo(self._advance, capacity=100_000)
+        self.heads = Memo(self._advance, capacity=30_000)
         self._build_automaton()
 
     def _build_automaton(self) -> None:
