@@ -1,19 +1,21 @@
 """Encoding and decoding whole texts with a SentencePiece vocabulary, in one pass without a shuffle.
 
-The ``sentencepiece`` package serves only to read the model file; ``piece_lattice`` does the splitting.
-Each task remembers the ids of the words it has met, in a fixed amount of memory.
+The ``sentencepiece`` package serves only to read the model file and to apply its character rules, if it
+has any; ``piece_lattice`` does the splitting. The ids of words already met are remembered, in a fixed
+amount of memory.
 """
 
 import re
 from array import array
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import sentencepiece_model_pb2
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from plugcast.llm.frames import with_fields
 from plugcast.llm.piece_lattice import Lattice, Memo
@@ -22,32 +24,48 @@ from plugcast.llm.texts import map_texts
 SPACE_MARK = "▁"
 
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
+# In a unigram model, a user-defined piece scores this much for each byte after its first.
+_SYMBOL_BONUS = 0.1
 
 
+@dataclass(eq=False, repr=False)
 class PieceCodec:
-    """A vocabulary with its rules for spaces and unknown characters. ``read_codec`` makes one."""
-
-    def __init__(
-        self,
-        lattice: Lattice,
-        surfaces: list[bytes],
-        unknown_id: int,
-        byte_ids: dict[int, int],
-        leading_space: bool,
-        squeeze_spaces: bool,
-    ):
-        self.lattice, self.surfaces, self.unknown_id, self.byte_ids = lattice, surfaces, unknown_id, byte_ids
-        self.leading_space, self.squeeze_spaces = leading_space, squeeze_spaces
-        self.word = _word_pattern(list(lattice.priorities))
-        self.letters = {piece for piece in lattice.pieces if len(piece) == 1}
+    """A vocabulary with its rules for spaces and unknown characters. ``read_codec`` makes one.
+
+    ``surfaces`` are the bytes that each id spells. ``fixed_ids`` are pieces that are cut out of a text
+    before it is split, and ``rewriter`` applies the model's character rules.
+    """
+
+    lattice: Lattice
+    surfaces: list[bytes]
+    unknown_id: int
+    byte_ids: dict[int, int]
+    control_ids: dict[str, int]
+    fixed_ids: dict[str, int]
+    leading_space: bool
+    squeeze_spaces: bool
+    rewriter: "SentencePieceProcessor | None"
+
+    def __post_init__(self):
+        spelt = [*enumerate(self.lattice.pieces), *((i, piece) for piece, i in self.fixed_ids.items())]
+        self.word_starts = {i for i, piece in spelt if piece.startswith(" ")}
+        longest_first = sorted(self.fixed_ids, key=len, reverse=True)
+        self.fixed = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
+        self.word = _word_pattern(list(self.lattice.priorities))
+        self.letters = {piece for piece in self.lattice.pieces if len(piece) == 1}
         self.known_words = Memo(self._packed_ids, weigh=lambda word: 1 + len(word) // 16)
 
-    def encode(self, docs: DataFrame, verify: bool = False) -> DataFrame:
-        """Add ``token_ids`` and ``n_tokens``. A null text has null ids, an empty one none; both count 0.
+    def encode(
+        self, docs: DataFrame, verify: bool = False, begin: str | None = None, end: str | None = None
+    ) -> DataFrame:
+        """Add ``token_ids`` and ``n_tokens``. A null text has null ids and counts 0.
 
-        ``verify`` decodes the ids again and adds ``round_trip``, whether that gives the text back. It
-        does not for a text that holds the space mark U+2581 itself, which comes back as a space.
+        ``begin`` and ``end`` name control pieces, such as ``<s>`` and ``</s>``, to put around every text;
+        an empty text has no other ids. ``verify`` decodes the ids again and adds ``round_trip``, whether
+        that gives the text back. It does not where the model rewrites characters or squeezes spaces, nor
+        for a text that holds the space mark U+2581 itself, which comes back as a space.
         """
+        before, after = self._marker(begin), self._marker(end)
         fields = {"token_ids": pa.list_(pa.int32()), "n_tokens": pa.int64()}
         if verify:
             fields["round_trip"] = pa.bool_()
@@ -55,7 +73,7 @@ class PieceCodec:
         def encoded(text: str | None) -> dict:
             if text is None:
                 return {"n_tokens": 0, "round_trip": True}
-            ids = self.ids_of(text)
+            ids = np.concatenate([before, self.ids_of(text), after])
             same = verify and self.text_of(ids.tolist()) == text
             return {"token_ids": ids, "n_tokens": len(ids), "round_trip": same}
 
@@ -79,25 +97,43 @@ class PieceCodec:
         return rows.withColumn("text", F.arrow_udf(decoded, "string")(valid))
 
     def ids_of(self, text: str) -> np.ndarray:
-        if self.squeeze_spaces:
-            text = " ".join(filter(None, text.split(" ")))
-        if text and self.leading_space:
-            text = " " + text
-        words = self.word.findall(text.replace(SPACE_MARK, " "))
-        return np.frombuffer(b"".join(map(self.known_words.__getitem__, words)), np.int32)
+        """An unknown character becomes its bytes or, without byte pieces, one unknown id for each run."""
+        text = self._normalized(text).replace(SPACE_MARK, " ")
+        packed = []
+        for part in self.fixed.split(text) if self.fixed_ids else [text]:
+            if part in self.fixed_ids:
+                packed.append(array("i", [self.fixed_ids[part]]))
+            else:
+                packed.extend(map(self.known_words.__getitem__, self.word.findall(part)))
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        if self.byte_ids:
+            return ids
+        unknown = ids == self.unknown_id
+        return np.delete(ids, np.flatnonzero(unknown[1:] & unknown[:-1]))
 
     def text_of(self, ids: Sequence[int]) -> str:
         spelt = b"".join(map(self.surfaces.__getitem__, ids))
         first = next((i for i in ids if self.surfaces[i]), self.unknown_id)
-        if self.leading_space and self.lattice.pieces[first].startswith(" "):
+        if self.leading_space and first in self.word_starts:
             spelt = spelt[1:]
         try:
             return spelt.decode()
         except UnicodeDecodeError:
             return _STRAY_BYTE.sub("�", spelt.decode(errors="surrogateescape"))
 
+    def _marker(self, piece: str | None) -> np.ndarray:
+        if piece is not None and piece not in self.control_ids:
+            raise ValueError(f"{piece!r} is none of the control pieces {list(self.control_ids)}")
+        return np.int32([] if piece is None else [self.control_ids[piece]])
+
+    def _normalized(self, text: str) -> str:
+        if self.rewriter is not None:
+            return self.rewriter.normalize(text)
+        if self.squeeze_spaces:
+            text = " ".join(filter(None, text.split(" ")))
+        return " " + text if text and self.leading_space else text
+
     def _packed_ids(self, word: str) -> bytes:
-        """An unknown character becomes its bytes or, without byte pieces, one unknown id for each run."""
         pieces = self.lattice.split(word)
         if self.letters.issuperset(word):
             return array("i", pieces).tobytes()
@@ -107,7 +143,7 @@ class PieceCodec:
                 ids.append(piece)
             elif self.byte_ids:
                 ids.extend(self.byte_ids[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != self.unknown_id:
+            else:
                 ids.append(self.unknown_id)
         return ids.tobytes()
 
@@ -134,25 +170,46 @@ def _word_pattern(pieces: list[str]) -> re.Pattern:
 def read_codec(model_path: str | Path) -> PieceCodec:
     """Read a unigram or byte-pair ``.model`` file on the machine that submits the job.
 
-    Models that rewrite characters, end words with the space mark, or have user-defined or unused
-    pieces are refused rather than encoded wrongly.
+    Executors need ``sentencepiece`` only if the model has character rules, such as NFKC. Models that end
+    words with the space mark, rewrite decoded text or have unused pieces are refused rather than encoded
+    wrongly.
     """
-    model = sentencepiece_model_pb2.ModelProto.FromString(Path(model_path).read_bytes())
+    content = Path(model_path).read_bytes()
+    model = sentencepiece_model_pb2.ModelProto.FromString(content)
     trainer, normalizer, kinds = model.trainer_spec, model.normalizer_spec, model.SentencePiece
     if (
         trainer.model_type not in (trainer.UNIGRAM, trainer.BPE)
         or trainer.treat_whitespace_as_suffix
-        or normalizer.precompiled_charsmap
-        or any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces)
+        or model.denormalizer_spec.precompiled_charsmap
+        or any(piece.type == kinds.UNUSED for piece in model.pieces)
     ):
         raise ValueError(f"{model_path} is not a plain unigram or byte-pair model")
 
+    def ids_of_kind(kind: int) -> dict[str, int]:
+        return {p.piece.replace(SPACE_MARK, " "): i for i, p in enumerate(model.pieces) if p.type == kind}
+
     texts = [p.piece.replace(SPACE_MARK, " ") if p.type == kinds.NORMAL else "" for p in model.pieces]
-    byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE}
+    scores, byte_pair = [piece.score for piece in model.pieces], trainer.model_type == trainer.BPE
+    byte_ids = {int(name[1:-1], 16): i for name, i in ids_of_kind(kinds.BYTE).items()}
     surfaces = [text.encode() for text in texts]
     surfaces[trainer.unk_id] = trainer.unk_surface.encode()
     for byte, i in byte_ids.items():
         surfaces[i] = bytes([byte])
-    lattice = Lattice(texts, [piece.score for piece in model.pieces], trainer.model_type == trainer.BPE)
-    spaces = (normalizer.add_dummy_prefix, normalizer.remove_extra_whitespaces)
-    return PieceCodec(lattice, surfaces, trainer.unk_id, byte_ids, *spaces)
+
+    # Merging never touches a user-defined piece, whereas a unigram path must choose it by its score.
+    symbols = ids_of_kind(kinds.USER_DEFINED)
+    for symbol, i in symbols.items():
+        surfaces[i] = symbol.encode()
+        if not byte_pair:
+            texts[i], scores[i] = symbol, _SYMBOL_BONUS * (len(surfaces[i]) - 1)
+    return PieceCodec(
+        Lattice(texts, scores, byte_pair),
+        surfaces,
+        trainer.unk_id,
+        byte_ids,
+        control_ids=ids_of_kind(kinds.CONTROL),
+        fixed_ids=symbols if byte_pair else {},
+        leading_space=normalizer.add_dummy_prefix,
+        squeeze_spaces=normalizer.remove_extra_whitespaces,
+        rewriter=SentencePieceProcessor(model_proto=content) if normalizer.precompiled_charsmap else None,
+    )

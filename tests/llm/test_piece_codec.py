@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
 from plugcast.llm import queries
 from plugcast.llm.piece_codec import read_codec
@@ -32,11 +32,13 @@ def random_pieces(rng: random.Random, letters: str) -> dict[str, float]:
     return {piece: -rng.randint(1, 12) / 4 for piece in [*letters, *longer]}
 
 
-def model_file(folder: Path, pieces: dict[str, float], kind: str, **normalizer) -> str:
+def model_file(folder: Path, pieces: dict[str, float], kind: str, symbols=(), **normalizer) -> str:
     model = sentencepiece_model_pb2.ModelProto(trainer_spec={"model_type": kind}, normalizer_spec=normalizer)
     model.pieces.add(piece="<unk>", type="UNKNOWN")
     for piece, score in pieces.items():
         model.pieces.add(piece=piece, score=score)
+    for symbol in symbols:
+        model.pieces.add(piece=symbol, type="USER_DEFINED")
     (folder / "made_up.model").write_bytes(model.SerializeToString())
     return str(folder / "made_up.model")
 
@@ -95,9 +97,51 @@ def test_ids_that_no_text_gives_are_decoded_too(spark, codec, library):
     assert [row.text for row in codec.decode(rows).collect()] == list(map(library.decode, [*odd, [0, 0, 0]]))
 
 
-def test_a_model_that_rewrites_text_is_refused(tmp_path):
+@pytest.mark.parametrize("kind", ["BPE", "UNIGRAM"])
+@pytest.mark.parametrize("rules", ["identity", "nmt_nfkc", "nmt_nfkc_cf"])
+def test_character_rules_and_user_defined_pieces(spark, tmp_path, kind, rules):
+    rng = random.Random(rules)
+    spec = SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec()
+    charsmap = sentencepiece_model_pb2.NormalizerSpec.FromString(spec).precompiled_charsmap
+    symbols = ["<A>", "<A>>", "<a▁b>", "▁#", "\n"]
+    path = model_file(tmp_path, random_pieces(rng, "abé▁"), kind, symbols, precompiled_charsmap=charsmap)
+    ours, theirs = read_codec(path), SentencePieceProcessor(model_file=path)
+    parts = [*"aabbA  <>#\n\t\u00a0ａé", "e\u0301", "<A>", "<a b>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(500)]
+    rows = ours.decode(ours.encode(documents(spark, document_rows(texts)))).collect()
+    for text, row in zip(texts, rows, strict=True):
+        assert (row.token_ids, row.text) == (theirs.encode(text), theirs.decode(theirs.encode(text))), text
+
+
+@pytest.mark.parametrize("kind", ["BPE", "UNIGRAM"])
+def test_a_run_of_unknown_characters_is_one_id_even_if_longer_pieces_hold_some(tmp_path, kind):
+    path = model_file(tmp_path, {"▁": -1, "a": -1, "xyz": -2}, kind)
+    assert read_codec(path).ids_of("a?x!za").tolist() == [1, 2, 0, 2]
+
+
+def test_control_pieces_mark_the_ends_of_every_text(spark, codec, library):
+    docs = documents(spark, document_rows([None, "", "one </s> text"]))
+    rows = codec.encode(docs, verify=True, begin="<s>", end="</s>").collect()
+    marked = library.encode(["", "one </s> text"], add_bos=True, add_eos=True)
+    assert [(row.token_ids, row.n_tokens) for row in rows] == [(None, 0), *zip(marked, map(len, marked))]
+    assert all(row.round_trip for row in rows)
+    with pytest.raises(ValueError, match="control pieces"):
+        codec.encode(docs, end="<pad>")
+
+
+@pytest.mark.parametrize(
+    "model",
+    [
+        {"trainer_spec": {"model_type": "WORD"}},
+        {"trainer_spec": {"treat_whitespace_as_suffix": True}},
+        {"denormalizer_spec": {"precompiled_charsmap": b"rules"}},
+        {"pieces": [{"piece": "a", "type": "UNUSED"}]},
+    ],
+)
+def test_models_that_would_be_encoded_wrongly_are_refused(tmp_path, model):
+    (tmp_path / "made_up.model").write_bytes(sentencepiece_model_pb2.ModelProto(**model).SerializeToString())
     with pytest.raises(ValueError, match="plain unigram or byte-pair"):
-        read_codec(model_file(tmp_path, {"a": -1}, "UNIGRAM", precompiled_charsmap=b"rules"))
+        read_codec(tmp_path / "made_up.model")
 
 
 def test_remembered_words_stay_within_their_capacity():
