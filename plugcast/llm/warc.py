@@ -108,8 +108,8 @@ class Archive:
         return self._fetch(self.index.lookup(urls.select(*url_range("url"))))
 
     def read_domains(self, domains: DataFrame) -> DataFrame:
-        """The records of each ``domain`` and its subdomains, with the columns of ``read_urls``."""
-        return self._fetch(self.index.lookup(domains.select(*domain_range("domain"))))
+        """Every record of some ``domain`` or its subdomains, once, with the columns of ``read_urls``."""
+        return self._fetch(self.index.lookup(_outermost(domains).select(*domain_range("domain"))))
 
     def _fetch(self, lines: DataFrame) -> DataFrame:
         folder = f"{self.folder}/warc"
@@ -137,6 +137,16 @@ class Archive:
         return in_order.mapInArrow(read_records, from_arrow_schema(_RECORDS))
 
 
+def _outermost(domains: DataFrame) -> DataFrame:
+    """The domains that lie within no other, so that their ranges of the index do not overlap."""
+    names = domains.select(F.lower(or_empty("domain")).alias("domain"))
+    labels = F.split("domain", r"\.")
+    endings = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
+    parents = names.withColumn("parent", F.explode(endings)).where("parent != domain")
+    nested = parents.join(names.toDF("parent"), "parent", "left_semi")
+    return names.join(nested, "domain", "left_anti")
+
+
 def _with_originals(pages: DataFrame, date: str, min_revisit_bytes: int) -> DataFrame:
     """The rows to write, with the record id of its response as the ``original`` of each revisit."""
     payload = or_empty("html").cast("binary").alias("payload")

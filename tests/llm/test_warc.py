@@ -65,6 +65,12 @@ def test_every_page_comes_back_through_the_index(archive):
     assert rows_of(in_domain, "page_id") == [(n,) for n in [*range(70), 69]]
 
 
+def test_a_record_in_several_wanted_domains_is_read_once(archive):
+    names = ["h3.example.org", "Example.org", "example.org", "a.h3.example.org", "example.organic"]
+    found = archive.read_domains(table(archive.spark, [(name,) for name in names], "domain string"))
+    assert rows_of(found, "page_id") == [(n,) for n in sorted([*range(72), 69])]
+
+
 def test_the_files_are_plain_warc_and_are_never_overwritten(archive, tmp_path):
     files = list((tmp_path / "crawl 1/warc").iterdir())
     assert len(files) > 4 and all(re.fullmatch(r"\w+\.warc\.gz", file.name) for file in files)
