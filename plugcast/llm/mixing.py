@@ -8,6 +8,7 @@ Everything here is Spark SQL. Rates stay in a distributed table; a descent step
 domain.
 """
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -20,11 +21,15 @@ from pyspark.sql import functions as F
 from plugcast.cluster import materialize
 from plugcast.llm.frames import attach, document_key, unused_name, words
 
+log = logging.getLogger(__name__)
+
 # Words are hashed to this many buckets, which bounds the rows of the broadcast classifier.
 _BUCKETS = 2**16
 # The share of each domain's probability that is spread evenly, for words it was never seen with.
 _SMOOTHING = 0.05
 _STEPS_PER_TABLE = 10
+# A domain misses its target if it is off by more than this share of the whole mix.
+_NOTABLE_MISS = 0.01
 
 
 @dataclass(frozen=True)
@@ -57,6 +62,14 @@ class Mixture:
     expected: dict[str, float]
     converged: bool
 
+    @property
+    def missed_domains(self) -> list[str]:
+        """The wanted domains that were never learnt, or that miss their target by over 1% of the mix."""
+        allowed = _NOTABLE_MISS * sum(self.targets.values())
+        misses = {domain: abs(self.expected[domain] - target) for domain, target in self.targets.items()}
+        wanted = (domain for domain, weight in self.recipe.weights.items() if weight or domain in misses)
+        return [domain for domain in wanted if misses.get(domain, math.inf) > allowed]
+
     def annotate(self, docs: DataFrame) -> DataFrame:
         """Add ``n_tokens``, ``posteriors`` in the order of ``targets``, ``rate`` and ``copies``.
 
@@ -98,7 +111,10 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, recipe: Recipe) -> Mixture
 
     members, expected, converged = _descend(members, supply, targets, recipe)
     rates = materialize(members.drop("repeats"), "rates")
-    return Mixture(recipe, rates, dict(zip(priors, targets)), dict(zip(priors, expected)), converged)
+    mixture = Mixture(recipe, rates, dict(zip(priors, targets)), dict(zip(priors, expected)), converged)
+    if missed := mixture.missed_domains:
+        log.warning("the mix misses %s: it has %s of %s tokens", missed, mixture.expected, mixture.targets)
+    return mixture
 
 
 def _bucket(word: Column | str) -> Column:

@@ -61,6 +61,7 @@ def test_rates_solve_the_bounded_least_squares_problem(docs, labelled, weights,
     missing = 8000 * np.array(weights) / sum(weights) - rates @ tokens
     assert list(mixture.expected.values()) == pytest.approx(rates @ tokens)
     assert (np.abs(missing).max() < 5) == reachable
+    assert mixture.missed_domains == [domain for domain, n in zip(VOCABULARIES, missing) if abs(n) > 80]
     # At the optimum, a further step of projected descent moves no rate.
     stepped = np.clip(rates + posteriors @ (missing / tokens.sum(axis=0)), 0, 3)
     assert np.average(np.abs(stepped - rates), weights=found.n_tokens) < 0.002
@@ -82,9 +83,10 @@ def test_the_sample_repeats_rows_by_their_copies_and_changes_no_column(docs, lab
     assert rows_of(sample.groupBy("doc_id").count()) == rows_of(drawn.toDF("doc_id", "n"))
 
 
-def test_without_a_learnt_domain_nothing_is_dropped(docs, labelled):
+def test_without_a_learnt_domain_nothing_is_dropped(docs, labelled, caplog):
     mixture = fit_mixture(docs, labelled, Recipe({"unlabelled": 1}))
     assert mixture.sample(docs).count() == 650
+    assert "the mix misses ['unlabelled']" in caplog.text
 
 
 @pytest.mark.parametrize("weights", [{}, {"news": 0}, {"news": 2, "law": -1}])
