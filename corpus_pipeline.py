@@ -2,8 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works
 on all that the stage before it kept. All but the last return the columns they were given.
+
+As a job that keeps its results and resumes: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +16,9 @@ from plugcast.cluster import materialize
 from plugcast.llm import queries
 from plugcast.llm.line_rules import apply_rules
 from plugcast.llm.near_duplicates import drop_near_duplicates
+from plugcast.sources.folders import Folder
+
+log = logging.getLogger(__name__)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +65,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, int]:
+    """Like ``run``, but keep each stage's result in ``output_dir`` under its name. Returns their row counts.
+
+    A stage's folder appears only when it is complete, and is then never written again. A job that was
+    stopped therefore goes on after its last finished stage, and other input needs another ``output_dir``.
+    """
+    docs, counts = queries.read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        folder = Folder(spark, output_dir) / name
+        if not folder.exists():
+            folder.write_new(stage(spark, docs, sf_dir))
+        docs = spark.read.parquet(folder.path)
+        counts[name] = docs.count()
+        log.info("%s: %d documents in %s", name, counts[name], folder.path)
+    return counts
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="gets a folder per stage; name it again to resume")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    build(SparkSession.builder.getOrCreate(), options.data_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
