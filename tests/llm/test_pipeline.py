@@ -1,12 +1,21 @@
 """The corpus pipeline, stage by stage, on a corpus with planted cases."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
 import corpus_pipeline
 from plugcast.llm import queries
-from tests.llm.support import ODD_TEXTS, assert_clashing_kept, prose, with_clashing, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    assert_clashing_kept,
+    document_rows,
+    prose,
+    with_clashing,
+    write_corpus,
+)
+from tests.support import rows_of
 
 ALPHABETS = {"en": "abcdef", "de": "ghijkl", "fr": "mnopqr", "es": "stuvwx"}
 FOOTER = "ab cd ef fe dc ba"
@@ -50,3 +59,23 @@ def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path))
     assert "token_ids" in result.columns and result.isEmpty()
+
+
+def test_a_stopped_job_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder = write_corpus(spark, tmp_path, documents=document_rows(["a", "b", "c"]))
+    output, started = str(tmp_path / "corpus"), []
+
+    def use_filters(**conditions: str) -> None:
+        def stage(name, spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in conditions])
+
+    use_filters(first="doc_id > 0", second="assert_true(doc_id < 2, 'stopped') IS NULL")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([folder, output])
+    use_filters(first="doc_id > 0", second="doc_id < 2")
+    assert corpus_pipeline.build(spark, folder, output) == {"first": 2, "second": 1}
+    assert started == ["first", "second", "second"]
+    assert rows_of(spark.read.parquet(f"{output}/second"), "doc_id", "text") == [(1, "b")]
