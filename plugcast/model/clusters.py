@@ -18,13 +18,17 @@ Centres = list[list[float]]
 
 
 def day_profiles(series_usage: DataFrame) -> DataFrame:
-    """The share of each series' demand in each hour of day, if that demand is positive and finite."""
+    """The share of each series' demand in each hour of day, if that demand is positive.
+
+    A series with an infinite reading has no shares, and gets a null ``profile``.
+    """
+    shares = "transform(minutes, part -> part / total)"
     return (
         series_usage.groupBy(*SERIES)
         .agg(summed_usage().alias("minutes"))
         .withColumn("total", F.expr("aggregate(minutes, 0d, (total, part) -> total + part)"))
-        .where("total > 0 AND total < double('infinity')")
-        .selectExpr(*SERIES, "transform(minutes, part -> part / total) AS profile")
+        .where("total > 0")
+        .selectExpr(*SERIES, f"if(total < double('infinity'), {shares}, NULL) AS profile")
     )
 
 
@@ -35,8 +39,10 @@ def cluster_profiles(
 
     No other cluster's mean is nearer by more than ``tolerance``. There are fewer than ``k``
     clusters only if there are fewer distinct profiles. Each pass collects just the ``k`` means.
+    A null profile keeps its row, with a null cluster and distance.
     """
-    profiles = materialize(profiles, "profiles")
+    stored = materialize(profiles, "profiles")
+    profiles, shapeless = stored.where("profile IS NOT NULL"), stored.where("profile IS NULL")
     centres: Centres = []
     for _ in range(max_passes):
         centres = _topped_up(profiles, centres, k, seed)
@@ -47,7 +53,8 @@ def cluster_profiles(
         means = [mean for _, mean in sorted(found)]
         moves = [math.dist(old, new) for old, new in zip(centres, means)]
         if len(means) == len(centres) and 2 * max(moves, default=0) < tolerance:
-            return assigned.withColumn("distance", _distances(means)[F.col("cluster_id")])
+            clustered = assigned.withColumn("distance", _distances(means)[F.col("cluster_id")])
+            return clustered.unionByName(shapeless, allowMissingColumns=True)
         centres = means
     raise RuntimeError(f"the clusters still moved after {max_passes} passes")
 

@@ -371,7 +371,8 @@ def test_an_infinite_reading_spoils_no_network_wide_model(spark, calendar):
     assert spoilt == clean and (spoilt.skipped_days, clean.skipped_days) == (2, 0)
     rows = [usage_row(START, {9: value}, ("B1", name, "01")) for name, value in [("S1", 5), ("S2", np.inf)]]
     profiles = day_profiles(table(spark, rows, schemas.USAGE).withColumn("chrgr_typ", F.lit("S")))
-    assert rows_of(profiles, "sta_id") == [("S1",)]
+    clusters = rows_of(cluster_profiles(profiles), "sta_id", "cluster_id", "distance")
+    assert clusters == [("S1", 0, 0.0), ("S2", None, None)]
 
 
 def test_clusters_are_never_empty_and_ignore_partitioning(spark):
