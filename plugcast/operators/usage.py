@@ -13,6 +13,8 @@ from plugcast.schemas import CHARGER, CHARGER_DAY, MEASURES
 NO_MONTH = "none"
 TOTAL_TOLERANCE = 0.001
 LATE_AFTER_DAYS = 2
+# A scan is told to look for at most this many misspelt days by name.
+MAX_NAMED_DAYS = 1000
 
 
 def up_to(usage: DataFrame, cutoff: date | None) -> DataFrame:
@@ -35,8 +37,17 @@ def dated(usage: DataFrame) -> DataFrame:
 
 
 def undated(usage: DataFrame) -> DataFrame:
-    """The rows that ``dated`` leaves out."""
-    return usage.where(_lacks_day())
+    """The rows that ``dated`` leaves out.
+
+    No file format can skip data by a pattern. So the day column alone is searched for misspelt days, and
+    the other columns are read only in the row groups that hold one. If there are too many spellings to
+    name, all row groups are read, with the same result.
+    """
+    day = F.col("crtr_ymd")
+    misspelt = usage.select(day).where(~is_day("crtr_ymd")).distinct().take(MAX_NAMED_DAYS + 1)
+    if len(misspelt) > MAX_NAMED_DAYS:
+        return usage.where(_lacks_day())
+    return usage.where(day.isNull() | day.isin([row.crtr_ymd for row in misspelt]))
 
 
 def _lacks_day() -> Column:

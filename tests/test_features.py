@@ -12,8 +12,9 @@ from plugcast import schemas
 from plugcast.operators import features, holidays
 from plugcast.operators.inventory import master_capacity, master_members
 from plugcast.operators.series import daily_demand, day_bounds, series_usage
+from plugcast.operators.usage import MAX_NAMED_DAYS, undated
 from plugcast.plans.features import FeatureStore, prepare_features
-from tests.support import NAN, assert_same_rows, rows_of, table, usage_row
+from tests.support import NAN, assert_same_rows, plan_of, rows_of, table, usage_row
 
 MASTER = [("B1", "S1", "01", "02"), ("B1", "S1", "02", "08"), ("B1", "S2", "01", "02")]
 SECOND = ("B1", "S1", "02")
@@ -75,6 +76,17 @@ def test_undated_usage_is_set_aside(spark, chargers, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "aside"))) == WEEK[-1:]
 
 
+@pytest.mark.parametrize("n_spellings", [0, 20, MAX_NAMED_DAYS + 1])
+def test_misspelt_days_are_named_to_the_scan_unless_there_are_too_many(spark, tmp_path, n_spellings):
+    days = [None, *(f"day {n}" for n in range(n_spellings))] * 2
+    rows = [usage_row(day, {9: 1}) for day in ["20240101", *days]]
+    table(spark, rows, schemas.USAGE).write.parquet(str(tmp_path / "usage"))
+    found = undated(spark.read.parquet(str(tmp_path / "usage")))
+    assert Counter(row.crtr_ymd for row in found.collect()) == Counter(days)
+    assert ("IsNull(crtr_ymd)" in plan_of(found)) == (n_spellings <= MAX_NAMED_DAYS)
+    assert ("In(crtr_ymd" in plan_of(found)) == (n_spellings == 20)
+
+
 def test_each_imputation_level_counts_what_the_one_before_filled(spark, chargers):
     reported = {date(2024, 1, 22): 10, date(2024, 2, 5): 40, date(2024, 3, 6): 70}
     usage = table(spark, [usage_row(day, {9: y}) for day, y in reported.items()], schemas.USAGE)
