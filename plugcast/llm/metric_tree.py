@@ -1,9 +1,13 @@
 """Exact top-k inner-product search with M-trees (Ciaccia, Patella and Zezula, 1997).
 
-Vectors are dealt to shards of bounded size, and each shard is bulk-loaded into a tree whose pages are
-the rows of an index table. One added coordinate gives a shard's vectors equal length; the largest
-inner product then belongs to the nearest vector, and the triangle inequality applies. Blocks of queries
-meet each shard in a task, search it best first, and the shards' answers are ranked together.
+A root page divides the vectors into regions (``metric_root``). Each region is dealt to shards of bounded
+size, and each shard is bulk-loaded into a tree whose pages are the rows of an index table. One added
+coordinate gives a shard's vectors equal length; the largest inner product then belongs to the nearest
+vector, and the triangle inequality applies.
+
+A query first searches one shard of its likeliest region. Its k-th score there is a *floor* for the whole
+answer. It then goes only to the regions that could reach the floor, and reads only such pages in them.
+Queries meet a shard in blocks, search it best first, and the shards' answers are ranked together.
 
 The bounds save most where vectors cluster. On evenly spread vectors of many dimensions nearly every
 page is read, as with any exact metric index.
@@ -15,12 +19,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plugcast.cluster import materialize, spread
+from plugcast.llm.metric_root import SLACK, RootPage, as_matrix, divide, sample_routers
 
 # Page 0 is the root. In a leaf, ``targets`` are vector ids and ``copies`` count equal rows. In other
 # pages, ``targets`` are child pages, all of whose vectors lie within ``radii`` of the entry's vector.
@@ -40,64 +44,115 @@ _PAGES = pa.schema(
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 _LARGEST_SCORE = 2**63 - 1
-# Bounds are loosened by this share of the largest distance, so rounding never drops a tie.
-_SLACK = 1e-6
 _FANOUT = 16
 
 
+class Index(NamedTuple):
+    """The ``root`` page, the number of ``shards`` in each of its regions, and the table of their ``pages``.
+
+    A shard's number leaves its region as the remainder by the number of regions.
+    """
+
+    root: RootPage
+    shards: np.ndarray
+    pages: DataFrame
+
+
 def quantize(embedding: Column | str, scale: int) -> Column:
     """``floor(scale * x)`` of each component, held within 64 bits; null if any is null or not finite."""
     is_finite = F.forall(embedding, lambda x: F.abs(x) < math.inf)
     return F.when(is_finite, F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def build_index(vectors: DataFrame, shard_size: int = 4096, page_size: int = 128) -> DataFrame:
-    """The pages of an M-tree for every shard of the rows ``vec_id``, ``vector`` (whole numbers).
+def build_index(
+    vectors: DataFrame, shard_size: int = 4096, page_size: int = 128, max_routers: int = 1024
+) -> Index:
+    """An M-tree over all the rows ``vec_id``, ``vector`` (whole numbers).
 
-    Rows with a null id, vector or component take no part. Vectors of fewer components than others are
-    padded with zeros.
+    The root's routing vectors are a sample of at most ``max_routers`` rows; it decides how much work a
+    search saves, never what it finds. A region of any size, such as the copies of one vector, is split
+    by id. Rows with a null id, vector or component take no part. Vectors of fewer components than others
+    are padded with zeros.
     """
     rows = _searchable(vectors)
-    shard = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(max(math.ceil(rows.count() / shard_size), 1)))
-    rows = rows.groupBy("vec_id", "vector").count().withColumn("shard", shard)
+    n_rows = rows.count()
+    routers = sample_routers(rows, n_rows, min(n_rows // shard_size, max_routers))
+    root, rows = divide(rows.groupBy("vec_id", "vector").count(), routers)
+    shards = np.ceil(root.sizes / shard_size).clip(min=1).astype(np.int64)
+    rows = rows.withColumn("shard", _own_shard(shards))
 
     def load_shard(entries: pa.Table) -> pa.Table:
         return bulk_load(entries.sort_by("vec_id"), page_size)
 
     pages = spread(rows, ["shard"]).groupBy("shard").applyInArrow(load_shard, from_arrow_schema(_PAGES))
-    return materialize(pages, "metric-tree")
+    return Index(root, shards, materialize(pages, "metric-tree"))
 
 
-def top_k(index: DataFrame, queries: DataFrame, k: int, block_size: int = 1024) -> DataFrame:
+def top_k(index: Index, queries: DataFrame, k: int, block_size: int = 1024) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest inner products.
 
     ``queries`` has the columns of the indexed rows and obeys the same rules. Rows with the query's own id
     are no candidates, and ties go to the smaller id. A repeated row is a candidate each time but a query
     once; different queries that share an id share one ranking. A score beyond 64 bits is held at the limit.
+    An empty index gives no rows.
     """
-    queries = _searchable(queries).distinct()
-    n_blocks = max(math.ceil(queries.count() / block_size), 1)
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    pages = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1).cast("long"))))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_blocks)))
-    queries = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard).cast("long"))))
+    queries = _searchable(queries).distinct().withColumn("region", index.root.likeliest_region())
+    queries = materialize(queries.withColumn("first_shard", _own_shard(index.shards)), "queries")
+    no_floor = F.lit(-_LARGEST_SCORE)
+    visits = queries.withColumns({"floor": no_floor, "shards": F.array("first_shard")})
+    first_hits = materialize(_search(index, visits, k, block_size), "first-hits")
+
+    floors = _ranked(first_hits).where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    queries = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", no_floor))
+    queries = materialize(queries.withColumn("regions", index.root.open_regions()), "routes")
+    visits = queries.withColumn("region", F.explode("regions"))
+    visits = visits.withColumn("shards", F.array_remove(_all_shards(index.shards), F.col("first_shard")))
+    # Spark cuts each task's hits to the best k of a query before it shuffles them.
+    return _ranked(first_hits.union(_search(index, visits, k, block_size))).where(F.col("rank") <= k)
+
+
+def _search(index: Index, visits: DataFrame, k: int, block_size: int) -> DataFrame:
+    """The best hits from its ``floor`` up, for each query in each of its ``shards`` of one ``region``.
+
+    A shard travels once for each block of its visitors, and not at all if its region has none.
+    """
+    n_blocks = np.zeros_like(index.shards)
+    for region, searches in visits.groupBy("region").agg(F.sum(F.size("shards"))).collect():
+        n_blocks[region] = math.ceil(searches / index.shards[region] / block_size)
+    blocks = F.lit(n_blocks)[(F.col("shard") % len(n_blocks)).cast("int")]
+    pages = index.pages.where(blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    queries = visits.select("vec_id", "vector", "floor", F.explode("shards").alias("shard"))
+    queries = queries.withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "vec_id", "vector"), blocks))
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard.num_rows:
+        if not shard.num_rows or not block.num_rows:
             return _HITS.empty_table()
         tree = MetricTree(shard)
         hits = [
             {"query_id": query["vec_id"], "vec_id": vec_id, "score": score}
             for query in block.to_pylist()
-            for vec_id, score in tree.search(query["vector"], k, query["vec_id"])
+            for vec_id, score in tree.search(query["vector"], k, query["vec_id"], query["floor"])
         ]
         return pa.Table.from_pylist(hits, _HITS)
 
-    shards, blocks = (spread(side, ["shard", "block"]).groupBy("shard", "block") for side in (pages, queries))
-    hits = shards.cogroup(blocks).applyInArrow(search_shard, from_arrow_schema(_HITS))
-    # Spark cuts each task's hits to the best k of a query before it shuffles them.
+    trees, groups = (spread(side, ["shard", "block"]).groupBy("shard", "block") for side in (pages, queries))
+    return trees.cogroup(groups).applyInArrow(search_shard, from_arrow_schema(_HITS))
+
+
+def _ranked(hits: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score")
+
+
+def _own_shard(shards: np.ndarray) -> Column:
+    """One of the shards of a row's ``region``, by a hash of the row."""
+    region = F.col("region")
+    return region + len(shards) * F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)[region])
+
+
+def _all_shards(shards: np.ndarray) -> Column:
+    region = F.col("region")
+    return F.sequence(region, len(shards) * F.lit(shards)[region] - 1, F.lit(len(shards)))
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
@@ -105,16 +160,9 @@ def _searchable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
 def bulk_load(entries: pa.Table, page_size: int) -> pa.Table:
     """The pages of one shard: sample routing vectors, give each its nearest entries, and recurse."""
-    vectors = _matrix(entries["vector"])
+    vectors = as_matrix(entries["vector"])
     ids, copies = entries["vec_id"].to_numpy(), entries["count"].to_numpy()
     squares = np.square(vectors, dtype=float).sum(axis=1)
     points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
@@ -163,19 +211,28 @@ class MetricTree:
         self.pages, self.comparisons = {}, 0
         for row in pages.to_struct_array():
             lists = (row[name].values.to_numpy() for name in _Page._fields[2:])
-            page = _Page(row["is_leaf"].as_py(), _matrix(row["vectors"].values), *lists)
+            page = _Page(row["is_leaf"].as_py(), as_matrix(row["vectors"].values), *lists)
             self.pages[row["page"].as_py()] = page
 
-    def search(self, vector: list[int], k: int, own_id: int | None = None) -> list[tuple[int, int]]:
-        """The ids and scores of the best ``k`` entries. Pages are read by their least possible distance."""
+    def search(
+        self, vector: list[int], k: int, own_id: int | None = None, floor: int = -_LARGEST_SCORE
+    ) -> list[tuple[int, int]]:
+        """The ids and scores of the best ``k`` entries; those that score below ``floor`` may be left out.
+
+        Pages are read in the order of their least possible distance.
+        """
         width = self.pages[0].vectors.shape[1]
         query = np.array((vector + [0] * width)[:width], np.int64)
         squares = self.squared_length + np.square(query, dtype=float).sum()
         if squares > _LARGEST_SCORE:
             # Python's integers cannot overflow.
             query = query.astype(object)
-        slack = _SLACK * (1 + math.sqrt(2 * squares))
-        best, reach, waiting = [], math.inf, [(0.0, 0.0, 0)]
+        slack = SLACK * (1 + math.sqrt(2 * squares))
+
+        def distance_at(score: int) -> float:
+            return math.sqrt(max(squares - 2 * score, 0)) + slack if score > -_LARGEST_SCORE else math.inf
+
+        best, reach, waiting = [], distance_at(floor), [(0.0, 0.0, 0)]
         while waiting and waiting[0][0] <= reach:
             _, to_router, number = heapq.heappop(waiting)
             page = self.pages[number]
@@ -193,6 +250,6 @@ class MetricTree:
                     hit = (max(min(int(scores[i]), _LARGEST_SCORE), -_LARGEST_SCORE), -target)
                     for _ in range(min(page.copies[near[i]], k)):
                         (heapq.heappush if len(best) < k else heapq.heappushpop)(best, hit)
-            if len(best) == k > 0 and best[0][0] > -_LARGEST_SCORE:
-                reach = math.sqrt(abs(squares - 2 * best[0][0])) + slack
+            if len(best) == k > 0:
+                reach = min(reach, distance_at(best[0][0]))
         return [(-negated_id, score) for score, negated_id in sorted(best, reverse=True)]

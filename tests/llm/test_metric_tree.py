@@ -4,7 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from plugcast.llm import queries, queries_sql
+from plugcast.llm import metric_tree, queries, queries_sql
+from plugcast.llm.metric_root import RootPage
 from plugcast.llm.metric_tree import MetricTree, build_index, bulk_load, quantize, top_k
 from tests.llm.support import with_clashing, write_corpus
 from tests.support import NAN, assert_same_rows, duck, rows_of, table
@@ -15,6 +16,10 @@ def tree_of(vectors: np.ndarray, page_size: int = 8) -> MetricTree:
     return MetricTree(bulk_load(pa.Table.from_pylist(entries), page_size))
 
 
+def leaf_entries(index):
+    return index.pages.where("is_leaf").selectExpr("shard", "explode(targets) AS vec_id")
+
+
 def brute_force(rows: list[tuple], query_id: int, query: list[int], k: int) -> list[tuple[int, int]]:
     scores = [(i, sum(x * y for x, y in zip(query, vector))) for i, vector in rows if i != query_id]
     scores = [(i, max(min(score, 2**63 - 1), 1 - 2**63)) for i, score in scores]
@@ -57,7 +62,8 @@ def test_shards_and_blocks_give_the_ranking_of_the_whole(no_broadcasts):
     vectors = with_clashing(table(no_broadcasts, rows + unusable, schema), "shard")
     index = build_index(vectors, shard_size=40, page_size=4)
     found = top_k(index, vectors.where("vec_id % 10 = 0"), k=6, block_size=8)
-    assert index.select("shard").distinct().count() == 8
+    sizes = [n for _, n in rows_of(leaf_entries(index).groupBy("shard").count())]
+    assert len(sizes) == index.shards.sum() >= 8 and sum(sizes) == len(dict(rows)) and max(sizes) < 60
     assert rows_of(found) == [
         (query_id, rank, *hit)
         for query_id, query in sorted(dict(rows).items())[::10]
@@ -65,6 +71,50 @@ def test_shards_and_blocks_give_the_ranking_of_the_whole(no_broadcasts):
     ]
 
 
+def test_a_floor_saves_comparisons_and_loses_no_tie():
+    vectors = np.random.default_rng(5).integers(-6, 7, (2000, 3))
+    plain, floored, rows = tree_of(vectors), tree_of(vectors), list(enumerate(vectors.tolist()))
+    for query_id, query in rows[::50]:
+        best = plain.search(query, 7, query_id)
+        assert floored.search(query, 7, query_id, floor=best[-1][1]) == brute_force(rows, query_id, query, 7)
+    assert floored.comparisons < plain.comparisons
+
+
+@pytest.mark.parametrize(("width", "reach"), [(1, 1), (2, 3), (3, 10**9), (20, 100)])
+def test_no_vector_scores_above_the_ceiling_of_its_region(width, reach):
+    rng = np.random.default_rng(width)
+    routers, asked = (rng.integers(-5 * reach, 5 * reach + 1, (n, width)) for n in (40, 200))
+    members = routers[:, None] + rng.integers(-reach, reach + 1, (40, 6, width))
+    radii, longest = (np.linalg.norm(x, axis=2).max(axis=1) for x in (members - routers[:, None], members))
+    best = (members.astype(object) @ asked.T.astype(object)).max(axis=1).T
+    assert (RootPage(routers, radii, longest, np.full(40, 6)).ceilings(asked) >= best).all()
+
+
+def test_queries_skip_the_shards_of_distant_clusters(no_broadcasts, monkeypatch):
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(12, 16))[rng.integers(12, size=3000)] + rng.normal(0, 0.05, (3000, 16))
+    rows = list(enumerate((1000 * points / np.linalg.norm(points, axis=1)[:, None]).astype(int).tolist()))
+    vectors = table(no_broadcasts, rows, "vec_id bigint, vector array<bigint>")
+    index, search, searches = build_index(vectors, shard_size=50, page_size=16), metric_tree._search, []
+
+    def counted_search(index, visits, *limits):
+        searches.append(visits.selectExpr("explode(shards)").count())
+        return search(index, visits, *limits)
+
+    monkeypatch.setattr(metric_tree, "_search", counted_search)
+    assert rows_of(top_k(index, vectors.where("vec_id % 100 = 0"), k=5)) == [
+        (query_id, rank, *hit)
+        for query_id, query in rows[::100]
+        for rank, hit in enumerate(brute_force(rows, query_id, query, 5), 1)
+    ]
+    assert sum(searches) < 0.2 * 30 * index.shards.sum()
+
+
+def test_an_empty_index_answers_no_query(spark):
+    vectors = table(spark, [(0, [1, 2])], "vec_id bigint, vector array<bigint>")
+    assert top_k(build_index(vectors.where("vec_id > 0")), vectors, k=3).collect() == []
+
+
 def test_odd_embeddings_take_no_part(spark, tmp_path):
     usable = [(0, [0.5, -0.0001]), (1, [0.25, 1.0]), (2, [0.25, 1.0]), (5, [-1e7, 3.0]), (-100, [0.0, 0.0])]
     odd = [(100, None), (200, [NAN, 1.0]), (3, [float("inf"), 1.0]), (4, [None, 1.0])]
