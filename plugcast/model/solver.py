@@ -2,13 +2,16 @@
 
 The trend has coefficients ``a = (offset, slope, slope changes...)`` and all other terms have
 weights ``b``. For a fixed trend the best ``b`` is a ridge regression, so the search takes
-Gauss-Newton steps in ``a`` alone (variable projection; Golub and Pereyra, 1973).
+Gauss-Newton steps in ``a`` alone (variable projection; Golub and Pereyra, 1973). On noisy demand those
+only creep up on a multiplicative mode, so Newton steps with the exact curvature finish the search.
 
 A *form* gives the cross products of three things: ``X``, the terms as the trend scales them;
 ``e``, demand minus trend; and ``J``, the derivative of the prediction with respect to ``a``.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +27,8 @@ _MIN_NOISE_VARIANCE = 1e-6
 _MIN_PRIOR_VARIANCE = 1e-30
 # A mode is reached when a full step promises less than this gain in log posterior.
 TOLERANCE = 1e-4
+# Below this promised gain the mode is close, and a Newton step is tried first.
+_NEARBY = 0.1
 _MAX_STEPS = 2000
 _MAX_HALVINGS = 20
 _DAMPING = 1e-11
@@ -75,7 +80,10 @@ class Multiplicative:
 
     def terms(self, a):
         count, width, _ = self.moments.shape
-        zz = (a @ (a @ self.products) @ self.moments.reshape(count, -1)).reshape(width, width)
+        shares = a @ (a @ self.products)
+        # Most slope changes are zero, and their sums need not be read.
+        (used,) = shares.nonzero()
+        zz = (shares[used] @ self.moments.reshape(count, -1).take(used, 0)).reshape(width, width)
         yz = a @ self.hinge_yz
         return zz[1:-1, 1:-1], (yz - zz[0])[1:-1], self.moments[0, -1, -1] - 2 * yz[0] + zz[0, 0]
 
@@ -86,6 +94,10 @@ class Multiplicative:
         jz = a @ self.products @ scaled
         return self.products @ (scaled @ factor), jz[:, 1:-1], self.hinge_yz @ factor - jz[:, 0]
 
+    def exact_cross(self, jx):
+        """The mixed second derivative of half the squared error, of which ``J'X`` omits the residuals."""
+        return 2 * jx - self.hinge_yz[:, 1:-1]
+
 
 class General:
     """Any other model: a trend that saturates at ``cap``, or one that only the ``scaled`` terms scale with.
@@ -177,12 +189,35 @@ def posterior_mode(
             return best._replace(converged=True)
         if not gain:
             break
-        attempts = (evaluate(a + step / 2**halving, noise) for halving in range(_MAX_HALVINGS))
+        steps = (step / 2**halving for halving in range(_MAX_HALVINGS))
+        if isinstance(form, Multiplicative) and promised < _NEARBY and _same_changes(a, target):
+            steps = chain(_newton_step(best, jj, form.exact_cross(jx), trend_prior, curvature @ step), steps)
+        attempts = (evaluate(a + move, noise) for move in steps)
         better = next((point for point in attempts if point.cost < best.cost), best)
         best, gain = better, best.cost - better.cost
     return best
 
 
+def _same_changes(a: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two trends bend at the same knots, and the same way."""
+    return (np.sign(a[2:]) == np.sign(other[2:])).all()
+
+
+def _newton_step(
+    point: Point, jj: np.ndarray, cross: np.ndarray, prior: np.ndarray, descent: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Newton's step in the coefficients in use, if the cost is convex in them and none changes its sign."""
+    free = np.append([0, 1], point.trend[2:].nonzero()[0] + 2)
+    cross, among = cross[free], np.ix_(free, free)
+    explained = cross @ np.linalg.solve(point.ridge_matrix, cross.T)
+    bends, axes = np.linalg.eigh((jj[among] - explained) / point.noise + prior[among])
+    if bends[0] > 0:
+        step = np.zeros(len(descent))
+        step[free] = axes @ (descent[free] @ axes / bends)
+        if _same_changes(point.trend, point.trend + step):
+            yield step
+
+
 def _lasso(
     curvature: np.ndarray, pull: np.ndarray, penalty: np.ndarray, x: np.ndarray
 ) -> tuple[np.ndarray, bool]:

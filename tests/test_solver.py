@@ -147,6 +147,26 @@ def test_no_trial_loses_to_a_flat_start_or_to_a_tighter_search(n_days):
         assert kept.cost < min(end.cost for end in history.modes(settings, tolerance=1e-9)) + 0.05
 
 
+def test_newton_steps_reach_the_same_modes_sooner(monkeypatch):
+    rng, steps, tangent = np.random.default_rng(1), [], solver.Multiplicative.tangent
+    noisy = [(rng.random(24 * n_days) < 0.2) * 60.0 for n_days in (30, 60, 90)]
+    trials = [Settings(scale, 2.0, 1.0, seasonality_mode="multiplicative") for scale in (0.01, 0.05, 0.2)]
+
+    def counted_tangent(form, a, b):
+        steps[-1] += 1
+        return tangent(form, a, b)
+
+    def costs() -> list[float]:
+        steps.append(0)
+        return [end.cost for y in noisy for trial in trials for end in history_of(y).modes(trial)]
+
+    monkeypatch.setattr(solver.Multiplicative, "tangent", counted_tangent)
+    with_newton = costs()
+    monkeypatch.setattr(solver, "_NEARBY", -np.inf)
+    assert with_newton == pytest.approx(costs(), abs=0.01)
+    assert steps[0] < 0.9 * steps[1]
+
+
 def test_a_model_says_how_its_fit_ended(monkeypatch):
     def status(y: np.ndarray) -> str:
         return history_of(y).fit(Settings(), None)["fit_status"]
