@@ -214,7 +214,8 @@ def _newton_step(
     if bends[0] > 0:
         step = np.zeros(len(descent))
         step[free] = axes @ (descent[free] @ axes / bends)
-        if _same_changes(point.trend, point.trend + step):
+        # Where the cost is nearly flat, the step could lead far out of the mode's neighbourhood.
+        if step @ descent < 1 and _same_changes(point.trend, point.trend + step):
             yield step
 
 
