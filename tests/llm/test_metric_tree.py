@@ -63,7 +63,8 @@ def test_shards_and_blocks_give_the_ranking_of_the_whole(no_broadcasts):
     index = build_index(vectors, shard_size=40, page_size=4)
     found = top_k(index, vectors.where("vec_id % 10 = 0"), k=6, block_size=8)
     sizes = [n for _, n in rows_of(leaf_entries(index).groupBy("shard").count())]
-    assert len(sizes) == index.shards.sum() >= 8 and sum(sizes) == len(dict(rows)) and max(sizes) < 60
+    assert len(sizes) == index.shards[index.root.sizes > 0].sum() >= 8
+    assert sum(sizes) == len(dict(rows)) and max(sizes) < 60
     assert rows_of(found) == [
         (query_id, rank, *hit)
         for query_id, query in sorted(dict(rows).items())[::10]
