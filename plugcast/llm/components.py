@@ -7,7 +7,7 @@ The large-star and small-star steps of Kiveris et al., "Connected Components in
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugcast.cluster import materialize
+from plugcast.cluster import materialize, shuffled
 from plugcast.llm.frames import join_totals
 
 
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    return shuffled(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@
 
 No step caps a list or a group. The last is the only one that can grow faster than the input, by the
 product of those stragglers and their neighbourhood, and it too runs as pairs of bounded blocks.
+Only counted lists of keys are broadcast, so the memory that joins take does not grow on any one machine.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from plugcast.cluster import broadcast_if_small, materialize, spread
+from plugcast.cluster import broadcast_if_small, materialize, shuffled, spread
 from plugcast.llm.components import connected_components
 from plugcast.llm.frames import attach, document_key, join_totals, unused_name
 from plugcast.llm.minhash import Similarity
@@ -37,8 +38,8 @@ _HOLDERS = pa.schema({"shingle": pa.int64(), "root": pa.int64(), "nodes": pa.lis
 
 # Blocks of long texts hold fewer nodes, so that they average at most this many shingles.
 _BLOCK_SHINGLES = 2_000_000
-# A key is three numbers, so this many stay within a few tens of megabytes.
-_BROADCAST_KEYS = 500_000
+# A key takes nearly 200 bytes in a hash table, so this many stay within a few tens of megabytes.
+_BROADCAST_KEYS = 200_000
 
 
 def find_near_duplicates(
@@ -58,7 +59,7 @@ def find_near_duplicates(
         kept = component.eqNullSafe(F.col("doc_id"))
         return {"n_shingles": n_shingles, "component_id": component, "kept": kept}
 
-    return attach(docs, document_key(), _keepers(docs, similarity, block_size), columns)
+    return attach(docs, document_key(), broadcast_if_small(_keepers(docs, similarity, block_size)), columns)
 
 
 def drop_near_duplicates(
@@ -86,11 +87,12 @@ def _keepers(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
     nodes = sketches.groupBy("fingerprint").agg(first.alias("first")).select("fingerprint", "first.*")
     nodes = materialize(nodes, "nodes")
 
-    copies = materialize(sketches.select("node").join(nodes, "node", "left_anti"), "copies")
+    copies = materialize(sketches.select("node").join(shuffled(nodes), "node", "left_anti"), "copies")
     distinct = sketches.join(broadcast_if_small(copies, _BROADCAST_KEYS), "node", "left_anti")
     members = _neighbourhoods(materialize(_prefixes(distinct, similarity), "prefixes"), similarity)
-    members = materialize(members.join(nodes.select("node", "n_shingles"), "node"), "neighbourhoods")
-    texts = materialize(_texts(docs, nodes.join(members, "node", "left_semi")), "candidate-texts")
+    sizes = shuffled(nodes.select("node", "n_shingles"))
+    members = materialize(members.join(sizes, "node"), "neighbourhoods")
+    texts = materialize(_texts(docs, nodes.join(shuffled(members), "node", "left_semi")), "candidate-texts")
     members = _with_block_count(members, block_size)
 
     blocks = _blocks_with_leader(members.withColumn("root", F.col("node")))
@@ -103,8 +105,8 @@ def _keepers(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
 
     nodes = _with_root(nodes, roots)
     firsts = nodes.groupBy("root").agg(F.min(F.struct("no_id", "key"))["key"].alias("keeper"))
-    nodes = join_totals(nodes.select("fingerprint", "n_shingles", "root"), firsts, ["root"])
-    keys = sketches.groupBy("key", "fingerprint").count().join(nodes, "fingerprint")
+    nodes = join_totals(nodes.select("fingerprint", "n_shingles", "root"), shuffled(firsts), ["root"])
+    keys = sketches.groupBy("key", "fingerprint").count().join(shuffled(nodes), "fingerprint")
     return materialize(keys.select("key", "count", "n_shingles", "keeper"), "keepers")
 
 
@@ -130,7 +132,7 @@ def _prefixes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     value = F.pmod("value", F.lit(2**62 // similarity.coordinates))
     name = value * similarity.coordinates + F.col("coordinate")
     postings = postings.select("node", name.alias("list"))
-    shared = join_totals(postings, postings.groupBy("list").count().where("count > 1"), ["list"])
+    shared = join_totals(postings, shuffled(postings.groupBy("list").count().where("count > 1")), ["list"])
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "list")))["list"]
     shared = shared.groupBy("node").agg(rarest_first.alias("lists"), F.sum("count").alias("typicality"))
     prefix = F.slice("lists", 1, F.greatest(F.size("lists") - similarity.min_matches + 1, F.lit(0)))
@@ -141,7 +143,7 @@ def _neighbourhoods(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per node and ``leader``, with the ``prefix`` coordinates whose lists that leader heads."""
     leader = F.max_by("node", F.struct("typicality", "node")).alias("leader")
     lists = prefixes.groupBy("list").agg(leader, F.count("*").alias("length")).where("length > 1")
-    members = join_totals(prefixes, lists, ["list"]).groupBy("leader", "node")
+    members = join_totals(prefixes, shuffled(lists), ["list"]).groupBy("leader", "node")
     return members.agg(F.collect_list((F.col("list") % similarity.coordinates).cast("int")).alias("prefix"))
 
 
@@ -152,7 +154,7 @@ def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return rows.join(shuffled(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _block_count(block_size: int, among: str = "true") -> Column:
@@ -163,7 +165,7 @@ def _block_count(block_size: int, among: str = "true") -> Column:
 
 def _with_block_count(members: DataFrame, block_size: int) -> DataFrame:
     counts = members.groupBy("leader").agg(_block_count(block_size).alias("blocks"))
-    return join_totals(members, counts, ["leader"])
+    return join_totals(members, shuffled(counts), ["leader"])
 
 
 def _block(count: str) -> Column:
@@ -187,7 +189,7 @@ def _with_main(members: DataFrame) -> DataFrame:
     """The members of neighbourhoods that span several components, with the largest of those as ``main``."""
     sizes = members.groupBy("leader", "root").count().groupBy("leader")
     mains = sizes.agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
-    return join_totals(members, mains.where("roots > 1"), ["leader"])
+    return join_totals(members, shuffled(mains.where("roots > 1")), ["leader"])
 
 
 def _private_shingles(
@@ -218,7 +220,8 @@ def _private_shingles(
     blocks = _blocks_with_leader(_with_block_count(homes, block_size))
     holders = materialize(_map_tiles(blocks, texts, holders_in, _HOLDERS), "shingle-holders")
     is_private = F.expr("min(root) = max(root) AND count(root) = count(*) AS is_private")
-    owned = join_totals(holders, holders.groupBy("shingle").agg(is_private).where("is_private"), ["shingle"])
+    private = holders.groupBy("shingle").agg(is_private).where("is_private")
+    owned = join_totals(holders, shuffled(private), ["shingle"])
     return owned.select(F.explode("nodes").alias("node")).groupBy("node").count()
 
 
@@ -229,8 +232,8 @@ def _linkable(members: DataFrame, private: DataFrame, similarity: Similarity) ->
     takes to reach the size of the neighbourhood's smallest set.
     """
     smallest = members.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
-    stragglers = join_totals(members.where("root != main"), smallest, ["leader"])
-    stragglers = stragglers.join(private, "node", "left")
+    stragglers = join_totals(members.where("root != main"), shuffled(smallest), ["leader"])
+    stragglers = stragglers.join(shuffled(private), "node", "left")
     shared = F.expr("n_shingles - coalesce(count, 0)")
     least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - shared, F.lit(0))
     hopeful = stragglers.where(100 * shared >= similarity.percent * least_union)
@@ -243,7 +246,7 @@ def _straggler_tiles(members: DataFrame, block_size: int) -> DataFrame:
         _block_count(block_size, "root != main").alias("loose"),
         _block_count(block_size, "root = main").alias("settled"),
     )
-    members = join_totals(members, counts.where("loose > 0"), ["leader"])
+    members = join_totals(members, shuffled(counts.where("loose > 0")), ["leader"])
     block = F.when(F.expr("root = main"), F.col("loose") + _block("settled")).otherwise(_block("loose"))
     members = materialize(members.withColumn("block", block), "stragglers")
 
@@ -273,7 +276,7 @@ def _search(tile_rows: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
 
 def _map_tiles(rows: DataFrame, texts: DataFrame, compute: Callable, schema: pa.Schema) -> DataFrame:
-    tiles = spread(rows.join(texts, "node"), ["tile"]).groupBy("tile")
+    tiles = spread(rows.join(shuffled(texts), "node"), ["tile"]).groupBy("tile")
     return tiles.applyInArrow(compute, from_arrow_schema(schema))
 
 

@@ -6,12 +6,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from plugcast.llm import near_duplicates
+from plugcast.cluster import materialize
+from plugcast.llm import components, near_duplicates
 from plugcast.llm.components import connected_components
 from plugcast.llm.minhash import Similarity
 from plugcast.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm.support import ODD_TEXTS, assert_clashing_kept, document_rows, documents, prose, with_clashing
-from tests.support import rows_of, table
+from tests.support import plan_of, rows_of, table
 
 
 def brute_force(texts: list[str | None], percent: int) -> list[tuple]:
@@ -67,6 +68,23 @@ def test_a_large_group_of_copies_costs_no_pairs(spark, searched_rows):
     assert sum(searched_rows) < 10 * len(texts)
 
 
+def test_small_files_alone_get_no_table_broadcast(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows, purpose):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows, purpose)
+
+    for module in (components, near_duplicates):
+        monkeypatch.setattr(module, "materialize", recorded)
+    monkeypatch.setattr(near_duplicates, "_BROADCAST_KEYS", -1)
+    rng, original = random.Random(0), prose(1, 150)
+    texts = [original, *(edited(original, rng, n % 5) for n in range(40))]
+    kept = drop_near_duplicates(documents(spark, document_rows(texts)), Similarity(85), block_size=4)
+    assert not [plan for plan in [*plans, plan_of(kept)] if "Broadcast" in plan]
+    assert rows_of(kept, "doc_id") == [(i,) for i, _, _, is_kept in brute_force(texts, 85) if is_kept]
+
+
 def test_the_limit_itself_links_and_one_shingle_less_does_not():
     words = [f"w{n}" for n in range(104)]
     for shingles, links in [(85, [(1, 0)]), (84, [])]:
