@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from plugcast.cluster import shuffled
 from plugcast.functions.hours import DAY_HOURS
 from plugcast.model.spec import ModelSpec
 from plugcast.operators.keyed import lookup_join
-from plugcast.schemas import SERIES, SERIES_DAY
+from plugcast.schemas import SERIES, SERIES_DAY, STATION
 
 
 def with_supplied(days: DataFrame, table: DataFrame | None, spec: ModelSpec) -> DataFrame:
@@ -32,17 +33,24 @@ def with_supplied(days: DataFrame, table: DataFrame | None, spec: ModelSpec) ->
         (F.hour("ds") if hourly else F.lit(0)).alias("hour"),
         *(value.alias(column) for column, value in values.items()),
     )
-    arrays = rows.groupBy(*keys, "std_date").agg(*(_day_array(name, hourly).alias(name) for name in values))
-    days = lookup_join(days, arrays, [*keys, "std_date"], null_safe=True)
+    by_day = rows.groupBy(*keys, "std_date").agg(*(_of_day(name, hourly).alias(name) for name in values))
+    if set(keys) & set(STATION):
+        # Values that seldom change make small files, even with a row for every series and day.
+        by_day = shuffled(by_day)
+    days = lookup_join(days, by_day, [*keys, "std_date"], null_safe=True)
+    if not hourly:
+        days = days.withColumns({name: F.array_repeat(name, DAY_HOURS) for name in values})
     return days.withColumns({column: _checked(name, spec) for name, column in spec.supplied.items()})
 
 
-def _day_array(column: str, hourly: bool) -> Column:
+def _of_day(column: str, hourly: bool) -> Column:
+    """Aggregate: the value on which a day's rows agree, or an array of those for each hour."""
+
     def agreed(value: Column) -> Column:
         return F.when(F.min(value) == F.max(value), F.min(value))
 
     if not hourly:
-        return F.array_repeat(agreed(F.col(column)), DAY_HOURS)
+        return agreed(F.col(column))
     return F.array(*(agreed(F.when(F.col("hour") == hour, F.col(column))) for hour in range(DAY_HOURS)))
 
 
