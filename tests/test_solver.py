@@ -14,11 +14,12 @@ import pytest
 from numpy.testing import assert_allclose
 
 from plugcast import schemas
+from plugcast.model import design as design_module
 from plugcast.model import solver
 from plugcast.model.design import Design
 from plugcast.model.fitting import History, fit_models, model_days
 from plugcast.model.scoring import score, with_models
-from plugcast.model.spec import BUILT_IN, ModelSpec, Settings
+from plugcast.model.spec import BUILT_IN, ModelSpec, Seasonality, Settings
 from plugcast.operators.series import LAG_DAYS
 from tests.support import daily_table, table
 
@@ -121,11 +122,11 @@ def test_switching_off_a_built_in_cycle_keeps_its_extra_twin():
     assert variances[names == "weekly"].tolist() == [200, 200, 200, 100, 100]
 
 
-def history_of(y: np.ndarray) -> History:
+def history_of(y: np.ndarray, spec: ModelSpec = ModelSpec()) -> History:
     days = y.reshape(-1, 24)
     lags = {name: np.vstack([np.zeros((n, 24)), days])[: len(days)] for name, n in LAG_DAYS.items()}
     columns = {name: list(values) for name, values in {"y": days, **lags}.items()}
-    return History(Design(day_table(len(days), columns), y.size, ModelSpec()), ModelSpec())
+    return History(Design(day_table(len(days), columns), y.size, spec), spec)
 
 
 def day_table(n_days: int, arrays: dict) -> pa.Table:
@@ -167,6 +168,21 @@ def test_newton_steps_reach_the_same_modes_sooner(monkeypatch):
     assert steps[0] < 0.9 * steps[1]
 
 
+@pytest.mark.parametrize("settings", TRIALS[:2])
+@pytest.mark.parametrize(
+    "spec", [ModelSpec("logistic"), ModelSpec("linear", (Seasonality("shift", 2, 3, mode="multiplicative"),))]
+)
+def test_rows_are_built_once_and_fit_like_rows_built_in_chunks(monkeypatch, spec, settings):
+    reads, at = [], design_module.Hourly.at
+    history = history_of(histories()["bending"], spec)
+    monkeypatch.setattr(design_module.Hourly, "at", lambda *given: reads.append(given[0]) or at(*given))
+    kept = history.fit(settings, CAP)
+    assert reads.count(history.design.minutes) == 1
+    monkeypatch.setattr(design_module, "_KEPT_CELLS", 0)
+    chunked = history_of(histories()["bending"], spec).fit(settings, CAP)
+    assert chunked["rmse"] == pytest.approx(kept["rmse"], rel=1e-7)
+
+
 def test_a_model_says_how_its_fit_ended(monkeypatch):
     def status(y: np.ndarray) -> str:
         return history_of(y).fit(Settings(), None)["fit_status"]
