@@ -183,6 +183,44 @@ def test_rows_are_built_once_and_fit_like_rows_built_in_chunks(monkeypatch, spec
     assert chunked["rmse"] == pytest.approx(kept["rmse"], rel=1e-7)
 
 
+def test_trials_share_their_steps_and_end_on_the_same_digits_as_alone(monkeypatch):
+    calls, tangent = [], solver.Multiplicative.tangent
+    monkeypatch.setattr(solver.Multiplicative, "tangent", lambda *given: calls.append(1) or tangent(*given))
+    trials = [*TRIALS, *(Settings(n / 150, 2.0, 1.0, 0.9, n, "multiplicative") for n in range(3, 40, 2))]
+    alone = [history_of(histories()["bending"]).fit(trial, None)["rmse"] for trial in trials]
+    calls_alone = len(calls)
+    assert [fit["rmse"] for fit in history_of(histories()["bending"]).fit_all(trials, None)] == alone
+    assert len(calls) - calls_alone < calls_alone / 4
+
+
+@pytest.mark.parametrize("kind", ["additive", "multiplicative", "mixed", "capped"])
+def test_holidays_that_overlap_or_not_give_the_sums_of_the_whole_matrix(kind):
+    rng, knots = np.random.default_rng(0), np.array([0, 100, 333])
+    days = day_table(30, {name: list(rng.random((30, 24))) for name in ["y", *LAG_DAYS]})
+    labels = [["a", "b"], ["b"], ["b", "c"], ["d"], [], ["e"]] * 5
+    design = Design(days.set_column(1, "labels", [labels]), 700, ModelSpec())
+    ((time, z),), n_terms = design.chunks(), design.width - 2
+    scaled = rng.random(n_terms) < {"additive": 0, "mixed": 0.5}.get(kind, 1)
+    fixed = {"additive": solver.Additive, "multiplicative": solver.Multiplicative}.get(kind)
+    cap = 2.0 if kind == "capped" else None
+    form = fixed(design, [knots]) if fixed else solver.General(design, [knots], cap, scaled)
+    a, b, penalties = np.zeros((1, form.size)), rng.random((1, n_terms)), 1 + rng.random((1, n_terms))
+    a[0, :4] = 0.5, 0.2, 0, -0.4
+
+    columns = np.pad(solver.hinges(time, knots * design.tick), [(0, 0), (0, form.size - 4)])
+    trend = cap / (1 + np.exp(-columns @ a[0])) if cap else columns @ a[0]
+    x, e = z[:, 1:-1] * np.where(scaled, trend[:, None], 1), z[:, -1] - trend
+    j = columns.T * (trend * (1 - trend / cap) if cap else 1) * (1 + z[:, 1:-1] @ (b[0] * scaled))
+    whole = x.T @ x + np.diag(penalties[0])
+    *xx, xe, ee = form.terms(a)
+    ridge, (jj, jx, je) = solver.Ridge.of(*xx, penalties), form.tangent(a, b)
+    assert ridge.diagonal.size == 4
+    found = [ridge.solve(xe), ee, jj, je, ridge.explained(jx)]
+    wanted = [np.linalg.solve(whole, e @ x), e @ e, j @ j.T, j @ e, j @ x @ np.linalg.solve(whole, x.T @ j.T)]
+    for (own,), expected in zip(found, wanted):
+        assert_allclose(own, expected, rtol=1e-7, atol=1e-9)
+
+
 def test_a_model_says_how_its_fit_ended(monkeypatch):
     def status(y: np.ndarray) -> str:
         return history_of(y).fit(Settings(), None)["fit_status"]
