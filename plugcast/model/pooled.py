@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plugcast.cluster import spread
 from plugcast.functions.days import calendar_features
 from plugcast.functions.hours import DAY_HOURS, fill_hours, hour_array
 from plugcast.operators.holidays import with_labels
-from plugcast.operators.series import LAG_DAYS, by_day, fill_gaps, to_hours, with_lags
+from plugcast.operators.series import LAG_DAYS, by_day, day_bounds, fill_gaps, to_hours, with_lags
 from plugcast.schemas import SERIES, SERIES_DAY
 
 # Each average: what its days share with the predicted day, and how many of them it looks back.
@@ -42,10 +43,17 @@ BASES = [*AVERAGES, *LAG_DAYS, "newcomer"]
 _PRIOR_WEIGHT = 3600.0
 # The cell that counts skipped days beside those of the normal equations.
 _SKIPPED = -1
+# A task sorts its days once for each average, and holds about 3 KB for each of them meanwhile.
+_DAYS_PER_TASK = 100_000
 
 
 def pooled_features(daily: DataFrame, capacity: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Day rows with ``y`` and everything the model may know a day ahead."""
+    """Day rows with ``y`` and everything the model may know a day ahead.
+
+    The days are counted first, gaps included, so that a larger network gets more tasks, not larger ones.
+    """
+    n_days = day_bounds(daily).agg(F.sum(F.datediff("last_day", "first_day") + 1)).first()[0] or 0
+    daily = spread(daily.select(*SERIES_DAY, "y"), SERIES, min_tasks=-(-n_days // _DAYS_PER_TASK))
     days = with_lags(fill_gaps(daily)).withColumns(
         {**calendar_features(), "age_days": F.row_number().over(by_day())}
     )
