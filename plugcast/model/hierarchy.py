@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugcast.cluster import materialize
+from plugcast.cluster import materialize, shuffled
 from plugcast.functions.hours import idle_day, sum_by_hour
 from plugcast.model.forecast import Forecaster, credibility, feed_back_lags
 from plugcast.schemas import SERIES, SERIES_DAY
@@ -55,13 +55,18 @@ def reconcile(own: DataFrame) -> DataFrame:
     network = _beside_parts(own.where("busi_id IS NULL"), estimates, _NETWORK_HOUR)
     pulls = operators.join(network.selectExpr(*_NETWORK_HOUR, "pull AS network_pull"), _NETWORK_HOUR)
     pulls = pulls.selectExpr(*_OPERATOR_HOUR, "pull + give * network_pull AS pull")
-    pulled = series.join(pulls, _OPERATOR_HOUR)
-
-    yhat = F.sum(F.expr("greatest(base + variance * pull, 0d)")).alias("yhat")
-    sums = _at_all_levels(pulled, ["ds"], F.count("*").alias("n_series"), yhat)
+    yhat = F.expr("if(pull IS NULL, NULL, greatest(base + variance * pull, 0d))")
+    pulled = series.join(shuffled(pulls), _OPERATOR_HOUR, "left").withColumn("yhat", yhat)
+
+    # The series' own hours are nearly all of the result, and are final. Only the levels above are grouped.
+    n_series = F.count(F.when(F.isnotnull("pull"), F.col("sta_id"))).alias("n_series")
+    sums = pulled.groupingSets([_OPERATOR_HOUR, _NETWORK_HOUR], *_OPERATOR_HOUR)
+    sums = sums.agg(n_series, F.sum("yhat").alias("yhat")).where("n_series > 0")
+    above = sums.unionByName(own.where("sta_id IS NULL"), allowMissingColumns=True).groupBy(*SERIES, "ds")
+    above = above.agg(*(F.max(name).alias(name) for name in ("n_series", "base", "yhat")))
+    nodes = above.union(pulled.withColumn("n_series", F.expr("nvl2(pull, 1L, NULL)")).select(above.columns))
     level = F.when(F.isnull("busi_id"), "network").when(F.isnull("sta_id"), "operator").otherwise("series")
-    both = sums.unionByName(own, allowMissingColumns=True).groupBy(level.alias("level"), *SERIES, "ds")
-    return both.agg(*(F.max(name).alias(name) for name in ("n_series", "base", "yhat")))
+    return nodes.select(level.alias("level"), "*")
 
 
 def _at_all_levels(rows: DataFrame, keys: list[str], *totals: Column) -> DataFrame:
