@@ -193,6 +193,31 @@ def test_trials_share_their_steps_and_end_on_the_same_digits_as_alone(monkeypatc
     assert len(calls) - calls_alone < calls_alone / 4
 
 
+def test_trials_share_the_solves_that_choose_their_slope_changes(monkeypatch):
+    systems, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: systems.append(a[..., 0, 0].size) or solve(a, b))
+    trials = [Settings(0.005 + n / 250, 2.0, 1.0, 0.75 + n / 250, 10 + n % 21) for n in range(50)]
+    together = [fit["rmse"] for fit in history_of(histories()["bending"]).fit_all(trials, None)]
+    assert len(systems) < sum(systems) / 3
+    assert together == [history_of(histories()["bending"]).fit(trial, None)["rmse"] for trial in trials]
+
+
+@pytest.mark.parametrize("kept_cells", [0, 2**22])
+@pytest.mark.parametrize("columns", [(0,), (0, 1, 7, 41)])
+def test_moments_equal_the_sums_over_the_hours_of_a_history_with_gaps(monkeypatch, columns, kept_cells):
+    monkeypatch.setattr(design_module, "_KEPT_CELLS", kept_cells)
+    rng, knots = np.random.default_rng(0), [np.array([0]), np.arange(0, 1000, 37), np.array([0, 999])]
+    days = day_table(45, {name: list(rng.random((45, 24))) for name in ["y", *LAG_DAYS]})
+    design = Design(days.filter(np.arange(45) % 4 != 2), 1000, ModelSpec())
+    ((time, z),) = design.chunks()
+    for own in knots:
+        moments = np.empty((2 * len(own) + 1, len(columns), design.width))
+        design.sum_moments(own, columns, moments)
+        ones, *hinges = solver.hinges(time, own * design.tick).T
+        weights = [ones, *(hinge**power for hinge in hinges for power in (1, 2))]
+        assert_allclose(moments.mT, [(z.T * weight) @ z[:, columns] for weight in weights], atol=1e-9)
+
+
 @pytest.mark.parametrize("kind", ["additive", "multiplicative", "mixed", "capped"])
 def test_holidays_that_overlap_or_not_give_the_sums_of_the_whole_matrix(kind):
     rng, knots = np.random.default_rng(0), np.array([0, 100, 333])
