@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plugcast.functions import days, metrics
 from plugcast.functions.chargers import strip_white_space
 from plugcast.functions.draws import normal_draw, uniform_draw
-from plugcast.operators.published import result_layout
+from plugcast.operators.published import published_minutes, result_layout
 from plugcast.schemas import SERIES_FIELDS
 from tests.support import NAN, rows_of, table
 
@@ -75,6 +75,21 @@ def test_result_layout_clamps_below_but_not_above(spark):
     assert [row[5] for row in rows_of(result)] == [0, 0, 12.3457, 130.5, 0.0002]
 
 
+def test_published_minutes_have_the_digits_of_decimal_rounding_but_seldom_need_it(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    ties = (np.floor(10 ** rng.uniform(0, 13, 2000)) + 0.5) / 1e4
+    usual = rng.uniform(-10, 5000, 2000)
+    beside_ties = [*np.nextafter(ties, 0), *np.nextafter(ties, np.inf)]
+    odd = [*ties, *beside_ties, -0.0, 1e308, np.inf, -np.inf, NAN, None]
+    forecast = table(spark, [(yhat,) for yhat in [*usual, *odd]], "yhat double")
+    pairs = forecast.select(published_minutes(), F.expr("round(greatest(nanvl(yhat, 0d), 0d), 4)")).collect()
+    assert [repr(own) for own, _ in pairs] == [repr(decimal) for _, decimal in pairs]
+
+    monkeypatch.setattr(F, "round", lambda *_: F.lit(None))
+    by_decimals = table(spark, [(yhat,) for yhat in usual], "yhat double").where(published_minutes().isNull())
+    assert by_decimals.count() < len(usual) / 100
+
+
 def test_draws_have_their_distributions(spark):
     draws = spark.range(20_000).select(uniform_draw("id").alias("u"), normal_draw("id").alias("z")).toArrow()
     u, z = draws["u"].to_numpy(), draws["z"].to_numpy()
