@@ -1,9 +1,20 @@
 """Fits skip the work that cannot change their models."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from plugcast import schemas
+from plugcast.cluster import materialize
+from plugcast.model import solver
 from plugcast.model.design import Design
-from tests.test_solver import histories, history_of
+from plugcast.model.fitting import SETTING_NAMES, History, fit_models, model_days
+from plugcast.model.spec import Settings
+from plugcast.model.tuning import adaptive_search
+from plugcast.schemas import SERIES
+from tests.support import NAN, daily_table, rows_of, table
+from tests.test_solver import START, histories, history_of
+
+MULTIPLICATIVE = Settings(seasonality_mode="multiplicative")
 
 
 def calls_of(monkeypatch, owner, name: str) -> list[tuple]:
@@ -19,3 +30,25 @@ def test_a_knot_reads_only_the_hours_up_to_its_block_edge(monkeypatch):
     reads = calls_of(monkeypatch, Design, "_rows")
     design.sum_moments(knots, (0, 1), np.empty((9, 2, design.width)))
     assert sum(numbers.size for _, numbers in reads) == 5
+
+
+def test_a_known_pilot_is_not_fitted_again(monkeypatch):
+    first = history_of(histories()["sparse"])
+    rmse = first.fit(MULTIPLICATIVE, None)["rmse"]
+    searches = calls_of(monkeypatch, solver, "posterior_modes")
+    assert History(first.design, first.spec, first.pilot).fit(MULTIPLICATIVE, None)["rmse"] == rmse
+    assert len(searches) == 1
+
+
+def test_generations_hand_down_the_pilot_and_fit_as_they_would_without_it(spark):
+    def spoiling_the_pilot(trials, name):
+        return materialize(trials.withColumn("pilot_mode", F.lit([NAN])), name)
+
+    daily = daily_table(spark, {"sparse": histories()["sparse"]}, START)
+    days, series = model_days(daily, table(spark, [], schemas.CALENDAR)), daily.select(*SERIES).distinct()
+    trials = adaptive_search(days, series, 15, radii=[0.25])
+    afresh = fit_models(days, trials.select(*SERIES, "trial_id", *SETTING_NAMES))
+    assert rows_of(trials, "trial_id", "rmse") == rows_of(afresh, "trial_id", "rmse")
+    assert "pilot_mode" not in trials.columns
+    failed = adaptive_search(days, series, 15, radii=[0.25], keep=spoiling_the_pilot).where("rmse IS NULL")
+    assert set(rows_of(failed, "generation", "seasonality_mode")) == {(1, "multiplicative")}
