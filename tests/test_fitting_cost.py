@@ -1,18 +1,22 @@
 """Fits skip the work that cannot change their models."""
 
 import numpy as np
+import pytest
+from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from plugcast import schemas
 from plugcast.cluster import materialize
+from plugcast.model import design as design_module
 from plugcast.model import solver
 from plugcast.model.design import Design
 from plugcast.model.fitting import SETTING_NAMES, History, fit_models, model_days
-from plugcast.model.spec import Settings
+from plugcast.model.spec import ModelSpec, Settings
 from plugcast.model.tuning import adaptive_search
+from plugcast.operators.series import LAG_DAYS
 from plugcast.schemas import SERIES
 from tests.support import NAN, daily_table, rows_of, table
-from tests.test_solver import START, histories, history_of
+from tests.test_solver import START, day_table, histories, history_of
 
 MULTIPLICATIVE = Settings(seasonality_mode="multiplicative")
 
@@ -52,3 +56,32 @@ def test_generations_hand_down_the_pilot_and_fit_as_they_would_without_it(spark)
     assert "pilot_mode" not in trials.columns
     failed = adaptive_search(days, series, 15, radii=[0.25], keep=spoiling_the_pilot).where("rmse IS NULL")
     assert set(rows_of(failed, "generation", "seasonality_mode")) == {(1, "multiplicative")}
+
+
+def design_with_holidays() -> Design:
+    """A history with gaps and more than one chunk, whose holidays overlap, recur and end it in mid-day."""
+    rng = np.random.default_rng(0)
+    days = day_table(260, {name: list(rng.random((260, 24))) for name in ["y", *LAG_DAYS]})
+    labels = {0: ["a"], 12: ["b", "c"], 13: ["c"], 100: ["d"], 230: ["d"], 231: ["a"], 259: ["e"]}
+    days = days.set_column(1, "labels", [[labels.get(day, []) for day in range(260)]])
+    return Design(days.filter(np.arange(260) % 7 != 3), 259 * 24 + 5, ModelSpec())
+
+
+def spoil_ordinary_days(design: Design) -> None:
+    """Make any sum NaN that reads the holiday indicators of some hours far from every holiday."""
+    ((_, z),) = design.chunks()
+    z[1000:1500, design.n_dense : -1] = NAN
+
+
+@pytest.mark.parametrize("kept_cells", [0, 2**22])
+def test_a_capped_trend_weighs_holidays_only_where_they_fall(monkeypatch, kept_cells):
+    ((time, z),) = design_with_holidays().chunks()
+    monkeypatch.setattr(design_module, "_KEPT_CELLS", kept_cells)
+    design = design_with_holidays()
+    if kept_cells:
+        spoil_ordinary_days(design)
+    form = solver.General(design, [np.array([0])], 2.0, np.ones(design.width - 2, bool))
+    (rows,), (diagonal,), *_ = form.terms(np.eye(form.size)[1:2])
+    x = z[:, 1:-1] * 2 / (1 + np.exp(-time[:, None]))
+    assert_allclose(rows, (x.T @ x)[: len(rows)], atol=1e-9)
+    assert_allclose(diagonal, (x * x).sum(0)[len(rows) :])
