@@ -85,3 +85,12 @@ def test_a_capped_trend_weighs_holidays_only_where_they_fall(monkeypatch, kept_c
     x = z[:, 1:-1] * 2 / (1 + np.exp(-time[:, None]))
     assert_allclose(rows, (x.T @ x)[: len(rows)], atol=1e-9)
     assert_allclose(diagonal, (x * x).sum(0)[len(rows) :])
+
+
+@pytest.mark.parametrize("rows", [(0,), (0, 1, 2, 41)])
+def test_blocks_sum_holidays_only_where_they_fall(rows):
+    ((time, z),), design = design_with_holidays().chunks(), design_with_holidays()
+    spoil_ordinary_days(design)
+    moments = np.empty((3, len(rows), design.width))
+    design.sum_moments(np.array([0]), rows, moments)
+    assert_allclose(moments, [(z[:, rows].T * time**power) @ z for power in range(3)], atol=1e-9)
