@@ -94,3 +94,10 @@ def test_blocks_sum_holidays_only_where_they_fall(rows):
     moments = np.empty((3, len(rows), design.width))
     design.sum_moments(np.array([0]), rows, moments)
     assert_allclose(moments, [(z[:, rows].T * time**power) @ z for power in range(3)], atol=1e-9)
+
+
+def test_a_capped_trend_is_laid_over_the_hours_once_per_attempt(monkeypatch):
+    curves, attempts = calls_of(monkeypatch, np, "tanh"), calls_of(monkeypatch, solver.General, "terms")
+    fit = history_of(histories()["bending"], ModelSpec("logistic")).fit(Settings(), 120.0)
+    assert fit["fit_status"] == "converged"
+    assert len(curves) == len(attempts)
