@@ -101,3 +101,13 @@ def test_a_capped_trend_is_laid_over_the_hours_once_per_attempt(monkeypatch):
     fit = history_of(histories()["bending"], ModelSpec("logistic")).fit(Settings(), 120.0)
     assert fit["fit_status"] == "converged"
     assert len(curves) == len(attempts)
+
+
+def test_the_pilot_shares_the_sums_of_a_trial_with_its_changepoints(monkeypatch):
+    apart, shared = history_of(histories()["bending"]), history_of(histories()["bending"])
+    other = Settings(n_changepoints=7, seasonality_mode="multiplicative")
+    apart.fit(other, None)
+    sums = calls_of(monkeypatch, Design, "sum_moments")
+    shared.fit_all([other, MULTIPLICATIVE], None)
+    assert len(sums) == 2
+    assert shared.pilot == apart.pilot
