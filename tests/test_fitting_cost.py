@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from plugcast import schemas
 from plugcast.cluster import materialize
+from plugcast.model import backtest, solver
 from plugcast.model import design as design_module
-from plugcast.model import solver
 from plugcast.model.design import Design
 from plugcast.model.fitting import SETTING_NAMES, History, fit_models, model_days
 from plugcast.model.spec import ModelSpec, Settings
 from plugcast.model.tuning import adaptive_search
-from plugcast.operators.series import LAG_DAYS
+from plugcast.operators.series import LAG_DAYS, day_bounds
 from plugcast.schemas import SERIES
 from tests.support import NAN, daily_table, rows_of, table
 from tests.test_solver import START, day_table, histories, history_of
@@ -111,3 +111,12 @@ def test_the_pilot_shares_the_sums_of_a_trial_with_its_changepoints(monkeypatch)
     shared.fit_all([other, MULTIPLICATIVE], None)
     assert len(sums) == 2
     assert shared.pilot == apart.pilot
+
+
+def test_series_too_short_to_test_do_not_reach_the_search(spark, monkeypatch):
+    daily = daily_table(spark, {"long": np.arange(9 * 24), "short": np.arange(8 * 24)}, START)
+    days, bounds = model_days(daily, table(spark, [], schemas.CALENDAR)), day_bounds(daily)
+    searches = calls_of(monkeypatch, backtest, "random_search")
+    backtest.holdout_search(days, bounds, train_days=7, holdout_days=2)
+    backtest.with_tuned_settings(days, bounds, backtest.Schedule(7 * 24 - 1, 24, 48))
+    assert [rows_of(given.groupBy("sta_id").count()) for given, *_ in searches] == [[("long", 9)]] * 2
