@@ -11,7 +11,7 @@ from plugcast.model import backtest, solver
 from plugcast.model import design as design_module
 from plugcast.model.design import Design
 from plugcast.model.fitting import SETTING_NAMES, History, fit_models, model_days
-from plugcast.model.spec import ModelSpec, Settings
+from plugcast.model.spec import MODES, ModelSpec, Settings
 from plugcast.model.tuning import adaptive_search
 from plugcast.operators.series import LAG_DAYS, day_bounds
 from plugcast.schemas import SERIES
@@ -113,6 +113,17 @@ def test_the_pilot_shares_the_sums_of_a_trial_with_its_changepoints(monkeypatch)
     assert shared.pilot == apart.pilot
 
 
+def test_all_trials_are_fitted_but_only_leaders_become_models(monkeypatch):
+    scales, history = (0.02, 0.01, 0.2, 0.05, 0.2), history_of(histories()["bending"])
+    trials = [Settings(scale, seasonality_mode=mode) for scale in scales for mode in MODES]
+    errors = [fit["rmse"] for fit in history.fit_all(trials, None)]
+    leading = [x if x < min(errors[:i], default=np.inf) else None for i, x in enumerate(errors)]
+    searches = calls_of(monkeypatch, History, "_search")
+    assert [fit.get("rmse") for fit in history.fit_all(trials, None, leaders_only=True)] == leading
+    assert None in leading
+    assert {settings for _, _, batch, _ in searches for settings in batch} == set(trials)
+
+
 def test_series_too_short_to_test_do_not_reach_the_search(spark, monkeypatch):
     daily = daily_table(spark, {"long": np.arange(9 * 24), "short": np.arange(8 * 24)}, START)
     days, bounds = model_days(daily, table(spark, [], schemas.CALENDAR)), day_bounds(daily)
