@@ -124,6 +124,16 @@ def test_all_trials_are_fitted_but_only_leaders_become_models(monkeypatch):
     assert {settings for _, _, batch, _ in searches for settings in batch} == set(trials)
 
 
+def test_many_searches_factor_their_systems_a_few_at_a_time(monkeypatch):
+    rng = np.random.default_rng(0)
+    roots, cross = rng.random((21, 6, 9)), rng.random((21, 4, 6))
+    ridge, factored = roots @ roots.mT, calls_of(monkeypatch, np.linalg, "cholesky")
+    assert_allclose(solver._explained(ridge, cross), cross @ np.linalg.solve(ridge, cross.mT))
+    assert [len(systems) for (systems,) in factored] == [8, 8, 5]
+    ridge[17] *= -1
+    assert_allclose(solver._explained(ridge, cross), cross @ np.linalg.solve(ridge, cross.mT))
+
+
 def test_series_too_short_to_test_do_not_reach_the_search(spark, monkeypatch):
     daily = daily_table(spark, {"long": np.arange(9 * 24), "short": np.arange(8 * 24)}, START)
     days, bounds = model_days(daily, table(spark, [], schemas.CALENDAR)), day_bounds(daily)
